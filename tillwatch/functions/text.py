@@ -3,8 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# format_number is exact below this; above it, it pads with zeros after the 17th digit.
-_EXACT_BELOW = 2.0**53
+# On a double, format_number pads with zeros after some 16 digits. That cannot show below the first of these
+# bounds. Up to the second, a bigint and twelve decimals hold the value exactly.
+_SHORT_BELOW = 2.0**40
+_BIGINT_BELOW = 2.0**62
 _GROUPS_OF_LARGEST_DOUBLE = 103
 
 
@@ -23,8 +25,10 @@ def _spelled_out(name: str) -> str:
 
 def _with_commas(name: str, decimals: int) -> Column:
     zeros = "." + "0" * decimals if decimals else ""
+    as_decimal = f"bigint({name}) + cast({name} % 1 AS decimal(13, 12))"
     return F.expr(f"""CASE
-        WHEN abs({name}) < {_EXACT_BELOW}D THEN format_number({name}, {decimals})
+        WHEN abs({name}) < {_SHORT_BELOW}D THEN format_number({name}, {decimals})
+        WHEN abs({name}) < {_BIGINT_BELOW}D THEN format_number({as_decimal}, {decimals})
         WHEN abs({name}) < double('Infinity') THEN concat({_spelled_out(name)}, '{zeros}') END""")
 
 

@@ -11,7 +11,7 @@ from tillwatch.functions.numbers import is_finite
 from tillwatch.model.detector import Detector
 from tillwatch.operators.messages import encode
 from tillwatch.operators.requests import validate
-from tillwatch.operators.scoring import score
+from tillwatch.operators.scoring import score, with_version
 from tillwatch.schema import NUMBERS, PREDICTION_FIELDS
 from tillwatch.sources.batches import BatchTable
 from tillwatch.sources.history import read_history
@@ -50,8 +50,8 @@ def score_history(
     spark: SparkSession, locations: Sequence[object], key: str, model: Detector, outputs: Outputs
 ) -> None:
     """Score and deliver the CSV history as one batch, without the detour through the incoming topic."""
-    scored = score(_history_messages(spark, locations), model)
-    deliver(scored, key, outputs._replace(dead_letters=None), model.version)
+    scored = with_version(score(_history_messages(spark, locations), model), model.version)
+    deliver(scored, key, outputs._replace(dead_letters=None))
 
 
 def retry_dead_letters(letters: DataFrame, key: str, model: Detector, predictions: Topic, rest: BatchTable) -> None:

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tillwatch.model.detector import Detector
 from tillwatch.operators.features import scorable
 from tillwatch.operators.ordering import Numbered, numbered
-from tillwatch.operators.scoring import model_attribute, model_in_force, score
+from tillwatch.operators.scoring import model_attribute, model_in_force, score, with_version
 from tillwatch.workspace import staged
 
 
-def as_log_rows(scored: DataFrame, link: str, model_version: str | None) -> DataFrame:
+def as_log_rows(scored: DataFrame, link: str = "transaction_id") -> DataFrame:
     """What the log keeps of a verdict. The column ``link`` becomes the row's ``transaction_id``."""
-    kept = [f"{link} AS transaction_id", "amount", "anomaly_score", "is_fraud_prediction AS is_predicted_fraud"]
-    return scored.selectExpr(*kept).withColumn("model_version", F.lit(model_version).cast("string"))
+    flag = "is_fraud_prediction AS is_predicted_fraud"
+    return scored.selectExpr(f"{link} AS transaction_id", "amount", "anomaly_score", flag, "model_version")
 
 
 def with_log_ids(rows: DataFrame, after: int) -> Numbered:
@@ -46,7 +46,7 @@ def merge_verdicts(log: DataFrame, highest_id: int, payments: DataFrame, model:
 
     Rows that link to a scorable payment are 'updated', all others 'kept', and new alerts 'inserted'.
     """
-    verdicts = staged(as_log_rows(score(scorable(payments), model), "transaction_id", model.version))
+    verdicts = staged(as_log_rows(with_version(score(scorable(payments), model), model.version)))
     revised = ("anomaly_score", "is_predicted_fraud", "model_version")
     earlier = with_linked(log, verdicts, "verdict").selectExpr(
         "id",

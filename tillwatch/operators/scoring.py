@@ -53,6 +53,11 @@ def score(
     return flag(payments.select("*", outputs), threshold)
 
 
+def with_version(scored: DataFrame, version: str | None) -> DataFrame:
+    """Add ``model_version``, the name of the model that gave the scores, where that is known."""
+    return scored.withColumn("model_version", F.lit(version).cast("string"))
+
+
 def alerts(scored: DataFrame) -> DataFrame:
     """The flagged rows."""
     return scored.where("is_fraud_prediction")

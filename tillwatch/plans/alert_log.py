@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.jobs.log_upkeep import compact, rescore
 from tillwatch.operators import log_reports, log_rows
 from tillwatch.operators.messages import decode
-from tillwatch.operators.scoring import alerts, score
+from tillwatch.operators.scoring import alerts, score, with_version
 from tillwatch.operators.series import with_alert_text
 from tillwatch.plans import sql
 from tillwatch.plans.inputs import log_in, model_in, models_in, payments_in, site_with_log
@@ -35,7 +36,7 @@ ALERT_LOG_SCAN_SQL = f"SELECT * FROM {sql.LOG}"
 def alert_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the log would keep of each archived payment that the active model flags."""
     model = model_in(spark, data_dir)
-    return log_rows.as_log_rows(alerts(score(payments_in(spark, data_dir), model)), "transaction_id", model.version)
+    return log_rows.as_log_rows(with_version(alerts(score(payments_in(spark, data_dir), model)), model.version))
 
 
 ALERT_LOG_ROWS_SQL = f"""
@@ -63,7 +64,7 @@ def alert_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the log up with the flagged predictions, the older half of the topic first, and show the whole log."""
     log = site_with_log(spark, data_dir).alert_log
     flagged = alerts(decode(read_table(spark, data_dir, "prediction_messages"), fields_named(*VERDICT_COLUMNS)))
-    rows = snapshot(log_rows.as_log_rows(flagged, "message_id", model_version=None))
+    rows = snapshot(log_rows.as_log_rows(with_version(flagged, None), "message_id"))
     first, last = rows.selectExpr("min(transaction_id)", "max(transaction_id)").first()
     if first is not None:
         is_older = F.col("transaction_id") <= (first + last) // 2
@@ -74,9 +75,8 @@ def alert_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the log in line with the active model: revise the linked rows, add new alerts, and delete nothing."""
-    log, model = site_with_log(spark, data_dir).alert_log, model_in(spark, data_dir)
-    merged = log_rows.merge_verdicts(log.read(), log.highest_id(), payments_in(spark, data_dir), model)
-    return log.rewrite(merged).drop("created_at")
+    log = site_with_log(spark, data_dir).alert_log
+    return rescore(log, payments_in(spark, data_dir), model_in(spark, data_dir)).drop("created_at")
 
 
 ALERT_LOG_UPSERT_SQL = f"""
@@ -94,8 +94,7 @@ FROM verdicts ANTI JOIN fraud_logs USING (transaction_id) WHERE alert"""
 
 def alert_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the log as a few files per day without the rows that replays doubled, and show what is left."""
-    log = site_with_log(spark, data_dir).alert_log
-    return log.rewrite(log_rows.without_replays(log.read()), by_day=True)
+    return compact(site_with_log(spark, data_dir).alert_log)
 
 
 ALERT_LOG_COMPACTION_SQL = f"SELECT min(id) AS id, * EXCLUDE (id), count(*) AS n_copies FROM {sql.LOG} GROUP BY ALL"

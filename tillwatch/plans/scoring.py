@@ -7,7 +7,7 @@ from tillwatch.jobs.intake import retry_dead_letters, score_history
 from tillwatch.operators.features import scorable
 from tillwatch.operators.log_reports import INSPECTOR_ROWS
 from tillwatch.operators.messages import dead_letters, decode, encode
-from tillwatch.operators.scoring import alerts, flag, score, with_expected_numbers
+from tillwatch.operators.scoring import alerts, flag, score, with_expected_numbers, with_version
 from tillwatch.plans import sql
 from tillwatch.plans.inputs import history_in, model_in, payments_in, site_with_models
 from tillwatch.schema import (
@@ -80,7 +80,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll back: load the version before the active one from the store by its name, and score the archive with it."""
     store = site_with_models(spark, data_dir).models
     version = complete_models(store.table())[:2][-1].version
-    scored = score(payments_in(spark, data_dir), store.load(version)).withColumn("model_version", F.lit(version))
+    scored = with_version(score(payments_in(spark, data_dir), store.load(version)), version)
     return scored.select("transaction_id", "model_version", "anomaly_score", "is_fraud_prediction")
 
 

@@ -123,7 +123,8 @@ FROM {sql.scored(sql.DISTINCT_INCOMING)}"""
 def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the incoming stream through changes of model, and show each verdict with the version that gave it."""
     site, models = Site.scratch(spark), partial(read_table, spark, data_dir, "saved_models")
-    start_rolling_scoring(incoming_stream(spark, data_dir), models, site.predictions, draining(site)).awaitTermination()
+    messages = incoming_stream(spark, data_dir)
+    start_rolling_scoring(messages, models, Outputs(site.predictions), draining(site)).awaitTermination()
     return _received(site.predictions, "model_version", "anomaly_score", "is_fraud_prediction")
 
 

@@ -28,6 +28,11 @@ class PaymentArchive:
         """All archived payments, with their ``day``."""
         return self._table.read()
 
+    def as_logged(self) -> DataFrame:
+        """The payments under the ids by which the alert log knows them: that of their message, if they had one."""
+        linked = self.read().withColumn("transaction_id", F.coalesce("message_id", "transaction_id"))
+        return linked.dropDuplicates(["transaction_id"])
+
     def start_from(self, payments: DataFrame) -> None:
         """Fill a new archive with payments that already have ids. Doing so again changes nothing."""
         if self._table.n_batches() and not self._table.holds("start"):
@@ -36,8 +41,6 @@ class PaymentArchive:
 
     def merge(self, messages: DataFrame, key: str) -> None:
         """Add each readable message that is not stored yet, under a new ``transaction_id``."""
-        if self._table.holds(key):
-            return
         readable = decode(messages, _FIELDS).where("is_object")
         arrived = snapshot(readable.selectExpr("message_id", *(f.name for f in _FIELDS), "sent_at AS created_at"))
         # Copies of a message share its send time, so only the days of this batch need to be searched.

@@ -35,12 +35,13 @@ class BatchTable:
         self._stored_schema = f"{schema}, batch string" + (", day date" if day_of else "")
         self.root.make_folder()
 
-    def _last_batch(self) -> str:
+    def last_batch(self) -> str:
+        """The name of the newest batch; empty while there is none."""
         return (self.root.last_name("batch=*") or "").removeprefix("batch=")
 
     def n_batches(self) -> int:
         """How many batches have been stored."""
-        return int(self._last_batch()[:_DIGITS] or 0)
+        return int(self.last_batch()[:_DIGITS] or 0)
 
     def holds(self, key: str) -> bool:
         """True if a batch with this key has been stored."""
@@ -70,7 +71,7 @@ class BatchTable:
 
     def read_last_batch(self) -> DataFrame | None:
         """The rows of the newest batch, or None while the table is empty."""
-        last = self._last_batch()
+        last = self.last_batch()
         return self._scan(self.root / f"batch={last}").drop("batch") if last else None
 
     def read_current(self, keys: Sequence[str]) -> DataFrame:
@@ -81,9 +82,7 @@ class BatchTable:
         newest = self._scan(self.root).groupBy(*keys).agg(F.max_by(values, "batch").alias("record"))
         return newest.select(*keys, "record.*").selectExpr(*self.columns)
 
-    def stream(self, only_new: bool = False, **options: object) -> DataFrame:
-        """The rows as a stream, from the first batch or from the next one to be stored."""
+    def stream(self, after: str = "", **options: object) -> DataFrame:
+        """The rows as a stream, leaving out the batch named ``after`` and all before it."""
         rows = self.spark.readStream.schema(self._stored_schema).options(**options).parquet(str(self.root))
-        if only_new and (last := self._last_batch()):
-            rows = rows.where(F.col("batch") > last)
-        return rows.drop("batch")
+        return (rows.where(F.col("batch") > after) if after else rows).drop("batch")

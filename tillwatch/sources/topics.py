@@ -22,8 +22,11 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All messages that the topic holds."""
 
-    def stream(self, only_new: bool = False) -> DataFrame:
-        """The messages as a stream, from the oldest one or from the next one to arrive."""
+    def stream(self) -> DataFrame:
+        """All messages as a stream."""
+
+    def follow(self, checkpoint: str) -> DataFrame:
+        """The messages that arrive after the first start of the stream with this checkpoint."""
 
 
 class FolderTopic:
@@ -44,9 +47,16 @@ class FolderTopic:
         """All messages that the topic holds."""
         return self._table.read()
 
-    def stream(self, only_new: bool = False) -> DataFrame:
-        """The messages as a stream, from the oldest one or from the next one to arrive."""
-        return self._table.stream(only_new, **self._options)
+    def stream(self) -> DataFrame:
+        """All messages as a stream."""
+        return self._table.stream(**self._options)
+
+    def follow(self, checkpoint: str) -> DataFrame:
+        """The messages that arrive after the first start of the stream with this checkpoint."""
+        position = SharedPath(self._table.spark, checkpoint) / "attached-after"
+        if not position.exists():
+            position.write_text(self._table.last_batch())
+        return self._table.stream(position.read_text(), **self._options)
 
 
 def replay_capture(spark: SparkSession, path: str, **options: object) -> DataFrame:
@@ -88,7 +98,14 @@ class KafkaTopic:
         """All messages that the brokers still hold."""
         return from_kafka_records(self._spark.read.format("kafka").options(**self.options, subscribe=self.name).load())
 
-    def stream(self, only_new: bool = False) -> DataFrame:
-        """The messages as a stream, from the oldest one or from the next one to arrive."""
+    def stream(self) -> DataFrame:
+        """All messages as a stream."""
+        return self._subscribe("earliest")
+
+    def follow(self, checkpoint: str) -> DataFrame:
+        """The messages that arrive after the stream's first start, which Spark notes in the checkpoint itself."""
+        return self._subscribe("latest")
+
+    def _subscribe(self, start: str) -> DataFrame:
         reader = self._spark.readStream.format("kafka").options(**self.options, subscribe=self.name)
-        return from_kafka_records(reader.option("startingOffsets", "latest" if only_new else "earliest").load())
+        return from_kafka_records(reader.option("startingOffsets", start).load())

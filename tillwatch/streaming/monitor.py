@@ -50,7 +50,7 @@ def tail(
     attached: Callable[[], None] | None = None,
 ) -> None:
     """Chart only what arrives on a topic from now on, until it falls idle. ``attached`` is called once listening."""
-    query = start_series(topic.stream(only_new=True), series, runner)
+    query = start_series(topic.follow(runner.checkpoint), series, runner)
     try:
         if attached:
             attached()

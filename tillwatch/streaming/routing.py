@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.model.detector import Detector
 from tillwatch.operators.log_rows import as_log_rows
 from tillwatch.operators.messages import dead_letters, decode, encode
-from tillwatch.operators.scoring import alerts, score, score_as_of
+from tillwatch.operators.scoring import alerts, score, score_as_of, with_version
 from tillwatch.schema import ALERT_THRESHOLD, PAYMENT_FIELDS, PREDICTION_FIELDS, VERSIONED_PREDICTION_FIELDS, Field
 from tillwatch.sources.alert_log import AlertLog
 from tillwatch.sources.batches import BatchTable
@@ -47,8 +47,8 @@ def score_messages(
     return score(decode(messages, fields).drop("corrupt"), model, threshold)
 
 
-def deliver(scored: DataFrame, key: str, outputs: Outputs, model_version: str | None) -> None:
-    """Write one scored batch: all rows as predictions, then flagged ones as alerts and log rows.
+def deliver(scored: DataFrame, key: str, outputs: Outputs, fields: Sequence[Field] = PREDICTION_FIELDS) -> None:
+    """Write a batch with scores and ``model_version``: all rows as predictions, flagged ones as alerts and log rows.
 
     Unscorable messages stay among the predictions and are copied to the dead letters. Each output skips a key
     that it already has, so after a failure halfway a replay completes the batch without repeating any of it.
@@ -62,11 +62,11 @@ def deliver(scored: DataFrame, key: str, outputs: Outputs, model_version: str |
         n_rows, n_alerts, n_unscorable = counts.first()
         logger.info("Batch %s: %d payments, %d alerts, %d unscorable", key, n_rows, n_alerts, n_unscorable)
         if n_rows:
-            outputs.predictions.publish(encode(scored, PREDICTION_FIELDS), key)
+            outputs.predictions.publish(encode(scored, fields), key)
         if n_alerts and outputs.alerts:
-            outputs.alerts.publish(encode(alerts(scored), PREDICTION_FIELDS), key)
+            outputs.alerts.publish(encode(alerts(scored), fields), key)
         if n_alerts and outputs.log:
-            outputs.log.append(as_log_rows(alerts(scored), "message_id", model_version), key)
+            outputs.log.append(as_log_rows(alerts(scored), "message_id"), key)
         if n_unscorable and outputs.dead_letters:
             outputs.dead_letters.append(dead_letters(scored), key)
 
@@ -75,8 +75,8 @@ def start_scoring(
     messages: DataFrame, model: Detector, outputs: Outputs, runner: Runner, threshold: float = ALERT_THRESHOLD
 ) -> StreamingQuery:
     """Score a stream of messages with one model, which is loaded before the stream starts."""
-    scored = score_messages(messages, model, threshold)
-    return runner.start(scored, lambda batch, key: deliver(batch, key, outputs, model.version))
+    scored = with_version(score_messages(messages, model, threshold), model.version)
+    return runner.start(scored, lambda batch, key: deliver(batch, key, outputs))
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
 def start_rolling_scoring(
     messages: DataFrame,
     models: Callable[[], DataFrame],
-    predictions: Topic,
+    outputs: Outputs,
     runner: Runner,
     threshold: float = ALERT_THRESHOLD,
 ) -> StreamingQuery:
@@ -101,6 +101,6 @@ def start_rolling_scoring(
 
     def write(batch: DataFrame, key: str) -> None:
         scored = score_as_of(batch, complete_models(models()), "sent_at", threshold)
-        predictions.publish(encode(scored, VERSIONED_PREDICTION_FIELDS), key)
+        deliver(scored, key, outputs, VERSIONED_PREDICTION_FIELDS)
 
     return runner.start(decode(messages).drop("payload", "corrupt"), write)

@@ -56,7 +56,14 @@ class LiveTable:
 
     def start(self, runner: Runner) -> StreamingQuery:
         """Keep the table current."""
-        return runner.start(self._metric.aggregate, self._changes.append, mode="update")
+        return runner.start(self._metric.aggregate, self._write, mode="update")
+
+    def _write(self, changes: DataFrame, key: str) -> None:
+        if self._changes.holds(key):
+            # A replay has nothing to store, but Spark's state only advances if the batch is computed.
+            changes.write.format("noop").mode("append").save()
+        else:
+            self._changes.append(changes, key)
 
     def read(self) -> DataFrame:
         """The report on the current record of every key."""

@@ -8,7 +8,8 @@ import pytest
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import DAY, SUSPICIOUS, frame, payment
 from tillwatch.operators.cases import link_accounts
-from tillwatch.operators.lookalikes import cluster_codes, nearest_known
+from tillwatch.operators.clusters import cluster_codes
+from tillwatch.operators.lookalikes import nearest_known
 from tillwatch.operators.repeats import retries
 from tillwatch.operators.scoring import score
 from tillwatch.operators.trails import trace_funds

@@ -11,7 +11,8 @@ from tests import brute_force
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up import DAY, frame, payment
 from tillwatch.operators.baselines import classify_last_days
-from tillwatch.operators.thresholds import calibrate, exact_thresholds, sweep
+from tillwatch.operators.calibration import calibrate
+from tillwatch.operators.thresholds import exact_thresholds, sweep
 from tillwatch.plans import alert_log, quality, scoring, sql, training
 from tillwatch.plans.inputs import payments_in
 from tillwatch.workspace import small_frame

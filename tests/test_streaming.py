@@ -2,6 +2,7 @@
 
 import json
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -152,6 +153,14 @@ def test_a_running_stream_publishes_whole_predictions_and_no_empty_batches(spark
     assert not any(output.read().inputFiles() for output in (site.alerts, site.alert_log, site.dead_letters))
 
 
+def test_batches_leave_no_staged_tables_behind(spark, site, model):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    send(spark, site.incoming, "only", message(1, ALERT))
+    start_scoring(site.incoming.stream(), model, Outputs.of(site), draining(site)).awaitTermination()
+    assert site.alert_log.highest_id() == 1 and set(shared.rglob("part-*")) == before
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, site, model):
     send(spark, site.incoming, "only", message(1, payload()))
     for name in ("old", "new"):

@@ -15,6 +15,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def fields_of(struct: Column) -> Column:
+    """The fields of a costly struct as columns, likewise computed once per row."""
+    return F.inline(F.array(struct))
+
+
 def constant(value: list | dict, sql_type: str) -> Column:
     """A list or map as a single constant, however many elements it has."""
     return F.from_json(F.lit(json.dumps(value)), sql_type)

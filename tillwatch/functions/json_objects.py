@@ -4,35 +4,33 @@
 JSON. So the text is parsed inside an envelope whose last key is reached only if the text was exactly
 one well-formed value.
 
-Members read as ``variant`` keep their JSON type and tell a null from an absent key. The functions on
-them return SQL text, because they are applied to every field of a record.
+Members read as ``variant`` keep their JSON type and tell a null from an absent key. The functions here
+return SQL text, because they are applied to every field of a record.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
-from tillwatch.functions.columns import once
 
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"}
+def over_object(text: str, members: Mapping[str, str], name: str, result: str) -> str:
+    """The expression ``result``, in which ``name`` stands for the JSON object in the column ``text``.
 
-
-def parse_envelope(text: str, members: Mapping[str, str]) -> Column:
-    """Parse ``text`` for the keys and SQL types in ``members``; read the result with ``object_in``."""
+    ``members`` maps the keys to read to their SQL types. The object is null if the text is anything but one
+    JSON object. Lambdas bind it, so the text is parsed once, and so Spark does not compile the rules for a
+    dozen fields into a single method, which would be too large for the JVM to optimize.
+    """
     struct = ", ".join(f"{key} {sql_type}" for key, sql_type in members.items())
-    envelope = F.expr(f"""concat('{{"found":[', {text}, '],"ended":true}}')""")
-    return once(F.from_json(envelope, f"found array<struct<{struct}>>, ended boolean, misfit string", _OPTIONS))
-
-
-def object_in(envelope: str) -> str:
-    """The parsed members, or null if the text was anything but one JSON object."""
-    return f"if({envelope}.ended AND size({envelope}.found) = 1, get({envelope}.found, 0), NULL)"
+    schema = f"found array<struct<{struct}>>, ended boolean, misfit string"
+    parsed = f"""from_json(concat('{{"found":[', {text}, '],"ended":true}}'), '{schema}', {_OPTIONS})"""
+    envelope = f"{name}_envelope"
+    found = f"if({envelope}.ended AND size({envelope}.found) = 1, {envelope}.found, array(NULL))"
+    return f"transform(array({parsed}), {envelope} -> transform({found}, {name} -> {result})[0])[0]"
 
 
-def has_misfit(envelope: str) -> str:
-    """True if the parser met a value that it could not read as the type asked for."""
-    return f"({envelope}.misfit IS NOT NULL)"
+def has_misfit(name: str) -> str:
+    """True if the parser met a value in the object that it could not read as the type asked for."""
+    return f"({name}_envelope.misfit IS NOT NULL)"
 
 
 def is_given(member: str) -> str:

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import fields_of
 from tillwatch.schema import column_names
 
 
@@ -43,4 +44,4 @@ def map_vectors(vectors: Column, width: int, compute: Callable[[np.ndarray], Map
             outputs = [output.take(places) for output in outputs]
         return pa.StructArray.from_arrays(outputs, names)
 
-    return F.inline(F.array(vector_batch(vectors)))
+    return fields_of(vector_batch(vectors))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
 
-from tillwatch.model.network import PARAMETERS, Network
+from tillwatch.model.network import PARAMETERS, Network, parameter_shapes
 
 
 class Scaler(NamedTuple):
@@ -27,6 +28,14 @@ class Scaler(NamedTuple):
         return [places[name] for name in self.feature_names]
 
 
+def is_complete(record: Mapping[str, Any]) -> bool:
+    """True if a row of a model table has features, and every list has its full length and no null."""
+    width = len(record["feature_names"] or ())
+    lengths = dict.fromkeys(("feature_names", "means", "scales"), width)
+    lengths |= {name: math.prod(shape) for name, shape in parameter_shapes(width).items()}
+    return width > 0 and all(len(record[name] or ()) == n and None not in record[name] for name, n in lengths.items())
+
+
 class Detector(NamedTuple):
     """A scaler and the network trained behind it. A model gets its version and time when it is saved."""
 
@@ -40,7 +49,8 @@ class Detector(NamedTuple):
         """Build a model from a complete row of a model table."""
         names = tuple(record["feature_names"])
         scaler = Scaler(names, np.array(record["means"]), np.array(record["scales"]))
-        network = Network(len(names), len(record["b2"]), np.concatenate([record[name] for name in PARAMETERS]))
+        values = np.concatenate([record[name] for name in PARAMETERS])
+        network = Network(len(names), len(record["b2"]), values)
         return cls(scaler, network, record["model_version"], record["saved_at_micros"])
 
     def to_record(self) -> dict[str, list]:

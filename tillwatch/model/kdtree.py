@@ -4,41 +4,41 @@ from __future__ import annotations
 
 import numpy as np
 
+_BEAM_WIDTH = 2
 _QUERIES_AT_ONCE = 512
 _LEAVES_AT_ONCE = 8192
 
 
 class KdTree:
-    """A complete binary tree in arrays: node ``n`` has the children ``2n`` and ``2n + 1``.
+    """A complete binary tree in arrays: node ``n`` has the children ``2n`` and ``2n + 1``, and a bounding box."""
 
-    With ``tile_space`` the leaves' boxes cover all of space, so they also hold points that the tree
-    was not built from. Otherwise each box hugs its points, which prunes more.
-    """
-
-    def __init__(self, points: np.ndarray, leaf_size: int, tile_space: bool = False):
+    def __init__(self, points: np.ndarray, leaf_size: int):
         self.depth = max((len(points) // leaf_size).bit_length() - 1, 0)
         self.n_leaves = 2**self.depth
         self.axes, self.cuts = np.zeros(self.n_leaves, int), np.zeros(self.n_leaves)
-        self.low = np.full((2 * self.n_leaves, points.shape[1]), -np.inf)
+        self.low = np.full((2 * self.n_leaves, points.shape[1]), np.inf)
         self.high = -self.low
+        # Leaves differ in size by one, so the shorter ones are padded with a point at infinity.
         self.members = np.full((self.n_leaves, -(-len(points) // self.n_leaves)), len(points))
-        self.points = np.vstack([points, np.full(points.shape[1], np.inf)])
+        self.points = np.vstack([points, self.low[0]])
 
         held = {1: np.arange(len(points))}
         for node in range(1, 2 * self.n_leaves):
             members = held.pop(node)
             own = points[members]
-            if not tile_space:
-                self.low[node], self.high[node] = own.min(axis=0), own.max(axis=0)
+            self.low[node], self.high[node] = own.min(axis=0, initial=np.inf), own.max(axis=0, initial=-np.inf)
             if node >= self.n_leaves:
                 self.members[node - self.n_leaves, : len(members)] = members
                 continue
-            axis, half, left, right = np.ptp(own, axis=0).argmax(), len(members) // 2, 2 * node, 2 * node + 1
+            axis, half = (self.high[node] - self.low[node]).argmax(), len(members) // 2
             order = np.argpartition(own[:, axis], half)
-            held[left], held[right] = members[order[:half]], members[order[half:]]
+            held[2 * node], held[2 * node + 1] = members[order[:half]], members[order[half:]]
             self.axes[node], self.cuts[node] = axis, own[order[half], axis]
-            self.low[[left, right]], self.high[[left, right]] = self.low[node], self.high[node]
-            self.high[left, axis] = self.low[right, axis] = self.cuts[node]
+
+    def stretch(self, leaf: int, low: np.ndarray, high: np.ndarray) -> None:
+        """Widen the boxes of a leaf and its ancestors to cover points that the tree was not built from."""
+        nodes = (self.n_leaves + leaf) >> np.arange(self.depth + 1)
+        self.low[nodes], self.high[nodes] = np.minimum(self.low[nodes], low), np.maximum(self.high[nodes], high)
 
     def home(self, queries: np.ndarray) -> np.ndarray:
         """The leaf that each query falls into."""
@@ -47,23 +47,31 @@ class KdTree:
             nodes = 2 * nodes + (queries[rows, self.axes[nodes]] >= self.cuts[nodes])
         return nodes - self.n_leaves
 
-    def _distances(self, queries: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        offsets = self.points[self.members[leaves]] - queries[:, None]
-        return np.sqrt(np.einsum("qpa,qpa->qp", offsets, offsets))
+    def _to_boxes(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return _lengths(queries - np.clip(queries, self.low.take(nodes, axis=0), self.high.take(nodes, axis=0)))
+
+    def _to_points(self, queries: np.ndarray, members: np.ndarray) -> np.ndarray:
+        return _lengths(self.points.take(members, axis=0) - queries[:, None])
 
     def sure_radius(self, queries: np.ndarray, k: int) -> np.ndarray:
-        """A distance within which each query certainly has ``k`` points; infinite if none is known."""
-        if self.members.shape[1] < k:
+        """A distance within which each query certainly has ``k`` points, from following its nearest boxes."""
+        if len(self.points) <= k or not len(queries):
             return np.full(len(queries), np.inf)
-        return np.partition(self._distances(queries, self.home(queries)), k - 1, axis=1)[:, k - 1] * (1 + 1e-9)
+        nodes = np.ones((len(queries), 1), int)
+        for _ in range(self.depth):
+            nodes = np.hstack([2 * nodes, 2 * nodes + 1])
+            nearest = self._to_boxes(queries[:, None], nodes).argsort(kind="stable")[:, :_BEAM_WIDTH]
+            nodes = np.take_along_axis(nodes, nearest, axis=1)
+        distances = self._to_points(queries, self.members[nodes - self.n_leaves].reshape(len(queries), -1))
+        padded = np.pad(distances, [(0, 0), (0, k)], constant_values=np.inf)
+        return np.partition(padded, k - 1)[:, k - 1] * (1 + 1e-9)
 
     def leaves_within(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each query with every leaf whose box comes within its radius, ordered by query."""
         rows, nodes = np.arange(len(queries)), np.ones(len(queries), int)
         for _ in range(self.depth):
             rows, nodes = np.repeat(rows, 2), (2 * nodes[:, None] + [0, 1]).ravel()
-            gaps = queries[rows] - np.clip(queries[rows], self.low[nodes], self.high[nodes])
-            near = np.linalg.norm(gaps, axis=1) <= radius[rows]
+            near = self._to_boxes(queries.take(rows, axis=0), nodes) <= radius[rows]
             rows, nodes = rows[near], nodes[near]
         return rows, nodes - self.n_leaves
 
@@ -76,12 +84,17 @@ class KdTree:
             all_rows, all_leaves = self.leaves_within(chunk, reach)
             cuts = range(_LEAVES_AT_ONCE, len(all_rows), _LEAVES_AT_ONCE)
             for rows, leaves in zip(np.split(all_rows, cuts), np.split(all_leaves, cuts)):
-                distances = self._distances(chunk[rows], leaves)
+                members = self.members[leaves]
+                distances = self._to_points(chunk[rows], members)
                 pair, slot = np.nonzero(np.isfinite(distances) & (distances <= reach[rows, None]))
-                found.append(_closest(start + rows[pair], self.members[leaves[pair], slot], distances[pair, slot], k))
+                found.append(_closest(start + rows[pair], members[pair, slot], distances[pair, slot], k))
         return _closest(*map(np.concatenate, zip(*found)), k)
 
 
+def _lengths(offsets: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("...a,...a->...", offsets, offsets))
+
+
 def _closest(rows: np.ndarray, points: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     order = np.lexsort((points, distances, rows))
     kept = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]

@@ -25,11 +25,8 @@ TRAINED = ("w1", "b1", "bn_gamma", "bn_beta", "w2", "b2", "w3", "b3", "w4", "b4"
 PARAMETERS = (*TRAINED, "bn_mean", "bn_var")
 
 
-def parameter_shapes(n_features: int | str, code_width: int = CODE_WIDTH) -> dict[str, tuple]:
-    """Shape of every parameter: matrices are inputs by outputs, vectors are single columns.
-
-    The number of features may also be given as a SQL expression, to check a table of models.
-    """
+def parameter_shapes(n_features: int, code_width: int = CODE_WIDTH) -> dict[str, tuple[int, int]]:
+    """Shape of every parameter: matrices are inputs by outputs, vectors are single columns."""
     shapes = dict.fromkeys(PARAMETERS, (HIDDEN_WIDTH, 1))
     shapes.update(
         w1=(n_features, HIDDEN_WIDTH),
@@ -86,42 +83,47 @@ class Network:
         """A network of the same shape that owns a copy of ``values``."""
         return Network(self.n_features, self.code_width, values)
 
+    def _dense(self, layer: int, inputs: np.ndarray) -> np.ndarray:
+        outputs = self.parts[f"w{layer}"].T @ inputs
+        outputs += self.parts[f"b{layer}"]
+        return outputs if layer == 4 else np.tanh(outputs, out=outputs)
+
     def forward(self, z: np.ndarray, batch_statistics: bool = False) -> Activations:
         """Run the network, normalizing by the stored statistics or by the block's own."""
-        p = self.parts
-        hidden = np.tanh(p["w1"].T @ z + p["b1"])
-        if batch_statistics:
-            mean, variance = hidden.mean(axis=1, keepdims=True), hidden.var(axis=1, keepdims=True)
-        else:
-            mean, variance = p["bn_mean"], p["bn_var"]
-        unit = (hidden - mean) / np.sqrt(variance + NORM_EPSILON)
-        normalized = p["bn_gamma"] * unit + p["bn_beta"]
-        code = np.tanh(p["w2"].T @ normalized + p["b2"])
-        decoded = np.tanh(p["w3"].T @ code + p["b3"])
-        return Activations(hidden, mean, variance, unit, normalized, code, decoded, p["w4"].T @ decoded + p["b4"])
-
-    def scores(self, z: np.ndarray) -> np.ndarray:
-        """Mean squared reconstruction error of each payment."""
-        return np.square(z - self.forward(z).reconstruction).mean(axis=0)
+        p, hidden = self.parts, self._dense(1, z)
+        mean = hidden.sum(axis=1, keepdims=True) / z.shape[1] if batch_statistics else p["bn_mean"]
+        unit = hidden - mean
+        variance = np.vecdot(unit, unit)[:, None] / z.shape[1] if batch_statistics else p["bn_var"]
+        unit *= (variance + NORM_EPSILON) ** -0.5
+        normalized = p["bn_gamma"] * unit
+        normalized += p["bn_beta"]
+        code = self._dense(2, normalized)
+        decoded = self._dense(3, code)
+        return Activations(hidden, mean, variance, unit, normalized, code, decoded, self._dense(4, decoded))
+
+    def total_score(self, z: np.ndarray) -> float:
+        """The sum of the payments' mean squared reconstruction errors."""
+        errors = (self.forward(z).reconstruction - z).ravel()
+        return errors @ errors / len(z)
 
     def gradient(self, z: np.ndarray, batch_statistics: bool = False) -> tuple[np.ndarray, Activations]:
         """Gradient of the block's mean score over the trained values, and the pass behind it."""
         p, seen = self.parts, self.forward(z, batch_statistics)
-        at_output = (seen.reconstruction - z) * (2 / z.size)
+        at_output = seen.reconstruction - z
         at_decoded = (p["w4"] @ at_output) * (1 - seen.decoded**2)
         at_code = (p["w3"] @ at_decoded) * (1 - seen.code**2)
-        at_normalized = p["w2"] @ at_code
-        by_gamma = (at_normalized * seen.unit).sum(axis=1, keepdims=True)
-        by_beta = at_normalized.sum(axis=1, keepdims=True)
+        at_hidden = p["w2"] @ at_code
+        slopes = {"bn_gamma": np.vecdot(at_hidden, seen.unit), "bn_beta": at_hidden.sum(axis=1)}
         if batch_statistics:
-            at_normalized -= (by_beta + seen.unit * by_gamma) / z.shape[1]
-        at_hidden = at_normalized * (p["bn_gamma"] / np.sqrt(seen.variance + NORM_EPSILON)) * (1 - seen.hidden**2)
+            at_hidden -= slopes["bn_beta"][:, None] / z.shape[1]
+            at_hidden -= slopes["bn_gamma"][:, None] / z.shape[1] * seen.unit
+        at_hidden *= p["bn_gamma"] / np.sqrt(seen.variance + NORM_EPSILON)
+        at_hidden *= 1 - seen.hidden**2
 
-        slopes = {"bn_gamma": by_gamma, "bn_beta": by_beta}
         layers = ((z, at_hidden), (seen.normalized, at_code), (seen.code, at_decoded), (seen.decoded, at_output))
         for number, (inputs, error) in enumerate(layers, start=1):
             slopes[f"w{number}"], slopes[f"b{number}"] = inputs @ error.T, error.sum(axis=1)
-        return np.concatenate([slopes[name] for name in TRAINED], axis=None), seen
+        return np.concatenate([slopes[name] for name in TRAINED], axis=None) * (2 / z.size), seen
 
     def track_statistics(self, seen: Activations, weight: float = 1.0) -> None:
         """Move the stored normalization statistics towards those of a training batch."""

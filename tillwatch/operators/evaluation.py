@@ -70,7 +70,7 @@ def ranking_metrics(scores: DataFrame, n_models: int) -> DataFrame:
 
     Both follow from running counts down the distinct scores, so no pair of payments is ever formed.
     """
-    levels = scores.groupBy("model_index", F.expr(f"-round(anomaly_score, {RANKING_DECIMALS}) AS descending")).agg(
+    levels = scores.groupBy("model_index", F.expr(f"-rint(anomaly_score * 1e{RANKING_DECIMALS}) AS descending")).agg(
         F.expr("count_if(isfraud = 0) AS normals"), F.expr("count_if(isfraud = 1) AS frauds")
     )
     so_far = {"normals_so_far": running_sum(F.col("normals")), "frauds_so_far": running_sum(F.col("frauds"))}

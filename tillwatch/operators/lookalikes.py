@@ -1,14 +1,13 @@
-"""Payments that look alike to the model, by the distance between their codes."""
+"""An exact nearest-neighbour join on the model's codes, with neither side broadcast."""
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import constant
@@ -16,95 +15,76 @@ from tillwatch.functions.vectors import as_matrix, map_vectors
 from tillwatch.model.kdtree import KdTree
 from tillwatch.model.network import CODE_WIDTH
 from tillwatch.operators.splitting import SEED
-from tillwatch.workspace import snapshot, staged
+from tillwatch.workspace import snapshot
 
 ROWS_PER_TASK = 250_000
 _MIN_CELLS = 8
 _SAMPLES_PER_CELL = 64
+# The sampled codes travel with every task: 64 MB at the very most.
 _MAX_SAMPLE = 2_000_000
 _LEAF_SIZE = 16
 
 
+def per_axis(aggregate: str) -> Column:
+    """A SQL aggregate of each element of ``code``, as an array named after the aggregate."""
+    return F.expr(f"array({', '.join(f'{aggregate}(code[{axis}])' for axis in range(CODE_WIDTH))})").alias(aggregate)
+
+
 def _first(rows: DataFrame, count: int, per: str, order: list[str]) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(per).orderBy(*order))
     return rows.withColumn("place", place).where(f"place <= {count}")
 
 
-def _cells_for(known: DataFrame, rows_per_task: int) -> KdTree:
-    """Divide the space of codes into cells with about equally many known frauds, going by a bounded sample."""
+def _into_cells(known: DataFrame, rows_per_task: int) -> tuple[DataFrame, KdTree]:
+    """Give the frauds cells of about equal size, going by a bounded sample, and measure each cell's extent."""
     size = max(known.count(), 1)
-    wanted = min(2 * _SAMPLES_PER_CELL * max(_MIN_CELLS, size // rows_per_task), _MAX_SAMPLE)
-    sample = known.select("code").sample(min(wanted / size, 1.0), SEED).limit(2 * wanted).toArrow()
-    return KdTree(as_matrix(sample["code"], CODE_WIDTH), _SAMPLES_PER_CELL, tile_space=True)
+    wanted = min(2 * _SAMPLES_PER_CELL * max(_MIN_CELLS, size // rows_per_task), _MAX_SAMPLE // 2)
+    sample = known.select("code").sample(min(wanted / size, 1.0), SEED).limit(_MAX_SAMPLE).toArrow()
+    cells = KdTree(as_matrix(sample["code"], CODE_WIDTH), _SAMPLES_PER_CELL)
+    home = map_vectors(F.col("code"), CODE_WIDTH, lambda codes: {"cell": cells.home(codes.T)}, "cell bigint")
+    residents = known.select("fraud_id", "code", home)
+    for cell, low, high in residents.groupBy("cell").agg(per_axis("min"), per_axis("max")).collect():
+        cells.stretch(cell, low, high)
+    return residents, cells
+
+
+def _route(codes: np.ndarray, cells: KdTree, k: int) -> dict:
+    radius = cells.sure_radius(codes.T, k)
+    rows, leaves = cells.leaves_within(codes.T, radius)
+    starts = np.searchsorted(rows, np.arange(len(radius) + 1)).astype(np.int32)
+    return {"radius": radius, "cells": pa.ListArray.from_arrays(starts, leaves)}
+
+
+def _search(visitors: pa.Table, residents: pa.Table, k: int) -> pa.Table:
+    rows, points, distances = np.empty(0, int), np.empty(0, int), np.empty(0)
+    if len(visitors) and len(residents):
+        tree = KdTree(as_matrix(residents["code"], CODE_WIDTH), _LEAF_SIZE)
+        queries = as_matrix(visitors["code"], CODE_WIDTH)
+        rows, points, distances = tree.nearest(queries, k, visitors["radius"].to_numpy())
+    found = [visitors["transaction_id"].take(rows), residents["fraud_id"].take(points), distances]
+    return pa.table(found, names=["transaction_id", "fraud_id", "distance"])
 
 
 def nearest_known(subjects: DataFrame, frauds: DataFrame, k: int = 3, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """The exact ``k`` nearest ``frauds`` of each subject; both have ``transaction_id`` and ``code``.
+    """The ``k`` nearest ``frauds`` of each subject; both have ``transaction_id`` and ``code``.
 
     The sampled frauds give each subject a radius that surely holds ``k`` of them. The subject visits just the
     cells within that radius, and each visit yields at most ``k`` rows. A cell with many visitors is copied
     into several lanes, and of frauds with one and the same code only ``k`` can matter.
     """
-    known = snapshot(_first(frauds.selectExpr("transaction_id AS fraud_id", "code"), k, "code", ["fraud_id"]).drop("place"))
-    cells = _cells_for(known, rows_per_task)
-
-    def route(codes: np.ndarray) -> dict:
-        radius = cells.sure_radius(codes.T, k)
-        rows, leaves = cells.leaves_within(codes.T, radius)
-        starts = np.searchsorted(rows, np.arange(len(radius) + 1)).astype(np.int32)
-        return {"radius": radius, "cells": pa.ListArray.from_arrays(starts, leaves)}
-
-    def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        rows, points, distances = np.empty(0, int), np.empty(0, int), np.empty(0)
-        if len(visitors) and len(residents):
-            tree = KdTree(as_matrix(residents["code"], CODE_WIDTH), _LEAF_SIZE)
-            rows, points, distances = tree.nearest(as_matrix(visitors["code"], CODE_WIDTH), k, visitors["radius"].to_numpy())
-        found = [visitors["transaction_id"].take(rows), residents["fraud_id"].take(points), distances]
-        return pa.table(found, names=["transaction_id", "fraud_id", "distance"])
-
+    known = _first(frauds.selectExpr("transaction_id AS fraud_id", "code"), k, "code", ["fraud_id"])
+    residents, cells = _into_cells(snapshot(known), rows_per_task)
+    route = partial(_route, cells=cells, k=k)
     routed = subjects.select("*", map_vectors(F.col("code"), CODE_WIDTH, route, "radius double, cells array<bigint>"))
     visits = snapshot(routed.selectExpr("transaction_id", "code", "radius", "explode(cells) AS cell"))
+
     loads = dict(visits.groupBy("cell").count().collect())
     lane_counts = [math.ceil(loads.get(cell, 1) / rows_per_task) for cell in range(cells.n_leaves)]
     lanes = F.get(constant(lane_counts, "array<int>"), F.col("cell").cast("int"))
-    homes = map_vectors(F.col("code"), CODE_WIDTH, lambda codes: {"cell": cells.home(codes.T)}, "cell bigint")
-    residents = known.select("*", homes).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    visitors = visits.withColumn("lane", F.pmod(F.hash("transaction_id"), lanes))
-    pairs = visitors.groupBy("cell", "lane").cogroup(residents.groupBy("cell", "lane"))
-    candidates = pairs.applyInArrow(search, "transaction_id bigint, fraud_id bigint, distance double")
+    visitors = visits.withColumn("lane", F.pmod(F.hash("transaction_id"), lanes)).groupBy("cell", "lane")
+    hosts = residents.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).groupBy("cell", "lane")
+    candidates = visitors.cogroup(hosts).applyInArrow(
+        lambda left, right: _search(left, right, k), "transaction_id bigint, fraud_id bigint, distance double"
+    )
     nearest = _first(candidates, k, "transaction_id", ["distance", "fraud_id"])
     return nearest.select("transaction_id", "place", "fraud_id", "distance")
-
-
-def cluster_codes(alerts: DataFrame, k: int = 5, seed: int = SEED) -> DataFrame:
-    """Group ``transaction_id`` and ``code`` by k-means, adding ``cluster`` and the ``distance`` to its mean.
-
-    Clusters are numbered by their smallest id. There are ``k`` of them unless there are fewer distinct codes.
-    """
-    codes = staged(alerts.select("transaction_id", "code"))
-    size = codes.count()
-    if not size:
-        return codes.selectExpr("*", "0 AS cluster", "0D AS distance")
-    # MLlib draws its starting points by partition, so the layout must follow from the rows alone.
-    laid_out = codes.repartition(max(_MIN_CELLS, size // (4 * ROWS_PER_TASK)), "transaction_id")
-    points = snapshot(laid_out.sortWithinPartitions("transaction_id")).withColumn("features", array_to_vector(F.col("code")))
-    grouped = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="kind").fit(points).transform(points)
-
-    mean = F.expr(f"array({', '.join(f'avg(code[{at}])' for at in range(CODE_WIDTH))}) AS mean")
-    extremes = map(F.expr, ["min(transaction_id) AS first_id", "min(code) AS least", "max(code) AS greatest"])
-    summary = [mean, *extremes]
-    while True:
-        kinds = sorted(grouped.groupBy("kind").agg(*summary).collect(), key=lambda row: row.first_id)
-        mixed = [row for row in kinds if row.least != row.greatest]
-        if len(kinds) >= k or not mixed:
-            break
-        # With very few distinct codes k-means may start from fewer than k. One code then gets its own cluster.
-        split_off = F.when(F.col("code") == F.lit(mixed[0].greatest), max(row.kind for row in kinds) + 1)
-        grouped = grouped.withColumn("kind", split_off.otherwise(F.col("kind")))
-
-    cluster = F.array_position(F.lit([row.kind for row in kinds]), F.col("kind")).cast("int") - 1
-    centred = grouped.withColumn("cluster", cluster).withColumn(
-        "mean", F.get(constant([row.mean for row in kinds], "array<array<double>>"), "cluster")
-    )
-    squares = " + ".join(f"pow(code[{at}] - mean[{at}], 2)" for at in range(CODE_WIDTH))
-    return centred.selectExpr("transaction_id", "code", "cluster", f"sqrt({squares}) AS distance")

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.json_objects import has_misfit, is_given, object_in, parse_envelope, strictly_as
+from tillwatch.functions.columns import fields_of, once
+from tillwatch.functions.json_objects import has_misfit, is_given, over_object, strictly_as
 from tillwatch.functions.numbers import is_finite
 from tillwatch.functions.times import utc_day
-from tillwatch.schema import NUMBERS, PAYMENT_FIELDS, Field
+from tillwatch.schema import MESSAGE_SCHEMA, NUMBERS, PAYMENT_FIELDS, Field, column_names
 
 
 def encode(rows: DataFrame, fields: Sequence[Field] = PAYMENT_FIELDS) -> DataFrame:
@@ -34,33 +35,33 @@ def decode(messages: DataFrame, fields: Sequence[Field] = PAYMENT_FIELDS) -> Dat
     A field is null if it is absent, null or of the wrong JSON type. ``is_object`` says whether the payload
     is a JSON object at all. ``corrupt`` marks a wrongly typed field, and any other payload that is not blank.
     """
-    strict = [field for field in fields if field.type != "string"]
+
+    def record(values: Mapping[Field, str], corrupt: str) -> str:
+        named = ", ".join(f"{value} AS {field.name}" for field, value in values.items())
+        return f"struct({named}, typed IS NOT NULL AS is_object, {corrupt} AS corrupt)"
+
+    typed = {field: f"typed.{field.key}" for field in fields}
+    plain = record(typed, r"typed IS NULL AND coalesce(payload RLIKE r'\S', false)")
     # The typed parser is exact unless it meets a misfit, when it may keep an earlier value of a repeated
     # key. Only those few payloads are parsed again, with their JSON types.
-    misfits = f"if({has_misfit('_typed')}, payload, NULL)"
-    parsed = (
-        messages.withColumn("_typed", parse_envelope("payload", {field.key: field.type for field in fields}))
-        .withColumn("_raw", parse_envelope(misfits, {field.key: "variant" for field in strict}))
-        .selectExpr("*", f"{object_in('_typed')} AS _values", f"{object_in('_raw')} AS _members")
-    )
-    values = {field.name: f"_values.{field.key}" for field in fields}
-    wrong = ["false"]
-    for field in strict:
-        checked = strictly_as(f"_members.{field.key}", field.type)
-        values[field.name] = f"if(_members IS NULL, _values.{field.key}, {checked})"
-        wrong.append(f"({is_given(f'_members.{field.key}')} AND {checked} IS NULL)")
-    return parsed.selectExpr(
-        *[f"`{name}`" for name in messages.columns],
-        *[f"{value} AS {name}" for name, value in values.items()],
-        "_values IS NOT NULL AS is_object",
-        rf"if(_values IS NULL, coalesce(payload RLIKE r'\S', false), {' OR '.join(wrong)}) AS corrupt",
-    )
+    checked = {field: strictly_as(f"members.{field.key}", field.type) for field in fields if field.type != "string"}
+    wrong = [f"{is_given(f'members.{field.key}')} AND {value} IS NULL" for field, value in checked.items()]
+    reread = over_members("payload", record(typed | checked, " OR ".join([*wrong, "false"])), fields)
+    either = f"if(typed IS NOT NULL AND {has_misfit('typed')}, {reread}, {plain})"
+    return messages.select("*", fields_of(F.expr(over_typed("payload", either, fields))))
 
 
-def with_members(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``members``, the eleven keys of the JSON in ``text`` with their JSON types; null for no object."""
-    parsed = rows.withColumn("members", parse_envelope(text, {field.key: "variant" for field in PAYMENT_FIELDS}))
-    return parsed.withColumn("members", F.expr(object_in("members")))
+def over_members(text: str, result: str, fields: Sequence[Field] = PAYMENT_FIELDS) -> str:
+    """The SQL ``result``, in which ``members`` holds the fields of the JSON in ``text`` with their JSON types.
+
+    That is several times slower than reading typed values, so callers keep it for the rows that need it.
+    """
+    return over_object(text, {field.key: "variant" for field in fields}, "members", result)
+
+
+def over_typed(text: str, result: str, fields: Sequence[Field] = PAYMENT_FIELDS) -> str:
+    """The SQL ``result``, in which ``typed`` holds the fields of the JSON in ``text`` that fit their types."""
+    return over_object(text, {field.key: field.type for field in fields}, "typed", result)
 
 
 def dead_letters(decoded: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
     reason = F.when(~F.col("is_object"), "unreadable").when(missing.isNotNull(), "missing").otherwise("non_finite")
     field = F.when(F.col("is_object"), F.coalesce(missing, non_finite))
     unscorable = decoded.where(~is_finite(*NUMBERS))
-    return unscorable.select("message_id", "topic_shard", "sent_at", "payload", reason.alias("reason"), field.alias("field"))
+    return unscorable.select(*column_names(MESSAGE_SCHEMA), reason.alias("reason"), field.alias("field"))
 
 
 def field_quality(messages: DataFrame) -> DataFrame:
@@ -85,10 +86,19 @@ def field_quality(messages: DataFrame) -> DataFrame:
             WHEN {value} IS NULL THEN '2' WHEN {non_finite} THEN '3' ELSE '4' END"""
 
     # One digit per field keeps the shuffle narrow, and few such profiles are left to take apart.
-    profile = F.expr(f"concat({', '.join(map(state, PAYMENT_FIELDS))})")
-    objects = with_members(messages, "payload").where("members IS NOT NULL")
-    distinct = objects.select("message_id", utc_day("sent_at").alias("day"), profile.alias("profile")).distinct()
+    examined = over_members("payload", f"if(members IS NULL, NULL, concat({', '.join(map(state, PAYMENT_FIELDS))}))")
+    flawless = " AND ".join(
+        f"abs(typed.{field.key}) < double('Infinity')" if field.type == "double" else f"typed.{field.key} IS NOT NULL"
+        for field in PAYMENT_FIELDS
+    )
+    either = f"if({flawless} AND NOT {has_misfit('typed')}, '{'4' * len(PAYMENT_FIELDS)}', {examined})"
+    profile = F.expr(over_typed("payload", either))
+    profiled = messages.select("message_id", utc_day("sent_at").alias("day"), once(profile).alias("profile"))
+    profiles = profiled.where("profile IS NOT NULL").distinct().groupBy("day", "profile").count()
     names = ", ".join(f"'{field.name}'" for field in PAYMENT_FIELDS)
-    by_field = distinct.groupBy("day", "profile").count().selectExpr("*", f"posexplode(array({names})) AS (at, field)")
-    counts = [F.expr(f"sum(if(substring(profile, at + 1, 1) = '{digit}', count, 0)) AS {name}") for digit, name in enumerate(states)]
+    counts = [
+        F.expr(f"sum(if(substring(profile, place + 1, 1) = '{digit}', count, 0)) AS {name}")
+        for digit, name in enumerate(states)
+    ]
+    by_field = profiles.selectExpr("*", f"posexplode(array({names})) AS (place, field)")
     return by_field.groupBy("day", "field").agg(*counts)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import constant
-from tillwatch.workspace import snapshot
+from tillwatch.workspace import staged
 
 # monotonically_increasing_id puts the partition above these bits and the row within it below.
 _ROW_BITS = 33
@@ -36,7 +36,7 @@ class Numbered(NamedTuple):
 def numbered(frame: DataFrame, order: Sequence[str], name: str, start: int = 1) -> Numbered:
     """Add the column ``name``, which counts the rows in ``order`` from ``start`` without gaps."""
     ranged = _in_ranges(frame, order).sortWithinPartitions(*order)
-    placed = snapshot(ranged.withColumn(name, F.monotonically_increasing_id()))
+    placed = staged(ranged.withColumn(name, F.monotonically_increasing_id()))
     part, place = F.expr(f"int(shiftright({name}, {_ROW_BITS}))"), F.expr(f"{name} % {2**_ROW_BITS}")
     sizes = dict(placed.groupBy(part).count().collect())
     firsts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start))
@@ -72,7 +72,7 @@ def with_running(
     """Add running aggregates per group, as a window from the group's first row would give them."""
     in_range = Window.partitionBy("_range", *groups).orderBy(*order)
     so_far = in_range.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    local = snapshot(
+    local = staged(
         _in_ranges(frame, [*groups, *order])
         .withColumn("_range", F.spark_partition_id())
         .select(

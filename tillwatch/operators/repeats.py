@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import MICROS_PER_SECOND
 from tillwatch.operators.ordering import running_max, with_running
 from tillwatch.schema import PAYMENT_COLUMNS
-from tillwatch.workspace import snapshot, staged
+from tillwatch.workspace import staged
 
 RETRY_SECONDS = 60
 
@@ -18,7 +18,7 @@ def retries(payments: DataFrame, within_seconds: int = RETRY_SECONDS) -> DataFra
     ).withColumn("fingerprint", F.xxhash64("content"))
     # Nearly all payments are unique. Counting fingerprints rules them out; the rest are compared in full.
     repeated = staged(keyed.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
-    candidates = snapshot(keyed.join(repeated, "fingerprint", "left_semi"))
+    candidates = staged(keyed.join(repeated, "fingerprint", "left_semi"))
 
     equal, order, moment = ["fingerprint", "content"], ["micros", "transaction_id"], F.struct("micros", "transaction_id")
     linked = with_running(candidates, {"previous": running_max(moment)}, order, equal, include_current=False)

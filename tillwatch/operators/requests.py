@@ -1,14 +1,20 @@
 """The rules of the payment endpoint. They convert more than message decoding does, but tolerate no gaps."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.functions.json_objects import is_kind, is_number
+from tillwatch.functions.columns import fields_of
+from tillwatch.functions.json_objects import has_misfit, is_kind, is_number
 from tillwatch.functions.numbers import DECIMAL_PATTERN
-from tillwatch.operators.messages import with_members
-from tillwatch.schema import PAYMENT_FIELDS, Field
+from tillwatch.operators.messages import over_members, over_typed
+from tillwatch.schema import PAYMENT_FIELDS, Field, fields_named
 
 # What a request gets for the keys that it may leave out. An explicit null gets no default.
 REQUEST_DEFAULTS = {"step": 1, "isfraud": 0, "isflaggedfraud": 0}
+# A request's whole numbers may take 64 bits.
+REQUEST_FIELDS = tuple(field._replace(type="bigint") if field.type == "int" else field for field in PAYMENT_FIELDS)
 
 
 def _is_decimal(member: str) -> str:
@@ -37,29 +43,43 @@ def _converted(field: Field) -> str:
     if field.type == "double":
         fits = f"{is_number(member)} OR {is_kind(member, 'BOOLEAN')} OR {_is_decimal(member)}"
         return f"if({fits}, try_cast({member} AS double), NULL)"
-    return f"if({_is_absent(field)}, {REQUEST_DEFAULTS[field.name]}, {_whole_number(member)})"
-
-
-def _is_absent(field: Field) -> str:
-    return f"members IS NOT NULL AND members.{field.key} IS NULL"
+    return _whole_number(member)
 
 
 def _names_where(conditions: dict[str, str]) -> str:
     return "concat(" + ", ".join(f"if({holds}, array('{name}'), array())" for name, holds in conditions.items()) + ")"
 
 
+def _record(source: str, convert: Callable[[Field], str]) -> str:
+    """The converted fields of the object named ``source``, with defaults for the keys that it leaves out."""
+    values, absent = {field.name: convert(field) for field in REQUEST_FIELDS}, {}
+    for field in fields_named(*REQUEST_DEFAULTS):
+        absent[field.name] = f"{source} IS NOT NULL AND {source}.{field.key} IS NULL"
+        values[field.name] = f"if({absent[field.name]}, {REQUEST_DEFAULTS[field.name]}, {values[field.name]})"
+    named = ", ".join(f"{value} AS {name}" for name, value in values.items())
+    return f"struct({named}, {_names_where(absent)} AS defaulted, {source} IS NULL AS unreadable)"
+
+
+def _needs_json_types(body: str) -> str:
+    """True if typed reading may hide something: it takes a null for an absent key, and any value for text."""
+    texts = [field.key for field in REQUEST_FIELDS if field.type == "string"]
+    not_strings = [f"""contains('0123456789-"[{{tf', left(typed.{key}, 1))""" for key in texts]
+    return " OR ".join([has_misfit("typed"), f"contains({body}, 'null')", *not_strings])
+
+
 def validate(requests: DataFrame, body: str = "body") -> DataFrame:
     """Add the eleven converted fields and the verdict: ``accepted``, ``errors`` and ``defaulted``.
 
     Text fields must be JSON strings. Numbers may also come as booleans or as decimal numbers in strings,
     and the step and labels must be whole. There are no range or category checks.
     """
-    values = ", ".join(f"{_converted(field)} AS {field.name}" for field in PAYMENT_FIELDS)
-    failing = _names_where({field.name: f"{field.name} IS NULL" for field in PAYMENT_FIELDS})
-    defaulted = _names_where({f.name: _is_absent(f) for f in PAYMENT_FIELDS if f.name in REQUEST_DEFAULTS})
-    return (
-        with_members(requests, body)
-        .selectExpr("*", f"inline(array(struct({values})))")
-        .selectExpr("*", f"if(members IS NULL, array('body'), {failing}) AS errors", f"{defaulted} AS defaulted")
-        .selectExpr("* EXCEPT (members)", "size(errors) = 0 AS accepted")
+    examined = over_members(body, _record("members", _converted))
+    plain = _record("typed", lambda field: f"typed.{field.key}")
+    converted = F.expr(over_typed(body, f"if({_needs_json_types(body)}, {examined}, {plain})", REQUEST_FIELDS))
+    failing = _names_where({field.name: f"{field.name} IS NULL" for field in REQUEST_FIELDS})
+    accepted = " AND ".join(f"{field.name} IS NOT NULL" for field in REQUEST_FIELDS)
+    return requests.select("*", fields_of(converted)).selectExpr(
+        "* EXCEPT (unreadable)",
+        f"{accepted} AS accepted",
+        f"CASE WHEN {accepted} THEN array() WHEN unreadable THEN array('body') ELSE {failing} END AS errors",
     )

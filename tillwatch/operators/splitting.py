@@ -25,6 +25,7 @@ def shuffled_batches(
 ) -> DataFrame:
     """Each key once per ``epoch``, with its ``batch_no``. Only an epoch's last batch may be short."""
     visits = rows.selectExpr(f"explode(sequence(1, {epochs})) AS epoch", key)
-    drawn = visits.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", key))
-    placed, n_visits = numbered(drawn, ["epoch", "draw", key], "place", start=0)
-    return placed.selectExpr("epoch", key, f"(place - (epoch - 1) * {n_visits // epochs}L) DIV {batch_size} AS batch_no")
+    # One sort key, with the epoch above the random bits, sorts much faster than two.
+    drawn = visits.withColumn("draw", F.expr(f"epoch * {2**40} + pmod(xxhash64({seed}, epoch, {key}), {2**40})"))
+    placed, n_visits = numbered(drawn, ["draw", key], "place", start=0)
+    return placed.selectExpr("epoch", key, f"place % {max(n_visits // epochs, 1)} DIV {batch_size} AS batch_no")

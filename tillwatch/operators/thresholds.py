@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-import math
-import sys
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.ordering import values_at_ranks
-from tillwatch.schema import ALERT_THRESHOLD
 from tillwatch.workspace import small_frame, staged
 
 PERMILLES = (950, 990, 999)
 # A quantile sketch is off by at most one part in this many of a group's rows.
 _SKETCH_ACCURACY = 10_000
-_SCORE_FLOOR = 1e-12
 
 
 def exact_thresholds(scored: DataFrame, permilles: Sequence[int] = PERMILLES) -> DataFrame:
@@ -70,34 +64,3 @@ def sweep(scored: DataFrame) -> DataFrame:
         f"try_divide(sum(frauds) {downwards}, sum(payments) {downwards}) AS alert_precision",
         f"try_divide(sum(frauds) {downwards}, sum(frauds) OVER ()) AS fraud_recall",
     ).where("thousandths > 0")
-
-
-def _logistic_curve(points: DataFrame, labels: dict) -> tuple[float, float] | None:
-    """Intercept and slope of the most likely curve; None if a cut parts the labels, so that none is best."""
-    if len(labels) < 2:
-        return None
-    normal, fraud = labels[0], labels[1]
-    if normal.low == normal.high == fraud.low == fraud.high:
-        return math.log(fraud.n / normal.n), 0.0
-    if fraud.low >= normal.high or normal.low >= fraud.high:
-        return None
-    features = VectorAssembler(inputCols=["log_score"], outputCol="features").transform(points)
-    fitted = GeneralizedLinearRegression(family="binomial", labelCol="isfraud", tol=1e-8, maxIter=100).fit(features)
-    return fitted.intercept, float(fitted.coefficients[0])
-
-
-def calibrate(scored: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """Fit the logistic curve from the logarithm of a score to the probability of fraud."""
-    bounded = f"least(greatest(anomaly_score, {_SCORE_FLOOR}), {sys.float_info.max})"
-    points = staged(scored.selectExpr(f"ln({bounded}) AS log_score", "isfraud"))
-    spans = points.groupBy("isfraud").agg(*map(F.expr, ["count(*) AS n", "min(log_score) AS low", "max(log_score) AS high"]))
-    labels = {row.isfraud: row for row in spans.collect()}
-    fitted = [None] * 4
-    if curve := _logistic_curve(points, labels):
-        intercept, slope = curve
-        against = (intercept + slope * F.col("log_score")) * F.expr("1 - 2 * isfraud")
-        loss = points.agg(F.avg(F.greatest(against, F.lit(0)) + F.log1p(F.exp(-F.abs(against))))).first()[0]
-        fitted = [intercept, slope, loss, (1 + math.tanh((intercept + slope * math.log(threshold)) / 2)) / 2]
-    counts = [sum(row.n for row in labels.values()), labels[1].n if 1 in labels else 0]
-    schema = "n_rows bigint, n_fraud bigint, intercept double, slope double, log_loss double, probability_at_threshold double"
-    return small_frame(scored.sparkSession, [counts + fitted], schema)

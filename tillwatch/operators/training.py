@@ -22,7 +22,8 @@ from tillwatch.operators.scaling import collect_moments, pool_moments, type_mome
 from tillwatch.operators.shards import EVERYONE, Shard, Shards
 from tillwatch.operators.splitting import SEED
 
-_ROWS_AT_ONCE = 8192
+_ROWS_AT_ONCE = 4096
+_SMALLEST_BATCH = 256
 
 
 class TrainingSettings(NamedTuple):
@@ -36,7 +37,7 @@ class TrainingSettings(NamedTuple):
     max_learning_rate: float = 0.01
     # The rate is multiplied by this after each epoch.
     decay: float = 1.0
-    # A shard repeats its pass within an epoch until it has taken this many steps.
+    # A shard too small for this many steps per epoch takes smaller batches, and then repeats its pass.
     min_steps: int = 1
     seed: int = SEED
 
@@ -46,7 +47,7 @@ class TrainingSettings(NamedTuple):
 
 
 # Five plain epochs are too few steps unless there are millions of rows. These converge at any size.
-THOROUGH = TrainingSettings(batch_size=256, learning_rate=0.02, max_learning_rate=0.02, decay=0.7, min_steps=150)
+THOROUGH = TrainingSettings(learning_rate=0.02, max_learning_rate=0.02, decay=0.7, min_steps=150)
 
 
 class Run(NamedTuple):
@@ -123,16 +124,17 @@ def _settled(values: np.ndarray) -> np.ndarray:
 
 def _local_epoch(state: _State, x: np.ndarray, settings: TrainingSettings, done: int, shard: int) -> np.ndarray:
     """One shard's share of an epoch; returns its weights and its optimizer's state as one vector."""
-    names, means, scales = state.run.scaler
-    rows = np.ascontiguousarray(Scaler(names, _settled(means), _settled(scales)).standardize(x).T)
+    _, means, scales = state.run.scaler
+    rows = np.subtract(x.T, _settled(means), order="C")
+    rows /= _settled(scales)
     network, adam = state.network.with_values(state.network.values), state.adam
     random, rate = np.random.default_rng([settings.seed, done, shard]), settings.rate(state.n_shards, done)
-    size = min(settings.batch_size, len(rows))
+    size = min(settings.batch_size, len(rows), max(_SMALLEST_BATCH, len(rows) // settings.min_steps))
     starts = range(0, len(rows), size)
     for _ in range(math.ceil(settings.min_steps / len(starts))):
         order = random.permutation(len(rows))
         for start in starts:
-            batch = rows[order[start : start + size]]
+            batch = rows.take(order[start : start + size], axis=0)
             gradient, seen = network.gradient(batch.T, batch_statistics=True)
             # A short last batch is noisy, so it counts only for its share of a full one.
             network.track_statistics(seen, len(batch) / size)
@@ -151,7 +153,7 @@ def _visit(
         x = shard.x[scaler.places_in(names)]
         training, validation = x.compress(seen & ~shard.held_out, axis=1), x.compress(seen & shard.held_out, axis=1)
         losses = [
-            sum(state.network.scores(scaler.standardize(piece)).sum() for piece in in_pieces(rows))
+            sum(state.network.total_score(scaler.standardize(piece)) for piece in in_pieces(rows))
             for rows in (training, validation)
         ]
         baseline = np.square(scaler.standardize(validation)).sum() / len(x)

@@ -16,7 +16,7 @@ def daily_queue(scored: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
 
     Spark applies the limit in every task before the shuffle, so a busy day moves no more rows than a quiet one.
     """
-    dated = scored.withColumns({"day": utc_day("created_at"), "_coarse": F.round("anomaly_score", 6)})
+    dated = scored.withColumns({"day": utc_day("created_at"), "_coarse": F.expr("rint(anomaly_score * 1e6)")})
     by_score = Window.partitionBy("day").orderBy(F.desc("_coarse"), "transaction_id")
     return dated.withColumn("place", F.row_number().over(by_score)).where(f"place <= {length}").drop("_coarse")
 

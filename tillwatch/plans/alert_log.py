@@ -14,7 +14,7 @@ from tillwatch.schema import VERDICT_COLUMNS, fields_named
 from tillwatch.sources.alert_log import FolderAlertLog
 from tillwatch.sources.site import ALERT_LOG_TABLE
 from tillwatch.sources.tables import read_table
-from tillwatch.workspace import snapshot
+from tillwatch.workspace import staged
 
 
 def alert_log_init(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ FROM {sql.SCORED_PAYMENTS} WHERE alert"""
 def alert_log_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's alerts as log rows, with the ids that they would get after the log so far."""
     highest = log_in(spark, data_dir).agg(F.max("id")).first()[0] or 0
-    return log_rows.with_log_ids(snapshot(alert_log_rows(spark, data_dir)), after=highest).rows
+    return log_rows.with_log_ids(staged(alert_log_rows(spark, data_dir)), after=highest).rows
 
 
 ALERT_LOG_IDS_SQL = f"""
@@ -64,7 +64,7 @@ def alert_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the log up with the flagged predictions, the older half of the topic first, and show the whole log."""
     log = site_with_log(spark, data_dir).alert_log
     flagged = alerts(decode(read_table(spark, data_dir, "prediction_messages"), fields_named(*VERDICT_COLUMNS)))
-    rows = snapshot(log_rows.as_log_rows(with_version(flagged, None), "message_id"))
+    rows = staged(log_rows.as_log_rows(with_version(flagged, None), "message_id"))
     first, last = rows.selectExpr("min(transaction_id)", "max(transaction_id)").first()
     if first is not None:
         is_older = F.col("transaction_id") <= (first + last) // 2

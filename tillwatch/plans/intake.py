@@ -6,7 +6,7 @@ from tillwatch.jobs.intake import ingest, publish_history, publish_payments
 from tillwatch.operators.csv_cells import conversion_problems, split_line
 from tillwatch.operators.messages import decode, encode, field_quality
 from tillwatch.operators.repeats import lateness_by_shard, retries
-from tillwatch.operators.requests import REQUEST_DEFAULTS, validate
+from tillwatch.operators.requests import REQUEST_DEFAULTS, REQUEST_FIELDS, validate
 from tillwatch.plans import sql
 from tillwatch.plans.inputs import history_in, payments_in
 from tillwatch.schema import PAYMENT_COLUMNS, PAYMENT_FIELDS, fields_named
@@ -101,8 +101,7 @@ def ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the intake job, which sets refused requests aside, and show the payments that it published."""
     site = Site.scratch(spark)
     ingest(read_table(spark, data_dir, "api_requests"), "requests", site.incoming, site.refused)
-    wide = [field._replace(type="bigint") if field.type == "int" else field for field in PAYMENT_FIELDS]
-    return decode(site.incoming.read(), wide).selectExpr("message_id AS request_id", *PAYMENT_COLUMNS)
+    return decode(site.incoming.read(), REQUEST_FIELDS).selectExpr("message_id AS request_id", *PAYMENT_COLUMNS)
 
 
 INGEST_REQUESTS_SQL = f"SELECT * FROM {sql.ACCEPTED}"

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.cases import link_accounts
+from tillwatch.operators.clusters import cluster_codes
 from tillwatch.operators.features import scorable
 from tillwatch.operators.log_reports import alerted_payments
-from tillwatch.operators.lookalikes import cluster_codes, nearest_known
+from tillwatch.operators.lookalikes import nearest_known
 from tillwatch.operators.scoring import CODE_COLUMNS, alerts, explain_alerts, score
 from tillwatch.operators.trails import trace_funds
 from tillwatch.operators.triage import daily_queue, sender_activity

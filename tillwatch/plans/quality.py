@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import drift, evaluation, thresholds
+from tillwatch.operators.calibration import calibrate
 from tillwatch.operators.features import labelled
 from tillwatch.operators.scoring import score
 from tillwatch.plans import sql
@@ -125,7 +126,7 @@ FROM range(1, 1001) AS steps(step) LEFT JOIN scores ON score > step / 1000 GROUP
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic curve that reads a score as a probability of fraud."""
-    return thresholds.calibrate(_labelled_scores(spark, data_dir))
+    return calibrate(_labelled_scores(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

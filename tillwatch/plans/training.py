@@ -64,7 +64,7 @@ def autoencoder_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run's losses per epoch until it stops, and the loss measured again with the weights that it kept."""
     split = with_split(payments_in(spark, data_dir))
-    fit = fit_model(split, THOROUGH._replace(min_steps=1))
+    fit = fit_model(split, THOROUGH._replace(batch_size=512, min_steps=1))
     n_normal = fit.n_train + fit.n_validation
     rows = [
         (epoch.number, n_normal, epoch.train_loss, epoch.validation_loss, fit.improved_in(epoch), epoch is fit.best)

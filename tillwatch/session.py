@@ -23,7 +23,7 @@ def build_session(name: str = "tillwatch", settings: Mapping[str, str] | None =
     """Start a session with the recommended settings, unless the cluster or ``settings`` names others."""
     startup = {
         "spark.ui.enabled": "false",
-        # Streams take checkpoints in every batch; let Spark remove those that nothing uses any more.
+        # Iterative jobs take a checkpoint per step; let Spark remove those that nothing uses any more.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         **(settings or {}),
     }

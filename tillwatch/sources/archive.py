@@ -10,7 +10,7 @@ from tillwatch.operators.messages import decode
 from tillwatch.operators.ordering import numbered
 from tillwatch.schema import PAYMENT_FIELDS
 from tillwatch.sources.batches import BatchTable
-from tillwatch.workspace import snapshot
+from tillwatch.workspace import staged
 
 _FIELDS = tuple(field for field in PAYMENT_FIELDS if field.name != "isflaggedfraud")
 ARCHIVE_SCHEMA = ", ".join(
@@ -42,7 +42,7 @@ class PaymentArchive:
     def merge(self, messages: DataFrame, key: str) -> None:
         """Add each readable message that is not stored yet, under a new ``transaction_id``."""
         readable = decode(messages, _FIELDS).where("is_object")
-        arrived = snapshot(readable.selectExpr("message_id", *(f.name for f in _FIELDS), "sent_at AS created_at"))
+        arrived = staged(readable.selectExpr("message_id", *(f.name for f in _FIELDS), "sent_at AS created_at"))
         # Copies of a message share its send time, so only the days of this batch need to be searched.
         days = arrived.agg(F.collect_set(utc_day("created_at"))).first()[0]
         if not days:

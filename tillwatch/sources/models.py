@@ -10,10 +10,9 @@ from itertools import count
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwatch.model.detector import Detector
-from tillwatch.model.network import CODE_WIDTH, parameter_shapes
+from tillwatch.model.detector import Detector, is_complete
+from tillwatch.model.network import CODE_WIDTH
 from tillwatch.schema import MODEL_SCHEMA
 from tillwatch.sources.files import SharedPath
 from tillwatch.workspace import collect_at_most
@@ -26,28 +25,16 @@ class NoModelError(LookupError):
     """The model that a job needs is missing or half-written."""
 
 
-def _complete_newest_first(models: DataFrame) -> DataFrame:
-    width = "size(feature_names)"
-    shapes = {"feature_names": (width, 1), "means": (width, 1), "scales": (width, 1), **parameter_shapes(width)}
-    checks = [
-        f"size({name}) = {rows} * {columns} AND NOT exists({name}, value -> value IS NULL)"
-        for name, (rows, columns) in shapes.items()
-    ]
-    complete = models.where(" AND ".join([f"{width} > 0", *checks]))
-    dated = complete.withColumn("saved_at_micros", F.unix_micros("saved_at")).drop("saved_at")
-    return dated.orderBy(F.desc("saved_at_micros"), F.desc("model_version"))
-
-
 def complete_models(models: DataFrame) -> list[Detector]:
     """The complete rows of a model table, newest first. Age goes by save time, then by name."""
-    rows = collect_at_most(_complete_newest_first(models), MAX_VERSIONS, "model versions")
-    return [Detector.from_record(row) for row in rows]
+    dated = models.selectExpr("* EXCEPT (saved_at)", "unix_micros(saved_at) AS saved_at_micros")
+    complete = map(Detector.from_record, filter(is_complete, collect_at_most(dated, MAX_VERSIONS, "model versions")))
+    return sorted(complete, key=lambda model: (model.saved_at_micros, model.version), reverse=True)
 
 
 def newest_model(models: DataFrame) -> Detector | None:
     """The newest complete row of a model table, if there is one."""
-    row = _complete_newest_first(models).first()
-    return Detector.from_record(row) if row else None
+    return next(iter(complete_models(models)), None)
 
 
 def active_model(models: DataFrame) -> Detector:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.sources.batches import BatchTable
 from tillwatch.sources.files import SharedPath
+from tillwatch.workspace import scratch_folder, short_lived_staging
 
 DEFAULT_INTERVAL = "2 seconds"
 
@@ -33,7 +34,13 @@ class Runner(NamedTuple):
         """
         metadata = SharedPath(stream.sparkSession, self.checkpoint) / "metadata"
         stream_id = cache(lambda: json.loads(metadata.read_text())["id"].replace("-", ""))
-        writer = stream.writeStream.foreachBatch(lambda batch, number: write(batch, f"{stream_id()}-{number}"))
+        scratch = scratch_folder(stream.sparkSession)
+
+        def write_batch(batch: DataFrame, number: int) -> None:
+            with short_lived_staging(scratch):
+                write(batch, f"{stream_id()}-{number}")
+
+        writer = stream.writeStream.foreachBatch(write_batch)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.outputMode(mode).option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 

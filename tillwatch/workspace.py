@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,6 +16,8 @@ from tillwatch.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staging_area: ContextVar[SharedPath | None] = ContextVar("staging_area", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     """This application's folder below the shared one that the cluster names."""
@@ -45,11 +48,22 @@ def staged(frame: DataFrame) -> DataFrame:
     so a join broadcasts it only when it really is small.
     """
     spark = frame.sparkSession
-    path = str(scratch_folder(spark) / "rows")
+    path = f"{_staging_area.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_staging(folder: SharedPath) -> Iterator[None]:
+    """Discard the tables staged inside this block when it ends, so that a long-running stream leaves none behind."""
+    with folder.draft() as area:
+        token = _staging_area.set(area)
+        try:
+            yield
+        finally:
+            _staging_area.reset(token)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for a few uses in a row. Lost parts are simply computed again."""

@@ -47,5 +47,5 @@ def roc_auc(frauds, normals) -> float:
 
 def rank_error(values, estimate: float, level: float) -> float:
     """By how many rows an estimate misses the quantile at ``level``."""
-    values = np.asarray(values)
-    return max((values < estimate - 1e-12).sum() - level * len(values), level * len(values) - (values <= estimate + 1e-12).sum())
+    below, through = np.searchsorted(np.sort(values), [estimate - 1e-12, estimate + 1e-12])
+    return max(below - level * len(values), level * len(values) - through)

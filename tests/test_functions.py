@@ -31,7 +31,8 @@ def test_finite_values(spark):
 
 def test_text_comes_from_the_exact_binary_value(spark):
     draw = random.Random(1)
-    values = [1234.5, 1235.5, 0.125, 2.675, 0.005, 0.5, -0.3, 0.0, 5e-324, 2.0**53, -(2.0**63), 1e23, sys.float_info.max]
+    values = [1234.5, 1235.5, 0.125, 2.675, 0.005, 0.5, -0.3, 0.0, 5e-324]
+    values += [2.0**53, -(2.0**63), 1e23, sys.float_info.max]
     values += [draw.randrange(-(10**7), 10**7) / 1000 for _ in range(2000)]
     values += [draw.uniform(-1, 1) * 10.0 ** draw.randrange(-5, 30) for _ in range(1000)]
     found = evaluate(spark, values, amount_text("v"), score_text("v"))
@@ -43,8 +44,9 @@ def test_unusable_values_have_no_text(spark):
 
 
 def test_days_and_slots_are_in_utc_on_both_sides_of_1970(spark):
-    instants = small_frame(spark, [(-1,), (86_399_999_999,), (86_400_000_000,)], "micros bigint")
-    found = instants.selectExpr("timestamp_micros(micros) AS t").select(utc_day("t"), F.unix_seconds(slot_start("t", 2)))
+    micros = small_frame(spark, [(-1,), (86_399_999_999,), (86_400_000_000,)], "micros bigint")
+    instants = micros.selectExpr("timestamp_micros(micros) AS t")
+    found = instants.select(utc_day("t"), F.unix_seconds(slot_start("t", 2)))
     assert rows_of(found) == [(date(1969, 12, 31), -2), (date(1970, 1, 1), 86_398), (date(1970, 1, 2), 86_400)]
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.made_up import DAY, SUSPICIOUS, frame, payment
+from tests.made_up import DAY, NAN, SUSPICIOUS, frame, payment
 from tillwatch.operators.cases import link_accounts
 from tillwatch.operators.clusters import cluster_codes
 from tillwatch.operators.lookalikes import nearest_known
@@ -34,7 +34,7 @@ def test_prior_payments_are_strictly_earlier_by_at_most_a_day(spark, model):
 
 
 def test_a_chain_of_retries_shares_its_original(spark):
-    rows = [payment(n, seconds, amount=float("nan"), type=None) for n, seconds in enumerate([0, 0, 60, 120.000001, 121])]
+    rows = [payment(n, seconds, amount=NAN, type=None) for n, seconds in enumerate([0, 0, 60, 120.000001, 121])]
     found = retries(frame(spark, "payments", [*rows, payment(9, 1)]))
     assert_same_rows(found, [(1, 0, 0, 0), (2, 1, 0, 60_000_000), (4, 3, 3, 999_999)])
 
@@ -88,7 +88,8 @@ def test_few_distinct_codes_each_get_a_cluster(spark, n_distinct):
 
 def test_a_long_chain_and_a_hub_are_one_case_each(spark):
     chain = random.Random(2).sample([f"C{n:03d}" for n in range(200)], 200)
-    pairs = [*zip(chain, chain[1:]), *(("HUB", f"D{n % 50:02d}") for n in range(100)), ("X", "X"), ("X", ""), (None, "X")]
+    pairs = [*zip(chain, chain[1:]), *(("HUB", f"D{n % 50:02d}") for n in range(100))]
+    pairs += [("X", "X"), ("X", ""), (None, "X")]
     found = link_accounts(frame(spark, "payments", [transfer(n, 0, *pair) for n, pair in enumerate(pairs)]))
     around_hub = [(name, "D00", 51, 100) for name in ["HUB", *(f"D{n:02d}" for n in range(50))]]
     assert_same_rows(found, [(name, "C000", 200, 199) for name in chain] + around_hub)

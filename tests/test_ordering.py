@@ -14,7 +14,7 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
 def test_numbers_follow_the_order_without_gaps(spark):
-    rows, size = numbered(spark.range(1000).selectExpr("hash(id) % 50 AS key"), ["key"], "place", start=2**40)
+    rows, size = numbered(spark.range(1000).selectExpr("hash(id) % 50 AS key"), ["key"], "place", 2**40, has_ties=True)
     by_place = sorted(rows.collect(), key=lambda row: row.place)
     assert size == 1000
     assert [row.place for row in by_place] == list(range(2**40, 2**40 + 1000))
@@ -22,7 +22,8 @@ def test_numbers_follow_the_order_without_gaps(spark):
 
 
 def test_rows_that_all_tie_are_still_spread_over_tasks(spark):
-    rows = numbered(spark.range(4000, numPartitions=8).selectExpr("id * 0 AS key"), ["key"], "place").rows
+    copies = spark.range(4000, numPartitions=1).selectExpr("id * 0 AS key")
+    rows = numbered(copies, ["key"], "place", has_ties=True).rows
     assert max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()) <= 1000
     assert rows.select("place").distinct().count() == 4000
 

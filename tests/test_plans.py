@@ -52,7 +52,8 @@ def test_filters_and_projections_pass_the_model_on_their_way_to_the_scan(spark,
 
 def test_a_filter_on_a_decoded_field_does_not_parse_again(spark, small_data, plan_of):
     decoded = decode(read_table(spark, small_data, "raw_messages"))
-    assert plan_of(decoded.where("amount > 5 AND step > 1"))[1].count("from_json") == plan_of(decoded)[1].count("from_json")
+    (_, plain), (_, filtered) = plan_of(decoded), plan_of(decoded.where("amount > 5 AND step > 1"))
+    assert filtered.count("from_json") == plain.count("from_json") > 0
 
 
 def test_top_rows_are_cut_before_they_are_moved(spark, small_data, plan_of):

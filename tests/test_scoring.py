@@ -31,7 +31,7 @@ def test_an_unscorable_payment_keeps_its_row_and_spoils_no_other(spark, model):
 
 def test_a_missing_column_counts_as_zero_whatever_the_order_case_and_type_of_the_rest(spark, model):
     whole = frame(spark, "payments", [payment(1, oldbalancedest=0.0)])
-    partial = whole.selectExpr("newbalancedest", "type", "int(amount)", "newbalanceorig", "oldbalanceorg AS oldbalanceOrg")
+    partial = whole.selectExpr("newbalancedest", "type", "int(amount)", "newbalanceOrig", "oldbalanceOrg")
     assert_same_rows(score(partial, model).select("anomaly_score"), score(whole, model).select("anomaly_score"))
 
 

@@ -47,7 +47,8 @@ def test_the_classifier_ranks_the_last_week_well(spark, sample_data):
 
 def test_the_classifier_never_sees_test_labels(spark, awkward_data):
     payments = payments_in(spark, awkward_data)
-    flipped = payments.withColumn("isfraud", F.expr("if(created_at < TIMESTAMP '2025-02-04 00:00:00Z', isfraud, 1 - isfraud)"))
+    label = F.expr("if(created_at < TIMESTAMP '2025-02-04 00:00:00Z', isfraud, 1 - isfraud)")
+    flipped = payments.withColumn("isfraud", label)
     assert_same_rows(*(classify_last_days(rows, days=2).drop("isfraud") for rows in (payments, flipped)))
 
 

@@ -138,7 +138,8 @@ def test_a_saved_model_comes_back_exactly_and_is_never_replaced(spark, tmp_path,
 def test_a_missing_or_half_written_version_is_never_loaded(spark, tmp_path, model):
     store = ModelStore(spark, tmp_path)
     store.save(model, "whole")
-    (tmp_path / "model-half.json").write_text((tmp_path / "model-whole.json").read_text().replace("whole", "half")[:900])
+    cut_off = (tmp_path / "model-whole.json").read_text().replace("whole", "half")[:900]
+    (tmp_path / "model-half.json").write_text(cut_off)
     for version in ("half", "absent"):
         with pytest.raises(NoModelError):
             store.load(version)

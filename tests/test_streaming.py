@@ -32,7 +32,7 @@ def send(spark, topic, key, *messages):
 
 
 def caught_up(site, metric):
-    table = LiveTable(metric, site.path("metric"))
+    table = LiveTable(metric, site.path("metric"), consolidate_every=3)
     table.start(draining(site)).awaitTermination()
     return table.read()
 
@@ -74,11 +74,15 @@ def test_a_late_alert_unites_two_incidents_after_a_restart_and_a_replay(spark, s
 
 def many_predictions(spark, folder, size):
     """Alerts for thousands of recipients, of whom 'big' has a third, 'edge' just over 1% and 'small' under 0.5%."""
-    name = "CASE WHEN id % 3 = 0 THEN 'big' WHEN id % 96 = 1 THEN 'edge' WHEN id % 210 = 2 THEN 'small' ELSE hex(id) END"
     rows = spark.range(size, numPartitions=3).selectExpr(
-        "id", f"{name} AS nameDest", "true AS is_fraud_prediction", "exp(hash(id) / 1e9) AS anomaly_score"
+        "id",
+        "if(id % 3 = 0, 'big', if(id % 96 = 1, 'edge', if(id % 210 = 2, 'small', hex(id)))) AS nameDest",
+        "true AS is_fraud_prediction",
+        "exp(hash(id) / 1e9) AS anomaly_score",
+    )
+    messages = rows.selectExpr(
+        "id AS message_id", "timestamp_seconds(id % 7200) AS sent_at", "to_json(struct(*)) AS payload"
     )
-    messages = rows.select(F.expr("id AS message_id"), F.expr("timestamp_seconds(id % 7200) AS sent_at"), F.to_json(F.struct("*")).alias("payload"))
     messages.write.parquet(table_path(folder, "prediction_messages"))
     return rows.toPandas()
 
@@ -137,7 +141,8 @@ def test_a_failure_between_outputs_loses_and_repeats_nothing(spark, site, model,
     assert site.predictions.read().count() == 4
     send(spark, site.incoming, "meanwhile", message(4, ALERT))
     run()
-    assert_same_rows(deliveries_per_message(outputs), [(1, 2, 2, 2, 2), (2, 1, 0, 0, 0), (3, 1, 0, 0, 0), (4, 1, 1, 1, 1)])
+    expected = [(1, 2, 2, 2, 2), (2, 1, 0, 0, 0), (3, 1, 0, 0, 0), (4, 1, 1, 1, 1)]
+    assert_same_rows(deliveries_per_message(outputs), expected)
     assert_same_rows(site.dead_letters.read().select("message_id", "payload"), [(3, "?")])
     assert set(logged) <= set(rows_of(site.alert_log.read()))
 

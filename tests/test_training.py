@@ -161,7 +161,8 @@ def test_the_replayed_schedule_catches_most_fraud(spark, sample_data):
 def test_a_freshly_trained_model_scores_the_stream_well(spark, sample_data):
     found = streams.train_then_score_stream(spark, sample_data).toPandas()
     delivered = run_sql(streams.STREAM_SCORE_SQL, sample_data).to_pandas()
-    assert sorted(zip(found.message_id, found.scorable)) == sorted(zip(delivered.message_id, delivered.anomaly_score.notna()))
+    expected = zip(delivered.message_id, delivered.anomaly_score.notna())
+    assert sorted(zip(found.message_id, found.scorable)) == sorted(expected)
     assert (found.is_fraud_prediction == (found.anomaly_score > 0.05)).all()
     frauds, normals = (found.anomaly_score[found.scorable & (found.isfraud == label)] for label in (1, 0))
     assert found.anomaly_score.median() < 0.1 and brute_force.roc_auc(frauds, normals) > 0.85

@@ -31,3 +31,8 @@ def utc_midnight(day: date, days_later: int = 0) -> Column:
 def slot_start(name: str, seconds: int) -> Column:
     """The start of the slot of this length that holds the timestamp, with slots aligned to the epoch."""
     return F.expr(f"timestamp_micros({_floored_micros(name, seconds * MICROS_PER_SECOND)})")
+
+
+def period_and_offset(name: str, micros: int) -> tuple[str, str]:
+    """SQL for the number of the ``period`` of this length that holds a timestamp, and its ``offset`` into it."""
+    return f"{_floored_micros(name, micros)} DIV {micros} AS period", f"pmod(unix_micros({name}), {micros}) AS offset"

@@ -15,7 +15,7 @@ from tillwatch.model.detector import Detector
 from tillwatch.operators.evaluation import mean_score
 from tillwatch.operators.features import normal, select_inputs
 from tillwatch.operators.scaling import collect_moments, pool_moments, scaler_table, type_moments, with_standardized
-from tillwatch.operators.schedule import MIN_NEW_PAYMENTS
+from tillwatch.operators.schedule import MIN_NEW_PAYMENTS, daily_version
 from tillwatch.operators.splitting import SEED, with_split
 from tillwatch.operators.training import Fit, TrainingSettings, fit_model
 from tillwatch.sources.history import read_history
@@ -91,7 +91,7 @@ def run_daily(
         unchanged = active_version()
         return DailyRun(run_day, n_new, False, normal(known).count(), unchanged, unchanged, None)
 
-    version = f"daily-{run_day}"
+    version = daily_version(run_day)
     if not site.models.holds(version):
         fit = fit_model(with_split(known, seed=settings.seed), settings)
         facts = {"n_normal": fit.n_train + fit.n_validation, "validation_loss": fit.best.validation_loss}

@@ -51,7 +51,7 @@ class Detector(NamedTuple):
         scaler = Scaler(names, np.array(record["means"]), np.array(record["scales"]))
         values = np.concatenate([record[name] for name in PARAMETERS])
         network = Network(len(names), len(record["b2"]), values)
-        return cls(scaler, network, record["model_version"], record["saved_at_micros"])
+        return cls(scaler, network, record.get("model_version"), record.get("saved_at_micros"))
 
     def to_record(self) -> dict[str, list]:
         """The lists of a model table's row; matrices are flattened by rows."""

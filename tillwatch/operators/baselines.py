@@ -11,15 +11,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import MICROS_PER_DAY
 from tillwatch.functions.vectors import map_vectors
 from tillwatch.model.network import CODE_WIDTH
-from tillwatch.operators.features import (
-    MAX_TYPES,
-    TYPE_PREFIX,
-    feature_columns,
-    feature_names_for,
-    is_normal,
-    labelled,
-)
-from tillwatch.operators.scaling import collect_moments, pool_moments, type_moments
+from tillwatch.operators.features import MAX_TYPES, feature_columns, feature_names_for, is_normal, labelled, types_in
+from tillwatch.operators.scaling import collect_moments, n_fitted, pool_moments, type_moments
 from tillwatch.operators.scoring import scorable_vector
 from tillwatch.operators.splitting import SEED
 from tillwatch.schema import NUMBERS
@@ -45,8 +38,8 @@ def with_linear_score(payments: DataFrame, components: int = CODE_WIDTH) -> Data
     scaler = pool_moments(moments)
     names, groups, n = scaler.feature_names, [row for row in moments if row.n_rows], len(NUMBERS)
 
-    shares = np.array([row.n_rows for row in groups]) / sum(row.n_rows for row in groups)
-    types = [name.removeprefix(TYPE_PREFIX) for name in names[n:]]
+    shares = np.array([row.n_rows for row in groups]) / n_fitted(groups)
+    types = types_in(names)
     centres = scaler.standardize(np.array([[*row.means, *(row.type == name for name in types)] for row in groups]).T)
     covariance = (centres * shares) @ centres.T
     within = (shares @ np.array([row.covariances for row in groups])).reshape(n, n)
@@ -57,7 +50,8 @@ def with_linear_score(payments: DataFrame, components: int = CODE_WIDTH) -> Data
         z = scaler.standardize(x)
         return {"linear_score": np.square(z - axes @ (axes.T @ z)).mean(axis=0)}
 
-    return payments.select("*", map_vectors(scorable_vector(payments, names), len(names), compute, "linear_score double"))
+    vectors = scorable_vector(payments, names)
+    return payments.select("*", map_vectors(vectors, len(names), compute, "linear_score double"))
 
 
 def classify_last_days(payments: DataFrame, days: int = 7, seed: int = SEED) -> DataFrame:

@@ -8,16 +8,17 @@ links never multiply, and each step is a minimum and a join, so a hub's neighbou
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.workspace import snapshot
+from tillwatch.workspace import staged
 
 
 def _with_smallest_parent(links: DataFrame, of: str) -> DataFrame:
     """Add ``smallest``: the least parent of the account in column ``of``, if it has any."""
-    smallest = links.groupBy("account").agg(F.min("parent")).toDF(of, "smallest")
+    # Joined straight to an aggregate, a hub's partition could not be split by adaptive execution.
+    smallest = staged(links.groupBy("account").agg(F.min("parent")).toDF(of, "smallest"))
     return links.join(smallest, of, "left")
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _star_steps(links: DataFrame) -> DataFrame:
     """One large-star and one small-star step. Every link points from an account to a smaller ``parent``."""
     lifted = _with_smallest_parent(links, of="parent").selectExpr("account", "coalesce(smallest, parent) AS parent")
     merged = _with_smallest_parent(lifted, of="account")
@@ -37,13 +38,14 @@ def link_accounts(transfers: DataFrame) -> DataFrame:
     """
     named = transfers.where("nameorig != '' AND namedest != '' AND nameorig != namedest")
     ends = named.selectExpr("greatest(nameorig, namedest) AS account", "least(nameorig, namedest) AS parent")
-    pairs = snapshot(ends.groupBy("account", "parent").count())
+    pairs = staged(ends.groupBy("account", "parent").count())
     links = pairs.drop("count")
     while not _are_stars(links):
-        links = snapshot(_contract(links))
+        links = staged(_star_steps(links))
 
     # Each transfer is counted at its greater account, which is never the one that names a case.
-    members = links.join(pairs.groupBy("account").agg(F.expr("sum(count) AS n_own")), "account", "left")
-    cases = snapshot(members.groupBy("parent").agg(F.expr("count(*) + 1 AS n_accounts"), F.expr("sum(n_own) AS n_transfers")))
+    transfer_counts = pairs.groupBy("account").agg(F.expr("sum(count) AS n_own"))
+    by_case = links.join(transfer_counts, "account", "left").groupBy("parent")
+    cases = staged(by_case.agg(F.expr("count(*) + 1 AS n_accounts"), F.expr("sum(n_own) AS n_transfers")))
     accounts = links.join(cases, "parent").unionByName(cases.withColumn("account", F.col("parent")))
     return accounts.selectExpr("account", "parent AS case_id", "n_accounts", "n_transfers")

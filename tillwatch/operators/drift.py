@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import constant
-from tillwatch.functions.numbers import is_finite
+from tillwatch.functions.numbers import is_finite, total
 from tillwatch.functions.times import utc_day
 from tillwatch.model.detector import Detector, Scaler
-from tillwatch.operators.features import TYPE_PREFIX, scorable
+from tillwatch.operators.features import scorable, types_in
 from tillwatch.operators.messages import decode
 from tillwatch.operators.ordering import values_at_ranks
 from tillwatch.operators.scaling import with_standardized
@@ -33,31 +33,43 @@ def daily_feature_drift(payments: DataFrame, scaler: Scaler) -> DataFrame:
     return features.selectExpr("*", "posexplode(features) AS (at, drift)").select("day", name, "n_rows", "drift.*")
 
 
+def _quantile_bin(scores: DataFrame, size: int, bins: int) -> Column:
+    """For each score, how many of the exact inner edges of equally full bins lie strictly below it."""
+    if not size:
+        return F.lit(0)
+    ranks = [-(-edge * size // bins) for edge in range(1, bins)]
+    edges = values_at_ranks(scores, "anomaly_score", ranks, size)
+    return F.expr(" + ".join(f"int(anomaly_score > {edges[rank]!r}D)" for rank in ranks))
+
+
 def daily_score_drift(predictions: DataFrame, bins: int = 10) -> DataFrame:
-    """Each day's population stability index, over the exact quantile bins of all published scores."""
+    """Each day's population stability index, over the exact quantile bins of all published scores.
+
+    Every bin is given one extra score, so that an empty one has a logarithm.
+    """
     decoded = decode(predictions, fields_named("anomaly_score")).where(is_finite("anomaly_score"))
     distinct = decoded.select("message_id", utc_day("sent_at").alias("day"), "anomaly_score").distinct()
     scores = staged(distinct.drop("message_id"))
     size = scores.count()
-    ranks = [-(-edge * size // bins) for edge in range(1, bins)]
-    edges = values_at_ranks(scores, "anomaly_score", ranks, size) if size else {0: 0.0}
-
-    binned = scores.withColumn("bin", F.expr(" + ".join(f"int(anomaly_score > {edges[rank]!r}D)" for rank in ranks)))
+    by_day = scores.withColumn("bin", _quantile_bin(scores, size, bins)).groupBy("day")
     counts = [F.expr(f"count_if(bin = {number}) AS bin_{number}") for number in range(bins)]
-    days = snapshot(binned.groupBy("day").agg(F.expr("count(*) AS n_scores"), F.expr("avg(anomaly_score) AS mean_score"), *counts))
+    days = snapshot(by_day.agg(F.expr("count(*) AS n_scores"), F.expr("avg(anomaly_score) AS mean_score"), *counts))
+
+    overall = days.select([total(F.col(f"bin_{number}")) for number in range(bins)]).first()
     terms = []
-    for number, overall in enumerate(days.selectExpr(*[f"sum(bin_{number})" for number in range(bins)]).first()):
-        share, usual = f"((bin_{number} + 1) / (n_scores + {bins}))", f"({(overall or 0) + 1} / {size + bins})"
+    for number, count in enumerate(overall):
+        share, usual = f"((bin_{number} + 1) / (n_scores + {bins}))", f"({count + 1} / {size + bins})"
         terms.append(f"({share} - {usual}) * ln({share} / {usual})")
     return days.selectExpr("day", "n_scores", "mean_score", f"{' + '.join(terms)} AS stability_index")
 
 
 def unknown_types(messages: DataFrame, model: Detector) -> DataFrame:
     """The types among distinct messages that the model has no indicator for, and the alerts they cause."""
-    known = [name.removeprefix(TYPE_PREFIX) for name in model.scaler.feature_names if name.startswith(TYPE_PREFIX)]
-    unknown = decode(messages, fields_named(*MODEL_INPUTS)).where(F.col("type").isNotNull() & ~F.col("type").isin(known))
+    typed = decode(messages, fields_named(*MODEL_INPUTS)).where("type IS NOT NULL")
+    unknown = typed.where(~F.col("type").isin(types_in(model.scaler.feature_names)))
     distinct = unknown.select("message_id", "sent_at", *MODEL_INPUTS).distinct()
-    return score(distinct, model).groupBy("type").agg(
+    scored = score(distinct, model)
+    return scored.groupBy("type").agg(
         F.expr("count(*) AS n_messages"),
         F.expr("count_if(is_fraud_prediction) AS n_alerts"),
         F.expr("min(sent_at) AS first_seen"),

@@ -59,7 +59,7 @@ def _with_every_model(rows: DataFrame, n_models: int) -> DataFrame:
     return rows.unionByName(blanks, allowMissingColumns=True)
 
 
-def name_models(results: DataFrame, models: Sequence[Detector], name: str = "model_version") -> DataFrame:
+def _with_versions(results: DataFrame, models: Sequence[Detector], name: str = "model_version") -> DataFrame:
     """Replace ``model_index`` by the model's version."""
     version = model_attribute([model.version for model in models], "string").alias(name)
     return results.select(version, "*").drop("model_index")
@@ -93,7 +93,7 @@ def ranking_metrics(scores: DataFrame, n_models: int) -> DataFrame:
 def rank_models(payments: DataFrame, models: Sequence[Detector]) -> DataFrame:
     """How well each model ranks fraud above normal payments, whatever the threshold."""
     scores = one_row_per_score(score_with_each(payments.where("isfraud IN (0, 1)"), models))
-    return name_models(ranking_metrics(scores, len(models)), models)
+    return _with_versions(ranking_metrics(scores, len(models)), models)
 
 
 def held_out_losses(payments: DataFrame, models: Sequence[Detector]) -> DataFrame:
@@ -102,8 +102,9 @@ def held_out_losses(payments: DataFrame, models: Sequence[Detector]) -> DataFram
     later = payments.where(f"isfraud = 0 AND created_at > timestamp_micros({min(saved_at, default=0)})")
     scores = one_row_per_score(score_with_each(later, models))
     held_out = scores.where(F.unix_micros("created_at") > model_attribute(saved_at, "bigint"))
-    losses = _with_every_model(held_out.select("model_index", "anomaly_score"), len(models)).groupBy("model_index")
-    return name_models(losses.agg(F.expr("count(anomaly_score) AS n_rows"), F.expr("avg(anomaly_score) AS loss")), models)
+    by_model = _with_every_model(held_out.select("model_index", "anomaly_score"), len(models)).groupBy("model_index")
+    losses = by_model.agg(F.expr("count(anomaly_score) AS n_rows"), F.expr("avg(anomaly_score) AS loss"))
+    return _with_versions(losses, models)
 
 
 def compare_with_earlier(payments: DataFrame, active: Detector, earlier: Sequence[Detector]) -> DataFrame:
@@ -121,4 +122,4 @@ def compare_with_earlier(payments: DataFrame, active: Detector, earlier: Sequenc
         F.expr("count_if(NOT active AND NOT earlier) AS n_neither"),
         F.expr("avg(abs(active_score - earlier_score)) AS mean_change"),
     )
-    return name_models(counts, earlier, "earlier_version")
+    return _with_versions(counts, earlier, "earlier_version")

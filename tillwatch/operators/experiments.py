@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from tillwatch.functions.times import MICROS_PER_DAY, day_number, utc_day
 from tillwatch.model.detector import Scaler
 from tillwatch.operators.evaluation import confusion_counts, ranking_metrics, with_rates
 from tillwatch.operators.features import labelled, normal
-from tillwatch.operators.scaling import collect_moments, pool_moments, type_moments
-from tillwatch.operators.schedule import MIN_NEW_PAYMENTS, daily_volume
+from tillwatch.operators.scaling import collect_moments, n_fitted, pool_moments, type_moments
+from tillwatch.operators.schedule import MIN_NEW_PAYMENTS, daily_version, daily_volume
 from tillwatch.operators.scoring import model_attribute, model_in_force, one_row_per_score, score_as_of, score_with_each
 from tillwatch.operators.shards import EVERYONE, Shards
 from tillwatch.operators.splitting import with_split
@@ -21,6 +22,7 @@ from tillwatch.schema import NUMBERS
 from tillwatch.workspace import collect_at_most, small_frame
 
 MIN_ROWS_PER_TYPE = 200
+_MAX_DAYS = 50_000
 _MAX_DAY_TYPE_GROUPS = 200_000
 
 
@@ -36,7 +38,7 @@ def fit_per_type(
     large = [row for row in moments if row.n_normal >= min_rows]
     fits = {}
     if large:
-        shards = Shards(split.withColumn("cohort", F.col("type")), NUMBERS, {row.type: row.n_rows for row in large})
+        shards = Shards(split, NUMBERS, {row.type: row.n_rows for row in large}, cohort="type")
         runs = [Run(Scaler(*(part[: len(NUMBERS)] for part in pool_moments([row]))), cohort=row.type) for row in large]
         fits = {run.cohort: fit for run, fit in zip(runs, train(shards, runs, settings))}
     return {row.type: (row.n_normal, fits.get(row.type)) for row in moments}
@@ -60,6 +62,18 @@ def compare_code_widths(
     return small_frame(payments.sparkSession, rows, schema).withColumn("chosen", F.col("width") == chosen)
 
 
+def _fit_up_to_each(split: DataFrame, days: Sequence[date], settings: TrainingSettings) -> dict[date, Fit]:
+    """For each day that has training rows by its end, a fit that knows nothing of later days."""
+    by_day = type_moments(split, F.expr("split = 'train'"), by=["day"])
+    moments = collect_at_most(by_day, _MAX_DAY_TYPE_GROUPS, "pairs of day and payment type")
+    pasts = {day: [row for row in moments if row.day <= day] for day in days}
+    runs = {day: Run(pool_moments(past), last_day=day_number(day)) for day, past in pasts.items() if n_fitted(past)}
+    if not runs:
+        return {}
+    shards = Shards(split, pool_moments(moments).feature_names, {EVERYONE: n_fitted(moments)}, day="day")
+    return dict(zip(runs, train(shards, list(runs.values()), settings)))
+
+
 def walk_forward(
     payments: DataFrame, minimum: int = MIN_NEW_PAYMENTS, settings: TrainingSettings = THOROUGH
 ) -> DataFrame:
@@ -69,22 +83,11 @@ def walk_forward(
     list and scaler from those days alone. It scores from the next midnight until its successor takes over.
     """
     split = with_split(payments, seed=settings.seed).withColumn("day", utc_day("created_at"))
-    by_day = type_moments(split, F.expr("split = 'train'"), by=["day"])
-    moments = collect_at_most(by_day, _MAX_DAY_TYPE_GROUPS, "pairs of day and payment type")
-    volume = collect_at_most(daily_volume(payments, minimum), _MAX_DAY_TYPE_GROUPS, "days")
-
-    runs = {}
-    for day in sorted((row.day for row in volume if row.retrain), reverse=True):
-        past = [row for row in moments if row.day <= day]
-        if any(row.n_rows for row in past):
-            runs[f"daily-{day}"] = Run(pool_moments(past), last_day=day_number(day))
-    fits = []
-    if runs:
-        shards = Shards(split, pool_moments(moments).feature_names, {EVERYONE: sum(row.n_rows for row in moments)})
-        fits = train(shards, list(runs.values()), settings)
+    volume = collect_at_most(daily_volume(payments, minimum), _MAX_DAYS, "days")
+    fits = _fit_up_to_each(split, sorted((row.day for row in volume if row.retrain), reverse=True), settings)
     models = [
-        fit.model._replace(version=version, saved_at_micros=(run.last_day + 1) * MICROS_PER_DAY)
-        for (version, run), fit in zip(runs.items(), fits)
+        fit.model._replace(version=daily_version(day), saved_at_micros=(day_number(day) + 1) * MICROS_PER_DAY)
+        for day, fit in fits.items()
     ]
 
     scored = score_as_of(labelled(split), models, "created_at").where("model_version IS NOT NULL")
@@ -92,8 +95,8 @@ def walk_forward(
     index = model_in_force(models, f"timestamp_micros(unix_date(day) * {MICROS_PER_DAY})")
     days = small_frame(payments.sparkSession, volume, "day date, n_new bigint, retrain boolean").select(
         "*",
-        model_attribute(list(runs), "string", index).alias("model_version"),
-        model_attribute([fit.n_train for fit in fits], "bigint", index).alias("n_train"),
-        model_attribute([fit.best.validation_loss for fit in fits], "double", index).alias("validation_loss"),
+        model_attribute([model.version for model in models], "string", index).alias("model_version"),
+        model_attribute([fit.n_train for fit in fits.values()], "bigint", index).alias("n_train"),
+        model_attribute([fit.best.validation_loss for fit in fits.values()], "double", index).alias("validation_loss"),
     )
     return days.join(quality, "day", "left")

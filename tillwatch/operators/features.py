@@ -55,12 +55,11 @@ def select_inputs(payments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def type_vocabulary(payments: DataFrame) -> DataFrame:
     """Each type with the name and index of its indicator, its payments, and its normal payments."""
-    counts = payments.where("type IS NOT NULL").groupBy("type").agg(
-        F.expr("count(*) AS n_rows"), F.expr("count_if(isfraud = 0) AS n_normal")
-    )
-    indexed = numbered(counts, ["type"], "feature_index", start=len(NUMBERS)).rows
+    by_type = payments.where("type IS NOT NULL").groupBy("type")
+    counts = by_type.agg(F.expr("count(*) AS n_rows"), F.expr("count_if(isfraud = 0) AS n_normal"))
+    indexed = numbered(counts, ["type"], "place", start=len(NUMBERS)).rows
     return indexed.selectExpr(
-        "type", f"concat('{TYPE_PREFIX}', type) AS feature_name", "int(feature_index) AS feature_index", "n_rows", "n_normal"
+        "type", f"concat('{TYPE_PREFIX}', type) AS feature_name", "int(place) AS feature_index", "n_rows", "n_normal"
     )
 
 
@@ -69,6 +68,11 @@ def feature_names_for(types: Iterable[str | None]) -> tuple[str, ...]:
     return (*NUMBERS, *(TYPE_PREFIX + name for name in sorted(set(types) - {None})))
 
 
+def types_in(feature_names: Iterable[str]) -> list[str]:
+    """The payment types that a feature list has indicators for, in its order."""
+    return [name.removeprefix(TYPE_PREFIX) for name in feature_names if name.startswith(TYPE_PREFIX)]
+
+
 def learn_feature_names(payments: DataFrame) -> tuple[str, ...]:
     """The feature list for the types that occur in ``payments``."""
     types = collect_at_most(payments.select("type").distinct(), MAX_TYPES, "payment types")
@@ -104,5 +108,6 @@ def with_indicators(payments: DataFrame) -> DataFrame:
 def aligned_to_models(payments: DataFrame, models: Sequence[Detector]) -> DataFrame:
     """One row per payment and model, with ``features`` in the order that the model was trained with."""
     layouts = [F.struct(F.lit(model.version), feature_vector(payments, model.scaler.feature_names)) for model in models]
-    typed = [layout.cast("struct<model_version string, features array<double>>") for layout in layouts]
-    return payments.select("*", F.inline(F.array(*typed).cast("array<struct<model_version string, features array<double>>>")))
+    layout_type = "struct<model_version string, features array<double>>"
+    named = F.array(*[layout.cast(layout_type) for layout in layouts]).cast(f"array<{layout_type}>")
+    return payments.select("*", F.inline(named))

@@ -108,11 +108,15 @@ def most_alerted_recipients(payments: DataFrame, log: DataFrame, limit: int = 10
     """The recipients with the most alerted payments. Total traffic is counted for those few alone."""
     named = payments.where("namedest != ''")
     by_sender = alerted_payments(named, log).groupBy("namedest", "nameorig")
-    recipients = by_sender.agg(F.expr("count(*) AS n"), F.sum(finite("amount")).alias("amounts")).groupBy("namedest").agg(
-        F.expr("sum(n) AS n_alerted"), F.expr("count(nameorig) AS n_senders"), total(F.col("amounts")).alias("alerted_amount")
+    pairs = by_sender.agg(F.expr("count(*) AS n"), F.sum(finite("amount")).alias("amounts"))
+    recipients = pairs.groupBy("namedest").agg(
+        F.expr("sum(n) AS n_alerted"),
+        F.expr("count(nameorig) AS n_senders"),
+        total(F.col("amounts")).alias("alerted_amount"),
     )
     top = recipients.orderBy(F.desc("n_alerted"), "namedest").limit(limit)
-    return named.select("namedest").join(F.broadcast(top), "namedest").groupBy(*top.columns).count().selectExpr(
+    traffic = named.select("namedest").join(F.broadcast(top), "namedest").groupBy(*top.columns).count()
+    return traffic.selectExpr(
         "row_number() OVER (ORDER BY n_alerted DESC, namedest) AS place",
         "namedest",
         "count AS n_payments",
@@ -125,7 +129,8 @@ def most_alerted_recipients(payments: DataFrame, log: DataFrame, limit: int = 10
 
 def active_senders(payments: DataFrame, log: DataFrame, trailing_days: int = 7) -> DataFrame:
     """Estimated distinct senders, all and alerted, per day and over the trailing days, from daily sketches."""
-    marked = payments.where("nameorig != ''").join(_alerted_ids(log).withColumn("alerted", F.lit(True)), "transaction_id", "left")
+    marks = _alerted_ids(log).withColumn("alerted", F.lit(True))
+    marked = payments.where("nameorig != ''").join(marks, "transaction_id", "left")
     daily = marked.groupBy(utc_day("created_at").alias("own_day")).agg(
         F.expr("count(*) AS n"),
         F.expr(f"hll_sketch_agg(nameorig, {_SKETCH_BITS}) AS senders"),

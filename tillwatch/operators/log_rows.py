@@ -23,7 +23,7 @@ def as_log_rows(scored: DataFrame, link: str = "transaction_id") -> DataFrame:
 
 def with_log_ids(rows: DataFrame, after: int) -> Numbered:
     """Add the ``id`` values that follow ``after``, in ``transaction_id`` order."""
-    return numbered(rows, ["transaction_id"], "id", start=after + 1)
+    return numbered(rows, ["transaction_id"], "id", start=after + 1, has_ties=True)
 
 
 def stamp_write_time(rows: DataFrame) -> DataFrame:
@@ -73,5 +73,6 @@ def without_replays(log: DataFrame) -> DataFrame:
 def with_inferred_versions(log: DataFrame, models: Sequence[Detector]) -> DataFrame:
     """Fill a missing ``model_version`` from the model in force at the time, and say so in ``origin``."""
     in_force = model_attribute([model.version for model in models], "string", model_in_force(models, "created_at"))
-    origin = F.when(F.expr("model_version != ''"), "logged").when(in_force.isNotNull(), "inferred").otherwise("unknown")
-    return log.withColumns({"model_version": F.coalesce(F.expr("nullif(model_version, '')"), in_force), "origin": origin})
+    logged = F.expr("nullif(model_version, '')")
+    origin = F.when(logged.isNotNull(), "logged").when(in_force.isNotNull(), "inferred").otherwise("unknown")
+    return log.withColumns({"model_version": F.coalesce(logged, in_force), "origin": origin})

@@ -1,7 +1,7 @@
 """Row numbers, running totals and exact ranks over a whole table, without a single-task sort.
 
 All three cut the order into ranges, work inside each range, and then add what the earlier ranges
-contribute. A hot group, and even a mass of rows that tie, is cut like anything else.
+contribute. A hot group is cut like anything else, and with ``has_ties`` so is a mass of rows that tie.
 """
 
 from __future__ import annotations
@@ -14,16 +14,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import constant
-from tillwatch.workspace import staged
+from tillwatch.workspace import shuffle_partitions, staged
 
 # monotonically_increasing_id puts the partition above these bits and the row within it below.
 _ROW_BITS = 33
 _SKETCH_ERROR = 1e-4
 
 
-def _in_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Range partitions in which rows that tie may part according to where they came from."""
-    return frame.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin").drop("_origin")
+def _in_ranges(frame: DataFrame, order: Sequence[str], has_ties: bool) -> DataFrame:
+    """Range partitions, between which even rows that tie can be divided."""
+    if not has_ties:
+        return frame.repartitionByRange(*order)
+    # Sorting by every column first makes a retried task hand out the same tie-breakers again.
+    settled = frame.sortWithinPartitions(*dict.fromkeys([*order, *frame.columns]))
+    return settled.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(*order, "_tie").drop("_tie")
 
 
 class Numbered(NamedTuple):
@@ -33,9 +37,9 @@ class Numbered(NamedTuple):
     size: int
 
 
-def numbered(frame: DataFrame, order: Sequence[str], name: str, start: int = 1) -> Numbered:
+def numbered(frame: DataFrame, order: Sequence[str], name: str, start: int = 1, has_ties: bool = False) -> Numbered:
     """Add the column ``name``, which counts the rows in ``order`` from ``start`` without gaps."""
-    ranged = _in_ranges(frame, order).sortWithinPartitions(*order)
+    ranged = _in_ranges(frame, order, has_ties).sortWithinPartitions(*order)
     placed = staged(ranged.withColumn(name, F.monotonically_increasing_id()))
     part, place = F.expr(f"int(shiftright({name}, {_ROW_BITS}))"), F.expr(f"{name} % {2**_ROW_BITS}")
     sizes = dict(placed.groupBy(part).count().collect())
@@ -68,13 +72,16 @@ def with_running(
     order: Sequence[str],
     groups: Sequence[str] = (),
     include_current: bool = True,
+    has_ties: bool = False,
 ) -> DataFrame:
     """Add running aggregates per group, as a window from the group's first row would give them."""
     in_range = Window.partitionBy("_range", *groups).orderBy(*order)
     so_far = in_range.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     local = staged(
-        _in_ranges(frame, [*groups, *order])
+        _in_ranges(frame, [*groups, *order], has_ties)
         .withColumn("_range", F.spark_partition_id())
+        # The window needs to be told that a range is a partition. Hashing would put several in one task.
+        .repartitionById(shuffle_partitions(frame), "_range")
         .select(
             "*",
             F.lead("_range").over(in_range).isNull().alias("_last"),

@@ -20,7 +20,8 @@ def retries(payments: DataFrame, within_seconds: int = RETRY_SECONDS) -> DataFra
     repeated = staged(keyed.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
     candidates = staged(keyed.join(repeated, "fingerprint", "left_semi"))
 
-    equal, order, moment = ["fingerprint", "content"], ["micros", "transaction_id"], F.struct("micros", "transaction_id")
+    equal, order = ["fingerprint", "content"], ["micros", "transaction_id"]
+    moment = F.struct(*order)
     linked = with_running(candidates, {"previous": running_max(moment)}, order, equal, include_current=False)
     is_retry = F.expr(f"coalesce(micros - previous.micros <= {within_seconds * MICROS_PER_SECOND}, false)")
     chained = with_running(linked, {"original": running_max(F.when(~is_retry, moment))}, order, equal)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.model.detector import Scaler
-from tillwatch.operators.features import MAX_TYPES, TYPE_PREFIX, feature_names_for, feature_vector
+from tillwatch.operators.features import MAX_TYPES, feature_names_for, feature_vector, types_in
 from tillwatch.schema import NUMBERS
 from tillwatch.workspace import collect_at_most, small_frame
 
@@ -45,6 +45,11 @@ def collect_moments(moments: DataFrame) -> list[Row]:
     return sorted(collect_at_most(moments, MAX_TYPES, "payment types"), key=lambda row: repr(row.type))
 
 
+def n_fitted(moments: Sequence[Row]) -> int:
+    """How many payments the moments come from."""
+    return sum(row.n_rows for row in moments)
+
+
 def pool_moments(moments: Sequence[Row]) -> Scaler:
     """The scaler of all groups together. An indicator's moments follow from its type's share."""
     fitted = [row for row in moments if row.n_rows]
@@ -61,14 +66,14 @@ def pool_moments(moments: Sequence[Row]) -> Scaler:
     names, per_type = feature_names_for(row.type for row in moments), Counter()
     for row in fitted:
         per_type[row.type] += row.n_rows
-    shares = np.array([per_type[name.removeprefix(TYPE_PREFIX)] for name in names[len(NUMBERS) :]]) / counts.sum()
+    shares = np.array([per_type[name] for name in types_in(names)]) / counts.sum()
     deviations = np.sqrt(np.concatenate([variance, shares * (1 - shares)]))
     return Scaler(names, np.concatenate([means, shares]), np.where(deviations > 0, deviations, 1.0))
 
 
 def scaler_table(spark: SparkSession, moments: Sequence[Row]) -> DataFrame:
     """The pooled scaler, with one row per feature."""
-    scaler, n_rows = pool_moments(moments), sum(row.n_rows for row in moments)
+    scaler, n_rows = pool_moments(moments), n_fitted(moments)
     rows = [(name, index, n_rows, mean, scale) for index, (name, mean, scale) in enumerate(zip(*scaler))]
     return small_frame(spark, rows, SCALER_SCHEMA)
 
@@ -79,4 +84,4 @@ def with_standardized(payments: DataFrame, scaler: Scaler) -> DataFrame:
         f"if(abs(x[{place}]) < double('Infinity'), try_divide(x[{place}] - double('{mean}'), double('{scale}')), NULL)"
         for place, (mean, scale) in enumerate(zip(scaler.means, scaler.scales))
     )
-    return payments.withColumn("x", feature_vector(payments, scaler.feature_names)).withColumn("z", F.expr(f"array({z})"))
+    return payments.withColumn("x", feature_vector(payments, scaler.feature_names)).selectExpr("*", f"array({z}) AS z")

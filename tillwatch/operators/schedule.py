@@ -1,5 +1,7 @@
 """The gate of the daily retraining."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from tillwatch.functions.times import utc_day
@@ -8,6 +10,11 @@ from tillwatch.functions.times import utc_day
 MIN_NEW_PAYMENTS = 1000
 
 
+def daily_version(day: date) -> str:
+    """The name of the model that the schedule trains after a day."""
+    return f"daily-{day}"
+
+
 def daily_volume(payments: DataFrame, minimum: int = MIN_NEW_PAYMENTS) -> DataFrame:
     """Every UTC day from the first payment to the last, its payments, and whether they exceed ``minimum``."""
     counts = payments.groupBy(utc_day("created_at").alias("day")).count()

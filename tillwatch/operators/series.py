@@ -13,7 +13,10 @@ from tillwatch.schema import fields_named
 from tillwatch.workspace import staged
 
 POINTS_PER_CHART = 1000
-SERIES_SCHEMA = "seq bigint, segment bigint, message_id bigint, score double, flagged boolean, amount double, latest_alert_id bigint"
+SERIES_SCHEMA = (
+    "seq bigint, segment bigint, message_id bigint, "
+    "score double, flagged boolean, amount double, latest_alert_id bigint"
+)
 
 
 def monitor_points(predictions: DataFrame) -> DataFrame:
@@ -33,14 +36,15 @@ def _with_segment(points: DataFrame) -> DataFrame:
 def continue_series(points: DataFrame, n_before: int = 0, alert_before: int | None = None) -> DataFrame:
     """Give points their ``seq``, ``segment`` and ``latest_alert_id``, continuing an earlier stretch."""
     totals = {"seq": running_sum(F.lit(1)), "latest_alert_id": running_max(F.expr("if(flagged, message_id, NULL)"))}
-    series = with_running(staged(points), totals, order=["message_id"])
+    series = with_running(staged(points), totals, order=["message_id"], has_ties=True)
     continued = {"seq": F.col("seq") + n_before, "latest_alert_id": F.coalesce("latest_alert_id", F.lit(alert_before))}
     return _with_segment(series.withColumns(continued))
 
 
 def chart_summaries(points: DataFrame) -> DataFrame:
     """One row per chart of points in order of arrival."""
-    return _with_segment(numbered(staged(points), ["message_id"], "seq").rows).groupBy("segment").agg(
+    series = _with_segment(numbered(staged(points), ["message_id"], "seq", has_ties=True).rows)
+    return series.groupBy("segment").agg(
         F.expr("count(*) AS n_messages"),
         F.expr("min(message_id) AS first_message_id"),
         F.expr("max(message_id) AS last_message_id"),

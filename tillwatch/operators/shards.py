@@ -10,18 +10,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import constant
 from tillwatch.functions.vectors import as_matrix
 from tillwatch.operators.features import feature_vector
-from tillwatch.workspace import snapshot
+from tillwatch.workspace import shuffle_partitions, snapshot
 
 # A task holds one shard at a time: about 32 MB of doubles.
 SHARD_VALUES = 4_000_000
 MIN_SHARDS = 4
 EVERYONE = ""
+# Beside its features, a packed row says whether it is held out and on which day it was made.
+_MARKS = 2
 
 
 class Shard(NamedTuple):
@@ -34,67 +36,81 @@ class Shard(NamedTuple):
     days: np.ndarray
 
 
+Visit = Callable[[Shard], Iterable[tuple[int, np.ndarray]]]
+
+
+def _pack(rows: pa.Table) -> pa.Table:
+    """One shard's rows as a single row, in the order of their draws."""
+    block = as_matrix(rows["values"], len(rows["values"][0]))[np.argsort(rows["draw"].to_numpy())]
+    return rows.select(["cohort", "number"]).slice(0, 1).append_column("block", [[block.T.tobytes()]])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch], n_features: int) -> Iterator[Shard]:
+    for batch in batches:
+        for cohort, number, packed in zip(*batch.columns):
+            block = np.frombuffer(packed.as_buffer()).reshape(n_features + _MARKS, -1)
+            held_out, days = block[n_features:]
+            yield Shard(cohort.as_py(), number.as_py(), block[:n_features], held_out > 0, days)
+
+
+def _dealt(rows: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+    """Add each row's shard: its ``number`` within the cohort, and its ``slot`` among all shards."""
+
+    def of_cohort(values: Mapping[str, int]) -> Column:
+        return F.try_element_at(constant(values, "map<string,int>"), "cohort")
+
+    first_slots = dict(zip(counts, accumulate(counts.values(), initial=0)))
+    numbered = rows.withColumn("number", F.pmod(F.xxhash64("draw"), of_cohort(counts)).cast("int"))
+    return numbered.where("number IS NOT NULL").withColumn("slot", of_cohort(first_slots) + F.col("number"))
+
+
 class Shards:
     """The training and validation rows of split payments, packed on shared storage.
 
     Rows are dealt by their ``draw``, so a shard's content does not depend on files, order or cluster size.
-    An optional ``cohort`` column keeps populations apart, each with as many shards as its size in ``sizes``
-    needs; other cohorts are left out. An optional ``day`` column lets a run ignore later rows.
+    A ``cohort`` column keeps populations apart, each with as many shards as its size in ``sizes`` needs; other
+    cohorts are left out. A ``day`` column lets a run ignore later rows.
     """
 
     def __init__(
-        self, split: DataFrame, feature_names: Sequence[str], sizes: Mapping[str, int], values: int = SHARD_VALUES
+        self,
+        split: DataFrame,
+        feature_names: Sequence[str],
+        sizes: Mapping[str, int],
+        cohort: str | None = None,
+        day: str | None = None,
+        values: int = SHARD_VALUES,
     ):
         self.feature_names = tuple(feature_names)
-        self._width = width = len(feature_names) + 2
-        self.counts = {name: max(MIN_SHARDS, math.ceil(size * width / values)) for name, size in sizes.items()}
-
-        def pack(rows: pa.Table) -> pa.Table:
-            block = as_matrix(rows["values"], width)[np.argsort(rows["draw"].to_numpy())]
-            return rows.select(["cohort", "number"]).slice(0, 1).append_column("block", [[block.T.tobytes()]])
-
-        present = split.columns
-        rows = split.where("split != 'unused'").withColumns(
-            {
-                "cohort": F.col("cohort") if "cohort" in present else F.lit(EVERYONE),
-                "day": F.unix_date("day") if "day" in present else F.lit(0),
-                "held_out": F.expr("split = 'validation'"),
-            }
-        )
-        firsts = dict(zip(self.counts, accumulate(self.counts.values(), initial=0)))
-        count, first = (F.try_element_at(constant(table, "map<string,int>"), "cohort") for table in (self.counts, firsts))
-        partitions = min(sum(self.counts.values()), int(split.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        self._packed = snapshot(
-            rows.withColumn("number", F.pmod(F.xxhash64("draw"), count).cast("int"))
-            .where("number IS NOT NULL")
-            .withColumn("slot", first + F.col("number"))
-            .repartitionById(partitions, "slot")
-            .withColumn("values", F.concat(feature_vector(rows, feature_names), F.expr("array(double(held_out), day)")))
-            .select("slot", "cohort", "number", "draw", "values")
-            .groupBy("slot")
-            .applyInArrow(pack, "cohort string, number int, block binary")
-        )
-
-    def total(self, visit: Callable[[Shard], Iterable[tuple[int, np.ndarray]]]) -> dict[int, np.ndarray]:
+        rows_per_shard = values / (len(feature_names) + _MARKS)
+        self.counts = {name: max(MIN_SHARDS, math.ceil(size / rows_per_shard)) for name, size in sizes.items()}
+
+        used = split.where("split != 'unused'").withColumn("cohort", F.col(cohort) if cohort else F.lit(EVERYONE))
+        partitions = min(sum(self.counts.values()), shuffle_partitions(split))
+        marks = F.array(F.expr("double(split = 'validation')"), F.unix_date(day) if day else F.lit(0))
+        # The indicators are spelled out after the shuffle, which then moves only the type and the five numbers.
+        vector = F.concat(feature_vector(split, feature_names), marks).alias("values")
+        moved = _dealt(used, self.counts).repartitionById(partitions, "slot")
+        by_slot = moved.select("slot", "cohort", "number", "draw", vector).groupBy("slot")
+        self._packed = snapshot(by_slot.applyInArrow(_pack, "cohort string, number int, block binary"))
+
+    def total(self, visit: Visit) -> dict[int, np.ndarray]:
         """Call ``visit`` on every shard, and add up the vectors that it yields under each key.
 
         Spark does the adding, so one vector per key comes back however many shards there are.
         """
-        width = self._width
+        n_features = len(self.feature_names)
 
         def visit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = defaultdict(float)
-            for batch in batches:
-                for cohort, number, packed in zip(*batch.columns):
-                    block = np.frombuffer(packed.as_buffer()).reshape(width, -1)
-                    for key, vector in visit(Shard(cohort.as_py(), number.as_py(), block[:-2], block[-2] > 0, block[-1])):
-                        sums[key] = sums[key] + vector
+            for shard in _unpack(batches, n_features):
+                for key, vector in visit(shard):
+                    sums[key] = sums[key] + vector
             if sums:
                 yield pa.record_batch({"key": list(sums), "vector": list(sums.values())})
 
-        elements = self._packed.mapInArrow(visit_partition, "key bigint, vector array<double>").selectExpr(
-            "key", "posexplode(vector) AS (place, value)"
-        )
+        vectors = self._packed.mapInArrow(visit_partition, "key bigint, vector array<double>")
+        elements = vectors.selectExpr("key", "posexplode(vector) AS (place, value)")
         totals = defaultdict(list)
         for key, _, value in sorted(elements.groupBy("key", "place").sum("value").collect()):
             totals[key].append(value)

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import MICROS_PER_DAY
+from tillwatch.functions.times import MICROS_PER_DAY, period_and_offset
 from tillwatch.workspace import staged
 
 _HOPS_PER_TABLE = 8
@@ -19,7 +19,9 @@ def _next_hop(reached: DataFrame, moves: DataFrame) -> DataFrame:
     join finds each move at most once per start, however many paths lead to it.
     """
     arrivals = reached.where("type = 'TRANSFER' AND namedest != ''").selectExpr(
-        "start_id", "namedest AS nameorig", "stack(2, period, offset, NULL, period + 1, NULL, offset) AS (due, opens, closes)"
+        "start_id",
+        "namedest AS nameorig",
+        "stack(2, period, offset, NULL, period + 1, NULL, offset) AS (due, opens, closes)",
     )
     windows = arrivals.groupBy("start_id", "nameorig", F.col("due").alias("period")).agg(
         F.expr("min(opens) AS opens"), F.expr("max(closes) AS closes")
@@ -33,13 +35,7 @@ def trace_funds(starts: DataFrame, payments: DataFrame, span_micros: int = MICRO
 
     A transfer or cash-out follows a transfer if it leaves that transfer's recipient strictly later, within the span.
     """
-    columns = (
-        "transaction_id",
-        "type",
-        "namedest",
-        f"pmod(unix_micros(created_at), {span_micros}) AS offset",
-        f"(unix_micros(created_at) - offset) DIV {span_micros} AS period",
-    )
+    columns = ("transaction_id", "type", "namedest", *period_and_offset("created_at", span_micros))
     moves = payments.where("type IN ('TRANSFER', 'CASH_OUT') AND nameorig != ''").selectExpr("nameorig", *columns)
     first = _next_hop(starts.selectExpr("transaction_id AS start_id", *columns), moves)
     found = frontier = staged(first.withColumn("hops", F.lit(1)))

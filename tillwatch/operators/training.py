@@ -8,7 +8,7 @@ Spark job per epoch instead of one per batch, and any number of models can share
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.model.detector import Detector, Scaler
 from tillwatch.model.network import CODE_WIDTH, Adam, Network
-from tillwatch.operators.scaling import collect_moments, pool_moments, type_moments
+from tillwatch.operators.scaling import collect_moments, n_fitted, pool_moments, type_moments
 from tillwatch.operators.shards import EVERYONE, Shard, Shards
 from tillwatch.operators.splitting import SEED
 
@@ -111,6 +111,29 @@ class _State(NamedTuple):
     adam: Adam
     n_shards: int
 
+    def as_vector(self) -> np.ndarray:
+        """Everything that training changes, so that the shards' results can be averaged."""
+        return np.concatenate([self.network.values, *self.adam], axis=None)
+
+    def with_vector(self, vector: np.ndarray) -> _State:
+        """The inverse of ``as_vector``."""
+        values, moments, steps = np.split(vector, [self.network.values.size, -1])
+        return self._replace(network=self.network.with_values(values), adam=Adam(*np.split(moments, 2), steps.item()))
+
+
+class _Tally(NamedTuple):
+    """Counts and summed scores, which add up over shards."""
+
+    n_train: float
+    n_validation: float
+    train: float
+    validation: float
+    baseline: float
+
+    def per_validation_row(self, total: float) -> float | None:
+        """A sum over the validation rows as a mean."""
+        return total / self.n_validation if self.n_validation else None
+
 
 def in_pieces(z: np.ndarray) -> Iterator[np.ndarray]:
     """A block in pieces that fit the processor's cache."""
@@ -119,14 +142,14 @@ def in_pieces(z: np.ndarray) -> Iterator[np.ndarray]:
 
 def _settled(values: np.ndarray) -> np.ndarray:
     """Drop the last digits of distributed sums, which vary with task order and which training would amplify."""
-    return np.where(np.abs(values) < np.finfo(np.float32).max, values.astype(np.float32), values)
+    fractions, exponents = np.frexp(values)
+    return np.ldexp(fractions.astype(np.float32).astype(float), exponents)
 
 
-def _local_epoch(state: _State, x: np.ndarray, settings: TrainingSettings, done: int, shard: int) -> np.ndarray:
-    """One shard's share of an epoch; returns its weights and its optimizer's state as one vector."""
-    _, means, scales = state.run.scaler
-    rows = np.subtract(x.T, _settled(means), order="C")
-    rows /= _settled(scales)
+def _local_epoch(state: _State, x: np.ndarray, settings: TrainingSettings, done: int, shard: int) -> _State:
+    """One shard's share of an epoch."""
+    rows = np.subtract(x.T, _settled(state.run.scaler.means), order="C")
+    rows /= _settled(state.run.scaler.scales)
     network, adam = state.network.with_values(state.network.values), state.adam
     random, rate = np.random.default_rng([settings.seed, done, shard]), settings.rate(state.n_shards, done)
     size = min(settings.batch_size, len(rows), max(_SMALLEST_BATCH, len(rows) // settings.min_steps))
@@ -139,7 +162,20 @@ def _local_epoch(state: _State, x: np.ndarray, settings: TrainingSettings, done:
             # A short last batch is noisy, so it counts only for its share of a full one.
             network.track_statistics(seen, len(batch) / size)
             adam = adam.step(network, gradient * (len(batch) / size), rate)
-    return np.concatenate([network.values, *adam], axis=None)
+    return state._replace(network=network, adam=adam)
+
+
+def _measure(state: _State, training: np.ndarray, validation: np.ndarray) -> _Tally:
+    def summed(rows: np.ndarray, of_piece: Callable[[np.ndarray], float]) -> float:
+        return sum(of_piece(state.run.scaler.standardize(piece)) for piece in in_pieces(rows))
+
+    return _Tally(
+        n_train=training.shape[1],
+        n_validation=validation.shape[1],
+        train=summed(training, state.network.total_score),
+        validation=summed(validation, state.network.total_score),
+        baseline=summed(validation, lambda z: np.square(z).sum() / len(z)),
+    )
 
 
 def _visit(
@@ -149,24 +185,12 @@ def _visit(
     for key, state in states.items():
         if state.run.cohort != shard.cohort:
             continue
-        scaler, seen = state.run.scaler, shard.days <= state.run.last_day
-        x = shard.x[scaler.places_in(names)]
-        training, validation = x.compress(seen & ~shard.held_out, axis=1), x.compress(seen & shard.held_out, axis=1)
-        losses = [
-            sum(state.network.total_score(scaler.standardize(piece)) for piece in in_pieces(rows))
-            for rows in (training, validation)
-        ]
-        baseline = np.square(scaler.standardize(validation)).sum() / len(x)
-        n_train = training.shape[1]
-        if n_train and done < settings.epochs:
-            trained = n_train * _local_epoch(state, training, settings, done, shard.number)
-        else:
-            trained = np.zeros(state.network.values.size + 2 * state.network.trained.size + 1)
-        yield key, np.concatenate([[n_train, validation.shape[1], *losses, baseline], trained])
-
-
-def _mean(total: float, count: float) -> float | None:
-    return float(total / count) if count else None
+        x, known = shard.x[state.run.scaler.places_in(names)], shard.days <= state.run.last_day
+        training = x.compress(known & ~shard.held_out, axis=1)
+        tally = _measure(state, training, x.compress(known & shard.held_out, axis=1))
+        goes_on = tally.n_train and done < settings.epochs
+        trained = _local_epoch(state, training, settings, done, shard.number) if goes_on else state
+        yield key, np.concatenate([tally, tally.n_train * trained.as_vector()])
 
 
 def train(shards: Shards, runs: Sequence[Run], settings: TrainingSettings) -> list[Fit]:
@@ -180,16 +204,17 @@ def train(shards: Shards, runs: Sequence[Run], settings: TrainingSettings) -> li
     while states:
         totals = shards.total(partial(_visit, states=states, names=shards.feature_names, settings=settings, done=done))
         for key, state in list(states.items()):
-            (n_train, n_validation, train_sum, validation_sum, baseline_sum), trained = np.split(totals[key], [5])
-            new = Fit(state.run.scaler, int(n_train), int(n_validation), _mean(baseline_sum, n_validation), [])
-            fit = fits.setdefault(key, new)
-            fit.epochs.append(Epoch(done, state.network, _mean(train_sum, n_train), _mean(validation_sum, n_validation)))
-            if fit.is_finished(settings):
+            counted, trained = np.split(totals[key], [len(_Tally._fields)])
+            tally = _Tally(*counted.tolist())
+            if not done:
+                baseline_loss = tally.per_validation_row(tally.baseline)
+                fits[key] = Fit(state.run.scaler, int(tally.n_train), int(tally.n_validation), baseline_loss, [])
+            losses = tally.train / tally.n_train, tally.per_validation_row(tally.validation)
+            fits[key].epochs.append(Epoch(done, state.network, *losses))
+            if fits[key].is_finished(settings):
                 del states[key]
-                continue
-            values, moments, steps = np.split(_settled(trained / n_train), [state.network.values.size, -1])
-            adam = Adam(*np.split(moments, 2), steps.item())
-            states[key] = state._replace(network=state.network.with_values(values), adam=adam)
+            else:
+                states[key] = state.with_vector(_settled(trained / tally.n_train))
         done += 1
     return [fits[key] for key in range(len(runs))]
 
@@ -198,7 +223,7 @@ def fit_widths(split: DataFrame, code_widths: Sequence[int], settings: TrainingS
     """Fit one scaler on the training rows of split payments, and one network per code width behind it."""
     moments = collect_moments(type_moments(split, F.expr("split = 'train'")))
     scaler = pool_moments(moments)
-    shards = Shards(split, scaler.feature_names, {EVERYONE: sum(row.n_rows for row in moments)})
+    shards = Shards(split, scaler.feature_names, {EVERYONE: n_fitted(moments)})
     return train(shards, [Run(scaler, width) for width in code_widths], settings)
 
 

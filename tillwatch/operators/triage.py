@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, total
-from tillwatch.functions.times import MICROS_PER_DAY, utc_day
+from tillwatch.functions.times import MICROS_PER_DAY, period_and_offset, utc_day
 from tillwatch.operators.ordering import running_sum, with_running
 from tillwatch.workspace import staged
 
@@ -33,14 +33,14 @@ def sender_activity(scored: DataFrame, span_micros: int = MICROS_PER_DAY) -> Dat
             "transaction_id",
             "nameorig",
             "amount",
+            "is_fraud_prediction AS is_alert",
             "if(is_fraud_prediction, anomaly_score, NULL) AS anomaly_score",
-            f"pmod(unix_micros(created_at), {span_micros}) AS offset",
-            f"(unix_micros(created_at) - offset) DIV {span_micros} AS period",
+            *period_and_offset("created_at", span_micros),
         )
     )
     both_ways = payments.selectExpr("*", "explode(array(1, -1)) AS direction")
     # Within one instant, an alert reads before the payments going forwards and after them going backwards.
-    alerts = both_ways.where("anomaly_score IS NOT NULL").selectExpr(
+    readings = both_ways.where("is_alert").selectExpr(
         "nameorig", "period", "direction", "(2 * offset - 1) * direction AS position", "transaction_id", "anomaly_score"
     )
     events = both_ways.where("nameorig != ''").selectExpr(
@@ -48,15 +48,17 @@ def sender_activity(scored: DataFrame, span_micros: int = MICROS_PER_DAY) -> Dat
         "period + int(direction < 0) AS period",
         "direction",
         "2 * offset * direction AS position",
+        "transaction_id",
         "1 AS payments",
-        "int(anomaly_score IS NOT NULL) AS alerts",
+        "int(is_alert) AS alerts",
         "amount",
     )
-    wanted = staged(payments.where("anomaly_score IS NOT NULL").select("nameorig", "period").distinct())
-    timeline = events.join(wanted, ["nameorig", "period"], "left_semi").unionByName(alerts, allowMissingColumns=True)
+    wanted = staged(payments.where("is_alert").select("nameorig", "period").distinct())
+    relevant = events.join(wanted, ["nameorig", "period"], "left_semi")
+    timeline = relevant.unionByName(readings, allowMissingColumns=True)
 
     sources = {"n_prior": "payments", "n_prior_alerts": "alerts", "prior_amount": "amount"}
     totals = {name: running_sum(F.col(source)) for name, source in sources.items()}
-    halves = with_running(timeline, totals, ["position"], ["nameorig", "period", "direction"])
-    by_alert = halves.where("transaction_id IS NOT NULL").groupBy("transaction_id", "nameorig", "anomaly_score")
+    halves = with_running(timeline, totals, ["position", "transaction_id"], ["nameorig", "period", "direction"])
+    by_alert = halves.where("anomaly_score IS NOT NULL").groupBy("transaction_id", "nameorig", "anomaly_score")
     return by_alert.agg(*[total(F.col(name)).alias(name) for name in sources])

@@ -50,11 +50,11 @@ def alert_account_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ALERT_ACCOUNT_CONTEXT_SQL = f"""
-WITH judged AS MATERIALIZED (
+WITH timed AS MATERIALIZED (
     SELECT transaction_id, nameorig, amount, epoch_us(created_at) AS micros, score, alert FROM {sql.SCORED_PAYMENTS})
 SELECT own.transaction_id, own.nameorig, own.score AS anomaly_score, count(earlier.micros) AS n_prior,
        {sql.count_if("earlier.alert")} AS n_prior_alerts, {sql.finite_sum("earlier.amount")} AS prior_amount
-FROM judged AS own LEFT JOIN judged AS earlier
+FROM timed AS own LEFT JOIN timed AS earlier
   ON earlier.nameorig = nullif(own.nameorig, '') AND earlier.micros BETWEEN own.micros - 86400000000 AND own.micros - 1
 WHERE own.alert GROUP BY ALL"""
 

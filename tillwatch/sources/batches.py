@@ -13,6 +13,7 @@ from tillwatch.schema import column_names
 from tillwatch.sources.files import SharedPath
 
 _DIGITS = 10
+_CONSOLIDATED = "consolidated-"
 
 
 def write_by_day(rows: DataFrame, time_column: str, path: SharedPath) -> None:
@@ -35,9 +36,9 @@ class BatchTable:
         self._stored_schema = f"{schema}, batch string" + (", day date" if day_of else "")
         self.root.make_folder()
 
-    def last_batch(self) -> str:
-        """The name of the newest batch; empty while there is none."""
-        return (self.root.last_name("batch=*") or "").removeprefix("batch=")
+    def last_batch(self, key_pattern: str = "*") -> str:
+        """The name of the newest batch with such a key; empty if there is none."""
+        return (self.root.last_name(f"batch={'?' * _DIGITS}-{key_pattern}") or "").removeprefix("batch=")
 
     def n_batches(self) -> int:
         """How many batches have been stored."""
@@ -47,7 +48,7 @@ class BatchTable:
         """True if a batch with this key has been stored."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", key):
             raise ValueError(f"A batch key is made of letters, digits, '.', '-' and '_', unlike {key!r}.")
-        return self.root.last_name(f"batch={'?' * _DIGITS}-{key}") is not None
+        return bool(self.last_batch(key))
 
     def append(self, rows: DataFrame, key: str) -> None:
         """Store ``rows`` as one batch, unless there are none or the key has been stored before."""
@@ -78,10 +79,15 @@ class BatchTable:
         """The newest row of each key, for a table whose batches hold inserted and updated records."""
         if self.n_batches() <= 1:
             return self.read()
+        needed = self._scan(self.root).where(F.col("batch") >= self.last_batch(f"{_CONSOLIDATED}*"))
         values = F.struct(*[name for name in self.columns if name not in keys])
-        newest = self._scan(self.root).groupBy(*keys).agg(F.max_by(values, "batch").alias("record"))
+        newest = needed.groupBy(*keys).agg(F.max_by(values, "batch").alias("record"))
         return newest.select(*keys, "record.*").selectExpr(*self.columns)
 
+    def consolidate(self, keys: Sequence[str]) -> None:
+        """Store all current records as one batch, so that reading them no longer needs the batches before it."""
+        self.append(self.read_current(keys), f"{_CONSOLIDATED}{self.n_batches()}")
+
     def stream(self, after: str = "", **options: object) -> DataFrame:
         """The rows as a stream, leaving out the batch named ``after`` and all before it."""
         rows = self.spark.readStream.schema(self._stored_schema).options(**options).parquet(str(self.root))

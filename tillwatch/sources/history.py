@@ -75,6 +75,7 @@ def write_history_files(lines: DataFrame, root: object, lines_per_part: int = LI
     place = ("folder", "file_name", "part")
     lines = lines.withColumn("part", F.expr(f"line_no DIV {lines_per_part}"))
     headers = lines.select(*place).distinct().withColumns({"line_no": F.lit(1), "line_text": F.lit(HEADER)})
-    ordered = lines.where("line_no > 1").unionByName(headers).repartition(*place).sortWithinPartitions(*place, "line_no")
+    parts = lines.where("line_no > 1").unionByName(headers).repartition(*place)
+    ordered = parts.sortWithinPartitions(*place, "line_no")
     ordered.drop("line_no").write.option("maxRecordsPerFile", 0).partitionBy(*place).text(str(root))
     return [f"{root}/folder={folder}" for folder in HISTORY_FOLDERS]

@@ -28,7 +28,8 @@ class NoModelError(LookupError):
 def complete_models(models: DataFrame) -> list[Detector]:
     """The complete rows of a model table, newest first. Age goes by save time, then by name."""
     dated = models.selectExpr("* EXCEPT (saved_at)", "unix_micros(saved_at) AS saved_at_micros")
-    complete = map(Detector.from_record, filter(is_complete, collect_at_most(dated, MAX_VERSIONS, "model versions")))
+    records = (row.asDict() for row in collect_at_most(dated, MAX_VERSIONS, "model versions"))
+    complete = [Detector.from_record(record) for record in records if is_complete(record)]
     return sorted(complete, key=lambda model: (model.saved_at_micros, model.version), reverse=True)
 
 

@@ -27,21 +27,19 @@ class RecipientHistory:
         by_pair = payments.where("namedest != ''").groupBy("namedest", "nameorig")
         pairs = staged(by_pair.agg(F.expr("count(*) AS n_from_sender"), F.expr("count_if(isfraud = 1) AS frauds")))
         received = [F.expr("sum(n_from_sender) AS n_received"), F.expr("sum(frauds) AS n_received_fraud")]
-        self._lookups = {
-            ("namedest",): staged(pairs.groupBy("namedest").agg(*received)),
-            ("namedest", "nameorig"): pairs.where("nameorig != ''").drop("frauds"),
-        }
+        self._recipients = staged(pairs.groupBy("namedest").agg(*received))
+        self._pairs = pairs.where("nameorig != ''").drop("frauds")
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the counts to rows with ``namedest`` and ``nameorig``; they are 0 without a match.
 
-        The counts are first narrowed to the rows' accounts. If Spark knows the rows to be few, it does that
-        by broadcasting their accounts, and the large tables are only scanned.
+        The counts are first narrowed to the rows' accounts. While those are few, Spark broadcasts them, and
+        the large tables are only scanned.
         """
         enriched = rows
-        for keys, counts in self._lookups.items():
-            wanted = counts.join(rows.select(*keys).distinct(), list(keys), "left_semi")
-            enriched = enriched.join(wanted, list(keys), "left")
+        for counts, keys in ((self._recipients, ["namedest"]), (self._pairs, ["namedest", "nameorig"])):
+            narrowed = staged(counts.join(rows.select(*keys).distinct(), keys, "left_semi"))
+            enriched = enriched.join(narrowed, keys, "left")
         return enriched.fillna(0, ["n_received", "n_received_fraud", "n_from_sender"])
 
 

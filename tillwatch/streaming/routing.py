@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -79,12 +81,19 @@ def start_scoring(
     return runner.start(scored, lambda batch, key: deliver(batch, key, outputs))
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, firsts = np.unique(batch["message_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)
+
+
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Drop the rows whose ``message_id`` has come before.
 
-    There is no watermark: it would bound the state, but also drop a first delivery that comes too late.
+    Spark would send all copies of a message to one task, so each task first thins out its own. There is no
+    watermark: it would bound the state, but also drop a first delivery that comes too late.
     """
-    return messages.dropDuplicates(["message_id"])
+    return messages.mapInArrow(_without_nearby_copies, messages.schema).dropDuplicates(["message_id"])
 
 
 def start_rolling_scoring(

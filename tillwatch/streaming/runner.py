@@ -54,10 +54,15 @@ class Metric(NamedTuple):
 
 
 class LiveTable:
-    """A metric kept as a table. Each batch writes only the records that it inserted or updated."""
+    """A metric kept as a table.
 
-    def __init__(self, metric: Metric, path: object):
+    Each batch writes only the records that it inserted or updated. Now and then all records are written
+    together, which bounds what a reader has to merge.
+    """
+
+    def __init__(self, metric: Metric, path: object, consolidate_every: int = 500):
         self._metric = metric
+        self._consolidate_every = consolidate_every
         schema = ", ".join(f"{name} {sql_type}" for name, sql_type in metric.aggregate.dtypes)
         self._changes = BatchTable(metric.aggregate.sparkSession, path, schema)
 
@@ -71,6 +76,8 @@ class LiveTable:
             changes.write.format("noop").mode("append").save()
         else:
             self._changes.append(changes, key)
+        if (self._changes.n_batches() + 1) % self._consolidate_every == 0:
+            self._changes.consolidate(self._metric.keys)
 
     def read(self) -> DataFrame:
         """The report on the current record of every key."""

@@ -73,6 +73,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """How many partitions the session gives to a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that must be small, and fail rather than cut it if it is not."""
     rows = frame.limit(limit + 1).collect()

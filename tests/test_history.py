@@ -4,7 +4,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.made_up import csv_line, export, frame
-from tillwatch.operators.csv_cells import conversion_problems, split_line
+from tillwatch.operators.csv_cells import conversion_problems
 from tillwatch.sources.history import HEADER, data_lines, read_history, write_history_files
 
 LONG_NAME = 'a,"b" ' * 5000
@@ -32,7 +32,7 @@ def test_every_line_is_either_read_or_reported(spark, tmp_path):
     lines = frame(spark, "history_lines", export("x.csv", [*BAD, "", *GOOD]))
     payments = read_history(spark, write_history_files(lines, tmp_path / "files", lines_per_part=4))
     assert_same_rows(payments.select("step", "amount", "nameorig"), list(GOOD.values()))
-    problems = conversion_problems(split_line(data_lines(lines)))
+    problems = conversion_problems(data_lines(lines))
     assert_same_rows(problems.select("line_no", "field"), list(enumerate(BAD.values(), start=2)))
 
 

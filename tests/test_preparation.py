@@ -8,7 +8,7 @@ from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.made_up import frame, payment
 from tillwatch.jobs.retraining import write_training_sets
-from tillwatch.operators.features import is_normal, normal
+from tillwatch.operators.features import is_normal, normal, with_indicators
 from tillwatch.operators.scaling import collect_moments, pool_moments, type_moments
 from tillwatch.operators.splitting import shuffled_batches, with_split
 from tillwatch.plans import preparation
@@ -35,6 +35,12 @@ def test_nothing_to_fit_is_an_error(spark):
         fit_scaler(spark, [payment(1, isfraud=1), payment(2, amount=None)])
 
 
+def test_hundreds_of_types_each_get_their_indicator(spark):
+    payments = spark.range(301).selectExpr("id", "if(id < 300, lpad(id, 3, '0'), NULL) AS type")
+    encoded = with_indicators(payments).orderBy("id").collect()
+    np.testing.assert_array_equal([row.indicators for row in encoded], np.eye(301, 300))
+
+
 def test_a_table_that_must_be_small_is_never_cut(spark):
     with pytest.raises(ValueError, match="more than 3 things"):
         collect_at_most(spark.range(4), 3, "things")

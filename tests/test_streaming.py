@@ -130,7 +130,7 @@ def test_a_failure_between_outputs_loses_and_repeats_nothing(spark, site, model,
     def run():
         start_scoring(site.incoming.stream(), model, outputs, draining(site)).awaitTermination()
 
-    def refuse(rows, key):
+    def refuse(*arguments):
         raise ConnectionError("made-up outage")
 
     send(spark, site.incoming, "first", message(1, ALERT), message(1, ALERT), message(2, payload()), message(3, "?"))
@@ -158,12 +158,13 @@ def test_a_running_stream_publishes_whole_predictions_and_no_empty_batches(spark
     assert not any(output.read().inputFiles() for output in (site.alerts, site.alert_log, site.dead_letters))
 
 
-def test_batches_leave_no_staged_tables_behind(spark, site, model):
+def test_batches_leave_no_staged_tables_behind(spark, site):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.rglob("part-*"))
-    send(spark, site.incoming, "only", message(1, ALERT))
-    start_scoring(site.incoming.stream(), model, Outputs.of(site), draining(site)).awaitTermination()
-    assert site.alert_log.highest_id() == 1 and set(shared.rglob("part-*")) == before
+    series = site.table("series", SERIES_SCHEMA)
+    send(spark, site.predictions, "only", message(1, ALERT))
+    start_series(site.predictions.stream(), series, draining(site)).awaitTermination()
+    assert series.read().count() == 1 and set(shared.rglob("part-*")) == before
 
 
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, site, model):

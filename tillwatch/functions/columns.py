@@ -20,6 +20,11 @@ def fields_of(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
+def let(name: str, value: str, body: str) -> str:
+    """The SQL ``body`` with ``value`` computed once as ``name``: a fold over nothing hands its start to its finish."""
+    return f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {body})"
+
+
 def constant(value: list | dict, sql_type: str) -> Column:
     """A list or map as a single constant, however many elements it has."""
     return F.from_json(F.lit(json.dumps(value)), sql_type)

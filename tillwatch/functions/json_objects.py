@@ -10,6 +10,8 @@ return SQL text, because they are applied to every field of a record.
 
 from collections.abc import Mapping
 
+from tillwatch.functions.columns import let
+
 _OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
 
@@ -24,8 +26,8 @@ def over_object(text: str, members: Mapping[str, str], name: str, result: str) -
     schema = f"found array<struct<{struct}>>, ended boolean, misfit string"
     parsed = f"""from_json(concat('{{"found":[', {text}, '],"ended":true}}'), '{schema}', {_OPTIONS})"""
     envelope = f"{name}_envelope"
-    found = f"if({envelope}.ended AND size({envelope}.found) = 1, {envelope}.found, array(NULL))"
-    return f"transform(array({parsed}), {envelope} -> transform({found}, {name} -> {result})[0])[0]"
+    found = f"if({envelope}.ended AND size({envelope}.found) = 1, get({envelope}.found, 0), NULL)"
+    return let(envelope, parsed, let(name, found, result))
 
 
 def has_misfit(name: str) -> str:

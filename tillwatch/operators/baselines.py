@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import MICROS_PER_DAY
 from tillwatch.functions.vectors import map_vectors
 from tillwatch.model.network import CODE_WIDTH
-from tillwatch.operators.features import MAX_TYPES, feature_columns, feature_names_for, is_normal, labelled, types_in
+from tillwatch.operators.features import MAX_TYPES, feature_names_for, feature_vector, is_normal, labelled, types_in
 from tillwatch.operators.scaling import collect_moments, n_fitted, pool_moments, type_moments
 from tillwatch.operators.scoring import scorable_vector
 from tillwatch.operators.splitting import SEED
@@ -64,8 +64,8 @@ def classify_last_days(payments: DataFrame, days: int = 7, seed: int = SEED) ->
     labels = {row.isfraud for row in seen}
     if len(labels) < 2:
         return test.withColumn("fraud_probability", F.lit(float(max(labels, default=0))))
-    columns = feature_columns(payments, feature_names_for(row.type for row in seen))
-    features = array_to_vector(F.array(*columns, *map(F.expr, _DERIVED_FEATURES))).alias("features")
-    forest = RandomForestClassifier(labelCol="isfraud", numTrees=20, maxDepth=6, featureSubsetStrategy="0.5", seed=seed)
+    vector = feature_vector(payments, feature_names_for(row.type for row in seen))
+    features = array_to_vector(F.concat(vector, F.array(*map(F.expr, _DERIVED_FEATURES)))).alias("features")
+    forest = RandomForestClassifier(labelCol="isfraud", numTrees=10, maxDepth=5, featureSubsetStrategy="0.5", seed=seed)
     predicted = forest.fit(training.select("isfraud", features)).transform(test.select("*", features))
     return predicted.select(*payments.columns, vector_to_array(F.col("probability"))[1].alias("fraud_probability"))

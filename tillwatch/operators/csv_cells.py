@@ -1,60 +1,57 @@
 """What makes a line of the CSV history well-formed. Reading and error reports share these rules."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import once
+from tillwatch.functions.columns import let, once
 from tillwatch.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
-from tillwatch.schema import PAYMENT_COLUMNS, PAYMENT_FIELDS
+from tillwatch.schema import PAYMENT_FIELDS, Field
 
 # A quoted or a bare cell and the comma after it. The possessive loops take cells of any length.
 _CELL_PATTERN = r'\G("[^"]*+(?:""[^"]*+)*+"|(?!")[^,"]*+(?:"[^,"]*+"[^,"]*+)*+),'
-_PATTERNS = {"int": INTEGER_PATTERN, "double": DECIMAL_PATTERN}
+_NUMBER_PATTERNS = {"int": INTEGER_PATTERN, "double": DECIMAL_PATTERN}
 
+# Nearly every line is plain: no quotes, and numbers in their simplest spelling. One match proves it well-formed.
+_PLAIN_CELLS = {"int": r"\d{0,9}+", "double": r"(?:-?\d++\.?\d*+)?+", "string": r'[^,"]*+'}
+_PLAIN_LINE = r"\A" + ",".join(_PLAIN_CELLS[field.type] for field in PAYMENT_FIELDS) + r"\r?\z"
+_IS_PLAIN = f"line_text RLIKE r'{_PLAIN_LINE}'"
 
-def split_line(lines: DataFrame) -> DataFrame:
-    """Add ``cells``, the unquoted cells of ``line_text``; null if its quotes do not close."""
-    line = "if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
-    quoted = f"regexp_extract_all(concat({line}, ','), r'{_CELL_PATTERN}')"
-    unquote = """if(startswith(cell, '"'), replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-    cells = f"""CASE
-        WHEN NOT contains(line_text, '"') THEN split({line}, ',')
-        WHEN array_join({quoted}, ',') = {line} THEN transform({quoted}, cell -> {unquote}) END"""
-    return lines.withColumn("cells", once(F.expr(cells)))
 
+def _cells() -> str:
+    """The unquoted cells of ``line_text``; null unless its quotes close."""
+    line = r"regexp_replace(line_text, r'\r\z', '')"
+    raw = f"regexp_extract_all(concat({line}, ','), r'{_CELL_PATTERN}')"
+    unquoted = """if(startswith(cell, '"'), replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
+    return let("raw", raw, f"if(array_join(raw, ',') = {line}, transform(raw, cell -> {unquoted}), NULL)")
 
-def _has_all_cells() -> Column:
-    return F.expr(f"size(cells) <=> {len(PAYMENT_FIELDS)}")
 
+def _cell(field: Field) -> str:
+    return f"get(cells, {PAYMENT_FIELDS.index(field)})"
 
-def _with_values(lines: DataFrame) -> DataFrame:
-    """Add the eleven typed fields, each null if its cell is empty or does not convert."""
-    values = []
-    for place, field in enumerate(PAYMENT_FIELDS):
-        cell = f"get(cells, {place})"
-        usable = f"{cell} != ''" if field.type == "string" else f"{cell} RLIKE r'{_PATTERNS[field.type]}'"
-        values.append(f"if({usable}, try_cast({cell} AS {field.type}), NULL) AS {field.name}")
-    return lines.selectExpr("*", f"inline(array(struct({', '.join(values)})))")
 
-
-def _fails(name: str) -> str:
-    return f"({name} IS NULL AND get(cells, {PAYMENT_COLUMNS.index(name)}) != '')"
+def _problems() -> str:
+    """The ``field`` and ``found`` text of each problem of a line with these ``cells``."""
+    by_cell = []
+    for field in PAYMENT_FIELDS:
+        if field.type != "string":
+            cell, pattern = _cell(field), _NUMBER_PATTERNS[field.type]
+            converts = f"{cell} = '' OR {cell} RLIKE r'{pattern}' AND try_cast({cell} AS {field.type}) IS NOT NULL"
+            by_cell.append(f"if({converts}, NULL, struct('{field.name}' AS field, {cell} AS found))")
+    whole_line = "array(struct('line' AS field, line_text AS found))"
+    failing = f"filter(array({', '.join(by_cell)}), problem -> problem IS NOT NULL)"
+    return f"if(size(cells) = {len(PAYMENT_FIELDS)}, {failing}, {whole_line})"
 
 
 def typed_payments(lines: DataFrame) -> DataFrame:
-    """Keep the well-formed ones of split lines, with the eleven typed fields in place of ``cells``."""
-    typed = _with_values(lines.where(_has_all_cells()))
-    return typed.where(f"NOT ({' OR '.join(map(_fails, PAYMENT_COLUMNS))})").drop("cells")
+    """Keep the well-formed lines, with the eleven typed fields in place of ``line_text``. An empty cell is null."""
+    checked = let("cells", _cells(), f"if(size({_problems()}) = 0, cells, NULL)")
+    split = lines.withColumn("cells", once(F.expr(f"if({_IS_PLAIN}, split(line_text, ','), {checked})")))
+    # Casting skips the carriage return that a plain line may end with.
+    values = [f"try_cast(nullif({_cell(field)}, '') AS {field.type}) AS {field.name}" for field in PAYMENT_FIELDS]
+    return split.where("cells IS NOT NULL").selectExpr("* EXCEPT (line_text, cells)", *values)
 
 
 def conversion_problems(lines: DataFrame) -> DataFrame:
-    """One row per split line of the wrong shape (``field`` is 'line') or cell that is not the number due."""
-    by_cell = ", ".join(
-        f"if({_fails(name)}, struct('{name}' AS field, get(cells, {place}) AS found), NULL)"
-        for place, name in enumerate(PAYMENT_COLUMNS)
-    )
-    problems = F.when(_has_all_cells(), F.expr(f"array({by_cell})")).otherwise(
-        F.expr("array(struct('line' AS field, line_text AS found))")
-    )
-    kept = [name for name in lines.columns if name not in ("line_text", "cells")]
-    return _with_values(lines).select(*kept, F.inline(problems)).where("field IS NOT NULL")
+    """One row per line of the wrong shape (``field`` is 'line') or cell that is not the number due."""
+    problems = F.inline(F.expr(let("cells", _cells(), _problems())))
+    return lines.where(f"NOT {_IS_PLAIN}").select("*", problems).drop("line_text")

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import constant
 from tillwatch.functions.numbers import is_finite
 from tillwatch.model.detector import Detector
 from tillwatch.operators.ordering import numbered
@@ -16,6 +17,7 @@ from tillwatch.workspace import collect_at_most
 TYPE_PREFIX = "type_"
 # Every type is an input of the network. More than this means that the column holds something else.
 MAX_TYPES = 10_000
+_MAX_SPELLED_OUT = 32
 
 
 def _inputs_in(payments: DataFrame) -> list[str]:
@@ -79,24 +81,28 @@ def learn_feature_names(payments: DataFrame) -> tuple[str, ...]:
     return feature_names_for(row.type for row in types)
 
 
-def feature_columns(payments: DataFrame, feature_names: Sequence[str]) -> list[Column]:
-    """One double per feature name. A name that the payments cannot supply gives 0."""
-    inputs = _inputs_in(payments)
+def _feature(name: str, inputs: Sequence[str]) -> str:
+    if name in NUMBERS and name in inputs:
+        return f"double({name})"
+    if name.startswith(TYPE_PREFIX) and "type" in inputs:
+        # As bytes, the type needs no escaping, whatever quotes or backslashes it holds.
+        return f"double(type <=> string(X'{name.removeprefix(TYPE_PREFIX).encode().hex()}'))"
+    return "0D"
 
-    def feature(name: str) -> Column:
-        if name in NUMBERS and name in inputs:
-            return F.expr(f"double({name})")
-        if name.startswith(TYPE_PREFIX) and "type" in inputs:
-            # As bytes, the type needs no escaping, whatever quotes or backslashes it holds.
-            return F.expr(f"double(type <=> string(X'{name.removeprefix(TYPE_PREFIX).encode().hex()}'))")
-        return F.lit(0.0)
 
-    return [feature(name) for name in feature_names]
+def _many_indicators(types: list[str]) -> Column:
+    """Indicators cut from one constant with a single 1 in its middle, as an expression for each would be too much."""
+    zeros = [0.0] * len(types)
+    position = F.coalesce(F.array_position(constant(types, "array<string>"), F.col("type")), F.lit(0))
+    return F.slice(constant([*zeros, 1.0, *zeros], "array<double>"), len(types) + 2 - position.cast("int"), len(types))
 
 
 def feature_vector(payments: DataFrame, feature_names: Sequence[str]) -> Column:
-    """The features in the given order, as one array."""
-    return F.array(*feature_columns(payments, feature_names)).cast("array<double>")
+    """The features in the given order, as an array of doubles. A name that the payments cannot supply gives 0."""
+    inputs, head, tail = _inputs_in(payments), feature_names[:_MAX_SPELLED_OUT], feature_names[_MAX_SPELLED_OUT:]
+    if tail and "type" in inputs and len(set(types_in(tail))) == len(tail):
+        return F.concat(feature_vector(payments, head), _many_indicators(types_in(tail)))
+    return F.expr(f"cast(array({', '.join(_feature(name, inputs) for name in feature_names)}) AS array<double>)")
 
 
 def with_indicators(payments: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from tillwatch.operators.ordering import Numbered, numbered
 from tillwatch.operators.scoring import model_attribute, model_in_force, score, with_version
 from tillwatch.workspace import staged
 
+_SMALL_BATCH = 5_000
+
 
 def as_log_rows(scored: DataFrame, link: str = "transaction_id") -> DataFrame:
     """What the log keeps of a verdict. The column ``link`` becomes the row's ``transaction_id``."""
@@ -21,8 +23,14 @@ def as_log_rows(scored: DataFrame, link: str = "transaction_id") -> DataFrame:
     return scored.selectExpr(f"{link} AS transaction_id", "amount", "anomaly_score", flag, "model_version")
 
 
-def with_log_ids(rows: DataFrame, after: int) -> Numbered:
-    """Add the ``id`` values that follow ``after``, in ``transaction_id`` order."""
+def with_log_ids(rows: DataFrame, after: int, size: int | None = None) -> Numbered:
+    """Add the ``id`` values that follow ``after``, in ``transaction_id`` order.
+
+    A live batch has few alerts and little time, so one whose ``size`` is known to be small is sorted in one go.
+    """
+    if size is not None and size <= _SMALL_BATCH:
+        ordered = rows.repartition(1).sortWithinPartitions("transaction_id")
+        return Numbered(ordered.withColumn("id", F.expr(f"monotonically_increasing_id() + {after + 1}")), size)
     return numbered(rows, ["transaction_id"], "id", start=after + 1, has_ties=True)
 
 

@@ -11,7 +11,7 @@ from tillwatch.functions.columns import fields_of, once
 from tillwatch.functions.json_objects import has_misfit, is_given, over_object, strictly_as
 from tillwatch.functions.numbers import is_finite
 from tillwatch.functions.times import utc_day
-from tillwatch.schema import MESSAGE_SCHEMA, NUMBERS, PAYMENT_FIELDS, Field, column_names
+from tillwatch.schema import MESSAGE_SCHEMA, NUMBERS, PAYMENT_FIELDS, Field, column_names, fields_named
 
 
 def encode(rows: DataFrame, fields: Sequence[Field] = PAYMENT_FIELDS) -> DataFrame:
@@ -64,6 +64,13 @@ def over_typed(text: str, result: str, fields: Sequence[Field] = PAYMENT_FIELDS)
     return over_object(text, {field.key: field.type for field in fields}, "typed", result)
 
 
+def flagged(predictions: DataFrame, *names: str) -> DataFrame:
+    """The predictions that were sent with a true flag, with the named fields decoded."""
+    # A true flag has to be spelled out, so most payloads are ruled out without being parsed.
+    candidates = predictions.where("contains(payload, 'true')")
+    return decode(candidates, fields_named(*names, "is_fraud_prediction")).where("is_fraud_prediction")
+
+
 def dead_letters(decoded: DataFrame) -> DataFrame:
     """The decoded messages that cannot be scored, with the ``reason`` and the first ``field`` at fault."""
     missing = F.expr("CASE " + " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in NUMBERS) + " END")

@@ -38,27 +38,26 @@ def sender_activity(scored: DataFrame, span_micros: int = MICROS_PER_DAY) -> Dat
             *period_and_offset("created_at", span_micros),
         )
     )
-    both_ways = payments.selectExpr("*", "explode(array(1, -1)) AS direction")
-    # Within one instant, an alert reads before the payments going forwards and after them going backwards.
-    readings = both_ways.where("is_alert").selectExpr(
-        "nameorig", "period", "direction", "(2 * offset - 1) * direction AS position", "transaction_id", "anomaly_score"
-    )
-    events = both_ways.where("nameorig != ''").selectExpr(
-        "nameorig",
-        "period + int(direction < 0) AS period",
-        "direction",
+    alerts = payments.where("is_alert").withColumn("direction", F.expr("explode(array(1, -1))"))
+    looking = alerts.withColumn("period", F.expr("period - int(direction < 0)"))
+    stretch = ["nameorig", "period", "direction"]
+    wanted = staged(looking.where("nameorig != ''").select(*stretch).distinct())
+    events = payments.join(wanted, ["nameorig", "period"]).selectExpr(
+        *stretch,
         "2 * offset * direction AS position",
         "transaction_id",
         "1 AS payments",
         "int(is_alert) AS alerts",
         "amount",
     )
-    wanted = staged(payments.where("is_alert").select("nameorig", "period").distinct())
-    relevant = events.join(wanted, ["nameorig", "period"], "left_semi")
-    timeline = relevant.unionByName(readings, allowMissingColumns=True)
+    # Within one instant, an alert reads before the payments going forwards and after them going backwards.
+    readings = looking.selectExpr(
+        *stretch, "(2 * offset - 1) * direction AS position", "transaction_id", "anomaly_score"
+    )
+    timeline = events.unionByName(readings, allowMissingColumns=True)
 
     sources = {"n_prior": "payments", "n_prior_alerts": "alerts", "prior_amount": "amount"}
     totals = {name: running_sum(F.col(source)) for name, source in sources.items()}
-    halves = with_running(timeline, totals, ["position", "transaction_id"], ["nameorig", "period", "direction"])
+    halves = with_running(timeline, totals, ["position", "transaction_id"], stretch)
     by_alert = halves.where("anomaly_score IS NOT NULL").groupBy("transaction_id", "nameorig", "anomaly_score")
     return by_alert.agg(*[total(F.col(name)).alias(name) for name in sources])

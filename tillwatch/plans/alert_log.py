@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.jobs.log_upkeep import compact, rescore
 from tillwatch.operators import log_reports, log_rows
-from tillwatch.operators.messages import decode
+from tillwatch.operators.messages import flagged
 from tillwatch.operators.scoring import alerts, score, with_version
 from tillwatch.operators.series import with_alert_text
 from tillwatch.plans import sql
 from tillwatch.plans.inputs import log_in, model_in, models_in, payments_in, site_with_log
-from tillwatch.schema import VERDICT_COLUMNS, fields_named
 from tillwatch.sources.alert_log import FolderAlertLog
 from tillwatch.sources.site import ALERT_LOG_TABLE
 from tillwatch.sources.tables import read_table
@@ -63,8 +62,8 @@ def stamp_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the log up with the flagged predictions, the older half of the topic first, and show the whole log."""
     log = site_with_log(spark, data_dir).alert_log
-    flagged = alerts(decode(read_table(spark, data_dir, "prediction_messages"), fields_named(*VERDICT_COLUMNS)))
-    rows = staged(log_rows.as_log_rows(with_version(flagged, None), "message_id"))
+    sent = flagged(read_table(spark, data_dir, "prediction_messages"), "amount", "anomaly_score")
+    rows = staged(log_rows.as_log_rows(with_version(sent, None), "message_id"))
     first, last = rows.selectExpr("min(transaction_id)", "max(transaction_id)").first()
     if first is not None:
         is_older = F.col("transaction_id") <= (first + last) // 2

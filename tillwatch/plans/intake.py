@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs.intake import ingest, publish_history, publish_payments
-from tillwatch.operators.csv_cells import conversion_problems, split_line
+from tillwatch.operators.csv_cells import conversion_problems
 from tillwatch.operators.messages import decode, encode, field_quality
 from tillwatch.operators.repeats import lateness_by_shard, retries
 from tillwatch.operators.requests import REQUEST_DEFAULTS, REQUEST_FIELDS, validate
@@ -26,7 +26,7 @@ CSV_SCAN_SQL = f"SELECT * FROM {sql.HISTORY}"
 def cast_feature_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and cells that reading the CSV history leaves out, so that exports can be mended."""
     lines = data_lines(read_table(spark, data_dir, "history_lines"))
-    return conversion_problems(split_line(lines.select("file_name", "line_no", "line_text")))
+    return conversion_problems(lines.select("file_name", "line_no", "line_text"))
 
 
 CAST_FEATURE_ERRORS_SQL = f"""

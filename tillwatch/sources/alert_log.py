@@ -21,13 +21,14 @@ LOG_COLUMNS = column_names(ALERT_LOG_SCHEMA)
 class AlertLog(ABC):
     """Opening a log creates it if it is absent, and keeps its rows if it is not."""
 
-    def append(self, rows: DataFrame, key: str) -> None:
+    def append(self, rows: DataFrame, key: str, size: int | None = None) -> None:
         """Add one batch wholly or not at all. An empty batch and a key seen before add nothing.
 
-        The rows get the next ids in ``transaction_id`` order, and one write time for all.
+        The rows get the next ids in ``transaction_id`` order, and one write time for all. A caller that has
+        counted them saves work by passing their ``size``.
         """
         if not self.holds(key):
-            numbered, count = with_log_ids(rows, after=self.highest_id())
+            numbered, count = with_log_ids(rows, self.highest_id(), size)
             if count:
                 self._commit(stamp_write_time(numbered).selectExpr(*LOG_COLUMNS), key)
 
@@ -84,7 +85,8 @@ class FolderAlertLog(AlertLog):
     def highest_id(self) -> int:
         current = self._current()
         newest = self._appends(current).read_last_batch()
-        return (self._base(current) if newest is None else newest).agg(F.max("id")).first()[0] or 0
+        last = (self._base(current) if newest is None else newest).select("id").orderBy(F.desc("id")).first()
+        return last.id if last else 0
 
     def _commit(self, rows: DataFrame, key: str) -> None:
         self._appends(self._current()).append(rows, key)

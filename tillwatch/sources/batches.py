@@ -60,7 +60,7 @@ class BatchTable:
                 write_by_day(rows, self._day_of, draft)
             else:
                 rows.write.parquet(str(draft))
-            if not self._scan(draft).isEmpty():
+            if draft.has_parquet_rows():
                 draft.publish_as(self.root / f"batch={self.n_batches() + 1:0{_DIGITS}d}-{key}")
 
     def _scan(self, path: SharedPath) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 # Spark's readers skip names that start with an underscore.
 _DRAFTS = "_drafts"
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
+_PARQUET_READER_CLASS = "org.apache.parquet.hadoop.ParquetFileReader"
 
 
 class SharedPath:
@@ -54,6 +55,15 @@ class SharedPath:
         found = self._system.globStatus((self / pattern)._path)
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def has_parquet_rows(self) -> bool:
+        """True if Spark wrote any row to this folder. Only its first file can be empty, so one footer tells."""
+        last = self.last_name("part-*")
+        if last is None:
+            return self.last_name("*=*") is not None
+        reader = getattr(self._spark._jvm, _PARQUET_READER_CLASS)
+        with closing(reader.open(self._system.getConf(), (self / last)._path)) as footer:
+            return footer.getRecordCount() > 0
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._system.open(self._path)) as stream:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.csv_cells import split_line, typed_payments
+from tillwatch.operators.csv_cells import typed_payments
 from tillwatch.schema import PAYMENT_COLUMNS, PAYMENT_FIELDS
 from tillwatch.sources.files import SharedPath
 
@@ -33,7 +33,7 @@ def read_history(spark: SparkSession, locations: Sequence[object]) -> DataFrame:
     """The well-formed lines at the first location that has exports: ``file_name`` and the typed fields.
 
     Spark's CSV reader forgives an unclosed quote and takes ``1f`` for a number. So it reads the cells as
-    text with their quotes, and the few lines that have quotes or a wrong length are split again strictly.
+    text with their quotes, and the stricter rules are applied to the line that they make up.
     """
     location = first_location(spark, locations)
     in_parts = bool(location.last_name("file_name=*.csv"))
@@ -49,7 +49,7 @@ def read_history(spark: SparkSession, locations: Sequence[object]) -> DataFrame:
     if not in_parts:
         lines = lines.withColumn("file_name", F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"))
     line = F.expr(f"coalesce(odd_line, array_join(array({', '.join(PAYMENT_COLUMNS)}), ',', ''))")
-    return typed_payments(split_line(lines.select("file_name", line.alias("line_text")))).drop("line_text")
+    return typed_payments(lines.select("file_name", line.alias("line_text")))
 
 
 def history_folder(lines: DataFrame) -> str:

@@ -68,7 +68,7 @@ def deliver(scored: DataFrame, key: str, outputs: Outputs, fields: Sequence[Fiel
         if n_alerts and outputs.alerts:
             outputs.alerts.publish(encode(alerts(scored), fields), key)
         if n_alerts and outputs.log:
-            outputs.log.append(as_log_rows(alerts(scored), "message_id"), key)
+            outputs.log.append(as_log_rows(alerts(scored), "message_id"), key, n_alerts)
         if n_unscorable and outputs.dead_letters:
             outputs.dead_letters.append(dead_letters(scored), key)
 

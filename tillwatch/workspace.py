@@ -20,14 +20,13 @@ _staging_area: ContextVar[SharedPath | None] = ContextVar("staging_area", defaul
 
 
 def _shared_root(spark: SparkSession) -> str:
-    """This application's folder below the shared one that the cluster names."""
-    context = spark.sparkContext
+    """The shared folder that the cluster names. Only a local session may fall back on a temporary one."""
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwatch-"))
-    return context.getCheckpointDir()
+    return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> SharedPath:

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.made_up import arrow_table, csv_line, payload, request
+from tests.made_up import DAY, arrow_table, csv_line, frame, message, payload, request
 from tillwatch.cli import main
 from tillwatch.plans.catalog import all_queries
 from tillwatch.sources.history import HEADER
@@ -35,6 +35,21 @@ def test_from_csv_exports_to_the_inspector(spark, site, tmp_path, capsys):
     assert (site.predictions.read().count(), site.archive.read().count()) == (201, 201)
 
 
+def test_dead_letters_get_one_retry_and_reach_the_live_metrics(spark, site, model, tmp_path, capsys):
+    site.models.add(model)
+    messages = [message(1, payload(amount="54321.0"), 2 * DAY), message(2, "made-up junk", 2 * DAY)]
+    site.incoming.publish(frame(spark, "raw_messages", messages * 2), "twice")
+    for command, *options in (
+        ["score", "--drain", "--deduplicate", "--rollover"],
+        ["retry"],
+        ["retry"],
+        ["watch", "--drain", "--metric", "banner"],
+    ):
+        main([command, str(tmp_path / "site"), *options], spark)
+    assert "$54,321" in capsys.readouterr().out
+    assert (site.predictions.read().count(), site.unrecoverable.read().count()) == (3, 1)
+
+
 def test_queries_are_listed_and_run_by_name(spark, small_data, tmp_path, capsys):
     main(["queries"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

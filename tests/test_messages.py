@@ -25,6 +25,7 @@ DECODED = {
     '{"step": 1, "step": "x"}': (None, None, None, True),
     '{"step": "x", "step": 1, "amount": 1, "amount": 2}': (1, None, 2.0, False),
     '{"amount": {"step": 4}}': (None, None, None, True),
+    '{"type": "cut off by a tab\t, "step": 1}': UNREADABLE,
     "{}": (None, None, None, False),
     " \t\n": (None, None, None, False),
     None: (None, None, None, False),

@@ -14,7 +14,8 @@ from tillwatch import workspace
 from tillwatch.jobs.log_upkeep import compact, rescore
 from tillwatch.plans import alert_log, sql
 from tillwatch.plans.inputs import log_in, payments_in
-from tillwatch.sources.alert_log import DatabaseAlertLog, FolderAlertLog
+from tillwatch.sources.alert_log import FolderAlertLog
+from tillwatch.sources.database_log import DatabaseAlertLog
 from tillwatch.sources.models import ModelStore, NoModelError, active_model
 from tillwatch.sources.topics import from_kafka_records, to_kafka_records
 
@@ -93,7 +94,7 @@ def test_appending_the_flagged_predictions(spark, awkward_data):
 
 def test_compaction_is_by_day_and_disturbs_neither_readers_nor_replays(spark, site, tmp_path):
     log = site.alert_log
-    log.rewrite(frame(spark, "fraud_logs", [log_row(1, None), log_row(2, None), log_row(3, None, DAY)]))
+    log.rewrite(lambda _: frame(spark, "fraud_logs", [log_row(1, None), log_row(2, None), log_row(3, None, DAY)]))
     log.append(new_alerts(spark, [7]), "batch")
     reader = log.read()
     assert_same_rows(compact(log).select("id", "n_copies"), [(1, 2), (3, 1), (4, 1)])
@@ -105,15 +106,25 @@ def test_compaction_is_by_day_and_disturbs_neither_readers_nor_replays(spark, si
 
 def test_merging_again_or_failing_to_changes_nothing(spark, site, awkward_data, model):
     log, payments = site.alert_log, payments_in(spark, awkward_data)
-    log.rewrite(log_in(spark, awkward_data))
+    log.rewrite(lambda _: log_in(spark, awkward_data))
     rescore(log, payments, model)
     merged = rows_of(log.read())
     rescore(log, payments, model)
     with pytest.raises((PySparkException, Py4JJavaError), match="made-up failure"):
-        log.rewrite(failing(log.read().repartition(2), "amount"))
+        log.rewrite(lambda rows: failing(rows.repartition(2), "amount"))
     assert_same_rows(log.read(), merged)
 
 
+def test_a_rewrite_never_loses_alerts_that_arrive_meanwhile(spark, site):
+    def interrupted(rows):
+        site.alert_log.append(new_alerts(spark, [7]), "meanwhile", size=1)
+        return rows
+
+    with pytest.raises(RuntimeError, match="appended meanwhile"):
+        site.alert_log.rewrite(interrupted)
+    assert site.alert_log.read().count() == 1
+
+
 def test_the_archive_stores_each_message_once_on_its_own_day(spark, site):
     archive, first = site.archive, [message(1, payload()), message(1, payload()), message(2, "not JSON")]
     for _ in range(2):

@@ -21,10 +21,19 @@ from tillwatch.sources.alert_log import FolderAlertLog
 from tillwatch.sources.models import active_model
 from tillwatch.sources.site import Site
 from tillwatch.sources.tables import TABLE_SCHEMAS
+from tillwatch.streaming import metrics
 from tillwatch.streaming.monitor import IDLE_SECONDS, tail
-from tillwatch.streaming.routing import Outputs, first_deliveries, start_scoring
-from tillwatch.streaming.runner import DEFAULT_INTERVAL, Runner
-
+from tillwatch.streaming.routing import Outputs, first_deliveries, start_rolling_scoring, start_scoring
+from tillwatch.streaming.runner import DEFAULT_INTERVAL, LiveTable, Runner
+
+_METRICS = {
+    "alert-rates": metrics.alert_rates,
+    "banner": metrics.banner,
+    "heavy-recipients": metrics.heavy_recipients,
+    "incidents": metrics.incidents,
+    "percentiles": metrics.hourly_percentiles,
+    "senders": metrics.sender_records,
+}
 _OPTIONS = {
     "history": {"nargs": "+", "required": True, "help": "folders of CSV exports; the first that has any is read"},
     "requests": {"required": True, "help": "Parquet table of payment requests"},
@@ -40,6 +49,8 @@ _OPTIONS = {
     "drain": {"action": "store_true", "help": "stop once the stream has caught up"},
     "only-new": {"action": "store_true", "help": "on the first start, skip what the topic already holds"},
     "deduplicate": {"action": "store_true", "help": "score a redelivered message only once"},
+    "rollover": {"action": "store_true", "help": "use the model in force when each message was sent"},
+    "metric": {"choices": _METRICS, "required": True, "help": "the metric to keep"},
     "idle-seconds": {"type": float, "default": IDLE_SECONDS, "help": "stop after this long without a message"},
 }
 
@@ -109,7 +120,16 @@ def score(site: Site, arguments: Namespace) -> None:
     messages = site.incoming.follow(runner.checkpoint) if arguments.only_new else site.incoming.stream()
     if arguments.deduplicate:
         messages = first_deliveries(messages)
-    start_scoring(messages, model, Outputs.of(site), runner, arguments.threshold).awaitTermination()
+    if arguments.rollover:
+        query = start_rolling_scoring(messages, site.models.table, Outputs.of(site), runner, arguments.threshold)
+    else:
+        query = start_scoring(messages, model, Outputs.of(site), runner, arguments.threshold)
+    query.awaitTermination()
+
+
+def retry(site: Site, arguments: Namespace) -> None:
+    """Give the dead letters that have not had one a second chance under the request rules."""
+    intake.retry_new_dead_letters(site, _model(site, arguments))
 
 
 def run(site: Site, arguments: Namespace) -> None:
@@ -132,6 +152,14 @@ def monitor(site: Site, arguments: Namespace) -> None:
     chart_summaries(series.read()).orderBy("segment").show(INSPECTOR_ROWS)
 
 
+def watch(site: Site, arguments: Namespace) -> None:
+    """Keep a live metric of the predictions topic current, and show it when the stream stops."""
+    name = f"metrics/{arguments.metric}"
+    table = LiveTable(_METRICS[arguments.metric](site.predictions.stream()), site.path(name))
+    table.start(_runner(site, name, arguments)).awaitTermination()
+    table.read().show(truncate=False)
+
+
 def report(site: Site, arguments: Namespace) -> None:
     """Show the newest rows of the alert log with their count and total."""
     rows = newest_rows(site.alert_log.read())
@@ -157,10 +185,12 @@ _JOBS: dict[Callable[[Site, Namespace], None], tuple[str, ...]] = {
     replay: ("history", "key"),
     backfill: ("history", "key", "version"),
     ingest: ("requests", "key"),
-    score: ("version", "threshold", "interval", "drain", "only-new", "deduplicate"),
+    score: ("version", "threshold", "interval", "drain", "only-new", "deduplicate", "rollover"),
+    retry: ("version",),
     run: ("requests", "key", "version"),
     archive: ("start-from", "interval", "drain"),
     monitor: ("interval", "idle-seconds"),
+    watch: ("metric", "interval", "drain"),
     report: (),
     compact: (),
     rescore: ("payments", "version"),

@@ -15,6 +15,12 @@ from tillwatch.functions.columns import let
 _OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
 
+def _parse_envelope(text: str, members: Mapping[str, str]) -> str:
+    struct = ", ".join(f"{key} {sql_type}" for key, sql_type in members.items())
+    schema = f"found array<struct<{struct}>>, ended boolean, misfit string"
+    return f"""from_json(concat('{{"found":[', {text}, '],"ended":true}}'), '{schema}', {_OPTIONS})"""
+
+
 def over_object(text: str, members: Mapping[str, str], name: str, result: str) -> str:
     """The expression ``result``, in which ``name`` stands for the JSON object in the column ``text``.
 
@@ -22,12 +28,12 @@ def over_object(text: str, members: Mapping[str, str], name: str, result: str) -
     JSON object. Lambdas bind it, so the text is parsed once, and so Spark does not compile the rules for a
     dozen fields into a single method, which would be too large for the JVM to optimize.
     """
-    struct = ", ".join(f"{key} {sql_type}" for key, sql_type in members.items())
-    schema = f"found array<struct<{struct}>>, ended boolean, misfit string"
-    parsed = f"""from_json(concat('{{"found":[', {text}, '],"ended":true}}'), '{schema}', {_OPTIONS})"""
     envelope = f"{name}_envelope"
-    found = f"if({envelope}.ended AND size({envelope}.found) = 1, get({envelope}.found, 0), NULL)"
-    return let(envelope, parsed, let(name, found, result))
+    # Spark passes off a syntax error inside a value as a misfit. Reading no member at all brings it out.
+    well_formed = f"NOT {has_misfit(name)} OR {_parse_envelope(text, {})}.found IS NOT NULL"
+    is_object = f"{envelope}.ended AND size({envelope}.found) = 1 AND ({well_formed})"
+    found = f"if({is_object}, get({envelope}.found, 0), NULL)"
+    return let(envelope, _parse_envelope(text, members), let(name, found, result))
 
 
 def has_misfit(name: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,12 @@ def retry_dead_letters(letters: DataFrame, key: str, model: Detector, prediction
         rest.append(checked.where("NOT recovered"), key)
 
 
+def retry_new_dead_letters(site: Site, model: Detector) -> None:
+    """Retry the dead letters that have come in since the last call. A stream's checkpoint remembers which those are."""
+    retry = partial(retry_dead_letters, model=model, predictions=site.predictions, rest=site.unrecoverable)
+    Runner(site.checkpoint("retry"), interval=None).start(site.dead_letters.stream(), retry).awaitTermination()
+
+
 def run_system(requests: DataFrame, key: str, model: Detector, site: Site) -> None:
     """Take requests all the way: prepare the log, validate and publish them, score the topic, and log the alerts."""
     outputs = Outputs.of(site)

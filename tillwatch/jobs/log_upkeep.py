@@ -9,9 +9,9 @@ from tillwatch.sources.alert_log import FolderAlertLog
 
 def compact(log: FolderAlertLog) -> DataFrame:
     """Replace many small appends by a few files per day, without the rows that replays wrote twice."""
-    return log.rewrite(without_replays(log.read()), by_day=True)
+    return log.rewrite(without_replays, by_day=True)
 
 
 def rescore(log: FolderAlertLog, payments: DataFrame, model: Detector) -> DataFrame:
     """Merge a new model's verdicts on the archive into the log. A second run leaves every log column as it is."""
-    return log.rewrite(merge_verdicts(log.read(), log.highest_id(), payments, model))
+    return log.rewrite(lambda rows: merge_verdicts(rows, log.highest_id(), payments, model))

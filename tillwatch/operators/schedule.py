@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.functions.times import utc_day
 
@@ -17,13 +18,9 @@ def daily_version(day: date) -> str:
 
 def daily_volume(payments: DataFrame, minimum: int = MIN_NEW_PAYMENTS) -> DataFrame:
     """Every UTC day from the first payment to the last, its payments, and whether they exceed ``minimum``."""
-    counts = payments.groupBy(utc_day("created_at").alias("day")).count()
-    calendar = counts.selectExpr("explode(sequence(unix_date(min(day)), unix_date(max(day)))) AS number")
-    return (
-        calendar.selectExpr("date_from_unix_date(number) AS day", "0L AS count")
-        .unionByName(counts)
-        .groupBy("day")
-        .sum("count")
-        .toDF("day", "n_new")
-        .selectExpr("*", f"n_new > {minimum} AS retrain")
-    )
+    counts = payments.groupBy(F.unix_date(utc_day("created_at")).alias("busy")).count()
+    # Each day with payments also stands in for the empty days up to the next one.
+    spans = counts.selectExpr("*", "coalesce(lead(busy) OVER (ORDER BY busy) - 1, busy) AS through")
+    days = spans.selectExpr("*", "explode(sequence(busy, through)) AS number")
+    volume = days.selectExpr("date_from_unix_date(number) AS day", "if(number = busy, count, 0) AS n_new")
+    return volume.withColumn("retrain", F.col("n_new") > minimum)

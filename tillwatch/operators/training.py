@@ -34,20 +34,20 @@ class TrainingSettings(NamedTuple):
     patience: int = 2
     learning_rate: float = 0.001
     # Sharing an epoch among k shards leaves each 1/k of the steps, so the rate grows with k, up to this.
-    max_learning_rate: float = 0.01
-    # The rate is multiplied by this after each epoch.
-    decay: float = 1.0
+    max_learning_rate: float = 0.02
+    # That limit is multiplied by this after each epoch, so that the shards settle close to each other.
+    decay: float = 0.7
     # A shard too small for this many steps per epoch takes smaller batches, and then repeats its pass.
     min_steps: int = 1
     seed: int = SEED
 
     def rate(self, n_shards: int, epochs_done: int) -> float:
         """The rate of each shard's own steps."""
-        return min(self.learning_rate * n_shards, self.max_learning_rate) * self.decay**epochs_done
+        return min(self.learning_rate * n_shards, self.max_learning_rate * self.decay**epochs_done)
 
 
 # Five plain epochs are too few steps unless there are millions of rows. These converge at any size.
-THOROUGH = TrainingSettings(learning_rate=0.02, max_learning_rate=0.02, decay=0.7, min_steps=150)
+THOROUGH = TrainingSettings(learning_rate=0.02, min_steps=150)
 
 
 class Run(NamedTuple):

@@ -58,7 +58,7 @@ def predictions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_with_log(spark: SparkSession, data_dir: str) -> Site:
     """A scratch installation whose alert log starts with the log so far."""
     site = Site.scratch(spark)
-    site.alert_log.rewrite(log_in(spark, data_dir))
+    site.alert_log.rewrite(lambda empty: log_in(spark, data_dir))
     return site
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs.intake import ingest, publish_history, publish_payments
 from tillwatch.operators.csv_cells import conversion_problems
-from tillwatch.operators.messages import decode, encode, field_quality
+from tillwatch.operators.field_quality import field_quality
+from tillwatch.operators.messages import decode, encode
 from tillwatch.operators.repeats import lateness_by_shard, retries
 from tillwatch.operators.requests import REQUEST_DEFAULTS, REQUEST_FIELDS, validate
 from tillwatch.plans import sql

@@ -1,10 +1,9 @@
-"""The append-only alert log, in a folder or in a database table. Each log has one writer at a time."""
+"""The append-only alert log, and its form as a folder. Each log has one writer at a time."""
 
 from __future__ import annotations
 
-import uuid
 from abc import ABC, abstractmethod
-from contextlib import closing
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,98 +90,17 @@ class FolderAlertLog(AlertLog):
     def _commit(self, rows: DataFrame, key: str) -> None:
         self._appends(self._current()).append(rows, key)
 
-    def rewrite(self, rows: DataFrame, by_day: bool = False) -> DataFrame:
-        """Make ``rows`` the log's content, and return them as stored, with any extra columns."""
-        generation = self._current() + 1
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], by_day: bool = False) -> DataFrame:
+        """Replace the log by what ``change`` makes of it, and return that as stored, with any extra columns."""
+        current = self._current()
+        n_batches = self._appends(current).n_batches()
+        rows = change(self.read())
         with self._root.draft() as draft:
             if by_day:
                 write_by_day(rows, "created_at", draft / "base")
             else:
                 rows.write.parquet(str(draft / "base"))
-            draft.publish_as(self._folder(generation))
-        return self._base(generation, rows.schema)
-
-
-class DatabaseAlertLog(AlertLog):
-    """A log in a JDBC database such as PostgreSQL.
-
-    Executors load a batch into a table of its own. One transaction then moves it into the log and
-    records its key in ``<table>_batches``, which Spark's JDBC writer alone could not do atomically.
-    """
-
-    _COLUMN_TYPES = (
-        "id BIGINT NOT NULL, transaction_id BIGINT, amount DOUBLE PRECISION, anomaly_score DOUBLE PRECISION, "
-        "is_predicted_fraud BOOLEAN, model_version VARCHAR(255), created_at TIMESTAMP"
-    )
-
-    def __init__(self, spark: SparkSession, url: str, table: str, connections: int = 8, **properties: str):
-        if not table.isidentifier():
-            raise ValueError(f"{table!r} is no plain table name.")
-        self._spark, self._url, self._table = spark, url, table
-        self._connections, self._properties = connections, properties
-        self._create(table, f"{self._COLUMN_TYPES}, PRIMARY KEY (id)")
-        self._create(f"{table}_batches", "batch_key VARCHAR(255) NOT NULL PRIMARY KEY")
-
-    def _connect(self):
-        """A connection made the way Spark's JDBC source makes its own, so the same jars are found."""
-        jvm = self._spark._jvm
-        settings = jvm.PythonUtils.toScalaMap(self._properties)
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self._url, self._table, settings)
-        factory = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url).createConnectionFactory(options)
-        return closing(factory.apply(-1))
-
-    def _execute(self, *statements: str) -> None:
-        with self._connect() as connection:
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
-                connection.commit()
-            finally:
-                connection.rollback()
-
-    def _number(self, query: str) -> int:
-        with self._connect() as connection:
-            result = connection.createStatement().executeQuery(query)
-            result.next()
-            return result.getLong(1)
-
-    def _create(self, table: str, definition: str) -> None:
-        with self._connect() as connection:
-            catalog, schema = connection.getMetaData(), connection.getSchema()
-            exists = any(catalog.getTables(None, schema, name, None).next() for name in (table.lower(), table.upper()))
-        if not exists:
-            self._execute(f"CREATE TABLE {table} ({definition})")
-
-    def read(self) -> DataFrame:
-        lowest = self._number(f"SELECT min(id) FROM {self._table}")
-        rows = self._spark.read.jdbc(
-            self._url, self._table, "id", lowest, self.highest_id() + 1, self._connections, properties=self._properties
-        )
-        return rows.select(*LOG_COLUMNS).toDF(*LOG_COLUMNS)
-
-    def holds(self, key: str) -> bool:
-        return self._number(f"SELECT count(*) FROM {self._table}_batches WHERE batch_key = {_quoted(key)}") > 0
-
-    def highest_id(self) -> int:
-        return self._number(f"SELECT max(id) FROM {self._table}")
-
-    def _commit(self, rows: DataFrame, key: str) -> None:
-        loading = f"alert_load_{uuid.uuid4().hex}"
-        self._execute(f"CREATE TABLE {loading} ({self._COLUMN_TYPES})")
-        try:
-            # Some databases refuse the type that Spark gives to null text, so it travels as empty text.
-            loaded = rows.fillna("", "model_version").coalesce(self._connections)
-            loaded.write.jdbc(self._url, loading, "append", self._properties)
-            values = ", ".join("nullif(model_version, '')" if name == "model_version" else name for name in LOG_COLUMNS)
-            # DISTINCT drops the rows that a retried task loaded twice.
-            self._execute(
-                f"INSERT INTO {self._table}_batches VALUES ({_quoted(key)})",
-                f"INSERT INTO {self._table} ({', '.join(LOG_COLUMNS)}) SELECT DISTINCT {values} FROM {loading}",
-            )
-        finally:
-            self._execute(f"DROP TABLE {loading}")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("'", "''") + "'"
+            if self._appends(current).n_batches() != n_batches:
+                raise RuntimeError("The rewrite would lose alerts that were appended meanwhile. Pause their writer.")
+            draft.publish_as(self._folder(current + 1))
+        return self._base(current + 1, rows.schema)

@@ -15,10 +15,11 @@ from tillwatch.operators.csv_cells import typed_payments
 from tillwatch.schema import PAYMENT_COLUMNS, PAYMENT_FIELDS
 from tillwatch.sources.files import SharedPath
 
-# Where exports are looked for, in order of preference.
+# Where exports are looked for; the first folder that has any wins.
 HISTORY_FOLDERS = ("primary", "fallback")
 HEADER = ",".join(field.key for field in PAYMENT_FIELDS)
 LINES_PER_PART = 1_000_000
+_IS_EXPORT = "endswith(file_name, '.csv')"
 
 
 def first_location(spark: SparkSession, locations: Sequence[object]) -> SharedPath:
@@ -36,25 +37,21 @@ def read_history(spark: SparkSession, locations: Sequence[object]) -> DataFrame:
     text with their quotes, and the stricter rules are applied to the line that they make up.
     """
     location = first_location(spark, locations)
-    in_parts = bool(location.last_name("file_name=*.csv"))
-    text_schema = ", ".join(f"{name} string" for name in (*PAYMENT_COLUMNS, "odd_line"))
-    lines = spark.read.option("basePath", str(location)).csv(
-        f"{location}/*.csv",
-        schema=f"{text_schema}, file_name string, part bigint" if in_parts else text_schema,
-        header=True,
-        quote="",
-        lineSep="\n",
-        columnNameOfCorruptRecord="odd_line",
-    )
-    if not in_parts:
-        lines = lines.withColumn("file_name", F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"))
+    cells = ", ".join(f"{name} string" for name in (*PAYMENT_COLUMNS, "odd_line"))
+    reader = spark.read.options(header=True, quote="", lineSep="\n", columnNameOfCorruptRecord="odd_line")
+    if location.last_name("file_name=*.csv"):
+        parts = reader.csv(str(location), schema=f"{cells}, file_name string, part bigint")
+        lines = parts.where(_IS_EXPORT)
+    else:
+        files = reader.csv(str(location), schema=cells, pathGlobFilter="*.csv")
+        lines = files.withColumn("file_name", F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"))
     line = F.expr(f"coalesce(odd_line, array_join(array({', '.join(PAYMENT_COLUMNS)}), ',', ''))")
     return typed_payments(lines.select("file_name", line.alias("line_text")))
 
 
 def history_folder(lines: DataFrame) -> str:
     """The preferred folder of a table of lines that holds a CSV export."""
-    exports = lines.where("endswith(file_name, '.csv')")
+    exports = lines.where(_IS_EXPORT)
     for folder in HISTORY_FOLDERS:
         if not exports.where(F.col("folder") == folder).isEmpty():
             return folder
@@ -64,7 +61,7 @@ def history_folder(lines: DataFrame) -> str:
 def data_lines(lines: DataFrame) -> DataFrame:
     """The rows of a table of lines that ``read_history`` would consider, well-formed or not."""
     chosen = lines.where(F.col("folder") == history_folder(lines))
-    return chosen.where("endswith(file_name, '.csv') AND line_no > 1 AND line_text NOT IN ('', chr(13))")
+    return chosen.where(f"{_IS_EXPORT} AND line_no > 1 AND line_text NOT IN ('', chr(13))")
 
 
 def write_history_files(lines: DataFrame, root: object, lines_per_part: int = LINES_PER_PART) -> list[str]:

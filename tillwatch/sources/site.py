@@ -7,9 +7,10 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from tillwatch.schema import MESSAGE_SCHEMA, REQUEST_SCHEMA
-from tillwatch.sources.alert_log import AlertLog, DatabaseAlertLog, FolderAlertLog
+from tillwatch.sources.alert_log import AlertLog, FolderAlertLog
 from tillwatch.sources.archive import PaymentArchive
 from tillwatch.sources.batches import BatchTable
+from tillwatch.sources.database_log import DatabaseAlertLog
 from tillwatch.sources.models import ModelStore
 from tillwatch.sources.topics import FolderTopic, KafkaTopic, Topic
 from tillwatch.workspace import scratch_folder
@@ -85,6 +86,11 @@ class Site:
         """Messages that could not be scored."""
         return self.table("dead_letters", DEAD_LETTER_SCHEMA)
 
+    @cached_property
+    def unrecoverable(self) -> BatchTable:
+        """Dead letters that a retry could not score either."""
+        return self.table("unrecoverable_letters", DEAD_LETTER_SCHEMA)
+
     @cached_property
     def refused(self) -> BatchTable:
         """Requests that failed validation."""

@@ -112,4 +112,4 @@ def start_rolling_scoring(
         scored = score_as_of(batch, complete_models(models()), "sent_at", threshold)
         deliver(scored, key, outputs, VERSIONED_PREDICTION_FIELDS)
 
-    return runner.start(decode(messages).drop("payload", "corrupt"), write)
+    return runner.start(decode(messages).drop("corrupt"), write)

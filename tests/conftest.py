@@ -55,6 +55,24 @@ def awkward_data(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_data(tmp_path_factory):
+    """Made-up tables with planted frauds and a few odd rows."""
+    return made_up.write_tables(tmp_path_factory.mktemp("learnable"), **made_up.learnable_tables())
+
+
+@pytest.fixture(params=["sample_data", "learnable_data"])
+def labelled_data(request):
+    """Each set of tables on which held-out accuracy can be measured."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["sample_data", "awkward_data"])
+def any_data(request):
+    """Realistic tables, and then hostile ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     """Saved models, and no other row at all."""

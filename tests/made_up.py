@@ -219,3 +219,30 @@ def awkward_tables() -> dict[str, list[dict]]:
             *export("spare.csv", [csv_line(amount=2)], "fallback"),
         ],
     }
+
+
+def _learnable_fields(draw: random.Random) -> dict:
+    """Normal payments are small and their balances add up. A fraud empties an account, and the money vanishes."""
+    held, received = draw.uniform(500, 5000), draw.uniform(0, 5000)
+    is_fraud = draw.random() < 0.04
+    amount = held if is_fraud else draw.uniform(1, 300)
+    fields = {
+        "type": draw.choice(["TRANSFER", "CASH_OUT"] if is_fraud else ["TRANSFER", "CASH_OUT", "PAYMENT"]),
+        "amount": amount,
+        "oldbalanceorg": held,
+        "newbalanceorig": held - amount,
+        "oldbalancedest": received,
+        "newbalancedest": received if is_fraud else received + amount,
+        "isfraud": int(is_fraud),
+    }
+    odd = [{"type": None}, {"type": "RARE"}, {"amount": NAN}, {"amount": None}, {"isfraud": None}, {"isfraud": -1}]
+    return fields | draw.choice(odd) if draw.random() < 0.03 else fields
+
+
+def learnable_tables() -> dict[str, list[dict]]:
+    """Three weeks of payments and messages in which a working model must find the frauds."""
+    draw = random.Random(3)
+    return {
+        "payments": [payment(n, n * 360, **_learnable_fields(draw)) for n in range(5000)],
+        "raw_messages": [message(n, payload(**_learnable_fields(draw)) if n % 50 else "{") for n in range(2500)],
+    }

@@ -56,11 +56,11 @@ def test_fewer_than_three_known_frauds(spark, n_frauds):
     assert nearest_known(coded(spark, np.eye(4)), coded(spark, np.ones((n_frauds, 4)))).count() == 4 * n_frauds
 
 
-def test_every_unconfirmed_alert_gets_its_nearest_frauds(spark, small_data):
+def test_every_unconfirmed_alert_gets_its_nearest_frauds(spark, any_data):
     statement = f"SELECT transaction_id, isfraud, alert, h FROM {sql.SCORED_PAYMENTS} WHERE {sql.SCORABLE} ORDER BY 1"
-    rows = run_sql(statement, small_data).to_pandas()
+    rows = run_sql(statement, any_data).to_pandas()
     subjects, frauds = (np.stack(rows.query(which).h) for which in ("alert and isfraud != 1", "isfraud == 1"))
-    found = investigation.similar_known_frauds(spark, small_data).toPandas().sort_values(["transaction_id", "place"])
+    found = investigation.similar_known_frauds(spark, any_data).toPandas().sort_values(["transaction_id", "place"])
     expected = np.sort(np.linalg.norm(subjects[:, None] - frauds, axis=2))[:, :3]
     np.testing.assert_allclose(found.distance, expected.ravel(), atol=1e-12)
 

@@ -46,9 +46,9 @@ def test_a_table_that_must_be_small_is_never_cut(spark):
         collect_at_most(spark.range(4), 3, "things")
 
 
-def test_the_split_is_a_fifth_within_every_type_and_day(spark, sample_data):
-    split = preparation.train_validation_split(spark, sample_data).toPandas()
-    assert sorted(split.transaction_id) == list(brute_force.read_payments(sample_data).query("normal").index)
+def test_the_split_is_a_fifth_within_every_type_and_day(spark, any_data):
+    split = preparation.train_validation_split(spark, any_data).toPandas()
+    assert sorted(split.transaction_id) == list(brute_force.read_payments(any_data).query("normal").index)
     for _, rows in [(None, split), *split.groupby(split.type.map(repr)), *split.groupby("day")]:
         assert abs((rows.split == "validation").sum() - len(rows) / 5) <= 2 * len(rows) ** 0.5
 
@@ -61,16 +61,17 @@ def test_splits_and_batches_depend_on_the_seed_but_not_on_the_layout(spark, many
     assert with_split(payments, seed=1).drop("draw").exceptAll(with_split(payments).drop("draw")).count() > 50
 
 
-def test_every_epoch_holds_each_payment_once_in_full_mixed_batches(spark, many_partitions, sample_data):
-    days = brute_force.read_payments(sample_data).query("normal").created_at.dt.date
-    schedule = preparation.epoch_batches(spark, sample_data).toPandas()
+def test_every_epoch_holds_each_payment_once_in_full_mixed_batches(spark, many_partitions, labelled_data):
+    days = brute_force.read_payments(labelled_data).query("normal").created_at.dt.date
+    schedule = preparation.epoch_batches(spark, labelled_data).toPandas()
     batch_of = schedule.pivot(index="transaction_id", columns="epoch", values="batch_no")
     assert (list(batch_of.columns), list(batch_of.index)) == ([1, 2, 3, 4, 5], list(days.index))
     for epoch in batch_of:
         assert sorted(batch_of[epoch]) == [place // 2048 for place in range(len(days))]
         first_batch = days[batch_of[epoch] == 0].value_counts(normalize=True)
         assert first_batch.sub(days.value_counts(normalize=True), fill_value=0).abs().max() < 0.06
-    assert (batch_of[1] == batch_of[2]).mean() < 0.25
+    by_chance = np.square(batch_of[1].value_counts(normalize=True)).sum()
+    assert (batch_of[1] == batch_of[2]).mean() == pytest.approx(by_chance, abs=0.025)
 
 
 def test_stored_sets_are_standardized_by_their_training_rows(spark, awkward_data):

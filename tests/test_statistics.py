@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,21 +25,21 @@ def true_scores(data_dir):
     return run_sql(scoring.SCORE_TRANSACTIONS_SQL, data_dir).to_pandas().dropna(subset="anomaly_score")
 
 
-def test_the_linear_score_is_what_four_principal_components_leave(spark, small_data):
-    payments = brute_force.read_payments(small_data)
+def test_the_linear_score_is_what_four_principal_components_leave(spark, any_data):
+    payments = brute_force.read_payments(any_data)
     x = np.where(payments[["scorable"]], brute_force.features(payments, brute_force.feature_names(payments)), np.nan)
     deviations = x[payments.normal].std(axis=0)
     z = (x - x[payments.normal].mean(axis=0)) / np.where(deviations > 0, deviations, 1)
     axes = np.linalg.svd(z[payments.normal], full_matrices=False).Vh[:4]
-    found = training.linear_baseline(spark, small_data).toPandas().sort_values("transaction_id")
+    found = training.linear_baseline(spark, any_data).toPandas().sort_values("transaction_id")
     np.testing.assert_allclose(found.linear_score, np.square(z - z @ axes.T @ axes).mean(axis=1), rtol=1e-9)
 
 
-def test_the_classifier_ranks_the_last_week_well(spark, sample_data):
-    payments = brute_force.read_payments(sample_data)
+def test_the_classifier_ranks_the_last_week_well(spark, labelled_data):
+    payments = brute_force.read_payments(labelled_data)
     days = payments.created_at.dt.date
     last_week = payments[days > days.max() - timedelta(7)].query("scorable and isfraud in (0, 1)")
-    found = training.supervised_baseline(spark, sample_data).toPandas()
+    found = training.supervised_baseline(spark, labelled_data).toPandas()
     assert sorted(found.transaction_id) == list(last_week.index) and found.fraud_probability.between(0, 1).all()
     assert brute_force.roc_auc(*(found.fraud_probability[found.isfraud == label] for label in (1, 0))) > 0.9
 
@@ -57,9 +56,9 @@ def test_without_a_fraud_to_learn_from_nothing_is_suspected(spark):
     assert_same_rows(classify_last_days(payments).select("transaction_id", "fraud_probability"), [(2, 0.0)])
 
 
-def test_calibration_reaches_the_greatest_likelihood(spark, sample_data):
-    rows = true_scores(sample_data).query("isfraud in (0, 1)")
-    curve = quality.score_calibration(spark, sample_data).first()
+def test_calibration_reaches_the_greatest_likelihood(spark, any_data):
+    rows = true_scores(any_data).query("isfraud in (0, 1)")
+    curve = quality.score_calibration(spark, any_data).first()
     u = np.log(rows.anomaly_score)
     p = 1 / (1 + np.exp(-curve.intercept - curve.slope * u))
     assert (curve.n_rows, curve.n_fraud) == (len(rows), rows.isfraud.sum())
@@ -94,9 +93,9 @@ def test_thresholds_from_one_or_no_normal_payment(spark):
     assert_same_rows(exact_thresholds(scored(spark, [(0.5, 0), (0.5, 1), (0.6, 1)]), [950]), [(950, 1, 0.5, 2, 1)])
 
 
-def test_approximate_thresholds_keep_their_rank_error(spark, sample_data):
-    normal = true_scores(sample_data).query("isfraud == 0")
-    found = quality.approx_type_thresholds(spark, sample_data).collect()
+def test_approximate_thresholds_keep_their_rank_error(spark, any_data):
+    normal = true_scores(any_data).query("isfraud == 0")
+    found = quality.approx_type_thresholds(spark, any_data).collect()
     assert len(found) == 3 * normal.type.nunique(dropna=False)
     for row in found:
         scores = normal.anomaly_score[normal.type.isin([row.type])]
@@ -104,12 +103,10 @@ def test_approximate_thresholds_keep_their_rank_error(spark, sample_data):
         assert brute_force.rank_error(scores, row.threshold, row.permille / 1000) <= 0.0002 * len(scores) + 1
 
 
-@pytest.mark.parametrize("folder", ["sample_data", "awkward_data"])
-def test_sender_counts_are_close(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
+def test_sender_counts_are_close(spark, any_data):
     statement = f"SELECT nameorig, {sql.day('created_at')} AS day, {sql.IS_ALERTED} AS alerted FROM payments"
-    payments: pd.DataFrame = run_sql(f"{statement} WHERE nameorig != ''", data_dir).to_pandas()
-    found = alert_log.approx_alerted_accounts(spark, data_dir).collect()
+    payments = run_sql(f"{statement} WHERE nameorig != ''", any_data).to_pandas()
+    found = alert_log.approx_alerted_accounts(spark, any_data).collect()
     assert sorted(row[:2] for row in found) == [(day, span) for day in sorted(set(payments.day)) for span in (1, 7)]
     for row in found:
         covered = payments[payments.day.between(row.day - timedelta(row.span_days - 1), row.day)]

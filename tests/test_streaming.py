@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.made_up import DAY, SUSPICIOUS, frame, message, payload, request
+from tests.made_up import DAY, INF, SUSPICIOUS, frame, message, payload, request
 from tillwatch.jobs.intake import run_system
 from tillwatch.operators.series import SERIES_SCHEMA
 from tillwatch.plans import monitoring, sql, streams
@@ -104,6 +104,19 @@ def test_hourly_percentiles_keep_their_rank_error(spark, site, tmp_path):
             assert brute_force.rank_error(scores, estimate, level) <= 0.002 * len(scores)
 
 
+def test_sketches_pass_over_dirty_predictions(spark, awkward_data):
+    sent = run_sql(f"SELECT * FROM {sql.PREDICTIONS}", awkward_data).to_pandas()
+    counts = sent.query("is_fraud_prediction == True and namedest != ''").namedest.value_counts()
+    expected = [(name, n, int(counts.sum())) for name, n in counts.items() if n > 0.0075 * counts.sum()]
+    assert_same_rows(monitoring.stream_heavy_recipients(spark, awkward_data), expected)
+
+    finite = sent[sent.anomaly_score.abs() < INF]
+    hours = monitoring.stream_score_percentiles(spark, awkward_data).orderBy("hour_start").collect()
+    for row, (_, scores) in zip(hours, finite.anomaly_score.groupby(finite.sent_at.dt.floor("h")), strict=True):
+        assert (row.n_scores, row.max_score) == (len(scores), scores.max())
+        assert brute_force.rank_error(scores, row.p50, 0.5) <= 1
+
+
 def test_the_series_continues_over_batches_and_restarts(spark, site, awkward_data):
     series, captured = site.table("series", SERIES_SCHEMA), read_table(spark, awkward_data, "prediction_messages")
     for first, last in [(0, 1003), (1004, 1010), (1011, 10**6)]:

@@ -48,21 +48,21 @@ def test_weights_depend_on_the_training_rows_alone_and_not_on_their_layout(spark
     np.testing.assert_array_equal(first, second)
 
 
-def test_the_fitted_model_reconstructs_normal_payments_and_not_fraud(spark, sample_data):
-    scored = training.autoencoder_fit(spark, sample_data).toPandas().set_index("transaction_id").sort_index()
-    assert list(scored.index) == list(brute_force.read_payments(sample_data).query("scorable").index)
+def test_the_fitted_model_reconstructs_normal_payments_and_not_fraud(spark, labelled_data):
+    scored = training.autoencoder_fit(spark, labelled_data).toPandas().set_index("transaction_id").sort_index()
+    assert list(scored.index) == list(brute_force.read_payments(labelled_data).query("scorable").index)
     assert ((scored.split == "unused") == (scored.isfraud != 0)).all()
     validation = scored.query("split == 'validation'")
     assert validation.anomaly_score.median() < validation.baseline_score.median() / 5
     assert brute_force.roc_auc(scored.query("isfraud == 1").anomaly_score, validation.anomaly_score) > 0.85
 
 
-def test_the_kept_weights_are_those_of_the_best_epoch(spark, small_data):
-    epochs = training.early_stopping(spark, small_data).toPandas().sort_values("epoch")
+def test_the_kept_weights_are_those_of_the_best_epoch(spark, any_data):
+    epochs = training.early_stopping(spark, any_data).toPandas().sort_values("epoch")
     (best,) = epochs[epochs.is_best].itertuples()
     assert list(epochs.epoch) == list(range(1, min(5, best.epoch + 2) + 1))
     assert best.validation_loss == epochs.validation_loss.min() == pytest.approx(best.kept_loss, rel=1e-12)
-    assert best.n_normal == brute_force.read_payments(small_data).normal.sum()
+    assert best.n_normal == brute_force.read_payments(any_data).normal.sum()
 
 
 def test_retraining_from_history_lowers_the_loss(spark, sample_data):
@@ -118,9 +118,9 @@ def test_a_retry_of_the_daily_job_adds_no_version_and_no_notice(spark, awkward_d
     assert not run_daily(payments, site, day, minimum=run.n_new).retrained
 
 
-def test_each_large_type_gets_a_model_that_beats_its_mean(spark, sample_data):
-    found = training.autoencoder_per_type(spark, sample_data).toPandas().set_index("type")
-    counts = brute_force.read_payments(sample_data).query("normal").type.value_counts()
+def test_each_large_type_gets_a_model_that_beats_its_mean(spark, labelled_data):
+    found = training.autoencoder_per_type(spark, labelled_data).toPandas().set_index("type")
+    counts = brute_force.read_payments(labelled_data).query("normal").type.value_counts()
     assert found.n_normal.to_dict() == counts.to_dict()
     assert (found.trained == (found.n_normal >= 200)).all() and (found.trained == found.validation_loss.notna()).all()
     assert (found.validation_loss < found.baseline_loss * 0.75)[found.trained].all()
@@ -133,9 +133,9 @@ def test_a_type_does_not_see_the_rows_of_another(spark, awkward_data):
     np.testing.assert_array_equal(together["TRANSFER"][1].best.network.values, alone["TRANSFER"][1].best.network.values)
 
 
-def test_the_search_chooses_the_width_that_ranks_fraud_best(spark, sample_data):
-    payments = brute_force.read_payments(sample_data)
-    found = training.bottleneck_search(spark, sample_data).toPandas().set_index("width").sort_index()
+def test_the_search_chooses_the_width_that_ranks_fraud_best(spark, labelled_data):
+    payments = brute_force.read_payments(labelled_data)
+    found = training.bottleneck_search(spark, labelled_data).toPandas().set_index("width").sort_index()
     assert list(found.n_weights) == [17 * len(brute_force.feature_names(payments)) + 17 * w + 32 for w in (2, 4, 6)]
     assert set(found.n_fraud) == {len(payments.query("scorable and isfraud == 1"))}
     assert list(found.index[found.chosen]) == [found.roc_auc.idxmax()] and found.roc_auc.max() > 0.85
@@ -158,9 +158,9 @@ def test_the_replayed_schedule_catches_most_fraud(spark, sample_data):
     assert tp / (tp + fn) > 0.7 and fp / (fp + tn) < 0.4
 
 
-def test_a_freshly_trained_model_scores_the_stream_well(spark, sample_data):
-    found = streams.train_then_score_stream(spark, sample_data).toPandas()
-    delivered = run_sql(streams.STREAM_SCORE_SQL, sample_data).to_pandas()
+def test_a_freshly_trained_model_scores_the_stream_well(spark, labelled_data):
+    found = streams.train_then_score_stream(spark, labelled_data).toPandas()
+    delivered = run_sql(streams.STREAM_SCORE_SQL, labelled_data).to_pandas()
     expected = zip(delivered.message_id, delivered.anomaly_score.notna())
     assert sorted(zip(found.message_id, found.scorable)) == sorted(expected)
     assert (found.is_fraud_prediction == (found.anomaly_score > 0.05)).all()

@@ -19,7 +19,7 @@ def daily_version(day: date) -> str:
 def daily_volume(payments: DataFrame, minimum: int = MIN_NEW_PAYMENTS) -> DataFrame:
     """Every UTC day from the first payment to the last, its payments, and whether they exceed ``minimum``."""
     counts = payments.groupBy(F.unix_date(utc_day("created_at")).alias("busy")).count()
-    # Each day with payments also stands in for the empty days up to the next one.
+    # Each day with payments also stands in for the empty days after it. The window sees one row per day.
     spans = counts.selectExpr("*", "coalesce(lead(busy) OVER (ORDER BY busy) - 1, busy) AS through")
     days = spans.selectExpr("*", "explode(sequence(busy, through)) AS number")
     volume = days.selectExpr("date_from_unix_date(number) AS day", "if(number = busy, count, 0) AS n_new")

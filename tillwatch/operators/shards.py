@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -87,6 +88,8 @@ class Shards:
 
         used = split.where("split != 'unused'").withColumn("cohort", F.col(cohort) if cohort else F.lit(EVERYONE))
         partitions = min(sum(self.counts.values()), shuffle_partitions(split))
+        # How many visits the cluster has cores to run side by side.
+        self.lanes = max(split.sparkSession.sparkContext.defaultParallelism // partitions, 1)
         marks = F.array(F.expr("double(split = 'validation')"), F.unix_date(day) if day else F.lit(0))
         # The indicators are spelled out after the shuffle, which then moves only the type and the five numbers.
         vector = F.concat(feature_vector(split, feature_names), marks).alias("values")
@@ -94,11 +97,7 @@ class Shards:
         by_slot = moved.select("slot", "cohort", "number", "draw", vector).groupBy("slot")
         self._packed = snapshot(by_slot.applyInArrow(_pack, "cohort string, number int, block binary"))
 
-    def total(self, visit: Visit) -> dict[int, np.ndarray]:
-        """Call ``visit`` on every shard, and add up the vectors that it yields under each key.
-
-        Spark does the adding, so one vector per key comes back however many shards there are.
-        """
+    def _partition_totals(self, visit: Visit) -> DataFrame:
         n_features = len(self.feature_names)
 
         def visit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,9 +108,14 @@ class Shards:
             if sums:
                 yield pa.record_batch({"key": list(sums), "vector": list(sums.values())})
 
-        vectors = self._packed.mapInArrow(visit_partition, "key bigint, vector array<double>")
+        return self._packed.mapInArrow(visit_partition, "key bigint, vector array<double>")
+
+    def total(self, *visits: Visit) -> dict[int, np.ndarray]:
+        """Call each visit on every shard, in tasks of its own, and add up the vectors yielded under each key.
+
+        Spark does the adding, so one vector per key comes back however many shards there are.
+        """
+        vectors = reduce(DataFrame.union, map(self._partition_totals, visits))
         elements = vectors.selectExpr("key", "posexplode(vector) AS (place, value)")
-        totals = defaultdict(list)
-        for key, _, value in sorted(elements.groupBy("key", "place").sum("value").collect()):
-            totals[key].append(value)
-        return {key: np.array(values) for key, values in totals.items()}
+        sums = elements.groupBy("key", "place").agg(F.expr("sum(value) AS value")).toArrow().to_pandas()
+        return {key: rows.value.to_numpy() for key, rows in sums.sort_values("place").groupby("key")}

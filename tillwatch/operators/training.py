@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -202,7 +203,9 @@ def train(shards: Shards, runs: Sequence[Run], settings: TrainingSettings) -> li
 
     done = 0
     while states:
-        totals = shards.total(partial(_visit, states=states, names=shards.feature_names, settings=settings, done=done))
+        visit = partial(_visit, names=shards.feature_names, settings=settings, done=done)
+        lanes = batched(states.items(), math.ceil(len(states) / shards.lanes))
+        totals = shards.total(*(partial(visit, states=dict(lane)) for lane in lanes))
         for key, state in list(states.items()):
             counted, trained = np.split(totals[key], [len(_Tally._fields)])
             tally = _Tally(*counted.tolist())

@@ -1,5 +1,7 @@
 """An installation's life, driven from the command line."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -50,6 +52,11 @@ def test_dead_letters_get_one_retry_and_reach_the_live_metrics(spark, site, mode
     assert (site.predictions.read().count(), site.unrecoverable.read().count()) == (3, 1)
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"`{name}`" not in listing] == []
+
+
 def test_queries_are_listed_and_run_by_name(spark, small_data, tmp_path, capsys):
     main(["queries"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

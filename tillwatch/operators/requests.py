@@ -28,6 +28,7 @@ def _significant_digits(number: str) -> str:
 def _whole_number(member: str) -> str:
     """The member as a bigint, if it is whole: that is, if converting it loses none of its digits."""
     nearest = f"try_cast(try_cast(string({member}) AS decimal(20)) AS bigint)"
+    # Scaling a decimal by an exponent in the millions would stall the task.
     vast_exponent = f"string({member}) RLIKE '[eE][+-]?0*[1-9][0-9]{{3}}'"
     return f"""CASE
         WHEN {is_kind(member, "BIGINT", "BOOLEAN")} THEN bigint({member})
@@ -63,6 +64,7 @@ def _record(source: str, convert: Callable[[Field], str]) -> str:
 def _needs_json_types(body: str) -> str:
     """True if typed reading may hide something: it takes a null for an absent key, and any value for text."""
     texts = [field.key for field in REQUEST_FIELDS if field.type == "string"]
+    # The text of any JSON value but a string starts with one of these characters.
     not_strings = [f"""contains('0123456789-"[{{tf', left(typed.{key}, 1))""" for key in texts]
     return " OR ".join([has_misfit("typed"), f"contains({body}, 'null')", *not_strings])
 

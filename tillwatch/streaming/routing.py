@@ -55,6 +55,7 @@ def deliver(scored: DataFrame, key: str, outputs: Outputs, fields: Sequence[Fiel
     Unscorable messages stay among the predictions and are copied to the dead letters. Each output skips a key
     that it already has, so after a failure halfway a replay completes the batch without repeating any of it.
     """
+    # The original text is kept in the cache only where a dead letter will need it.
     if outputs.dead_letters:
         scored = scored.withColumn("payload", F.expr("if(anomaly_score IS NULL, payload, NULL)"))
     else:

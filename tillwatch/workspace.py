@@ -19,19 +19,23 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _staging_area: ContextVar[SharedPath | None] = ContextVar("staging_area", default=None)
 
 
+def _temporary_folder(spark: SparkSession, parent: str) -> SharedPath:
+    return SharedPath(spark, parent).make_temporary_child(f"tillwatch-{uuid.uuid4().hex}")
+
+
 def _shared_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a local session may fall back on a temporary one."""
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillwatch-"))
+        context.setCheckpointDir(configured or str(_temporary_folder(spark, f"file:{tempfile.gettempdir()}")))
     return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> SharedPath:
     """A new folder on shared storage, which is removed when the application ends."""
-    return SharedPath(spark, _shared_root(spark)).make_temporary_child(f"scratch-{uuid.uuid4().hex}")
+    return _temporary_folder(spark, _shared_root(spark))
 
 
 def snapshot(frame: DataFrame) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Every query that has a SQL definition returns exactly its rows."""
+"""Every query that has a SQL definition returns exactly its rows, on sample tables and on hostile ones."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,11 +10,24 @@ from tillwatch.plans.catalog import all_queries, sql_definition
 DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, small_data, name):
-    assert_matches_sql(DEFINED[name](spark, small_data), sql_definition(DEFINED[name]), small_data)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_data, awkward_data):
+    """The selected comparisons, started a few at a time, because one alone leaves most cores idle."""
+    spread_out = spark.newSession()
+    spread_out.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    inputs = {"sample": (spark, small_data), "awkward": (spread_out, awkward_data)}
+
+    def compare(name, tables):
+        session, data_dir = inputs[tables]
+        assert_matches_sql(DEFINED[name](session, data_dir), sql_definition(DEFINED[name]), data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, many_partitions, awkward_data, name):
-    assert_matches_sql(DEFINED[name](spark, awkward_data), sql_definition(DEFINED[name]), awkward_data)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_the_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

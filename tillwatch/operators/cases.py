@@ -1,51 +1,25 @@
-"""Gathering the accounts that transfers connect into cases.
-
-The components come from alternating large-star and small-star steps (Kiveris et al., "Connected Components
-in MapReduce and Beyond", 2014). The number of steps grows only logarithmically with a chain's length, the
-links never multiply, and each step is a minimum and a join, so a hub's neighbours never meet in one list.
-"""
+"""Gathering the accounts that transfers connect into cases."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.components import connected_components
 from tillwatch.workspace import staged
 
 
-def _with_smallest_parent(links: DataFrame, of: str) -> DataFrame:
-    """Add ``smallest``: the least parent of the account in column ``of``, if it has any."""
-    # Joined straight to an aggregate, a hub's partition could not be split by adaptive execution.
-    smallest = staged(links.groupBy("account").agg(F.min("parent")).toDF(of, "smallest"))
-    return links.join(smallest, of, "left")
-
-
-def _star_steps(links: DataFrame) -> DataFrame:
-    """One large-star and one small-star step. Every link points from an account to a smaller ``parent``."""
-    lifted = _with_smallest_parent(links, of="parent").selectExpr("account", "coalesce(smallest, parent) AS parent")
-    merged = _with_smallest_parent(lifted, of="account")
-    return merged.selectExpr("if(parent = smallest, account, parent) AS account", "smallest AS parent").distinct()
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """True once every account with a parent is on just that one link."""
-    ends = links.selectExpr("stack(2, account, true, parent, false) AS (name, has_parent)")
-    return ends.groupBy("name").agg(F.expr("count(*) > 1 AND bool_or(has_parent) AS open")).where("open").isEmpty()
-
-
 def link_accounts(transfers: DataFrame) -> DataFrame:
     """Each account on a transfer between two different named accounts, with its case and the case's size.
 
     A case is named after its smallest account.
     """
     named = transfers.where("nameorig != '' AND namedest != '' AND nameorig != namedest")
-    ends = named.selectExpr("greatest(nameorig, namedest) AS account", "least(nameorig, namedest) AS parent")
-    pairs = staged(ends.groupBy("account", "parent").count())
-    links = pairs.drop("count")
-    while not _are_stars(links):
-        links = staged(_star_steps(links))
+    ends = named.selectExpr("greatest(nameorig, namedest) AS node", "least(nameorig, namedest) AS parent")
+    pairs = staged(ends.groupBy("node", "parent").count())
+    links = connected_components(pairs.drop("count"))
 
     # Each transfer is counted at its greater account, which is never the one that names a case.
-    transfer_counts = pairs.groupBy("account").agg(F.expr("sum(count) AS n_own"))
-    by_case = links.join(transfer_counts, "account", "left").groupBy("parent")
+    transfer_counts = pairs.groupBy("node").agg(F.expr("sum(count) AS n_own"))
+    by_case = links.join(transfer_counts, "node", "left").groupBy("parent")
     cases = staged(by_case.agg(F.expr("count(*) + 1 AS n_accounts"), F.expr("sum(n_own) AS n_transfers")))
-    accounts = links.join(cases, "parent").unionByName(cases.withColumn("account", F.col("parent")))
-    return accounts.selectExpr("account", "parent AS case_id", "n_accounts", "n_transfers")
+    accounts = links.join(cases, "parent").unionByName(cases.withColumn("node", F.col("parent")))
+    return accounts.selectExpr("node AS account", "parent AS case_id", "n_accounts", "n_transfers")

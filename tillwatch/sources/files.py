@@ -29,6 +29,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._text}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with the scheme of its file system, for readers that lack the session's defaults."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """True if there is a file or folder here."""
         return self._system.exists(self._path)

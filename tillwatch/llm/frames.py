@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from tillwatch.llm.kernels.ragged import CHUNK_BYTES, text_slices
 from tillwatch.workspace import session_settings, shuffle_partitions
 
+MAX_BROADCAST_IDS = 500_000
+
 _FAN_IN = 8
 
 
@@ -109,6 +111,17 @@ def sum_over_texts(docs: DataFrame, add: Callable[[np.ndarray, pa.Array], None],
     return sum_of(totals.toArrow().to_batches())
 
 
+def rows_with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose ``doc_id``, be it null, is in the staged table ``ids``; with ``left_anti``, all others.
+
+    Up to ``MAX_BROADCAST_IDS`` ids go to the texts. Beyond that, the texts are shuffled to the ids.
+    """
+    key = private_name()
+    wanted = ids.select(F.col("doc_id").alias(key))
+    wanted = F.broadcast(wanted) if ids.count() <= MAX_BROADCAST_IDS else wanted
+    return docs.join(wanted, F.col("doc_id").eqNullSafe(F.col(key)), how)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

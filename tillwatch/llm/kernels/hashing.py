@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,6 +37,11 @@ def chain(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
     return mix(earlier * GOLDEN + later)
 
 
+def hash_fields(fields: Sequence[np.ndarray]) -> np.ndarray:
+    """The hash of each record, given one array per field. A single field is its own hash."""
+    return reduce(chain, fields)
+
+
 def eight_bytes(data: bytes) -> np.ndarray:
     """For each position, the eight bytes from there on as one number. Zeros follow the end."""
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))

@@ -1,13 +1,33 @@
 """Ready-made queries of the form ``query(spark, data_dir)``: each applies one operator to a whole corpus."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.llm import quality_rules, sentence_pieces, token_counts
-from tillwatch.llm.tables import BYTE_PAIR_FILE, SENTENCE_PIECE_FILE, read_documents, tokenizer_file
+from tillwatch.llm import language_model, quality_classifier, quality_rules, sentence_pieces, token_counts
+from tillwatch.llm.decontamination import find_contamination
+from tillwatch.llm.jaccard_join import similar_components
+from tillwatch.llm.pii.examples import bootstrap_examples
+from tillwatch.llm.pii.model import train_tagger
+from tillwatch.llm.pii.patterns import KINDS
+from tillwatch.llm.pii.redaction import find_personal_data
+from tillwatch.llm.repeated_spans import remove_repeats
+from tillwatch.llm.tables import BYTE_PAIR_FILE, SENTENCE_PIECE_FILE, read_corpus_table, read_documents, tokenizer_file
 
 CONTEXT_TOKENS = 1024
 
 
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether a row is held out, by a checksum of its id. A row without an id never is."""
+    return F.expr(f"crc32(string(doc_id)) % {n_folds} <=> {fold}").alias("held_out")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and the greatest share of a passage that it has."""
+    searched = find_contamination(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
+    overlap = "coalesce(array_max(matches.overlap), 0D) AS overlap"
+    return searched.selectExpr("doc_id", "contaminated", "matches.item_id AS item_ids", overlap)
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's base measures, and whether the cascade of quality rules keeps it."""
     docs = read_documents(spark, data_dir)
@@ -16,6 +36,11 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, "base_failed", "kept")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its component under a Jaccard similarity of 0.75 or more."""
+    return similar_components(read_documents(spark, data_dir))
+
+
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids under merge dropout, and whether they decode to its text."""
     model = sentence_pieces.load_model(tokenizer_file(SENTENCE_PIECE_FILE))
@@ -23,6 +48,38 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "token_ids", "n_tokens", "lossless")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches, counted by kind and digested, and all its spans with the tagger's included."""
+
+    def listed(findings: str) -> str:
+        return f"array_join(transform({findings}, one -> concat_ws(':', one.kind, one.start, one.end)), ',')"
+
+    docs = read_documents(spark, data_dir)
+    found = find_personal_data(docs, train_tagger(bootstrap_examples(docs)))
+    return found.withColumn("base", F.expr("filter(findings, one -> one.by_pattern)")).selectExpr(
+        "doc_id",
+        *[f"bigint(size(filter(base, one -> one.kind = '{kind}'))) AS n_{kind}" for kind in KINDS],
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('findings')} AS spans",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by its neighbours' vote. The labels of a held-out fifth are never seen."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, 5)
+    model = quality_classifier.fit_classifier(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return quality_classifier.classify(docs, model).select("doc_id", held_out, "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of all documents but a held-out seventh."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, 7)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    scored = language_model.score_texts(docs, model)
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it overflows a context of 1,024 tokens."""
     vocabulary = token_counts.load_vocabulary(tokenizer_file(BYTE_PAIR_FILE))
@@ -32,3 +89,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_tokens",
         f"n_tokens > {CONTEXT_TOKENS} AS over_limit",
     )
+
+
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all repeated 400-byte strings go, and a digest of what stays."""
+    return remove_repeats(read_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "length(kept_bytes) + n_removed AS n_bytes",
+        "n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )

@@ -8,7 +8,7 @@
 4. A candidate counts if the longest common subsequence covers most of the item passage, or covers half of it while
    the item's answer stands in the document too.
 
-The corpus is read three times and never shuffled.
+The corpus is read three times for each slice of the benchmark, and never shuffled.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ MATCH_TYPE = "struct<item_id: bigint, cosine: double, overlap: double, answer_fo
 _ONLY_WORDS = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else SPACE for byte in range(256))
 _CLOZE_WORDS = 3
 _BLOCK = 1024
+_INDEXES_PER_TASK = 16
 _OTHER_WORD, _NO_WORD = -1, -2
 
 
@@ -52,8 +53,9 @@ class SearchSettings:
     min_overlap_with_answer: float = 0.5
     # Fewer common words than this cannot be told from chance.
     min_words: int = 8
-    # One index holds about this much of the benchmark. A larger benchmark is searched slice by slice.
-    slice_bytes: int = 1 << 20
+    # One index holds about this much of the benchmark, and a larger one is searched slice by slice. Raise it together
+    # with the rank: beyond some five passages per axis, false candidates multiply.
+    slice_bytes: int = 96 << 10
     seed: int = 42
 
 
@@ -132,8 +134,8 @@ def build_index(docs: DataFrame, benchmark: Benchmark, settings: SearchSettings)
     # A power iteration on the benchmark alone is nearly free, and saves one over the corpus.
     start = latent.orthonormal(latent.gram_times(levelled, latent.random_basis(n_terms, settings.rank, settings.seed)))
     spectrum = latent.randomised_svd(joint_gram, start, settings.rank, passes=1)
-    # Unscaled, the first axes, which only tell a passage's language, would decide every cosine.
-    axes = spectrum.axes / spectrum.singular_values
+    # The first axes only tell a passage's language and would decide every cosine, so none may outweigh one item.
+    axes = spectrum.axes / np.maximum(spectrum.singular_values, math.sqrt(energies.mean() / len(energies)))
     return LatentIndex(benchmark, idf, axes, items.times(axes))
 
 
@@ -229,8 +231,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: SearchSe
     found = private_name()
     searched = docs.withColumn(found, F.array().cast(f"array<{MATCH_TYPE}>"))
     for number, part in enumerate(_benchmark_slices(benchmark, settings)):
-        # Staging the earlier slices' result means that a task never holds more than one index.
-        earlier = staged(searched) if number else searched
+        earlier = staged(searched) if number and number % _INDEXES_PER_TASK == 0 else searched
         searched = earlier.withColumn(found, F.concat(found, _matches_in(build_index(docs, part, settings), settings)))
     results = F.struct((F.size(found) > 0).alias("contaminated"), F.sort_array(found).alias("matches"))
     return with_fields(searched, results).drop(found)

@@ -1,6 +1,6 @@
 """A quality classifier that lets a document's nearest labelled neighbours vote.
 
-A text's terms are its words and their shapes, which keep case, digits, punctuation and immediate repetition. Term
+A text's terms are its words and their shapes, which keep case, digits, punctuation and close repetition. Term
 frequencies are counted over the whole corpus. A bounded sample of labelled documents spans the latent space and
 travels to every task, where each document is compared with all of them in blocks. The corpus is never shuffled.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm import latent
 from tillwatch.llm.frames import per_text, text_or_empty, with_fields
-from tillwatch.llm.kernels.hashing import mix, word_hashes
+from tillwatch.llm.kernels.hashing import word_hashes
 from tillwatch.llm.kernels.ragged import Ragged, from_lists
 from tillwatch.llm.kernels.sparse import SparseMatrix, count_matrix
 from tillwatch.workspace import staged
@@ -31,6 +31,8 @@ _SHAPES = bytes.maketrans(
     (string.ascii_lowercase + string.ascii_uppercase + string.digits + "\t\n\v\f\r").encode() + bytes(range(128, 256)),
     b"a" * 26 + b"A" * 26 + b"0" * 10 + b" " * 5 + b"a" * 128,
 )
+# A word that repeats one of the last few has this shape, whatever it looks like.
+_ECHO_WORDS, _ECHO_SHAPE = 3, 0
 # Unit vectors are scaled by this and rounded. Their products are then whole numbers that single precision holds
 # exactly, so a cosine does not depend on how the rows fall into blocks, and equal neighbours tie exactly.
 _GRID = 4000
@@ -49,8 +51,8 @@ class NeighbourModel(NamedTuple):
 def _count_terms(texts: pa.Array) -> SparseMatrix:
     words = word_hashes(texts)
     owners, shapes = words.owners(), word_hashes(texts, _SHAPES).values
-    repeats = np.flatnonzero((words.values[1:] == words.values[:-1]) & (owners[1:] == owners[:-1])) + 1
-    shapes[repeats] = mix(shapes[repeats])
+    for gap in range(1, _ECHO_WORDS + 1):
+        shapes[gap:][(words.values[gap:] == words.values[:-gap]) & (owners[gap:] == owners[:-gap])] = _ECHO_SHAPE
     terms = np.concatenate([words.values & _WORD_TERMS - 1, _WORD_TERMS + (shapes & _SHAPE_TERMS - 1)])
     return count_matrix(np.tile(owners, 2), terms.view(np.int64), (len(texts), _N_TERMS))
 

@@ -19,7 +19,9 @@ from tillwatch.llm.kernels.ragged import run_offsets
 BLOCK_SCHEMA = "shard int, block binary"
 
 # Records are combined over this much text before they are sent.
-_COMBINED_BYTES = 6 << 20
+_COMBINED_BYTES = 4 << 20
+# And again once this many bytes of them have arrived.
+_WAITING_BYTES = 24 << 20
 
 
 def shard_count(frame: DataFrame, size: float, shard_size: int) -> int:
@@ -59,11 +61,15 @@ def reduce_blocks(
 ) -> DataFrame:
     """The rows that ``finish`` makes of each shard's records. They are combined as they arrive, not all at the end."""
 
-    def reduce(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = np.zeros((n_fields, 0), np.uint64)
+    def combined(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        records, arrived = np.zeros((n_fields, 0), np.uint64), []
         for batch in batches:
-            arrived = [np.frombuffer(block.as_buffer(), np.uint64).reshape(n_fields, -1) for block in batch["block"]]
-            records = combine(np.hstack([records, *arrived]))
-        yield finish(key[0].as_py(), records)
+            if sum(block.nbytes for block in arrived) > max(records.nbytes, _WAITING_BYTES):
+                records, arrived = combine(np.hstack([records, *arrived])), []
+            arrived += [np.frombuffer(block.as_buffer(), np.uint64).reshape(n_fields, -1) for block in batch["block"]]
+        return combine(np.hstack([records, *arrived]))
+
+    def reduce(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield finish(key[0].as_py(), combined(batches))
 
     return blocks.groupBy("shard").applyInArrow(reduce, schema)

@@ -127,6 +127,10 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside this block Spark frees a job's shuffle files when the job ends, not at some later garbage collection."""
-    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def lean_jobs(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs inside this block send Python small batches, and free their shuffle files as soon as they end."""
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    return session_settings(spark, settings)

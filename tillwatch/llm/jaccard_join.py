@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from tillwatch.llm import exchange
 from tillwatch.llm.frames import (
     group_offsets,
+    lean_jobs,
     per_text,
-    releasing_shuffles,
     rows_with_ids,
     text_or_empty,
     whole_groups,
@@ -222,7 +222,7 @@ def similar_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
     and links with nothing. Texts count whole, however long. Repeated rows all stay. A row with a null ``doc_id``
     links like any other but never names a component. Other columns are ignored. No rows give no rows.
     """
-    with releasing_shuffles(docs.sparkSession):
+    with lean_jobs(docs.sparkSession):
         described, classes = _classes(docs, settings)
         sets = _linkable_sets(docs, classes, settings)
         links = _connect(_blocks(sets, settings), sets, settings.min_percent)
@@ -239,7 +239,7 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> S
     A set is represented by its smallest id, so copies are not expanded into pairs. Near copies are, which can be
     many; ``similar_components`` avoids that. Odd rows are treated as they are there.
     """
-    with releasing_shuffles(docs.sparkSession):
+    with lean_jobs(docs.sparkSession):
         described, classes = _classes(docs, settings)
         sets = _linkable_sets(docs, classes, settings)
         links = _traverse(_slice_pairs(_blocks(sets, settings)), sets, settings.min_percent, all_links=True)

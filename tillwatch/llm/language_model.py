@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.llm import exchange
-from tillwatch.llm.frames import per_text, releasing_shuffles, text_bytes, text_or_empty, with_fields
+from tillwatch.llm.frames import lean_jobs, per_text, text_bytes, text_or_empty, with_fields
 from tillwatch.llm.hash_tables import MappedTable, write_shard
 from tillwatch.llm.kernels.hashing import chain, hash_fields, word_hashes
 from tillwatch.llm.kernels.ragged import Ragged, offsets_of, run_offsets, text_slices
@@ -187,7 +187,7 @@ def _store_trigrams(folder: str, shard: int, trigrams: np.ndarray) -> pa.RecordB
 
 
 def fit_language_model(
-    docs: DataFrame, folder: str | None = None, shard_bytes: int = 8 << 20, n_waves: int = 2
+    docs: DataFrame, folder: str | None = None, shard_bytes: int = 4 << 20, n_waves: int = 3
 ) -> LanguageModel:
     """Count all texts into a new ``folder``; without one, into scratch space that lasts as long as the application.
 
@@ -204,7 +204,7 @@ def fit_language_model(
     counter = _Counter(docs, home.qualified(), exchange.shard_count(docs, text_bytes(docs), shard_bytes))
     size = -(-counter.n_shards // n_waves)
     waves = [range(counter.n_shards)[first : first + size] for first in range(0, counter.n_shards, size)]
-    with releasing_shuffles(spark):
+    with lean_jobs(spark):
         with short_lived_staging(scratch_folder(spark)):
             n_tokens, *lower = counter.count_words(reduce(DataFrame.union, map(counter.count_bigrams, waves))).tolist()
         highest = sum(map(counter.count_trigrams, waves)).tolist()

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import per_text, private_name, releasing_shuffles, text_chunks, with_fields
+from tillwatch.llm.frames import lean_jobs, per_text, private_name, text_chunks, with_fields
 from tillwatch.llm.kernels import burrows_wheeler
 from tillwatch.llm.kernels.minimizers import cut_segments
 from tillwatch.llm.kernels.ragged import Ragged, from_binary, from_lists, offsets_of
@@ -153,7 +153,7 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     key, holder = F.unhex(F.md5(data)), private_name()
     long_enough = docs.where(F.length(data) >= settings.window)
     strings = long_enough.select(key.alias("key"), data.alias("text"), F.expr("1L AS copies"))
-    with releasing_shuffles(docs.sparkSession):
+    with lean_jobs(docs.sparkSession):
         found = _repeated_ranges(strings, (math.ceil(settings.window / 3), settings.window), settings)
         per_text_key = staged(found.groupBy("key").agg(F.expr("sort_array(collect_set(struct(start, end))) AS ranges")))
     known = per_text_key.select(F.struct("key", "ranges").alias(holder))

@@ -14,8 +14,9 @@ The corpus is read three times for each slice of the benchmark, and never shuffl
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -47,7 +48,7 @@ class SearchSettings:
     """The size of the latent space, and what it takes to be a candidate and then a match."""
 
     rank: int = 128
-    min_cosine: float = 0.3
+    min_cosine: float = 0.35
     # The share of an item passage's words that must recur in order, without and with the item's answer.
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
@@ -121,11 +122,14 @@ class LatentIndex(NamedTuple):
 def build_index(docs: DataFrame, benchmark: Benchmark, settings: SearchSettings) -> LatentIndex:
     """Fit the latent space on the passages of all ``docs`` and of the benchmark."""
     n_terms = len(benchmark.vocabulary)
-    idf = latent.inverse_frequencies(docs, benchmark.count_terms, n_terms)
+    # A word counts as common only if it is so in the benchmark too, or a leak with many copies would hide itself.
+    own_idf = latent.smoothed_idf(np.bincount(benchmark.counts.columns), benchmark.counts.shape[0])
+    idf = np.maximum(latent.inverse_frequencies(docs, benchmark.count_terms, n_terms), own_idf)
     items = _tf_idf(benchmark.counts, idf)
-    # Every item passage gets the same say, or the space would neglect the short ones.
+    # Every distinct item passage gets the same say, or the space would neglect the short ones.
+    _, kinds, copies = np.unique(benchmark.passages, axis=0, return_inverse=True, return_counts=True)
     energies = np.bincount(items.rows, items.values**2)
-    levelled = items.with_values(items.values * np.sqrt(energies.mean() / energies)[items.rows])
+    levelled = items.with_values(items.values * np.sqrt(energies.mean() / energies / copies[kinds])[items.rows])
 
     def joint_gram(basis: np.ndarray) -> np.ndarray:
         corpus = latent.mean_gram_times(docs, lambda texts: _tf_idf(benchmark.count_terms(texts), idf), basis)
@@ -133,24 +137,24 @@ def build_index(docs: DataFrame, benchmark: Benchmark, settings: SearchSettings)
 
     # A power iteration on the benchmark alone is nearly free, and saves one over the corpus.
     start = latent.orthonormal(latent.gram_times(levelled, latent.random_basis(n_terms, settings.rank, settings.seed)))
-    spectrum = latent.randomised_svd(joint_gram, start, settings.rank, passes=1)
-    # The first axes only tell a passage's language and would decide every cosine, so none may outweigh one item.
-    axes = spectrum.axes / np.maximum(spectrum.singular_values, math.sqrt(energies.mean() / len(energies)))
+    axes = latent.randomised_svd(joint_gram, start, settings.rank, passes=1).axes
+    # The first axes only tell a passage's language. So an axis counts the less, the more item passages lie along it.
+    axes /= np.maximum(np.square(levelled.times(axes)).sum(axis=0) / energies.mean(), 1)
     return LatentIndex(benchmark, idf, axes, items.times(axes))
 
 
 def _candidates(windows: np.ndarray, passages: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Blocks of (window, passage, cosine) for all pairs of latent vectors that are alike.
 
-    A window shorter than the passage is taken to be as long, since one shared word alone could point the same way.
+    One shared word alone could point the same way, so a window counts as at least as long as half the passage's words.
     """
     window_norms, passage_norms = np.linalg.norm(windows, axis=1), np.linalg.norm(passages, axis=1)
     for first in range(0, len(passages), _BLOCK):
         block = slice(first, first + _BLOCK)
         products = windows @ passages[block].T
-        rows, columns = np.divmod(np.flatnonzero(products > min_cosine * passage_norms[block] ** 2), products.shape[1])
-        norms = passage_norms[block][columns]
-        cosines = products[rows, columns] / (norms * np.maximum(norms, window_norms[rows]))
+        norms, floors = passage_norms[block], passage_norms[block] * math.sqrt(0.5)
+        rows, columns = np.divmod(np.flatnonzero(products > min_cosine * norms * floors), products.shape[1])
+        cosines = products[rows, columns] / (norms[columns] * np.maximum(floors[columns], window_norms[rows]))
         alike = np.flatnonzero(cosines >= min_cosine)
         for some in np.split(alike, range(_BLOCK, len(alike), _BLOCK)):
             yield rows[some], first + columns[some], cosines[some]
@@ -212,9 +216,12 @@ def _benchmark_slices(benchmark: DataFrame, settings: SearchSettings) -> Iterato
                 yield part
 
 
-def _matches_in(index: LatentIndex, settings: SearchSettings) -> Column:
-    found = per_text(lambda texts: [search(texts, index, settings)], f"matches array<{MATCH_TYPE}>", text_or_empty())
-    return found["matches"]
+def _matches_in(indexes: Sequence[LatentIndex], settings: SearchSettings) -> Column:
+    def search_all(texts: pa.Array) -> list[list]:
+        found = [search(texts, index, settings).to_pylist() for index in indexes]
+        return [[list(chain(*own)) for own in zip(*found)]]
+
+    return per_text(search_all, f"matches array<{MATCH_TYPE}>", text_or_empty())["matches"]
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
@@ -230,8 +237,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: SearchSe
     """
     found = private_name()
     searched = docs.withColumn(found, F.array().cast(f"array<{MATCH_TYPE}>"))
-    for number, part in enumerate(_benchmark_slices(benchmark, settings)):
-        earlier = staged(searched) if number and number % _INDEXES_PER_TASK == 0 else searched
-        searched = earlier.withColumn(found, F.concat(found, _matches_in(build_index(docs, part, settings), settings)))
+    for number, parts in enumerate(batched(_benchmark_slices(benchmark, settings), _INDEXES_PER_TASK)):
+        matches = _matches_in([build_index(docs, part, settings) for part in parts], settings)
+        # Staging what the earlier slices found bounds the indexes that travel with a task.
+        searched = (staged(searched) if number else searched).withColumn(found, F.concat(found, matches))
     results = F.struct((F.size(found) > 0).alias("contaminated"), F.sort_array(found).alias("matches"))
     return with_fields(searched, results).drop(found)

@@ -47,16 +47,17 @@ def per_text(compute: Callable[..., Sequence], schema: str, *inputs: Column, chu
     """
     fields = list(to_arrow_type(StructType.fromDDL(schema)))
 
-    def compute_in_chunks(*columns: pa.Array) -> pa.Array:
-        chunks = [pa.array([], pa.struct(fields))]
-        for rows in text_slices(columns[0], chunk_bytes):
-            results = compute(*(column[rows] for column in columns))
-            arrays = [pa.array(values, field.type) for values, field in zip(results, fields, strict=True)]
-            chunks.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.concat_arrays(chunks)
-
+    def compute_in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch.flatten()
+            for rows in text_slices(columns[0], chunk_bytes):
+                results = compute(*(column[rows] for column in columns))
+                arrays = [pa.array(values, field.type) for values, field in zip(results, fields, strict=True)]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
+
+    arguments = F.struct(*[column.alias(f"input{place}") for place, column in enumerate(inputs)])
     # Catalyst would evaluate a deterministic function again in every filter on its result.
-    return F.arrow_udf(compute_in_chunks, schema).asNondeterministic()(*inputs)
+    return F.arrow_udf(compute_in_chunks, schema).asNondeterministic()(arguments)
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,11 @@ class Spectrum(NamedTuple):
     singular_values: np.ndarray
 
 
+def smoothed_idf(frequencies: np.ndarray, n_rows: float) -> np.ndarray:
+    """The weights of terms that occur in so many of ``n_rows`` rows. None is 0 or infinite."""
+    return np.log1p((n_rows + 1) / (frequencies + 1)).astype(np.float32)
+
+
 def inverse_frequencies(docs: DataFrame, count_terms: Vectorizer, n_terms: int) -> np.ndarray:
     """Each term's smoothed inverse frequency among all rows that the texts give."""
 
@@ -37,8 +42,7 @@ def inverse_frequencies(docs: DataFrame, count_terms: Vectorizer, n_terms: int)
         counts = count_terms(texts)
         total += np.append(np.bincount(counts.columns, minlength=n_terms), counts.shape[0])
 
-    frequencies, n_rows = np.split(sum_over_texts(docs, add, [n_terms + 1]), [n_terms])
-    return np.log1p((n_rows + 1) / (frequencies + 1)).astype(np.float32)
+    return smoothed_idf(*np.split(sum_over_texts(docs, add, [n_terms + 1]), [n_terms]))
 
 
 def gram_times(matrix: SparseMatrix, basis: np.ndarray) -> np.ndarray:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.sources.tables import TABLE_SCHEMAS, table_path
+from tillwatch.workspace import session_settings
 
 
 def run_sql(statement: str, data_dir: object) -> pa.Table:
@@ -64,3 +67,15 @@ def assert_matches_sql(found: DataFrame, statement: str, data_dir: object) -> No
     expected = run_sql(statement, data_dir)
     assert found.columns == expected.column_names
     assert_same_rows(found, expected)
+
+
+def partition_filters(frame: DataFrame) -> str:
+    """The filters by which the plan's scans skip folders."""
+    return " ".join(re.findall(r"PartitionFilters: \[(.+?), PushedFilters", frame._jdf.queryExecution().toString()))
+
+
+def largest_task_share(spark: SparkSession, build: Callable[[], DataFrame]) -> float:
+    """The share of a join's rows that its busiest task makes, with no help from broadcasts or adaptive execution."""
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tasks = build().selectExpr("*", "spark_partition_id() AS task").toPandas().task
+    return tasks.value_counts(normalize=True).max()

@@ -47,3 +47,9 @@ def test_the_tree_finds_the_true_nearest_points(size, k, grid, seed):
     np.testing.assert_allclose(distances, np.sort(everything)[:, :k].ravel())
     np.testing.assert_allclose(distances, everything[rows, found])
     assert len(set(zip(rows, found))) == len(rows)
+
+
+def test_a_network_laid_out_for_more_features_reconstructs_the_old_ones_as_before(model):
+    names, z = model.scaler.feature_names, np.random.default_rng(0).normal(size=(len(model.scaler.means), 5))
+    wider = model.network_for(("new", *names[::-1])).forward(np.vstack([np.ones(5), z[::-1]])).reconstruction
+    np.testing.assert_allclose(wider[:0:-1], model.network.forward(z).reconstruction)

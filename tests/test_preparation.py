@@ -2,14 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import NumberFormatException
 from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.made_up import frame, payment
 from tillwatch.jobs.retraining import write_training_sets
-from tillwatch.operators.features import is_normal, normal, with_indicators
-from tillwatch.operators.scaling import collect_moments, pool_moments, type_moments
+from tillwatch.operators.features import feature_names_for, feature_vector, is_normal, normal, with_indicators
+from tillwatch.operators.scaling import collect_moments, pool_moments, scaler_table, type_moments
 from tillwatch.operators.splitting import shuffled_batches, with_split
 from tillwatch.plans import preparation
 from tillwatch.plans.inputs import payments_in
@@ -41,6 +42,30 @@ def test_hundreds_of_types_each_get_their_indicator(spark):
     np.testing.assert_array_equal([row.indicators for row in encoded], np.eye(301, 300))
 
 
+def test_indicators_are_the_same_spelled_out_or_cut_from_a_constant(spark, awkward_data, monkeypatch):
+    payments, names = payments_in(spark, awkward_data), feature_names_for(["", "PAYMENT", "it's \\", "😀", "unseen"])
+    spelled_out = feature_vector(payments, names)
+    monkeypatch.setattr("tillwatch.operators.features._MAX_SPELLED_OUT", 6)
+    assert "array_position" in str(feature_vector(payments, names))
+    assert payments.where(~spelled_out.eqNullSafe(feature_vector(payments, names))).isEmpty()
+
+
+def test_text_that_is_no_number_fails_the_cast_to_features(spark):
+    payments = spark.sql("SELECT * FROM VALUES ('1.5'), ('lots') AS given(amount)")
+    vector = feature_vector(payments, ["amount"])
+    assert payments.where("amount = '1.5'").select(vector).first()[0] == [1.5]
+    with pytest.raises(NumberFormatException):
+        payments.select(vector).collect()
+
+
+def test_the_scaler_table_takes_any_number_of_types(spark):
+    payments = frame(spark, "payments", [payment(1)]).withColumn("type", F.expr("explode(sequence(1, 10001))"))
+    scaler = scaler_table(type_moments(payments.withColumn("type", F.expr("string(type)")), F.lit(True))).toPandas()
+    assert sorted(scaler.feature_index) == list(range(10_006))
+    indicators = scaler.query("feature_index >= 5")
+    np.testing.assert_allclose(indicators[["mean", "scale"]], [[1 / 10_001, 100 / 10_001]] * 10_001)
+
+
 def test_a_table_that_must_be_small_is_never_cut(spark):
     with pytest.raises(ValueError, match="more than 3 things"):
         collect_at_most(spark.range(4), 3, "things")

@@ -1,6 +1,7 @@
 """Choosing a model and scoring with it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force, made_up
 from tests.comparison import assert_same_rows
@@ -8,13 +9,18 @@ from tests.made_up import INF, NAN, SUSPICIOUS, frame, payment
 from tillwatch.operators.scoring import score
 from tillwatch.plans import alert_log, preparation, quality, scoring, streams
 from tillwatch.plans.inputs import models_in, payments_in
-from tillwatch.sources.models import NoModelError
+from tillwatch.sources.models import NoModelError, active_model
 
 
 def test_models_are_ordered_by_time_then_name_and_broken_ones_are_passed_over(spark, empty_data):
     assert [model.version for model in models_in(spark, empty_data)] == ["b", "a", "old"]
 
 
+def test_the_active_model_is_found_among_any_number_of_versions(spark):
+    copies = frame(spark, "saved_models", made_up.models()[1:]).selectExpr("*", "explode(sequence(1, 15000)) AS copy")
+    assert active_model(copies.withColumn("model_version", F.expr("model_version || copy"))).version == "b9999"
+
+
 def test_scores_follow_the_formula(spark, awkward_data, model):
     payments, row = brute_force.read_payments(awkward_data).query("scorable"), made_up.models()[1]
     expected = brute_force.scores(row, brute_force.features(payments, row["feature_names"]))

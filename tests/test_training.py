@@ -1,24 +1,26 @@
 """Distributed training, and the jobs and studies built on it."""
 
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force, made_up
-from tests.comparison import assert_same_rows, run_sql
-from tillwatch.jobs.retraining import run_daily
+from tests.comparison import assert_same_rows, partition_filters, run_sql
+from tillwatch.jobs.retraining import NoisyModelError, payments_of_days, run_daily
 from tillwatch.model.network import TRAINED
 from tillwatch.operators.experiments import fit_per_type, walk_forward
-from tillwatch.operators.shards import EVERYONE, Shards
+from tillwatch.operators.scoring import score
 from tillwatch.operators.splitting import with_split
-from tillwatch.operators.training import THOROUGH, Epoch, Fit, TrainingSettings, fit_model
+from tillwatch.operators.training import THOROUGH, Epoch, Fit, TrainingSettings, deal, fit_model, shuffled_rows
 from tillwatch.plans import intake, streams, training
 from tillwatch.plans.inputs import payments_in
 from tillwatch.schema import NUMBERS
+from tillwatch.workspace import session_settings
 
-QUICK = THOROUGH._replace(epochs=2, min_steps=40)
+QUICK = THOROUGH._replace(epochs=2)
 
 
 @pytest.mark.parametrize(
@@ -33,12 +35,29 @@ def test_a_run_stops_after_two_epochs_without_a_lower_loss(losses, last, best):
     assert max(epoch.number for epoch in fit.epochs[1:] if fit.improved_in(epoch)) == best
 
 
-def test_shards_stay_small_and_hold_every_row_even_if_a_third_are_equal(spark, awkward_data):
-    amounts = brute_force.read_payments(awkward_data).query("normal").amount
-    shards = Shards(with_split(payments_in(spark, awkward_data)), NUMBERS, {EVERYONE: len(amounts)}, values=200)
-    sizes, sums = np.transpose([*shards.total(lambda s: [(s.number, np.array([s.x.shape[1], s.x[0].sum()]))]).values()])
-    assert (sizes.sum(), sums.sum()) == pytest.approx((len(amounts), amounts.sum()))
-    assert sizes.max() < len(amounts) / 10
+@pytest.mark.parametrize("n_payments", [3000, 40_000])
+def test_an_epoch_takes_each_row_once_and_only_its_last_batch_is_short(spark, many_partitions, n_payments):
+    payments = spark.range(n_payments).selectExpr("id transaction_id", "if(id % 3 = 0, 7, id) amount", "0 isfraud")
+    split, settings = with_split(payments), TrainingSettings(n_waves=3, shard_values=25_000)
+
+    def record(shard):
+        for place, batch in enumerate([] if shard.held_out else shuffled_rows(shard, settings, 0)):
+            yield 100 * shard.number + place, np.array([shard.wave, len(batch), shard.x[0, batch].sum()])
+
+    shards = deal(split, NUMBERS, settings)
+    waves, sizes, sums = np.transpose([*shards.total(shards.read(), record).values()])
+    assert (sizes.sum(), sums.sum()) == split.where("split = 'train'").selectExpr("count(*)", "sum(amount)").first()
+    assert set(sizes[:-1]) == {2048} and list(waves) == sorted(waves)
+    assert len(set(waves)) == (1 if n_payments == 3000 else 3) and "wave" in partition_filters(shards.read(wave=1))
+
+
+def test_many_shards_in_waves_still_give_an_accurate_model(spark, sample_data):
+    split = with_split(payments_in(spark, sample_data))
+    model = fit_model(split, THOROUGH._replace(n_waves=3, shard_values=10_000)).model
+    scored = score(split, model, details=["baseline_score"]).dropna(subset="anomaly_score").toPandas()
+    validation = scored.query("split == 'validation'")
+    assert validation.anomaly_score.median() < validation.baseline_score.median() / 2
+    assert brute_force.roc_auc(scored.query("isfraud == 1").anomaly_score, validation.anomaly_score) > 0.85
 
 
 def test_weights_depend_on_the_training_rows_alone_and_not_on_their_layout(spark, awkward_data):
@@ -65,9 +84,11 @@ def test_the_kept_weights_are_those_of_the_best_epoch(spark, any_data):
     assert best.n_normal == brute_force.read_payments(any_data).normal.sum()
 
 
-def test_retraining_from_history_lowers_the_loss(spark, sample_data):
+def test_retraining_from_history_lowers_the_loss_alike_under_any_file_layout(spark, sample_data):
     run = training.retrain_model(spark, sample_data).first()
     assert run.best_loss < run.initial_loss
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        assert_same_rows(training.retrain_model(spark, sample_data), [run])
 
 
 def test_retraining_from_history_with_many_repeated_lines(spark, awkward_data):
@@ -118,6 +139,23 @@ def test_a_retry_of_the_daily_job_adds_no_version_and_no_notice(spark, awkward_d
     assert not run_daily(payments, site, day, minimum=run.n_new).retrained
 
 
+def test_the_daily_job_avoids_a_taken_name_and_can_refuse_a_noisy_model(spark, awkward_data, site, model):
+    site.models.add(model._replace(version="daily-2025-01-31"))
+    daily = partial(run_daily, payments_in(spark, awkward_data), site, date(2025, 1, 31), minimum=10, settings=QUICK)
+    with pytest.raises(NoisyModelError):
+        daily(max_alert_rate=0)
+    assert site.models.table().count() == 1
+    run = daily()
+    assert daily() == run and (run.previous_version, run.active_version) == ("daily-2025-01-31", "daily-2025-01-31-1")
+    assert 0 < site.notices.read().first().alert_rate == run.alert_rate <= 1
+
+
+def test_the_daily_gate_reads_only_its_day_of_the_archive(spark, site):
+    site.archive.start_from(made_up.frame(spark, "payments", [made_up.payment(n, n * made_up.DAY) for n in range(3)]))
+    of_day = payments_of_days(site.archive.read(), date(2025, 1, 31), date(2025, 1, 31))
+    assert "2025-01-31" in partition_filters(of_day) and [row.transaction_id for row in of_day.collect()] == [1]
+
+
 def test_each_large_type_gets_a_model_that_beats_its_mean(spark, labelled_data):
     found = training.autoencoder_per_type(spark, labelled_data).toPandas().set_index("type")
     counts = brute_force.read_payments(labelled_data).query("normal").type.value_counts()
@@ -150,6 +188,13 @@ def test_walking_forward_never_looks_ahead(spark, awkward_data):
     assert [row.model_version for row in past.orderBy("day").collect()] == [None, None, "daily-2025-01-31"]
 
 
+def test_a_stray_date_does_not_end_the_walk(spark):
+    rows = [made_up.payment(n, n % 2 * made_up.DAY, amount=float(n)) for n in range(40)]
+    payments = made_up.frame(spark, "payments", [*rows, made_up.payment(99, 60_000 * made_up.DAY)])
+    days = walk_forward(payments, minimum=10, settings=QUICK)
+    assert days.selectExpr("count(*)", "max_by(model_version, day)").first() == (60_001, "daily-2025-01-31")
+
+
 def test_the_replayed_schedule_catches_most_fraud(spark, sample_data):
     days = training.walk_forward_retraining(spark, sample_data).toPandas()
     payments = brute_force.read_payments(sample_data).query("scorable and isfraud in (0, 1)")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
+from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tillwatch.operators.evaluation import mean_score
 from tillwatch.operators.features import normal, select_inputs
 from tillwatch.operators.scaling import collect_moments, pool_moments, scaler_table, type_moments, with_standardized
 from tillwatch.operators.schedule import MIN_NEW_PAYMENTS, daily_version
+from tillwatch.operators.scoring import score
 from tillwatch.operators.splitting import SEED, with_split
 from tillwatch.operators.training import Fit, TrainingSettings, fit_model
 from tillwatch.sources.history import read_history
@@ -26,6 +28,7 @@ from tillwatch.workspace import small_frame, staged
 logger = logging.getLogger(__name__)
 
 TRAINING_SET_SCHEMA = "transaction_id bigint, x array<double>, z array<double>, split string"
+_COPIES_AT_ONCE = 100_000
 
 
 class Retraining(NamedTuple):
@@ -36,6 +39,18 @@ class Retraining(NamedTuple):
     validation_loss: float | None
 
 
+def _with_line_keys(lines: DataFrame) -> DataFrame:
+    """The lines as the model sees them, each with a key ``line`` made of its content and its number among its copies.
+
+    So copies are split and dealt separately, and yet nothing depends on how the files were read.
+    """
+    inputs = select_inputs(lines, keep=["isfraud"])
+    counted = staged(inputs.groupBy(*inputs.columns).count())
+    stretches = counted.selectExpr("*", f"explode(sequence(1, count, {_COPIES_AT_ONCE})) AS first")
+    copies = stretches.selectExpr("*", f"explode(sequence(first, least(first + {_COPIES_AT_ONCE - 1}, count))) AS copy")
+    return copies.select(*inputs.columns, F.struct(*inputs.columns, "copy").alias("line"))
+
+
 def retrain_from_history(
     spark: SparkSession,
     locations: Sequence[object],
@@ -44,9 +59,7 @@ def retrain_from_history(
     settings: TrainingSettings = TrainingSettings(),
 ) -> Retraining:
     """Fit a model from scratch on the CSV history, save it as ``version``, and check it as a scorer would load it."""
-    lines = select_inputs(read_history(spark, locations), keep=["isfraud"])
-    # Lines have no id, so their position stands in; that way repeated lines are split and dealt separately.
-    split = with_split(staged(lines.withColumn("line", F.monotonically_increasing_id())), "line", settings.seed)
+    split = with_split(_with_line_keys(read_history(spark, locations)), "line", settings.seed)
     fit = fit_model(split, settings)
     store.save(fit.model, version, {"n_train": fit.n_train, "validation_loss": fit.best.validation_loss})
     loaded = store.load(version)
@@ -54,7 +67,7 @@ def retrain_from_history(
 
 
 class DailyRun(NamedTuple):
-    """What the scheduled job found and did."""
+    """What the scheduled job found and did. ``alert_rate`` is the share of validation rows that the new model flags."""
 
     run_day: date
     n_new: int
@@ -62,7 +75,27 @@ class DailyRun(NamedTuple):
     n_normal: int
     previous_version: str | None
     active_version: str | None
-    validation_loss: float | None
+    validation_loss: float | None = None
+    alert_rate: float | None = None
+
+
+class NoisyModelError(RuntimeError):
+    """A new model flags too many normal payments to be put in force."""
+
+
+def _version_of_run(store: ModelStore, run_day: date) -> str:
+    """The name under which an earlier attempt saved this day's model, or else the first that is free."""
+    stem = daily_version(run_day)
+    names = chain([stem], (f"{stem}-{number}" for number in count(1)))
+    return next(name for name in names if not store.holds(name) or store.details(name).get("run_day") == str(run_day))
+
+
+def payments_of_days(payments: DataFrame, first: date | None, last: date) -> DataFrame:
+    """The payments of these UTC days. An archive that is divided by ``day`` has only their folders read."""
+    if "day" in payments.columns:
+        return payments.where(F.col("day").between(first or date.min, last))
+    until = payments.where(F.col("created_at") < utc_midnight(last, days_later=1))
+    return until.where(F.col("created_at") >= utc_midnight(first)) if first else until
 
 
 def run_daily(
@@ -71,44 +104,52 @@ def run_daily(
     run_day: date | None = None,
     minimum: int = MIN_NEW_PAYMENTS,
     settings: TrainingSettings = TrainingSettings(),
+    max_alert_rate: float = 1.0,
 ) -> DailyRun:
     """Retrain on the archive up to ``run_day``, by default its latest, if that day brought enough payments.
 
-    The version is named after the day, so a retry trains nothing again and only completes what is missing.
+    The version records its day, so a retry trains nothing again and only completes what is missing. A model that
+    flags more than ``max_alert_rate`` of the normal validation rows is not saved, and the job fails.
     """
 
     def active_version() -> str | None:
         model = newest_model(site.models.table())
         return model.version if model else None
 
-    run_day = run_day or payments.agg(F.max(utc_day("created_at"))).first()[0]
+    run_day = run_day or payments.agg(F.max("day" if "day" in payments.columns else utc_day("created_at"))).first()[0]
     if run_day is None:
         raise ValueError("There are no payments, so there is no day to run for.")
-    known = payments.where(F.col("created_at") < utc_midnight(run_day, days_later=1))
-    n_new = known.where(F.col("created_at") >= utc_midnight(run_day)).count()
+    known, n_new = payments_of_days(payments, None, run_day), payments_of_days(payments, run_day, run_day).count()
     if n_new <= minimum:
         logger.info("Not retraining: %s brought only %d payments", run_day, n_new)
         unchanged = active_version()
-        return DailyRun(run_day, n_new, False, normal(known).count(), unchanged, unchanged, None)
+        return DailyRun(run_day, n_new, False, normal(known).count(), unchanged, unchanged)
 
-    version = daily_version(run_day)
+    version = _version_of_run(site.models, run_day)
     if not site.models.holds(version):
-        fit = fit_model(with_split(known, seed=settings.seed), settings)
+        split = with_split(known, seed=settings.seed)
+        fit = fit_model(split, settings)
+        held_out = score(split.where("split = 'validation'"), fit.model)
+        (rate,) = held_out.selectExpr("avg(int(is_fraud_prediction))").first()
+        if rate is not None and rate > max_alert_rate:
+            raise NoisyModelError(f"The model of {run_day} flags {rate:.0%} of normal payments and was not saved.")
         facts = {"n_normal": fit.n_train + fit.n_validation, "validation_loss": fit.best.validation_loss}
-        site.models.save(fit.model, version, {**facts, "previous_version": active_version()})
-    run = DailyRun(run_day, n_new, True, active_version=active_version(), **site.models.details(version))
-    notice = small_frame(site.spark, [(run_day, version, run.previous_version, run.validation_loss)], NOTICE_SCHEMA)
-    site.notices.append(notice, version)
+        facts |= {"run_day": str(run_day), "alert_rate": rate, "previous_version": active_version()}
+        site.models.save(fit.model, version, facts)
+    facts = site.models.details(version) | {"run_day": run_day}
+    run = DailyRun(n_new=n_new, retrained=True, active_version=active_version(), **facts)
+    notice = (run_day, version, run.previous_version, run.validation_loss, run.alert_rate)
+    site.notices.append(small_frame(site.spark, [notice], NOTICE_SCHEMA), version)
     return run
 
 
 def write_training_sets(payments: DataFrame, path: object, seed: int = SEED) -> None:
     """Write the standardized training and validation rows apart, and the scaler with its feature list beside them."""
     split = with_split(payments, seed=seed)
-    moments = collect_moments(type_moments(split, F.expr("split = 'train'")))
-    sets = with_standardized(split.where("split != 'unused'"), pool_moments(moments))
+    moments = staged(type_moments(split, F.expr("split = 'train'")))
+    sets = with_standardized(split.where("split != 'unused'"), pool_moments(collect_moments(moments)))
     sets.select("transaction_id", "x", "z", "split").write.partitionBy("split").parquet(f"{path}/sets")
-    scaler_table(payments.sparkSession, moments).coalesce(1).write.parquet(f"{path}/scaler")
+    scaler_table(moments).coalesce(1).write.parquet(f"{path}/scaler")
 
 
 def read_training_sets(spark: SparkSession, path: object) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
 
-from tillwatch.model.network import PARAMETERS, Network, parameter_shapes
+from tillwatch.model.network import PARAMETERS, Network
 
 
 class Scaler(NamedTuple):
@@ -28,14 +27,6 @@ class Scaler(NamedTuple):
         return [places[name] for name in self.feature_names]
 
 
-def is_complete(record: Mapping[str, Any]) -> bool:
-    """True if a row of a model table has features, and every list has its full length and no null."""
-    width = len(record["feature_names"] or ())
-    lengths = dict.fromkeys(("feature_names", "means", "scales"), width)
-    lengths |= {name: math.prod(shape) for name, shape in parameter_shapes(width).items()}
-    return width > 0 and all(len(record[name] or ()) == n and None not in record[name] for name, n in lengths.items())
-
-
 class Detector(NamedTuple):
     """A scaler and the network trained behind it. A model gets its version and time when it is saved."""
 
@@ -62,6 +53,13 @@ class Detector(NamedTuple):
             **{name: part.ravel().tolist() for name, part in self.network.parts.items()},
         }
 
+    def network_for(self, feature_names: Sequence[str]) -> Network:
+        """The network laid out for a longer feature list, with weights of 0 to and from the added features."""
+        places, parts = self.scaler.places_in(feature_names), dict(self.network.parts)
+        spread = np.equal.outer(np.arange(len(feature_names)), places)
+        parts.update(w1=spread @ parts["w1"], w4=parts["w4"] @ spread.T, b4=spread @ parts["b4"])
+        return Network(len(feature_names), self.network.code_width, np.concatenate(list(parts.values()), axis=None))
+
     def inspect(self, x: np.ndarray) -> dict[str, np.ndarray]:
         """Everything the model says about a block of unscaled payments, one per column."""
         z = self.scaler.standardize(x)

@@ -125,10 +125,10 @@ class Network:
             slopes[f"w{number}"], slopes[f"b{number}"] = inputs @ error.T, error.sum(axis=1)
         return np.concatenate([slopes[name] for name in TRAINED], axis=None) * (2 / z.size), seen
 
-    def track_statistics(self, seen: Activations, weight: float = 1.0) -> None:
-        """Move the stored normalization statistics towards those of a training batch."""
+    def track_statistics(self, seen: Activations, weight: float) -> None:
+        """Move the stored normalization statistics by the share ``weight`` towards those of a training batch."""
         for name, value in (("bn_mean", seen.mean), ("bn_var", seen.variance)):
-            self.parts[name] += weight * (1 - NORM_MOMENTUM) * (value - self.parts[name])
+            self.parts[name] += weight * (value - self.parts[name])
 
 
 class Adam(NamedTuple):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,23 +13,24 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import MICROS_PER_DAY, day_number, utc_day
 from tillwatch.model.detector import Scaler
 from tillwatch.operators.evaluation import confusion_counts, ranking_metrics, with_rates
-from tillwatch.operators.features import labelled, normal
+from tillwatch.operators.features import labelled, learn_feature_names, normal
 from tillwatch.operators.scaling import collect_moments, n_fitted, pool_moments, type_moments
 from tillwatch.operators.schedule import MIN_NEW_PAYMENTS, daily_version, daily_volume
 from tillwatch.operators.scoring import model_attribute, model_in_force, one_row_per_score, score_as_of, score_with_each
-from tillwatch.operators.shards import EVERYONE, Shards
 from tillwatch.operators.splitting import with_split
-from tillwatch.operators.training import THOROUGH, Fit, Run, TrainingSettings, fit_widths, train
+from tillwatch.operators.training import THOROUGH, Fit, Run, TrainingSettings, deal, fit_widths, train
 from tillwatch.schema import NUMBERS
-from tillwatch.workspace import collect_at_most, small_frame
+from tillwatch.workspace import small_frame, staged
 
 MIN_ROWS_PER_TYPE = 200
-_MAX_DAYS = 50_000
-_MAX_DAY_TYPE_GROUPS = 200_000
+# Even a type of a few hundred payments must get enough steps.
+PER_TYPE = THOROUGH._replace(batch_size=32, decay=0.8)
+# So must the schedule's first model, which may have a single day to learn from.
+FIRST_DAY = PER_TYPE._replace(epochs=15, patience=4, decay=0.9)
 
 
 def fit_per_type(
-    payments: DataFrame, settings: TrainingSettings = THOROUGH, min_rows: int = MIN_ROWS_PER_TYPE
+    payments: DataFrame, settings: TrainingSettings = PER_TYPE, min_rows: int = MIN_ROWS_PER_TYPE
 ) -> dict[str, tuple[int, Fit | None]]:
     """Each type's number of normal payments and, from ``min_rows`` on, its own model of the five numbers.
 
@@ -38,7 +41,7 @@ def fit_per_type(
     large = [row for row in moments if row.n_normal >= min_rows]
     fits = {}
     if large:
-        shards = Shards(split, NUMBERS, {row.type: row.n_rows for row in large}, cohort="type")
+        shards = deal(split.where(F.col("type").isin([row.type for row in large])), NUMBERS, settings, cohort="type")
         runs = [Run(Scaler(*(part[: len(NUMBERS)] for part in pool_moments([row]))), cohort=row.type) for row in large]
         fits = {run.cohort: fit for run, fit in zip(runs, train(shards, runs, settings))}
     return {row.type: (row.n_normal, fits.get(row.type)) for row in moments}
@@ -62,29 +65,40 @@ def compare_code_widths(
     return small_frame(payments.sparkSession, rows, schema).withColumn("chosen", F.col("width") == chosen)
 
 
-def _fit_up_to_each(split: DataFrame, days: Sequence[date], settings: TrainingSettings) -> dict[date, Fit]:
-    """For each day that has training rows by its end, a fit that knows nothing of later days."""
-    by_day = type_moments(split, F.expr("split = 'train'"), by=["day"])
-    moments = collect_at_most(by_day, _MAX_DAY_TYPE_GROUPS, "pairs of day and payment type")
-    pasts = {day: [row for row in moments if row.day <= day] for day in days}
-    runs = {day: Run(pool_moments(past), last_day=day_number(day)) for day, past in pasts.items() if n_fitted(past)}
-    if not runs:
+def _fit_day_by_day(split: DataFrame, volume: DataFrame, settings: TrainingSettings) -> dict[date, Fit]:
+    """A fit for each day that passes the gate with new training rows, which knows nothing of later days."""
+    next_gate = "string(min(if(retrain, day, NULL)) OVER (ORDER BY day DESC)) AS learned_on"
+    gates = staged(volume.where("n_new > 0").selectExpr("day", next_gate).where("learned_on IS NOT NULL"))
+    dated = split.join(gates, "day")
+    moments = staged(type_moments(dated, F.expr("split = 'train'"), by=["learned_on"]))
+    if moments.where("n_rows > 0").isEmpty():
         return {}
-    shards = Shards(split, pool_moments(moments).feature_names, {EVERYONE: n_fitted(moments)}, day="day")
-    return dict(zip(runs, train(shards, list(runs.values()), settings)))
+
+    shards = deal(dated, learn_feature_names(moments), settings, cohort="learned_on")
+    update = settings._replace(epochs=1, learning_rate=settings.learning_rate * settings.decay**settings.epochs)
+    fits, past, latest = {}, [], None
+    for day, rows in groupby(moments.orderBy("learned_on", "type").toLocalIterator(), attrgetter("learned_on")):
+        past += (new := list(rows))
+        if n_fitted(new):
+            scaler = pool_moments(past)
+            start = latest.model.network_for(scaler.feature_names) if latest else None
+            (latest,) = train(shards, [Run(scaler, cohort=day, start=start)], update if start else settings)
+            fits[date.fromisoformat(day)] = latest._replace(n_train=n_fitted(past))
+    return fits
 
 
 def walk_forward(
-    payments: DataFrame, minimum: int = MIN_NEW_PAYMENTS, settings: TrainingSettings = THOROUGH
+    payments: DataFrame, minimum: int = MIN_NEW_PAYMENTS, settings: TrainingSettings = FIRST_DAY
 ) -> DataFrame:
     """Replay the daily schedule, with one row per day.
 
-    After each day that passes the gate, a model is fitted on that day and all before it, with a feature
-    list and scaler from those days alone. It scores from the next midnight until its successor takes over.
+    After each day that passes the gate there is a new model, with a feature list and scaler from that day and all
+    before it. It scores from the next midnight until its successor takes over. The first is trained from scratch.
+    Each later one goes on from its predecessor over all rows that have come since, so the cost is linear in the rows.
     """
     split = with_split(payments, seed=settings.seed).withColumn("day", utc_day("created_at"))
-    volume = collect_at_most(daily_volume(payments, minimum), _MAX_DAYS, "days")
-    fits = _fit_up_to_each(split, sorted((row.day for row in volume if row.retrain), reverse=True), settings)
+    volume = staged(daily_volume(payments, minimum))
+    fits = dict(reversed(_fit_day_by_day(split, volume, settings).items()))
     models = [
         fit.model._replace(version=daily_version(day), saved_at_micros=(day_number(day) + 1) * MICROS_PER_DAY)
         for day, fit in fits.items()
@@ -93,7 +107,7 @@ def walk_forward(
     scored = score_as_of(labelled(split), models, "created_at").where("model_version IS NOT NULL")
     quality = with_rates(scored.groupBy("day").agg(*confusion_counts("is_fraud_prediction")))
     index = model_in_force(models, f"timestamp_micros(unix_date(day) * {MICROS_PER_DAY})")
-    days = small_frame(payments.sparkSession, volume, "day date, n_new bigint, retrain boolean").select(
+    days = volume.select(
         "*",
         model_attribute([model.version for model in models], "string", index).alias("model_version"),
         model_attribute([fit.n_train for fit in fits.values()], "bigint", index).alias("n_train"),

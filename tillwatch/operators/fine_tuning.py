@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tillwatch.model.detector import Detector
 from tillwatch.model.network import Adam
 from tillwatch.operators.features import normal
-from tillwatch.operators.shards import EVERYONE, Shard, Shards
+from tillwatch.operators.shards import Shard, Shards
 from tillwatch.operators.splitting import with_split
 from tillwatch.operators.training import in_pieces
 
@@ -41,10 +41,10 @@ def fine_tune(payments: DataFrame, model: Detector, steps: int = 10, rate: float
     n_rows = normal(payments).count()
     if not n_rows:
         return Tuning(tuned, 0, [None] * (steps + 1))
-    shards = Shards(with_split(payments), model.scaler.feature_names, {EVERYONE: n_rows})
+    shards = Shards(with_split(payments), model.scaler.feature_names)
     adam, losses = Adam.at_rest(tuned.network), []
     for done in range(steps + 1):
-        mean = shards.total(partial(_loss_and_gradient, model=tuned))[0] / n_rows
+        mean = shards.total(shards.read(), partial(_loss_and_gradient, model=tuned))[0] / n_rows
         losses.append(float(mean[0]))
         if done < steps:
             adam = adam.step(tuned.network, mean[1:], rate)

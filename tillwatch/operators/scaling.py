@@ -8,15 +8,17 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import repeat
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillwatch.model.detector import Scaler
-from tillwatch.operators.features import MAX_TYPES, feature_names_for, feature_vector, types_in
+from tillwatch.operators.features import MAX_TYPES, TYPE_PREFIX, feature_names_for, feature_vector, types_in
+from tillwatch.operators.ordering import numbered
 from tillwatch.schema import NUMBERS
-from tillwatch.workspace import collect_at_most, small_frame
+from tillwatch.workspace import collect_at_most, small_frame, staged
 
 SCALER_SCHEMA = "feature_name string, feature_index int, n_rows bigint, mean double, scale double"
 
@@ -71,11 +73,28 @@ def pool_moments(moments: Sequence[Row]) -> Scaler:
     return Scaler(names, np.concatenate([means, shares]), np.where(deviations > 0, deviations, 1.0))
 
 
-def scaler_table(spark: SparkSession, moments: Sequence[Row]) -> DataFrame:
-    """The pooled scaler, with one row per feature."""
-    scaler, n_rows = pool_moments(moments), n_fitted(moments)
-    rows = [(name, index, n_rows, mean, scale) for index, (name, mean, scale) in enumerate(zip(*scaler))]
-    return small_frame(spark, rows, SCALER_SCHEMA)
+def scaler_table(moments: DataFrame) -> DataFrame:
+    """The scaler with one row per feature, pooled in Spark for any number of types. No fitted payment gives no rows."""
+    stored = staged(moments).withColumn("untyped", F.isnull("type"))
+    types = numbered(stored, ["untyped", "type"], "place", start=len(NUMBERS)).rows
+    fitted, places = types.where("n_rows > 0"), range(len(NUMBERS))
+
+    def per_number(aggregate: str) -> Column:
+        return F.array(*[F.expr(aggregate.format(place)) for place in places])
+
+    is_constant = "min(lows[{0}]) = max(highs[{0}])"
+    mean = per_number(f"if({is_constant}, min(lows[{{0}}]), sum(n_rows * means[{{0}}]) / sum(n_rows))")
+    n_rows, means = fitted.agg(F.sum("n_rows"), mean).first()
+    if not n_rows:
+        return small_frame(moments.sparkSession, [], SCALER_SCHEMA)
+    variance = "sum(n_rows * (variances[{0}] + pow(means[{0}] - pooled[{0}], 2))) / sum(n_rows)"
+    scale = per_number(f"if({is_constant} OR {variance} = 0, 1, sqrt({variance}))")
+    (scales,) = fitted.withColumn("pooled", F.lit(means)).agg(scale).first()
+
+    numbers = small_frame(moments.sparkSession, zip(NUMBERS, places, repeat(n_rows), means, scales), SCALER_SCHEMA)
+    indicators = types.where("NOT untyped").withColumn("share", F.col("n_rows") / n_rows)
+    spread = "if(share IN (0, 1), 1, sqrt(share * (1 - share)))"
+    return numbers.union(indicators.selectExpr(f"'{TYPE_PREFIX}' || type", "int(place)", f"{n_rows}L", "share", spread))
 
 
 def with_standardized(payments: DataFrame, scaler: Scaler) -> DataFrame:

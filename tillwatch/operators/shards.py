@@ -1,121 +1,123 @@
-"""Training rows dealt into shards of bounded size, shuffled once and then read in every epoch."""
+"""Training rows dealt into shards of one fixed size, shuffled once and then read in every epoch."""
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import constant
 from tillwatch.functions.vectors import as_matrix
-from tillwatch.operators.features import feature_vector
-from tillwatch.workspace import shuffle_partitions, snapshot
+from tillwatch.operators.features import feature_vector, select_inputs
+from tillwatch.operators.ordering import numbered
+from tillwatch.workspace import shuffle_partitions, small_frame, staged
 
-# A task holds one shard at a time: about 32 MB of doubles.
-SHARD_VALUES = 4_000_000
-MIN_SHARDS = 4
+# A task holds one shard at a time: about 20 MB of doubles.
+SHARD_VALUES = 2_621_440
 EVERYONE = ""
-# Beside its features, a packed row says whether it is held out and on which day it was made.
-_MARKS = 2
+
+_LAYOUT_SCHEMA = "cohort string, held_out boolean, first_place bigint, first_slot bigint, n_shards int, cohort_no int"
+_PACKED_SCHEMA = "cohort_no int, wave int, cohort string, held_out boolean, number bigint, block binary"
+_SHARDS_PER_FILE = 8
 
 
 class Shard(NamedTuple):
-    """A random part of one cohort's normal payments, with one payment per column of ``x``."""
+    """A random part of one cohort's training rows, or of its held-out rows, with one payment per column of ``x``."""
 
     cohort: str
+    held_out: bool
     number: int
+    wave: int
     x: np.ndarray
-    held_out: np.ndarray
-    days: np.ndarray
 
 
 Visit = Callable[[Shard], Iterable[tuple[int, np.ndarray]]]
 
 
 def _pack(rows: pa.Table) -> pa.Table:
-    """One shard's rows as a single row, in the order of their draws."""
-    block = as_matrix(rows["values"], len(rows["values"][0]))[np.argsort(rows["draw"].to_numpy())]
-    return rows.select(["cohort", "number"]).slice(0, 1).append_column("block", [[block.T.tobytes()]])
+    """One shard's rows as a single row, in the order of their places."""
+    block = as_matrix(rows["values"], len(rows["values"][0]))[np.argsort(rows["place"].to_numpy())]
+    return rows.drop_columns(["slot", "place", "values"]).slice(0, 1).append_column("block", [[block.T.tobytes()]])
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], n_features: int) -> Iterator[Shard]:
     for batch in batches:
-        for cohort, number, packed in zip(*batch.columns):
-            block = np.frombuffer(packed.as_buffer()).reshape(n_features + _MARKS, -1)
-            held_out, days = block[n_features:]
-            yield Shard(cohort.as_py(), number.as_py(), block[:n_features], held_out > 0, days)
-
-
-def _dealt(rows: DataFrame, counts: Mapping[str, int]) -> DataFrame:
-    """Add each row's shard: its ``number`` within the cohort, and its ``slot`` among all shards."""
-
-    def of_cohort(values: Mapping[str, int]) -> Column:
-        return F.try_element_at(constant(values, "map<string,int>"), "cohort")
-
-    first_slots = dict(zip(counts, accumulate(counts.values(), initial=0)))
-    numbered = rows.withColumn("number", F.pmod(F.xxhash64("draw"), of_cohort(counts)).cast("int"))
-    return numbered.where("number IS NOT NULL").withColumn("slot", of_cohort(first_slots) + F.col("number"))
+        for labels, block in zip(batch.select(Shard._fields[:-1]).to_pylist(), batch["block"]):
+            yield Shard(**labels, x=np.frombuffer(block.as_buffer()).reshape(n_features, -1))
 
 
 class Shards:
     """The training and validation rows of split payments, packed on shared storage.
 
-    Rows are dealt by their ``draw``, so a shard's content does not depend on files, order or cluster size.
-    A ``cohort`` column keeps populations apart, each with as many shards as its size in ``sizes`` needs; other
-    cohorts are left out. A ``day`` column lets a run ignore later rows.
+    Rows are counted off in the order of their ``draw``, so a shard's content does not depend on files, order or
+    cluster size. Every shard but the last holds a whole number of batches. The shards form up to ``n_waves`` waves,
+    and a ``cohort`` column, which must have few values, keeps populations apart. Each can be read alone.
     """
 
     def __init__(
         self,
         split: DataFrame,
         feature_names: Sequence[str],
-        sizes: Mapping[str, int],
+        batch_size: int = 1,
+        n_waves: int = 1,
         cohort: str | None = None,
-        day: str | None = None,
         values: int = SHARD_VALUES,
     ):
         self.feature_names = tuple(feature_names)
-        rows_per_shard = values / (len(feature_names) + _MARKS)
-        self.counts = {name: max(MIN_SHARDS, math.ceil(size / rows_per_shard)) for name, size in sizes.items()}
-
-        used = split.where("split != 'unused'").withColumn("cohort", F.col(cohort) if cohort else F.lit(EVERYONE))
-        partitions = min(sum(self.counts.values()), shuffle_partitions(split))
-        # How many visits the cluster has cores to run side by side.
-        self.lanes = max(split.sparkSession.sparkContext.defaultParallelism // partitions, 1)
-        marks = F.array(F.expr("double(split = 'validation')"), F.unix_date(day) if day else F.lit(0))
-        # The indicators are spelled out after the shuffle, which then moves only the type and the five numbers.
-        vector = F.concat(feature_vector(split, feature_names), marks).alias("values")
-        moved = _dealt(used, self.counts).repartitionById(partitions, "slot")
-        by_slot = moved.select("slot", "cohort", "number", "draw", vector).groupBy("slot")
-        self._packed = snapshot(by_slot.applyInArrow(_pack, "cohort string, number int, block binary"))
-
-    def _partition_totals(self, visit: Visit) -> DataFrame:
-        n_features = len(self.feature_names)
+        rows_per_shard = max(values // len(feature_names) // batch_size, 1) * batch_size
+        labels = {"cohort": F.col(cohort) if cohort else F.lit(EVERYONE), "held_out": F.expr("split = 'validation'")}
+        used = select_inputs(split.where("split != 'unused'").withColumns(labels), keep=[*labels, "draw"])
+        placed = numbered(used, [*labels, "draw"], "place", start=0).rows
+
+        cohorts, held_out, sizes = zip(*sorted(placed.groupBy(*labels).count().collect()))
+        counts = [math.ceil(size / rows_per_shard) for size in sizes]
+        self.n_waves = {name: min(count, n_waves) for name, held, count in zip(cohorts, held_out, counts) if not held}
+        self._numbers = {name: number for number, name in enumerate(dict.fromkeys(cohorts))}
+        firsts = accumulate(sizes, initial=0), accumulate(counts, initial=0)
+        layout = zip(cohorts, held_out, *firsts, counts, map(self._numbers.get, cohorts))
+
+        dealt = placed.join(F.broadcast(small_frame(split.sparkSession, layout, _LAYOUT_SCHEMA)), list(labels))
+        dealt = dealt.selectExpr("*", f"(place - first_place) DIV {rows_per_shard} AS number")
+        wave = F.expr(f"int(number * least(n_shards, {n_waves}) DIV n_shards) AS wave")
+        n_tasks = min(sum(counts), shuffle_partitions(split))
+        moved = dealt.withColumn("slot", F.expr("int(first_slot + number)")).repartitionById(n_tasks, "slot")
+        # The indicators are spelled out after the shuffles, which then move only the type and the five numbers.
+        vector = feature_vector(split, feature_names).alias("values")
+        by_slot = moved.select("cohort_no", wave, *labels, "number", "slot", "place", vector).groupBy("slot")
+        packed = by_slot.applyInArrow(_pack, _PACKED_SCHEMA)
+        self._packed = staged(packed, folders=["cohort_no", "wave"], maxRecordsPerFile=_SHARDS_PER_FILE)
+
+    def read(self, cohorts: Iterable[str] = (EVERYONE,), wave: int | None = None) -> DataFrame:
+        """The packed shards of some cohorts, and perhaps of one wave. No other file is opened."""
+        chosen = self._packed.where(F.col("cohort_no").isin([self._numbers[name] for name in cohorts]))
+        return chosen if wave is None else chosen.where(F.col("wave") == wave)
+
+    def total(self, packed: DataFrame, *visits: Visit) -> dict[int, np.ndarray]:
+        """Call each visit on the ``packed`` shards, in tasks of its own, and add up the vectors yielded under each key.
 
-        def visit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = defaultdict(float)
-            for shard in _unpack(batches, n_features):
-                for key, vector in visit(shard):
-                    sums[key] = sums[key] + vector
-            if sums:
-                yield pa.record_batch({"key": list(sums), "vector": list(sums.values())})
+        Spark does the adding, so one vector per key comes back however many shards there are.
+        """
+        n_features = len(self.feature_names)
 
-        return self._packed.mapInArrow(visit_partition, "key bigint, vector array<double>")
+        def partition_totals(visit: Visit) -> DataFrame:
+            def visit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                sums = defaultdict(float)
+                for shard in _unpack(batches, n_features):
+                    for key, vector in visit(shard):
+                        sums[key] = sums[key] + vector
+                if sums:
+                    yield pa.record_batch({"key": list(sums), "vector": list(sums.values())})
 
-    def total(self, *visits: Visit) -> dict[int, np.ndarray]:
-        """Call each visit on every shard, in tasks of its own, and add up the vectors yielded under each key.
+            return packed.mapInArrow(visit_partition, "key bigint, vector array<double>")
 
-        Spark does the adding, so one vector per key comes back however many shards there are.
-        """
-        vectors = reduce(DataFrame.union, map(self._partition_totals, visits))
+        vectors = reduce(DataFrame.union, map(partition_totals, visits))
         elements = vectors.selectExpr("key", "posexplode(vector) AS (place, value)")
         sums = elements.groupBy("key", "place").agg(F.expr("sum(value) AS value")).toArrow().to_pandas()
         return {key: rows.value.to_numpy() for key, rows in sums.sort_values("place").groupby("key")}

@@ -1,16 +1,16 @@
 """Training autoencoders across the cluster by model averaging.
 
-In each epoch every shard starts from the same weights and takes Adam steps over its own shuffled rows.
-The results are then averaged by row count (Zinkevich et al. 2010; McMahan et al. 2017). That costs one
-Spark job per epoch instead of one per batch, and any number of models can share the job.
+An epoch is one pass over all training rows, in batches of one size and at one rate, however many rows there are.
+The shards take their turns in waves. Those of a wave start from the same weights and take Adam steps over their own
+shuffled rows, and their results are averaged by row count (Zinkevich et al. 2010; McMahan et al. 2017). That costs
+one Spark job per wave instead of one per batch, and any number of models can share the job.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.model.detector import Detector, Scaler
-from tillwatch.model.network import CODE_WIDTH, Adam, Network
-from tillwatch.operators.scaling import collect_moments, n_fitted, pool_moments, type_moments
-from tillwatch.operators.shards import EVERYONE, Shard, Shards
+from tillwatch.model.network import CODE_WIDTH, NORM_MOMENTUM, Adam, Network
+from tillwatch.operators.scaling import collect_moments, pool_moments, type_moments
+from tillwatch.operators.shards import EVERYONE, SHARD_VALUES, Shard, Shards
 from tillwatch.operators.splitting import SEED
 
 _ROWS_AT_ONCE = 4096
-_SMALLEST_BATCH = 256
 
 
 class TrainingSettings(NamedTuple):
@@ -34,30 +33,26 @@ class TrainingSettings(NamedTuple):
     batch_size: int = 2048
     patience: int = 2
     learning_rate: float = 0.001
-    # Sharing an epoch among k shards leaves each 1/k of the steps, so the rate grows with k, up to this.
-    max_learning_rate: float = 0.02
-    # That limit is multiplied by this after each epoch, so that the shards settle close to each other.
-    decay: float = 0.7
-    # A shard too small for this many steps per epoch takes smaller batches, and then repeats its pass.
-    min_steps: int = 1
+    # The rate is multiplied by this after each epoch.
+    decay: float = 1.0
+    norm_momentum: float = NORM_MOMENTUM
+    # How often the weights are averaged in an epoch. With no more shards than this, all steps follow one another.
+    n_waves: int = 16
+    shard_values: int = SHARD_VALUES
     seed: int = SEED
 
-    def rate(self, n_shards: int, epochs_done: int) -> float:
-        """The rate of each shard's own steps."""
-        return min(self.learning_rate * n_shards, self.max_learning_rate * self.decay**epochs_done)
 
-
-# Five plain epochs are too few steps unless there are millions of rows. These converge at any size.
-THOROUGH = TrainingSettings(learning_rate=0.02, min_steps=150)
+# Five plain epochs are too few steps unless there are millions of rows. These take many more, at any size.
+THOROUGH = TrainingSettings(epochs=6, batch_size=64, learning_rate=0.02, decay=0.6, norm_momentum=0.9)
 
 
 class Run(NamedTuple):
-    """One model to train, and the rows that it may see: its cohort, up to a day counted from 1970."""
+    """One model to train on the rows of its cohort, from scratch unless it has a network to ``start`` from."""
 
     scaler: Scaler
     code_width: int = CODE_WIDTH
     cohort: str = EVERYONE
-    last_day: float = math.inf
+    start: Network | None = None
 
 
 class Epoch(NamedTuple):
@@ -105,12 +100,11 @@ class Fit(NamedTuple):
 
 
 class _State(NamedTuple):
-    """What every shard of a run starts an epoch from."""
+    """What every shard of a run starts a wave from."""
 
     run: Run
     network: Network
     adam: Adam
-    n_shards: int
 
     def as_vector(self) -> np.ndarray:
         """Everything that training changes, so that the shards' results can be averaged."""
@@ -147,87 +141,97 @@ def _settled(values: np.ndarray) -> np.ndarray:
     return np.ldexp(fractions.astype(np.float32).astype(float), exponents)
 
 
-def _local_epoch(state: _State, x: np.ndarray, settings: TrainingSettings, done: int, shard: int) -> _State:
+def shuffled_rows(shard: Shard, settings: TrainingSettings, epochs_done: int) -> list[np.ndarray]:
+    """The positions of the rows in each of a shard's batches, drawn anew for every epoch."""
+    order = np.random.default_rng([settings.seed, epochs_done, shard.number]).permutation(shard.x.shape[1])
+    return np.split(order, range(settings.batch_size, len(order), settings.batch_size))
+
+
+def _take_steps(state: _State, shard: Shard, settings: TrainingSettings, done: int) -> _State:
     """One shard's share of an epoch."""
-    rows = np.subtract(x.T, _settled(state.run.scaler.means), order="C")
+    rows = np.subtract(shard.x.T, _settled(state.run.scaler.means), order="C")
     rows /= _settled(state.run.scaler.scales)
     network, adam = state.network.with_values(state.network.values), state.adam
-    random, rate = np.random.default_rng([settings.seed, done, shard]), settings.rate(state.n_shards, done)
-    size = min(settings.batch_size, len(rows), max(_SMALLEST_BATCH, len(rows) // settings.min_steps))
-    starts = range(0, len(rows), size)
-    for _ in range(math.ceil(settings.min_steps / len(starts))):
-        order = random.permutation(len(rows))
-        for start in starts:
-            batch = rows.take(order[start : start + size], axis=0)
-            gradient, seen = network.gradient(batch.T, batch_statistics=True)
-            # A short last batch is noisy, so it counts only for its share of a full one.
-            network.track_statistics(seen, len(batch) / size)
-            adam = adam.step(network, gradient * (len(batch) / size), rate)
+    for batch in shuffled_rows(shard, settings, done):
+        gradient, seen = network.gradient(rows.take(batch, axis=0).T, batch_statistics=True)
+        # A short last batch is noisy, so it counts only for its share of a full one.
+        share = len(batch) / settings.batch_size
+        network.track_statistics(seen, share * (1 - settings.norm_momentum))
+        adam = adam.step(network, gradient * share, settings.learning_rate * settings.decay**done)
     return state._replace(network=network, adam=adam)
 
 
-def _measure(state: _State, training: np.ndarray, validation: np.ndarray) -> _Tally:
-    def summed(rows: np.ndarray, of_piece: Callable[[np.ndarray], float]) -> float:
-        return sum(of_piece(state.run.scaler.standardize(piece)) for piece in in_pieces(rows))
-
-    return _Tally(
-        n_train=training.shape[1],
-        n_validation=validation.shape[1],
-        train=summed(training, state.network.total_score),
-        validation=summed(validation, state.network.total_score),
-        baseline=summed(validation, lambda z: np.square(z).sum() / len(z)),
-    )
+def _measure(state: _State, shard: Shard) -> _Tally:
+    scores = baseline = 0.0
+    for z in map(state.run.scaler.standardize, in_pieces(shard.x)):
+        scores += state.network.total_score(z)
+        baseline += np.square(z).sum() / len(z)
+    n_rows = shard.x.shape[1]
+    return _Tally(0, n_rows, 0, scores, baseline) if shard.held_out else _Tally(n_rows, 0, scores, 0, 0)
 
 
 def _visit(
-    shard: Shard, states: Mapping[int, _State], names: Sequence[str], settings: TrainingSettings, done: int
+    shard: Shard, states: Mapping[int, _State], names: Sequence[str], settings: TrainingSettings, done: int, wave: int
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Measure each run's current weights on the shard and, in the same read, train its next epoch."""
+    """Train each run on the shard if it is the shard's turn. The first wave's job also measures the last epoch."""
     for key, state in states.items():
-        if state.run.cohort != shard.cohort:
-            continue
-        x, known = shard.x[state.run.scaler.places_in(names)], shard.days <= state.run.last_day
-        training = x.compress(known & ~shard.held_out, axis=1)
-        tally = _measure(state, training, x.compress(known & shard.held_out, axis=1))
-        goes_on = tally.n_train and done < settings.epochs
-        trained = _local_epoch(state, training, settings, done, shard.number) if goes_on else state
-        yield key, np.concatenate([tally, tally.n_train * trained.as_vector()])
+        if state.run.cohort == shard.cohort:
+            own = shard._replace(x=shard.x[state.run.scaler.places_in(names)])
+            tally = _measure(state, own) if wave == 0 else np.zeros(len(_Tally._fields))
+            n_trained = own.x.shape[1] * (own.wave == wave and not own.held_out and done < settings.epochs)
+            trained = _take_steps(state, own, settings, done) if n_trained else state
+            yield key, np.concatenate([tally, [n_trained], n_trained * trained.as_vector()])
+
+
+def _run_wave(
+    shards: Shards, states: Mapping[int, _State], settings: TrainingSettings, done: int, wave: int
+) -> Iterator[tuple[int, _Tally, _State]]:
+    """One job. Gives each run that has such a wave with its tally and its averaged state."""
+    lanes = defaultdict(dict)
+    for key, state in states.items():
+        if wave < shards.n_waves[state.run.cohort]:
+            lanes[state.run.code_width][key] = state
+    visit = partial(_visit, names=shards.feature_names, settings=settings, done=done, wave=wave)
+    packed = shards.read({state.run.cohort for state in states.values()}, wave or None)
+    for key, total in shards.total(packed, *(partial(visit, states=lane) for lane in lanes.values())).items():
+        counted, (n_trained,), trained = np.split(total, [len(_Tally._fields), len(_Tally._fields) + 1])
+        averaged = states[key].with_vector(_settled(trained / n_trained)) if n_trained else states[key]
+        yield key, _Tally(*counted.tolist()), averaged
+
+
+def deal(split: DataFrame, names: Sequence[str], settings: TrainingSettings, cohort: str | None = None) -> Shards:
+    """The shards of the named features that training with these settings reads."""
+    return Shards(split, names, settings.batch_size, settings.n_waves, cohort, settings.shard_values)
 
 
 def train(shards: Shards, runs: Sequence[Run], settings: TrainingSettings) -> list[Fit]:
-    """Train all runs from scratch, side by side, each until its own early stop."""
+    """Train all runs side by side, each until its own early stop."""
     states, fits = {}, {}
     for key, run in enumerate(runs):
-        network = Network.untrained(len(run.scaler.feature_names), run.code_width, settings.seed)
-        states[key] = _State(run, network, Adam.at_rest(network), shards.counts[run.cohort])
+        network = run.start or Network.untrained(len(run.scaler.feature_names), run.code_width, settings.seed)
+        states[key] = _State(run, network, Adam.at_rest(network))
 
     done = 0
     while states:
-        visit = partial(_visit, names=shards.feature_names, settings=settings, done=done)
-        lanes = batched(states.items(), math.ceil(len(states) / shards.lanes))
-        totals = shards.total(*(partial(visit, states=dict(lane)) for lane in lanes))
-        for key, state in list(states.items()):
-            counted, trained = np.split(totals[key], [len(_Tally._fields)])
-            tally = _Tally(*counted.tolist())
+        measured, states = states, {}
+        for key, tally, trained in _run_wave(shards, measured, settings, done, wave=0):
             if not done:
                 baseline_loss = tally.per_validation_row(tally.baseline)
-                fits[key] = Fit(state.run.scaler, int(tally.n_train), int(tally.n_validation), baseline_loss, [])
+                fits[key] = Fit(runs[key].scaler, int(tally.n_train), int(tally.n_validation), baseline_loss, [])
             losses = tally.train / tally.n_train, tally.per_validation_row(tally.validation)
-            fits[key].epochs.append(Epoch(done, state.network, *losses))
-            if fits[key].is_finished(settings):
-                del states[key]
-            else:
-                states[key] = state.with_vector(_settled(trained / tally.n_train))
+            fits[key].epochs.append(Epoch(done, measured[key].network, *losses))
+            if not fits[key].is_finished(settings):
+                states[key] = trained
+        for wave in range(1, max((shards.n_waves[state.run.cohort] for state in states.values()), default=0)):
+            states |= {key: trained for key, _, trained in _run_wave(shards, states, settings, done, wave)}
         done += 1
     return [fits[key] for key in range(len(runs))]
 
 
 def fit_widths(split: DataFrame, code_widths: Sequence[int], settings: TrainingSettings) -> list[Fit]:
     """Fit one scaler on the training rows of split payments, and one network per code width behind it."""
-    moments = collect_moments(type_moments(split, F.expr("split = 'train'")))
-    scaler = pool_moments(moments)
-    shards = Shards(split, scaler.feature_names, {EVERYONE: n_fitted(moments)})
-    return train(shards, [Run(scaler, width) for width in code_widths], settings)
+    scaler = pool_moments(collect_moments(type_moments(split, F.expr("split = 'train'"))))
+    return train(deal(split, scaler.feature_names, settings), [Run(scaler, width) for width in code_widths], settings)
 
 
 def fit_model(split: DataFrame, settings: TrainingSettings = TrainingSettings()) -> Fit:

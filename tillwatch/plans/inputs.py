@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.model.detector import Detector
 from tillwatch.sources.history import write_history_files
-from tillwatch.sources.models import NoModelError, active_model, complete_models
+from tillwatch.sources.models import NoModelError, active_model, complete_models, each_model
 from tillwatch.sources.site import Site
 from tillwatch.sources.tables import read_table, table_path
 from tillwatch.sources.topics import replay_capture
@@ -65,7 +65,8 @@ def site_with_log(spark: SparkSession, data_dir: str) -> Site:
 def site_with_models(spark: SparkSession, data_dir: str) -> Site:
     """A scratch installation whose store starts with the saved models; fails if there is none."""
     site = Site.scratch(spark)
-    for model in models_in(spark, data_dir, required=True):
+    model_in(spark, data_dir)
+    for model in each_model(read_table(spark, data_dir, "saved_models")):
         site.models.add(model)
     return site
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions.times import utc_day
 from tillwatch.jobs.retraining import read_training_sets, write_training_sets
 from tillwatch.operators import features
-from tillwatch.operators.scaling import collect_moments, scaler_table, type_moments, with_standardized
+from tillwatch.operators.scaling import scaler_table, type_moments, with_standardized
 from tillwatch.operators.splitting import shuffled_batches, with_split
 from tillwatch.operators.training import TrainingSettings
 from tillwatch.plans import sql
@@ -80,7 +80,10 @@ def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and scale of every feature over all normal payments."""
     payments = payments_in(spark, data_dir)
-    return scaler_table(spark, collect_moments(type_moments(payments, features.is_normal(payments))))
+    scaler = scaler_table(type_moments(payments, features.is_normal(payments)))
+    if scaler.isEmpty():
+        raise ValueError("There is no normal payment to fit.")
+    return scaler
 
 
 SCALER_FIT_SQL = f"SELECT * FROM {sql.fitted_scaler('payments')}"

@@ -49,9 +49,9 @@ def daily_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_daily(payments_in(spark, data_dir), site_with_models(spark, data_dir))
     schema = (
         "run_day date, n_new bigint, retrained boolean, n_normal bigint, "
-        "previous_version string, active_version string, validation_loss double"
+        "previous_version string, active_version string, validation_loss double, alert_rate double"
     )
-    return small_frame(spark, [run], schema)
+    return small_frame(spark, [run], schema).drop("alert_rate")
 
 
 def autoencoder_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def autoencoder_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run's losses per epoch until it stops, and the loss measured again with the weights that it kept."""
     split = with_split(payments_in(spark, data_dir))
-    fit = fit_model(split, THOROUGH._replace(batch_size=512, min_steps=1))
+    fit = fit_model(split, THOROUGH._replace(epochs=5))
     n_normal = fit.n_train + fit.n_validation
     rows = [
         (epoch.number, n_normal, epoch.train_loss, epoch.validation_loss, fit.improved_in(epoch), epoch is fit.best)

@@ -3,39 +3,60 @@
 from __future__ import annotations
 
 import json
+import math
 import time
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.model.detector import Detector, is_complete
-from tillwatch.model.network import CODE_WIDTH
+from tillwatch.model.detector import Detector
+from tillwatch.model.network import CODE_WIDTH, parameter_shapes
 from tillwatch.schema import MODEL_SCHEMA
 from tillwatch.sources.files import SharedPath
 from tillwatch.workspace import collect_at_most
 
-# A model is about 3 KB, so this many still fit in a task: more than ten years of daily versions.
-MAX_VERSIONS = 5_000
+# A model is about 3 KB. This many still fit in each task of a job that applies all of them to every row.
+MAX_MODELS_AT_ONCE = 50_000
 
 
 class NoModelError(LookupError):
     """The model that a job needs is missing or half-written."""
 
 
+def _complete_rows(models: DataFrame) -> DataFrame:
+    """The rows that have features, and all lists at full length without a null. Age goes by save time, then by name."""
+    none, one = ({name: math.prod(shape) for name, shape in parameter_shapes(width).items()} for width in (0, 1))
+    lengths = dict.fromkeys(("feature_names", "means", "scales"), "size(feature_names)")
+    lengths |= {name: f"{none[name]} + {one[name] - none[name]} * size(feature_names)" for name in none}
+    full = [f"size({name}) = {length} AND size(array_compact({name})) = {length}" for name, length in lengths.items()]
+    complete = models.where(" AND ".join(["size(feature_names) > 0", *full]))
+    dated = complete.selectExpr("* EXCEPT (saved_at)", "unix_micros(saved_at) AS saved_at_micros")
+    return dated.orderBy(F.desc("saved_at_micros"), F.desc("model_version"))
+
+
+def each_model(models: DataFrame) -> Iterator[Detector]:
+    """The complete rows of a model table of any length, newest first and a few at a time."""
+    return (Detector.from_record(row.asDict()) for row in _complete_rows(models).toLocalIterator())
+
+
 def complete_models(models: DataFrame) -> list[Detector]:
-    """The complete rows of a model table, newest first. Age goes by save time, then by name."""
-    dated = models.selectExpr("* EXCEPT (saved_at)", "unix_micros(saved_at) AS saved_at_micros")
-    records = (row.asDict() for row in collect_at_most(dated, MAX_VERSIONS, "model versions"))
-    complete = [Detector.from_record(record) for record in records if is_complete(record)]
-    return sorted(complete, key=lambda model: (model.saved_at_micros, model.version), reverse=True)
+    """The complete rows of a model table, newest first, for a job that needs all of them at once."""
+    rows = collect_at_most(_complete_rows(models), MAX_MODELS_AT_ONCE, "model versions")
+    return [Detector.from_record(row.asDict()) for row in rows]
+
+
+def newest_models(models: DataFrame, count: int) -> list[Detector]:
+    """The ``count`` newest complete rows of a model table. No other row leaves Spark."""
+    return [Detector.from_record(row.asDict()) for row in _complete_rows(models).take(count)]
 
 
 def newest_model(models: DataFrame) -> Detector | None:
     """The newest complete row of a model table, if there is one."""
-    return next(iter(complete_models(models)), None)
+    return next(iter(newest_models(models, 1)), None)
 
 
 def active_model(models: DataFrame) -> Detector:
@@ -104,5 +125,8 @@ class ModelStore:
         return model
 
     def details(self, version: str) -> dict[str, object]:
-        """What the job that saved a version noted about it."""
-        return json.loads(self._file(version).read_text())["details"]
+        """What the job that saved a version noted about it; nothing if its file is cut off."""
+        try:
+            return json.loads(self._file(version).read_text()).get("details", {})
+        except json.JSONDecodeError:
+            return {}

@@ -44,15 +44,15 @@ def snapshot(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def staged(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a Parquet table.
+def staged(frame: DataFrame, folders: Sequence[str] = (), **options: object) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table, divided by the columns in ``folders`` so that filters skip files.
 
     Unlike a snapshot, it can be read column by column and tells the planner its true size,
     so a join broadcasts it only when it really is small.
     """
     spark = frame.sparkSession
     path = f"{_staging_area.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path, partitionBy=list(folders) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 

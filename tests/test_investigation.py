@@ -5,14 +5,14 @@ import random
 import numpy as np
 import pytest
 
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, largest_task_share, partition_filters, run_sql
 from tests.made_up import DAY, NAN, SUSPICIOUS, frame, payment
 from tillwatch.operators.cases import link_accounts
 from tillwatch.operators.clusters import cluster_codes
 from tillwatch.operators.lookalikes import nearest_known
 from tillwatch.operators.repeats import retries
 from tillwatch.operators.scoring import score
-from tillwatch.operators.trails import trace_funds
+from tillwatch.operators.trails import Moves, trace_funds
 from tillwatch.operators.triage import sender_activity
 from tillwatch.plans import investigation, sql
 from tillwatch.workspace import small_frame
@@ -39,7 +39,9 @@ def test_a_chain_of_retries_shares_its_original(spark):
     assert_same_rows(found, [(1, 0, 0, 0), (2, 1, 0, 60_000_000), (4, 3, 3, 999_999)])
 
 
-def test_lookalikes_are_exact_with_many_cells_lanes_and_equal_codes(spark):
+@pytest.mark.parametrize("max_sample", [10**6, 600], ids=["many cells", "overfull cells"])
+def test_lookalikes_are_exact_with_many_cells_lanes_and_equal_codes(spark, monkeypatch, max_sample):
+    monkeypatch.setattr("tillwatch.operators.lookalikes._MAX_SAMPLE", max_sample)
     draw = np.random.default_rng(3)
     frauds, subjects = draw.normal(size=(3000, 4)), draw.normal(scale=2, size=(900, 4))
     frauds[::3], subjects[::3] = frauds[0], frauds[0]
@@ -102,3 +104,11 @@ def test_a_trail_has_any_length_and_ends_at_a_cash_out_or_a_pause(spark):
     payments = frame(spark, "payments", rows)
     found = trace_funds(payments.where("transaction_id = 0"), payments).select("transaction_id", "hops")
     assert_same_rows(found, [(20, 1), *((n, n) for n in range(1, 10))])
+
+
+def test_a_hop_reads_only_its_periods_and_spreads_a_hot_sender(spark):
+    rows = spark.range(6000).selectExpr("id transaction_id", "if(id % 3 = 0, 'HUB', hex(id)) nameorig", "id % 2 period")
+    moves, hub = Moves(rows, moves_per_lane=20), spark.sql("SELECT 'HUB' AS nameorig, 1L AS period")
+    assert "period" in partition_filters(moves.sent_by(hub, [1]))
+    assert_same_rows(moves.sent_by(hub, [1]).select("transaction_id"), [(number,) for number in range(3, 6000, 6)])
+    assert largest_task_share(spark, lambda: moves.sent_by(hub, [1])) < 0.3

@@ -40,6 +40,12 @@ class KdTree:
         nodes = (self.n_leaves + leaf) >> np.arange(self.depth + 1)
         self.low[nodes], self.high[nodes] = np.minimum(self.low[nodes], low), np.maximum(self.high[nodes], high)
 
+    def thin(self, per_leaf: int) -> None:
+        """Keep all cuts and boxes, but only a few points of each leaf. ``sure_radius`` stays sure, if less tight."""
+        kept = self.members[:, :per_leaf]
+        self.points = self.points[np.append(kept, -1)]
+        self.members = np.arange(kept.size).reshape(kept.shape)
+
     def home(self, queries: np.ndarray) -> np.ndarray:
         """The leaf that each query falls into."""
         rows, nodes = np.arange(len(queries)), np.ones(len(queries), int)

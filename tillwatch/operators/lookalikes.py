@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from functools import partial
 
 import numpy as np
@@ -20,8 +21,9 @@ from tillwatch.workspace import snapshot
 ROWS_PER_TASK = 250_000
 _MIN_CELLS = 8
 _SAMPLES_PER_CELL = 64
-# The sampled codes travel with every task: 64 MB at the very most.
 _MAX_SAMPLE = 2_000_000
+# Only this many of a cell's sampled codes travel with the tasks: with cuts and boxes, 11 MB at the very most.
+_SHIPPED_PER_CELL = 16
 _LEAF_SIZE = 16
 
 
@@ -35,17 +37,25 @@ def _first(rows: DataFrame, count: int, per: str, order: list[str]) -> DataFrame
     return rows.withColumn("place", place).where(f"place <= {count}")
 
 
-def _into_cells(known: DataFrame, rows_per_task: int) -> tuple[DataFrame, KdTree]:
-    """Give the frauds cells of about equal size, going by a bounded sample, and measure each cell's extent."""
+def _per_cell(sizes: Mapping[int, int], cells: KdTree, rows_per_task: int) -> Column:
+    """Among how many tasks the rows of each row's ``cell`` must be divided."""
+    counts = [math.ceil(sizes.get(cell, 1) / rows_per_task) for cell in range(cells.n_leaves)]
+    return F.get(constant(counts, "array<int>"), F.col("cell").cast("int"))
+
+
+def _into_cells(known: DataFrame, k: int, rows_per_task: int) -> tuple[DataFrame, KdTree, dict[int, int]]:
+    """Give the frauds cells of about equal size, going by a bounded sample, and measure each cell's extent and size."""
     size = max(known.count(), 1)
     wanted = min(2 * _SAMPLES_PER_CELL * max(_MIN_CELLS, size // rows_per_task), _MAX_SAMPLE // 2)
     sample = known.select("code").sample(min(wanted / size, 1.0), SEED).limit(_MAX_SAMPLE).toArrow()
-    cells = KdTree(as_matrix(sample["code"], CODE_WIDTH), _SAMPLES_PER_CELL)
+    cells, sizes = KdTree(as_matrix(sample["code"], CODE_WIDTH), _SAMPLES_PER_CELL), {}
+    cells.thin(max(_SHIPPED_PER_CELL, k))
     home = map_vectors(F.col("code"), CODE_WIDTH, lambda codes: {"cell": cells.home(codes.T)}, "cell bigint")
     residents = known.select("fraud_id", "code", home)
-    for cell, low, high in residents.groupBy("cell").agg(per_axis("min"), per_axis("max")).collect():
-        cells.stretch(cell, low, high)
-    return residents, cells
+    for row in residents.groupBy("cell").agg(F.expr("count(*) AS size"), per_axis("min"), per_axis("max")).collect():
+        cells.stretch(row.cell, row.min, row.max)
+        sizes[row.cell] = row.size
+    return residents, cells, sizes
 
 
 def _route(codes: np.ndarray, cells: KdTree, k: int) -> dict:
@@ -70,19 +80,21 @@ def nearest_known(subjects: DataFrame, frauds: DataFrame, k: int = 3, rows_per_t
 
     The sampled frauds give each subject a radius that surely holds ``k`` of them. The subject visits just the
     cells within that radius, and each visit yields at most ``k`` rows. A cell with many visitors is copied
-    into several lanes, and of frauds with one and the same code only ``k`` can matter.
+    into several lanes, and one with many frauds is cut into parts, so no task holds more than about
+    ``rows_per_task`` of either. Of frauds with one and the same code only ``k`` can matter.
     """
     known = _first(frauds.selectExpr("transaction_id AS fraud_id", "code"), k, "code", ["fraud_id"])
-    residents, cells = _into_cells(snapshot(known), rows_per_task)
+    residents, cells, sizes = _into_cells(snapshot(known), k, rows_per_task)
     route = partial(_route, cells=cells, k=k)
     routed = subjects.select("*", map_vectors(F.col("code"), CODE_WIDTH, route, "radius double, cells array<bigint>"))
     visits = snapshot(routed.selectExpr("transaction_id", "code", "radius", "explode(cells) AS cell"))
 
-    loads = dict(visits.groupBy("cell").count().collect())
-    lane_counts = [math.ceil(loads.get(cell, 1) / rows_per_task) for cell in range(cells.n_leaves)]
-    lanes = F.get(constant(lane_counts, "array<int>"), F.col("cell").cast("int"))
-    visitors = visits.withColumn("lane", F.pmod(F.hash("transaction_id"), lanes)).groupBy("cell", "lane")
-    hosts = residents.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).groupBy("cell", "lane")
+    lanes = _per_cell(dict(visits.groupBy("cell").count().collect()), cells, rows_per_task)
+    parts = _per_cell(sizes, cells, rows_per_task)
+    own_lane, own_part = F.pmod(F.hash("transaction_id"), lanes), F.pmod(F.hash("fraud_id"), parts)
+    each_lane, each_part = (F.explode(F.sequence(F.lit(0), count - 1)) for count in (lanes, parts))
+    visitors = visits.withColumn("lane", own_lane).withColumn("part", each_part).groupBy("cell", "lane", "part")
+    hosts = residents.withColumn("part", own_part).withColumn("lane", each_lane).groupBy("cell", "lane", "part")
     candidates = visitors.cogroup(hosts).applyInArrow(
         lambda left, right: _search(left, right, k), "transaction_id bigint, fraud_id bigint, distance double"
     )

@@ -1,5 +1,6 @@
 """Following money from a transfer through further transfers to the cash-out."""
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,31 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import MICROS_PER_DAY, period_and_offset
 from tillwatch.workspace import staged
 
+MOVES_PER_LANE = 10_000
+
 _HOPS_PER_TABLE = 8
+_SENDER = ["nameorig", "period"]
+
+
+class Moves:
+    """The transfers and cash-outs, stored once by period. Those of a busy sender are spread over several lanes."""
+
+    def __init__(self, moves: DataFrame, moves_per_lane: int = MOVES_PER_LANE):
+        self._stored = staged(moves.hint("rebalance", "period"), folders=["period"])
+        lanes = self._stored.groupBy(_SENDER).agg(F.expr(f"ceil(count(*) / {moves_per_lane}) AS n_lanes"))
+        self._busy = staged(lanes.where("n_lanes > 1"))
+
+    def _in_lanes(self, rows: DataFrame, lane: str) -> DataFrame:
+        counted = rows.join(self._busy, _SENDER, "left").fillna(1, "n_lanes")
+        return counted.withColumn("lane", F.expr(lane)).drop("n_lanes")
+
+    def sent_by(self, senders: DataFrame, periods: Sequence[int]) -> DataFrame:
+        """Join rows with a ``nameorig`` and one of the ``periods`` to their moves. No other period is read."""
+        moves = self._in_lanes(self._stored.where(F.col("period").isin(periods)), "pmod(hash(transaction_id), n_lanes)")
+        return moves.join(self._in_lanes(senders, "explode(sequence(0, n_lanes - 1))"), [*_SENDER, "lane"]).drop("lane")
 
 
-def _next_hop(reached: DataFrame, moves: DataFrame) -> DataFrame:
+def _next_hop(reached: DataFrame, moves: Moves) -> DataFrame:
     """The moves that leave an account within one span after a start's money reached it.
 
     All arrivals of one start at one account collapse into two bounds per period: moves after the period's
@@ -26,7 +48,8 @@ def _next_hop(reached: DataFrame, moves: DataFrame) -> DataFrame:
     windows = arrivals.groupBy("start_id", "nameorig", F.col("due").alias("period")).agg(
         F.expr("min(opens) AS opens"), F.expr("max(closes) AS closes")
     )
-    following = moves.join(windows, ["nameorig", "period"]).where("offset > opens OR offset <= closes")
+    periods = arrivals.agg(F.collect_set("due")).first()[0]
+    following = moves.sent_by(windows, periods).where("offset > opens OR offset <= closes")
     return following.drop("nameorig", "opens", "closes")
 
 
@@ -36,8 +59,9 @@ def trace_funds(starts: DataFrame, payments: DataFrame, span_micros: int = MICRO
     A transfer or cash-out follows a transfer if it leaves that transfer's recipient strictly later, within the span.
     """
     columns = ("transaction_id", "type", "namedest", *period_and_offset("created_at", span_micros))
-    moves = payments.where("type IN ('TRANSFER', 'CASH_OUT') AND nameorig != ''").selectExpr("nameorig", *columns)
-    first = _next_hop(starts.selectExpr("transaction_id AS start_id", *columns), moves)
+    onward = payments.where("type IN ('TRANSFER', 'CASH_OUT') AND nameorig != ''")
+    moves = Moves(onward.selectExpr("nameorig", *columns))
+    first = _next_hop(staged(starts.selectExpr("transaction_id AS start_id", *columns)), moves)
     found = frontier = staged(first.withColumn("hops", F.lit(1)))
     for hops in count(2):
         if frontier.where("type = 'TRANSFER'").isEmpty():

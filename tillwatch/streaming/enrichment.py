@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,29 +20,48 @@ ENRICHED_SCHEMA = (
     "message_id bigint, namedest string, anomaly_score double, "
     "n_received bigint, n_received_fraud bigint, n_from_sender bigint"
 )
+ROWS_PER_BUCKET = 250_000
+
+_LANES = 64
+
+
+class KeyedCounts:
+    """Counts stored in buckets by a hash of their keys, so that a look-up reads only the buckets of the keys asked."""
+
+    def __init__(self, counts: DataFrame, keys: Sequence[str], rows_per_bucket: int):
+        self.keys = list(keys)
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(counts.count() // rows_per_bucket + 1))
+        dealt = counts.withColumn("bucket", self._bucket).repartition("bucket")
+        self._stored = staged(dealt.sortWithinPartitions("bucket", *keys), folders=["bucket"])
+
+    def buckets_for(self, rows: DataFrame) -> DataFrame:
+        """The part of the counts in which the rows' keys would be."""
+        needed = rows.agg(F.collect_set(self._bucket)).first()[0]
+        return self._stored.where(F.col("bucket").isin(needed)).drop("bucket")
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """The counts of the rows' keys, each copied to every ``lane`` that its key has among the rows."""
+        return self.buckets_for(rows).join(rows.select(*self.keys, "lane").distinct(), self.keys)
 
 
 class RecipientHistory:
     """The archive counted once, per recipient and per pair of accounts, so that no batch rereads it."""
 
-    def __init__(self, payments: DataFrame):
+    def __init__(self, payments: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET):
         by_pair = payments.where("namedest != ''").groupBy("namedest", "nameorig")
         pairs = staged(by_pair.agg(F.expr("count(*) AS n_from_sender"), F.expr("count_if(isfraud = 1) AS frauds")))
         received = [F.expr("sum(n_from_sender) AS n_received"), F.expr("sum(frauds) AS n_received_fraud")]
-        self._recipients = staged(pairs.groupBy("namedest").agg(*received))
-        self._pairs = pairs.where("nameorig != ''").drop("frauds")
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the counts to rows with ``namedest`` and ``nameorig``; they are 0 without a match.
-
-        The counts are first narrowed to the rows' accounts. While those are few, Spark broadcasts them, and
-        the large tables are only scanned.
-        """
-        enriched = rows
-        for counts, keys in ((self._recipients, ["namedest"]), (self._pairs, ["namedest", "nameorig"])):
-            narrowed = staged(counts.join(rows.select(*keys).distinct(), keys, "left_semi"))
-            enriched = enriched.join(narrowed, keys, "left")
-        return enriched.fillna(0, ["n_received", "n_received_fraud", "n_from_sender"])
+        self.recipients = KeyedCounts(pairs.groupBy("namedest").agg(*received), ["namedest"], rows_per_bucket)
+        named = pairs.where("nameorig != ''").drop("frauds")
+        self.pairs = KeyedCounts(named, ["namedest", "nameorig"], rows_per_bucket)
+
+    def attach(self, messages: DataFrame) -> DataFrame:
+        """Add the counts to messages with ``namedest`` and ``nameorig``; they are 0 without a match."""
+        # Joining by lane as well spreads the alerts of a hot recipient over many tasks.
+        enriched = rows = messages.withColumn("lane", F.expr(f"pmod(xxhash64(message_id), {_LANES})"))
+        for counts in (self.pairs, self.recipients):
+            enriched = enriched.join(counts.look_up(rows), [*counts.keys, "lane"], "left")
+        return enriched.drop("lane").fillna(0, ["n_received", "n_received_fraud", "n_from_sender"])
 
 
 def start_enrichment(

@@ -7,6 +7,7 @@ import pytest
 
 from tests.made_up import DAY, arrow_table, csv_line, frame, message, payload, request
 from tillwatch.cli import main
+from tillwatch.operators.messages import flagged
 from tillwatch.plans.catalog import all_queries
 from tillwatch.sources.history import HEADER
 from tillwatch.sources.models import NoModelError
@@ -40,7 +41,7 @@ def test_from_csv_exports_to_the_inspector(spark, site, tmp_path, capsys):
 def test_dead_letters_get_one_retry_and_reach_the_live_metrics(spark, site, model, tmp_path, capsys):
     site.models.add(model)
     messages = [message(1, payload(amount="54321.0"), 2 * DAY), message(2, "made-up junk", 2 * DAY)]
-    site.incoming.publish(frame(spark, "raw_messages", messages * 2), "twice")
+    site.incoming.relay(frame(spark, "raw_messages", messages * 2), "twice")
     for command, *options in (
         ["score", "--drain", "--deduplicate", "--rollover"],
         ["retry"],
@@ -50,6 +51,19 @@ def test_dead_letters_get_one_retry_and_reach_the_live_metrics(spark, site, mode
         main([command, str(tmp_path / "site"), *options], spark)
     assert "$54,321" in capsys.readouterr().out
     assert (site.predictions.read().count(), site.unrecoverable.read().count()) == (3, 1)
+    assert flagged(site.predictions.read()).count() == site.alerts.read().count() == site.alert_log.read().count() == 1
+
+
+def test_two_replays_lose_no_payment_and_a_retried_one_adds_none(spark, site, model, tmp_path):
+    site.models.add(model)
+    for key in ("a", "b", "a"):
+        (tmp_path / key).mkdir(exist_ok=True)
+        lines = [csv_line(nameorig=f"{key}{number}") for number in range(100)]
+        (tmp_path / key / "x.csv").write_text("\n".join([HEADER, *lines]))
+        main(["replay", str(tmp_path / "site"), "--history", str(tmp_path / key), "--key", key], spark)
+    main(["score", str(tmp_path / "site"), "--drain", "--deduplicate"], spark)
+    main(["archive", str(tmp_path / "site"), "--drain", "--log-alerts"], spark)
+    assert site.predictions.read().count() == site.archive.read().select("nameorig").distinct().count() == 200
 
 
 def test_every_query_is_documented():

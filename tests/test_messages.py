@@ -74,6 +74,24 @@ def test_request_fields_convert_or_fail(spark, name, accepted, refused):
     assert_same_rows(validate(requests).select("request_id", name, "errors"), expected)
 
 
+@pytest.mark.parametrize("extra", ["", ', "memo": null'], ids=["plain", "with an unrelated key"])
+def test_text_that_only_a_lax_parser_would_take_is_refused(spark, extra):
+    good = f"{payload()[:-1]}{extra}}}"
+    escapes = [f'{good}],"x":[1', f'{good}],"ended":true}} junk', f'],"found":[{good}', f"{good},{good}]}} junk"]
+    bare = [with_raw(key, number + extra) for key in ("amount", "other") for number in ("+INF", "-INF", "+Infinity")]
+    quoted = [with_raw("amount", f'"{number}"{extra}') for number in ("+INF", "-INF", "+Infinity", "\\u002bINF")]
+    harmless = [good, with_raw("note", f'"say \\" +INF"{extra}'), with_raw("other", f"-Infinity{extra}")]
+    verdicts = dict.fromkeys(escapes + bare, (["body"], "unreadable")) | dict.fromkeys(quoted, (["amount"], "missing"))
+    messages = frame(spark, "raw_messages", [message(n, text) for n, text in enumerate([*verdicts, *harmless])])
+
+    expected = [(text, None, True) for text in verdicts] + [(text, 10.0, False) for text in harmless]
+    assert_same_rows(decode(messages).select("payload", "amount", "corrupt"), expected)
+    refused = validate(messages, "payload").where("NOT accepted").select("payload", "errors")
+    assert_same_rows(refused, [(text, errors) for text, (errors, _) in verdicts.items()])
+    letters = dead_letters(decode(messages)).select("payload", "reason")
+    assert_same_rows(letters, [(text, reason) for text, (_, reason) in verdicts.items()])
+
+
 def test_defaults_apply_to_absent_keys_only(spark):
     bodies = [payload(without=("step", "isfraud")), payload(without=("amount", "type"), isfraud=None), "[]", None]
     checked = validate(frame(spark, "api_requests", [request(n, body) for n, body in enumerate(bodies)]))

@@ -1,7 +1,9 @@
 """Batch tables, the alert log, the archive and the model store."""
 
 import uuid
+from functools import partial
 from types import SimpleNamespace
+from unittest.mock import MagicMock, call
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -9,14 +11,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.made_up import DAY, frame, log_row, message, payload, payment
+from tests.made_up import DAY, SUSPICIOUS, frame, log_row, message, payload, payment
 from tillwatch import workspace
 from tillwatch.jobs.log_upkeep import compact, rescore
+from tillwatch.operators.log_rows import with_log_ids
 from tillwatch.plans import alert_log, sql
 from tillwatch.plans.inputs import log_in, payments_in
-from tillwatch.sources.alert_log import FolderAlertLog
+from tillwatch.sources.alert_log import FolderAlertLog, UnknownLayoutError
 from tillwatch.sources.database_log import DatabaseAlertLog
+from tillwatch.sources.files import SharedPath
 from tillwatch.sources.models import ModelStore, NoModelError, active_model
+from tillwatch.sources.site import Site
 from tillwatch.sources.topics import from_kafka_records, to_kafka_records
 
 
@@ -28,6 +33,12 @@ def new_alerts(spark, links, **fields):
     return frame(spark, "fraud_logs", [log_row(0, link, **fields) for link in links]).drop("id", "created_at")
 
 
+def memory_database(spark, tmp_path):
+    """The URL of a new database in Spark's bundled Derby, inside this JVM's memory."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 def test_a_batch_is_stored_once_wholly_or_not_at_all(spark, site, tmp_path):
     table = site.table("numbers", "id bigint")
     table.append(spark.range(3), "a-1")
@@ -43,13 +54,23 @@ def test_a_batch_is_stored_once_wholly_or_not_at_all(spark, site, tmp_path):
         table.append(spark.range(1), "../elsewhere")
 
 
+def test_an_append_lists_no_earlier_batch_and_still_knows_all_their_keys(spark, site, monkeypatch):
+    listed, last_name = [], SharedPath.last_name
+    monkeypatch.setattr("tillwatch.sources.batches.BATCHES_PER_VOLUME", 2)
+    monkeypatch.setattr(SharedPath, "last_name", lambda path, glob: listed.append(str(path)) or last_name(path, glob))
+    for number in [*range(6), *range(6)]:
+        site.table("numbers", "id bigint").append(spark.range(number, number + 1, numPartitions=1), f"key-{number}")
+    assert all("/_drafts/" in path for path in listed)
+    assert_same_rows(site.table("numbers", "id bigint").read(), [(number,) for number in range(6)])
+    assert rows_of(site.table("numbers", "id bigint").read_batch("key-2")) == [(2,)]
+
+
 @pytest.fixture(params=["folder", "database"])
 def open_log(request, spark, tmp_path):
-    """Opens the same log again on every call. The database is Spark's bundled Derby, inside this JVM's memory."""
+    """Opens the same log again on every call."""
     if request.param == "folder":
         return lambda: FolderAlertLog(spark, tmp_path / "log")
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    url = memory_database(spark, tmp_path)
     return lambda: DatabaseAlertLog(spark, url, "fraud_logs")
 
 
@@ -66,6 +87,44 @@ def test_log_ids_continue_across_batches_and_reopenings(spark, open_log):
     assert times[0] == times[1] == times[2] < times[3]
 
 
+def test_small_and_large_batches_get_the_same_ids(spark, many_partitions):
+    rows = new_alerts(spark, [None, *(number * 37 % 50 for number in range(200))])
+    assert_same_rows(with_log_ids(rows, 10, size=201).rows, with_log_ids(rows, 10).rows)
+
+
+@pytest.mark.parametrize("kind", ["folder", "database"])
+@pytest.mark.parametrize("lacking", ["transaction_id", "model_version", "anomaly_score"])
+def test_an_older_log_is_taken_over_and_an_unknown_one_refused(spark, tmp_path, kind, lacking):
+    rows = frame(spark, "fraud_logs", [log_row(4, 40, model_version="old")])
+    older = rows.drop(lacking).withColumnsRenamed({"created_at": "processed_at"} if lacking == "model_version" else {})
+    if kind == "folder":
+        older.write.parquet(path := str(tmp_path / "log"))
+        open_older, as_stored = partial(FolderAlertLog, spark, path), partial(spark.read.parquet, path)
+    else:
+        older.toDF(*map(str.upper, older.columns)).write.jdbc(url := memory_database(spark, tmp_path), "fraud_logs")
+        open_older = partial(DatabaseAlertLog, spark, url, "fraud_logs")
+        as_stored = partial(spark.read.jdbc, url, "fraud_logs")
+
+    if lacking == "anomaly_score":
+        with pytest.raises(UnknownLayoutError):
+            open_older()
+        assert_same_rows(as_stored(), older)
+    else:
+        open_older().append(new_alerts(spark, [50], model_version="new"), "batch", size=1)
+        log = open_older().read()
+        assert_same_rows(log.where("id = 4"), rows.withColumn(lacking, F.expr(f"nullif({lacking}, {lacking})")))
+        assert_same_rows(log.where("id != 4").select("id", "transaction_id", "model_version"), [(5, 50, "new")])
+
+
+def test_a_message_id_is_never_mistaken_for_a_transaction_id(spark, site, model):
+    site.archive.start_from(frame(spark, "payments", [payment(5)]))
+    site.archive.merge(frame(spark, "raw_messages", [message(5, payload(amount=SUSPICIOUS))]), "batch")
+    site.alert_log.append(new_alerts(spark, [5]), "of-the-payment", size=1)
+    site.alert_log.append(new_alerts(spark, [5]).withColumn("message_id", F.expr("5L")), "of-the-message", size=1)
+    rescored = rescore(site.alert_log, site.archive.read(), model).select("id", "is_predicted_fraud", "action")
+    assert_same_rows(rescored, [(1, False, "updated"), (2, True, "updated")])
+
+
 def test_a_failed_append_leaves_nothing_and_can_be_retried(spark, open_log, monkeypatch, many_partitions):
     log, rows = open_log(), new_alerts(spark, range(40))
     with monkeypatch.context() as patch:
@@ -157,10 +216,25 @@ def test_a_missing_or_half_written_version_is_never_loaded(spark, tmp_path, mode
     assert active_model(store.table()).version == "whole"
 
 
-def test_kafka_records_carry_the_id_as_their_key(spark):
-    sent = to_kafka_records(frame(spark, "raw_messages", [message(7, "é")])).union(spark.sql("SELECT NULL, '{}'"))
-    records = sent.selectExpr("binary(key)", "binary(value)", "2 AS partition", "1L AS offset", "now() AS timestamp")
-    assert_same_rows(from_kafka_records(records).drop("sent_at"), [(7, 2, "é"), (2**16 + 2, 2, "{}")])
+def test_kafka_records_carry_their_source_as_the_key_and_get_their_position_as_id(spark):
+    sent = to_kafka_records(spark.sql("SELECT * FROM VALUES (7, 'é'), (NULL, '{}') AS sent(source_id, payload)"))
+    records = sent.selectExpr("binary(key)", "binary(value)", "2 partition", "length(value) offset", "now() timestamp")
+    assert_same_rows(from_kafka_records(records).drop("sent_at"), [(2**16 + 2, 2, "é", 7), (2**17 + 2, 2, "{}", None)])
+
+
+def test_a_site_passes_its_options_to_the_kafka_connector():
+    # No broker is involved: the session is a stand-in that records its calls, and the server's name is made up.
+    session, messages = MagicMock(), MagicMock()
+    secure = {"kafka.security.protocol": "SSL"}
+    topic = Site(session, "unused", "broker:9092", max_bytes_per_trigger=2560, kafka_options=secure).incoming
+    topic.publish(messages, "key"), topic.read(), topic.stream(), topic.follow("unused")
+
+    common, name = {"kafka.bootstrap.servers": "broker:9092", **secure}, "raw_transactions"
+    messages.selectExpr().write.assert_has_calls(call.format("kafka").options(**common, topic=name).save().call_list())
+    session.read.assert_has_calls(call.format("kafka").options(**common, subscribe=name).load().call_list())
+    for start in ("earliest", "latest"):
+        options = {**common, "subscribe": name, "startingOffsets": start, "maxOffsetsPerTrigger": 10}
+        session.readStream.assert_has_calls(call.format("kafka").options(**options).load().call_list())
 
 
 def test_scratch_folders_lie_below_the_shared_checkpoint_folder(spark):

@@ -3,32 +3,44 @@
 import json
 import time
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.comparison import (
+    assert_matches_sql,
+    assert_same_rows,
+    largest_task_share,
+    partition_filters,
+    rows_of,
+    run_sql,
+)
 from tests.made_up import DAY, INF, SUSPICIOUS, frame, message, payload, request
 from tillwatch.jobs.intake import run_system
 from tillwatch.operators.series import SERIES_SCHEMA
 from tillwatch.plans import monitoring, sql, streams
 from tillwatch.plans.inputs import draining, models_in
 from tillwatch.schema import PREDICTION_FIELDS
+from tillwatch.sources.site import Site
 from tillwatch.sources.tables import read_table, table_path
 from tillwatch.sources.topics import replay_capture
 from tillwatch.streaming import metrics
+from tillwatch.streaming.archiving import start_archiving
 from tillwatch.streaming.audit import deliveries_per_message
+from tillwatch.streaming.enrichment import RecipientHistory
 from tillwatch.streaming.monitor import start_series, tail
-from tillwatch.streaming.routing import Outputs, first_deliveries, start_rolling_scoring, start_scoring
+from tillwatch.streaming.routing import Outputs, start_rolling_scoring, start_scoring
 from tillwatch.streaming.runner import LiveTable, Runner
+from tillwatch.workspace import session_settings
 
 ALERT = payload(amount=SUSPICIOUS)
 
 
 def send(spark, topic, key, *messages):
-    topic.publish(frame(spark, "raw_messages", list(messages)), key)
+    topic.relay(frame(spark, "raw_messages", list(messages)), key)
 
 
 def caught_up(site, metric):
@@ -120,7 +132,7 @@ def test_sketches_pass_over_dirty_predictions(spark, awkward_data):
 def test_the_series_continues_over_batches_and_restarts(spark, site, awkward_data):
     series, captured = site.table("series", SERIES_SCHEMA), read_table(spark, awkward_data, "prediction_messages")
     for first, last in [(0, 1003), (1004, 1010), (1011, 10**6)]:
-        site.predictions.publish(captured.where(F.col("message_id").between(first, last)), f"from-{first}")
+        site.predictions.relay(captured.where(F.col("message_id").between(first, last)), f"from-{first}")
         start_series(site.predictions.stream(), series, draining(site)).awaitTermination()
     assert_matches_sql(series.read(), monitoring.STREAM_MONITOR_SQL, awkward_data)
 
@@ -189,11 +201,78 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, site, model):
 
 
 def test_redeliveries_are_recognized_after_a_restart_and_late_messages_kept(spark, site, model):
+    outputs = Outputs(site.predictions)
     for key, rows in enumerate([[message(1, ALERT)] * 2, [message(1, ALERT), message(2, ALERT, -400 * DAY)]]):
         send(spark, site.incoming, str(key), *rows)
-        messages = first_deliveries(site.incoming.stream())
-        start_scoring(messages, model, Outputs(site.predictions), draining(site)).awaitTermination()
-    assert_same_rows(site.predictions.read().select("message_id"), [(1,), (2,)])
+        query = start_scoring(site.incoming.stream(), model, outputs, draining(site), deduplicate=True)
+        query.awaitTermination()
+    assert_same_rows(site.predictions.read().select("source_id"), [(1,), (2,)])
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+
+
+def test_a_limit_per_trigger_defers_a_backlog_and_drops_none_of_it(spark, tmp_path, model):
+    site = Site(spark, tmp_path, max_bytes_per_trigger=1)
+    for number in range(3):
+        send(spark, site.incoming, str(number), message(number, ALERT))
+    query = start_scoring(site.incoming.stream(), model, Outputs(site.predictions), draining(site))
+    query.awaitTermination()
+    assert (query.lastProgress.batchId, site.predictions.read().count()) == (2, 3)
+
+
+def test_the_banner_shows_the_last_alert_to_arrive_whatever_its_request_id(spark, site, model):
+    for key, number, amount in (("first", 900, 70_000.0), ("second", 5, 80_000.0)):
+        run_system(frame(spark, "api_requests", [request(number, payload(amount=amount))]), key, model, site)
+    assert caught_up(site, metrics.banner(site.predictions.stream())).first().amount_text == "$80,000"
+
+
+def test_several_producers_share_a_topic_in_order_of_arrival(spark, awkward_data):
+    lines = sql.HISTORY.replace("SELECT file_name, TRY", "SELECT file_name, line_no, TRY")
+    requests = f"(SELECT request_id, received_at, {sql.FIELDS} FROM {sql.REQUESTS} WHERE accepted)"
+    history, accepted = (
+        rows_of(run_sql(f"SELECT nameorig, amount, score, alert FROM {sql.scored(rows)} ORDER BY {by}", awkward_data))
+        for rows, by in ((lines, "file_name, line_no"), (requests, "received_at, request_id"))
+    )
+    runs = [(run_no, *row) for run_no, rows in enumerate([history, accepted, history], 1) for row in rows]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        found = streams.shared_topic_intake(spark, awkward_data)
+    assert_same_rows(found.drop("topic_position"), [(seq, *row) for seq, row in enumerate(runs, 1)])
+    assert found.select("topic_position").distinct().count() == len(runs)
+
+
+def test_every_new_alert_links_to_its_own_archived_message(spark, awkward_data):
+    found = streams.stream_archive_and_log(spark, awkward_data)
+    statement = f"""
+        SELECT id, fraud_logs.amount, anomaly_score, payments.created_at IS NOT NULL, NULL, nameorig, payments.amount
+        FROM fraud_logs LEFT JOIN payments USING (transaction_id) UNION ALL
+        SELECT NULL, amount, score, true, message_id, nameorig, amount
+        FROM {sql.scored(sql.DISTINCT_INCOMING)} WHERE alert"""
+    compared = ["earlier_id", "logged_amount", "anomaly_score", "matched", "message_id", "nameorig", "amount"]
+    assert_same_rows(found.select(compared), run_sql(statement, awkward_data))
+
+
+def test_archive_and_log_agree_after_a_failure_between_them_and_a_second_feed(spark, site, model, monkeypatch):
+    def run(checkpoint):
+        runner = Runner(site.checkpoint(checkpoint), interval=None)
+        start_archiving(site.incoming.stream(), model, site.archive, site.alert_log, runner).awaitTermination()
+
+    send(spark, site.incoming, "only", message(7, payload()), message(8, ALERT), message(8, ALERT))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up outage"):
+        patch.setattr(site.alert_log, "append", Mock(side_effect=ConnectionError("made-up outage")))
+        run("first")
+    run("first")
+    run("second")
+    assert_same_rows(site.archive.read().select("transaction_id", "message_id"), [(1, 7), (2, 8)])
+    assert_same_rows(site.alert_log.read().select("id", "transaction_id"), [(1, 2)])
+
+
+def test_enrichment_reads_only_its_buckets_and_spreads_a_hot_recipient(spark):
+    names = "if(id % 3 = 0, 'HUB', 'M' || id) AS namedest", "'C1' AS nameorig"
+    history = RecipientHistory(spark.range(300).selectExpr(*names, "0 AS isfraud"), rows_per_bucket=20)
+    alerts = spark.range(3000).selectExpr("id AS message_id", "'HUB' AS namedest", "'C1' AS nameorig")
+    read = history.recipients.buckets_for(alerts)
+    assert "bucket" in partition_filters(read) and read.count() < 50
+    assert_same_rows(history.attach(alerts).select("n_received", "n_from_sender").distinct(), [(100, 100)])
+    assert largest_task_share(spark, lambda: history.attach(alerts)) < 0.3
 
 
 def test_a_new_model_takes_over_without_a_restart(spark, site, empty_data):
@@ -209,7 +288,7 @@ def test_a_new_model_takes_over_without_a_restart(spark, site, empty_data):
         query.processAllAvailable()
     finally:
         query.stop()
-    versions = {row.message_id: json.loads(row.payload)["model_version"] for row in site.predictions.read().collect()}
+    versions = {row.source_id: json.loads(row.payload)["model_version"] for row in site.predictions.read().collect()}
     assert versions == {1: "old", 2: "b", 3: "old", 4: None}
 
 

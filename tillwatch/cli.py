@@ -19,11 +19,12 @@ from tillwatch.schema import ALERT_THRESHOLD, REQUEST_SCHEMA
 from tillwatch.session import build_session
 from tillwatch.sources.alert_log import FolderAlertLog
 from tillwatch.sources.models import active_model
-from tillwatch.sources.site import Site
+from tillwatch.sources.site import MAX_BYTES_PER_TRIGGER, Site
 from tillwatch.sources.tables import TABLE_SCHEMAS
 from tillwatch.streaming import metrics
+from tillwatch.streaming.archiving import start_archiving
 from tillwatch.streaming.monitor import IDLE_SECONDS, tail
-from tillwatch.streaming.routing import Outputs, first_deliveries, start_rolling_scoring, start_scoring
+from tillwatch.streaming.routing import Outputs, start_rolling_scoring, start_scoring
 from tillwatch.streaming.runner import DEFAULT_INTERVAL, LiveTable, Runner
 
 _METRICS = {
@@ -34,7 +35,12 @@ _METRICS = {
     "percentiles": metrics.hourly_percentiles,
     "senders": metrics.sender_records,
 }
+_SITE_OPTIONS = ("kafka", "kafka-option", "database", "max-batch-bytes")
 _OPTIONS = {
+    "kafka": {"help": "bootstrap servers, to keep the topics in Kafka"},
+    "kafka-option": {"nargs": 2, "action": "append", "default": [], "help": "name and value of a connector option"},
+    "database": {"help": "JDBC URL, to keep the alert log in a database"},
+    "max-batch-bytes": {"type": int, "default": MAX_BYTES_PER_TRIGGER, "help": "how much a stream takes at a time"},
     "history": {"nargs": "+", "required": True, "help": "folders of CSV exports; the first that has any is read"},
     "requests": {"required": True, "help": "Parquet table of payment requests"},
     "payments": {"help": "Parquet table of payments, to use instead of the installation's archive"},
@@ -44,6 +50,8 @@ _OPTIONS = {
     "save-as": {"help": "name of the new model version"},
     "day": {"type": date.fromisoformat, "help": "UTC day to run for; the archive's latest by default"},
     "thorough": {"action": "store_true", "help": "take enough steps to converge even on little data"},
+    "max-alert-rate": {"type": float, "default": 1.0, "help": "refuse a model that flags more of the normal payments"},
+    "log-alerts": {"action": "store_true", "help": "also score the new payments, and log their alerts"},
     "threshold": {"type": float, "default": ALERT_THRESHOLD, "help": "flag scores strictly above this"},
     "interval": {"default": DEFAULT_INTERVAL, "help": "how often the stream looks for input"},
     "drain": {"action": "store_true", "help": "stop once the stream has caught up"},
@@ -96,7 +104,8 @@ def retrain(site: Site, arguments: Namespace) -> None:
 def daily(site: Site, arguments: Namespace) -> None:
     """Retrain on the archive if the day brought enough payments."""
     payments = _payments(site, arguments.payments) if arguments.payments else site.archive.read()
-    print(retraining.run_daily(payments, site, arguments.day, settings=_settings(arguments)))
+    settings, limit = _settings(arguments), arguments.max_alert_rate
+    print(retraining.run_daily(payments, site, arguments.day, settings=settings, max_alert_rate=limit))
 
 
 def replay(site: Site, arguments: Namespace) -> None:
@@ -118,13 +127,8 @@ def score(site: Site, arguments: Namespace) -> None:
     """Score the incoming topic and deliver predictions, alerts, log rows and dead letters."""
     model, runner = _model(site, arguments), _runner(site, intake.SCORING_STREAM, arguments)
     messages = site.incoming.follow(runner.checkpoint) if arguments.only_new else site.incoming.stream()
-    if arguments.deduplicate:
-        messages = first_deliveries(messages)
-    if arguments.rollover:
-        query = start_rolling_scoring(messages, site.models.table, Outputs.of(site), runner, arguments.threshold)
-    else:
-        query = start_scoring(messages, model, Outputs.of(site), runner, arguments.threshold)
-    query.awaitTermination()
+    start, models = (start_rolling_scoring, site.models.table) if arguments.rollover else (start_scoring, model)
+    start(messages, models, Outputs.of(site), runner, arguments.threshold, arguments.deduplicate).awaitTermination()
 
 
 def retry(site: Site, arguments: Namespace) -> None:
@@ -141,7 +145,11 @@ def archive(site: Site, arguments: Namespace) -> None:
     """Store each message of the incoming topic once in the archive."""
     if arguments.start_from:
         site.archive.start_from(_payments(site, arguments.start_from))
-    _runner(site, "archive", arguments).start(site.incoming.stream(), site.archive.merge).awaitTermination()
+    messages, runner = site.incoming.stream(), _runner(site, "archive", arguments)
+    if arguments.log_alerts:
+        start_archiving(messages, _model(site, arguments), site.archive, site.alert_log, runner).awaitTermination()
+    else:
+        runner.start(messages, site.archive.merge).awaitTermination()
 
 
 def monitor(site: Site, arguments: Namespace) -> None:
@@ -174,21 +182,21 @@ def compact(site: Site, arguments: Namespace) -> None:
 
 def rescore(site: Site, arguments: Namespace) -> None:
     """Merge a model's verdicts on the archive into the alert log."""
-    payments = _payments(site, arguments.payments) if arguments.payments else site.archive.as_logged()
+    payments = _payments(site, arguments.payments) if arguments.payments else site.archive.read()
     log_upkeep.rescore(_folder_log(site), payments, _model(site, arguments)).groupBy("action").count().show()
 
 
 _JOBS: dict[Callable[[Site, Namespace], None], tuple[str, ...]] = {
     init: (),
     retrain: ("history", "save-as", "thorough"),
-    daily: ("payments", "day", "thorough"),
+    daily: ("payments", "day", "thorough", "max-alert-rate"),
     replay: ("history", "key"),
     backfill: ("history", "key", "version"),
     ingest: ("requests", "key"),
     score: ("version", "threshold", "interval", "drain", "only-new", "deduplicate", "rollover"),
     retry: ("version",),
     run: ("requests", "key", "version"),
-    archive: ("start-from", "interval", "drain"),
+    archive: ("start-from", "log-alerts", "version", "interval", "drain"),
     monitor: ("interval", "idle-seconds"),
     watch: ("metric", "interval", "drain"),
     report: (),
@@ -204,9 +212,7 @@ def _parser() -> ArgumentParser:
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("root", help="the installation's folder, on storage that all executors share")
-        command.add_argument("--kafka", help="bootstrap servers, to keep the topics in Kafka")
-        command.add_argument("--database", help="JDBC URL, to keep the alert log in a database")
-        for option in options:
+        for option in (*_SITE_OPTIONS, *options):
             command.add_argument(f"--{option}", **_OPTIONS[option])
     commands.add_parser("queries", help="List the ready-made queries.")
     query = commands.add_parser("query", help="Run a ready-made query over a folder of tables.")
@@ -231,4 +237,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         else:
             result.show()
     else:
-        arguments.job(Site(spark or build_session(), arguments.root, arguments.kafka, arguments.database), arguments)
+        places = arguments.root, arguments.kafka, arguments.database
+        site = Site(spark or build_session(), *places, arguments.max_batch_bytes, dict(arguments.kafka_option))
+        arguments.job(site, arguments)

@@ -1,24 +1,33 @@
 """Strict reading of JSON objects with Spark's own parser.
 
 ``from_json`` ignores whatever follows the first value and cannot tell ``{}`` from text that is not
-JSON. So the text is parsed inside an envelope whose last key is reached only if the text was exactly
-one well-formed value.
+JSON. So the text is parsed as the first element of an array whose second element is an end mark. The
+mark is in its place only if the text was exactly one well-formed value, and no text can forge it,
+since its key is drawn at random.
 
 Members read as ``variant`` keep their JSON type and tell a null from an absent key. The functions here
 return SQL text, because they are applied to every field of a record.
 """
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterable, Mapping
 
 from tillwatch.functions.columns import let
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'misfit')"
+_FOUND, _ENDED = (f"k{uuid.uuid4().hex[-12:]}" for _ in range(2))
 
 
 def _parse_envelope(text: str, members: Mapping[str, str]) -> str:
-    struct = ", ".join(f"{key} {sql_type}" for key, sql_type in members.items())
-    schema = f"found array<struct<{struct}>>, ended boolean, misfit string"
-    return f"""from_json(concat('{{"found":[', {text}, '],"ended":true}}'), '{schema}', {_OPTIONS})"""
+    struct = ", ".join(f"{key} {sql_type}" for key, sql_type in {**members, _ENDED: "boolean"}.items())
+    wrapped = f"""concat('{{"{_FOUND}":[', {text}, ',{{"{_ENDED}":true}}]}}')"""
+    return f"from_json({wrapped}, '{_FOUND} array<struct<{struct}>>, misfit string', {_OPTIONS})"
+
+
+def _has_lax_infinity(text: str) -> str:
+    """True if a bare +INF, -INF or +Infinity stands outside the strings. Spark's parser takes those for numbers."""
+    bare = rf"""regexp_replace({text}, r'"(?:[^"\\]++|\\.)*+"', '') RLIKE r'INF|\+I'"""
+    return f"((contains({text}, 'INF') OR contains({text}, '+I')) AND {bare})"
 
 
 def over_object(text: str, members: Mapping[str, str], name: str, result: str) -> str:
@@ -30,15 +39,20 @@ def over_object(text: str, members: Mapping[str, str], name: str, result: str) -
     """
     envelope = f"{name}_envelope"
     # Spark passes off a syntax error inside a value as a misfit. Reading no member at all brings it out.
-    well_formed = f"NOT {has_misfit(name)} OR {_parse_envelope(text, {})}.found IS NOT NULL"
-    is_object = f"{envelope}.ended AND size({envelope}.found) = 1 AND ({well_formed})"
-    found = f"if({is_object}, get({envelope}.found, 0), NULL)"
+    well_formed = f"{envelope}.misfit IS NULL OR {_parse_envelope(text, {})}.{_FOUND} IS NOT NULL"
+    is_one_value = f"size({envelope}.{_FOUND}) = 2 AND get({envelope}.{_FOUND}, 1).{_ENDED}"
+    found = f"if({is_one_value} AND ({well_formed}) AND NOT {_has_lax_infinity(text)}, {envelope}.{_FOUND}[0], NULL)"
     return let(envelope, _parse_envelope(text, members), let(name, found, result))
 
 
-def has_misfit(name: str) -> str:
-    """True if the parser met a value in the object that it could not read as the type asked for."""
-    return f"({name}_envelope.misfit IS NOT NULL)"
+def is_doubtful(name: str, doubles: Iterable[str]) -> str:
+    """True if typed reading of the object cannot be trusted, so that its JSON types have to be examined.
+
+    That is so if a value did not fit its type, and if one of the ``doubles`` is infinite: the parser also takes
+    strings like "+INF" for that.
+    """
+    infinite = [f"abs({name}.{key}) <=> double('Infinity')" for key in doubles]
+    return f"({' OR '.join([f'{name}_envelope.misfit IS NOT NULL', *infinite])})"
 
 
 def is_given(member: str) -> str:

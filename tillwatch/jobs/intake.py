@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import is_finite
 from tillwatch.model.detector import Detector
-from tillwatch.operators.messages import encode
+from tillwatch.operators.messages import encode, with_source
 from tillwatch.operators.requests import validate
 from tillwatch.operators.scoring import score, with_version
-from tillwatch.schema import NUMBERS, PREDICTION_FIELDS
+from tillwatch.schema import NUMBERS
 from tillwatch.sources.batches import BatchTable
 from tillwatch.sources.history import read_history
 from tillwatch.sources.site import Site
@@ -26,46 +26,43 @@ SCORING_STREAM = "scoring"
 
 
 def ingest(requests: DataFrame, key: str, topic: Topic, refused: BatchTable) -> None:
-    """Publish the accepted requests under their ids, and keep the others with their body and failing fields."""
+    """Publish the accepted requests in order of receipt, and keep the others with their body and failing fields."""
     with cached(validate(requests).withColumn("body", F.expr("if(accepted, NULL, body)"))) as checked:
-        accepted = checked.where("accepted").withColumnsRenamed({"request_id": "message_id", "received_at": "sent_at"})
-        topic.publish(encode(accepted), key)
+        accepted = checked.where("accepted").orderBy("received_at", "request_id")
+        topic.publish(encode(accepted.withColumnRenamed("received_at", "sent_at"), "request_id"), key, in_order=True)
         refused.append(checked.where("NOT accepted"), key)
 
 
 def publish_payments(payments: DataFrame, key: str, topic: Topic) -> None:
-    """Publish archived payments under their transaction ids."""
-    topic.publish(encode(payments.withColumnsRenamed({"transaction_id": "message_id", "created_at": "sent_at"})), key)
-
-
-def _history_messages(spark: SparkSession, locations: Sequence[object]) -> DataFrame:
-    return read_history(spark, locations).drop("file_name").withColumn("message_id", F.monotonically_increasing_id())
+    """Publish archived payments with their transaction ids."""
+    topic.publish(encode(payments.withColumnRenamed("created_at", "sent_at"), "transaction_id"), key)
 
 
 def publish_history(spark: SparkSession, locations: Sequence[object], key: str, topic: Topic) -> None:
-    """Publish every well-formed line of the CSV history, as fast as the cluster can."""
-    topic.publish(encode(_history_messages(spark, locations)), key)
+    """Publish every well-formed line of the CSV history in its order, as fast as the cluster can."""
+    topic.publish(encode(read_history(spark, locations, in_order=True)), key, in_order=True)
 
 
 def score_history(
     spark: SparkSession, locations: Sequence[object], key: str, model: Detector, outputs: Outputs
 ) -> None:
-    """Score and deliver the CSV history as one batch, without the detour through the incoming topic."""
-    scored = with_version(score(_history_messages(spark, locations), model), model.version)
-    deliver(scored, key, outputs._replace(dead_letters=None))
+    """Score and deliver the CSV history as one batch. Its lines were never messages, so their alerts have no link."""
+    lines = read_history(spark, locations).selectExpr("* EXCEPT (file_name)", "bigint(NULL) AS message_id")
+    deliver(with_version(score(lines, model), model.version), key, outputs._replace(dead_letters=None))
 
 
-def retry_dead_letters(letters: DataFrame, key: str, model: Detector, predictions: Topic, rest: BatchTable) -> None:
-    """Read each distinct dead letter by the request rules; publish those that become scorable and keep the rest."""
-    checked = validate(letters.distinct(), "payload").withColumn("recovered", F.col("accepted") & is_finite(*NUMBERS))
-    with cached(checked):
-        predictions.publish(encode(score(checked.where("recovered"), model), PREDICTION_FIELDS), key)
-        rest.append(checked.where("NOT recovered"), key)
+def retry_dead_letters(letters: DataFrame, key: str, model: Detector, outputs: Outputs, rest: BatchTable) -> None:
+    """Read each distinct dead letter by the request rules; deliver those that become scorable and keep the rest."""
+    checked = validate(with_source(letters).distinct(), "payload")
+    with cached(checked.withColumn("recovered", F.col("accepted") & is_finite(*NUMBERS))) as judged:
+        scored = with_version(score(judged.where("recovered"), model), model.version)
+        deliver(scored, key, outputs._replace(dead_letters=None))
+        rest.append(judged.where("NOT recovered"), key)
 
 
 def retry_new_dead_letters(site: Site, model: Detector) -> None:
     """Retry the dead letters that have come in since the last call. A stream's checkpoint remembers which those are."""
-    retry = partial(retry_dead_letters, model=model, predictions=site.predictions, rest=site.unrecoverable)
+    retry = partial(retry_dead_letters, model=model, outputs=Outputs.of(site), rest=site.unrecoverable)
     Runner(site.checkpoint("retry"), interval=None).start(site.dead_letters.stream(), retry).awaitTermination()
 
 

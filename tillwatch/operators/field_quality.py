@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import once
-from tillwatch.functions.json_objects import has_misfit, strictly_as
+from tillwatch.functions.json_objects import strictly_as
 from tillwatch.functions.times import utc_day
-from tillwatch.operators.messages import over_members, over_typed
+from tillwatch.operators.messages import over_members, over_typed, typed_is_doubtful
 from tillwatch.schema import PAYMENT_COLUMNS, PAYMENT_FIELDS, Field
 
 # The letter that stands for each state in a message's profile, and the column that counts it.
@@ -28,7 +28,7 @@ def _profile() -> Column:
         for field in PAYMENT_FIELDS
     )
     examined = over_members("payload", f"concat({', '.join(map(_state, PAYMENT_FIELDS))})")
-    profile = f"""CASE WHEN {all_good} AND NOT {has_misfit("typed")} THEN repeat('g', {len(PAYMENT_FIELDS)})
+    profile = f"""CASE WHEN {all_good} AND NOT {typed_is_doubtful()} THEN repeat('g', {len(PAYMENT_FIELDS)})
         WHEN typed IS NOT NULL THEN {examined} END"""
     return once(F.expr(over_typed("payload", profile)))
 

@@ -18,9 +18,14 @@ _SMALL_BATCH = 5_000
 
 
 def as_log_rows(scored: DataFrame, link: str = "transaction_id") -> DataFrame:
-    """What the log keeps of a verdict. The column ``link`` becomes the row's ``transaction_id``."""
-    flag = "is_fraud_prediction AS is_predicted_fraud"
-    return scored.selectExpr(f"{link} AS transaction_id", "amount", "anomaly_score", flag, "model_version")
+    """What the log keeps of a verdict: ``link`` as the row's ``transaction_id``, and any ``message_id``."""
+    verdict = ["amount", "anomaly_score", "is_fraud_prediction AS is_predicted_fraud", "model_version"]
+    return scored.selectExpr(f"{link} AS transaction_id", *verdict, *{"message_id"}.intersection(scored.columns))
+
+
+def with_message_id(rows: DataFrame) -> DataFrame:
+    """Give rows that did not come from messages a null ``message_id``."""
+    return rows if "message_id" in rows.columns else rows.selectExpr("*", "bigint(NULL) AS message_id")
 
 
 def with_log_ids(rows: DataFrame, after: int, size: int | None = None) -> Numbered:
@@ -52,21 +57,32 @@ def with_linked(log: DataFrame, others: DataFrame, name: str) -> DataFrame:
 def merge_verdicts(log: DataFrame, highest_id: int, payments: DataFrame, model: Detector) -> DataFrame:
     """The log after rescoring the payments, with each row's ``action`` and its ``earlier_id``.
 
-    Rows that link to a scorable payment are 'updated', all others 'kept', and new alerts 'inserted'.
+    Rows that link to a scorable payment are 'updated', all others 'kept', and new alerts 'inserted'. What came as a
+    message is known on both sides by its ``message_id``, and all else by its ``transaction_id``. The two kinds of id
+    never match each other, even where their numbers are equal.
     """
-    verdicts = staged(as_log_rows(with_version(score(scorable(payments), model), model.version)))
+
+    def keyed(rows: DataFrame, unlinked: str = "NULL") -> DataFrame:
+        kind = "CASE WHEN message_id IS NOT NULL THEN 'message' WHEN transaction_id IS NOT NULL THEN 'payment' END"
+        link = f"struct(coalesce({kind}, 'none') AS kind, coalesce(message_id, transaction_id, {unlinked}) AS number)"
+        return with_message_id(rows).withColumn("link", F.expr(link))
+
+    verdicts = staged(keyed(as_log_rows(with_version(score(scorable(payments), model), model.version))))
+    # Rows without any link are spread by their own id instead of meeting in one task.
+    log = keyed(log, unlinked="id")
     revised = ("anomaly_score", "is_predicted_fraud", "model_version")
-    earlier = with_linked(log, verdicts, "verdict").selectExpr(
+    earlier = log.join(verdicts.select("link", F.struct(*revised).alias("verdict")), "link", "left").selectExpr(
         "id",
         "id AS earlier_id",
         "transaction_id",
         "amount",
         *[f"if(verdict IS NULL, {name}, verdict.{name}) AS {name}" for name in revised],
         "created_at",
+        "message_id",
         "if(verdict IS NULL, 'kept', 'updated') AS action",
     )
-    links = log.where("transaction_id IS NOT NULL").select("transaction_id").distinct()
-    unlogged = verdicts.where("is_predicted_fraud").join(links, "transaction_id", "left_anti")
+    links = log.where("link.kind != 'none'").select("link").distinct()
+    unlogged = verdicts.where("is_predicted_fraud").join(links, "link", "left_anti").drop("link")
     inserted = stamp_write_time(with_log_ids(unlogged, highest_id).rows).withColumn("action", F.lit("inserted"))
     return earlier.unionByName(inserted, allowMissingColumns=True)
 

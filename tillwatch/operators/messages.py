@@ -8,20 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import fields_of
-from tillwatch.functions.json_objects import has_misfit, is_given, over_object, strictly_as
+from tillwatch.functions.json_objects import is_doubtful, is_given, over_object, strictly_as
 from tillwatch.functions.numbers import is_finite
-from tillwatch.schema import MESSAGE_SCHEMA, NUMBERS, PAYMENT_FIELDS, Field, column_names, fields_named
+from tillwatch.schema import NUMBERS, PAYMENT_FIELDS, TOPIC_SCHEMA, Field, column_names, fields_named
 
 
-def encode(rows: DataFrame, fields: Sequence[Field] = PAYMENT_FIELDS) -> DataFrame:
+def with_source(messages: DataFrame) -> DataFrame:
+    """Give captured messages, which know of no source, a null ``source_id``."""
+    return messages if "source_id" in messages.columns else messages.selectExpr("*", "bigint(NULL) AS source_id")
+
+
+def encode(rows: DataFrame, source: str = "NULL", fields: Sequence[Field] = PAYMENT_FIELDS) -> DataFrame:
     """One message per row, whose payload holds exactly ``fields``, with nulls written out.
 
-    The ``message_id`` column travels beside the payload, as do ``topic_shard`` and ``sent_at`` if present.
+    The id in the column ``source`` travels beside the payload, as do ``topic_shard`` and ``sent_at`` if present.
     """
     members = ", ".join(f"'{field.key}', {field.name}" for field in fields)
     present = rows.columns
     return rows.selectExpr(
-        "message_id",
+        f"bigint({source}) AS source_id",
         "topic_shard" if "topic_shard" in present else "0 AS topic_shard",
         "sent_at" if "sent_at" in present else "current_timestamp() AS sent_at",
         f"to_json(named_struct({members}), map('ignoreNullFields', 'false')) AS payload",
@@ -41,12 +46,12 @@ def decode(messages: DataFrame, fields: Sequence[Field] = PAYMENT_FIELDS) -> Dat
 
     typed = {field: f"typed.{field.key}" for field in fields}
     plain = record(typed, r"typed IS NULL AND coalesce(payload RLIKE r'\S', false)")
-    # The typed parser is exact unless it meets a misfit, when it may keep an earlier value of a repeated
-    # key. Only those few payloads are parsed again, with their JSON types.
+    # The typed parser is exact but for infinities, and for misfits, when it may keep an earlier value of a
+    # repeated key. Only those few payloads are parsed again, with their JSON types.
     checked = {field: strictly_as(f"members.{field.key}", field.type) for field in fields if field.type != "string"}
     wrong = [f"{is_given(f'members.{field.key}')} AND {value} IS NULL" for field, value in checked.items()]
     reread = over_members("payload", record(typed | checked, " OR ".join([*wrong, "false"])), fields)
-    either = f"if(typed IS NOT NULL AND {has_misfit('typed')}, {reread}, {plain})"
+    either = f"if(typed IS NOT NULL AND {typed_is_doubtful(fields)}, {reread}, {plain})"
     return messages.select("*", fields_of(F.expr(over_typed("payload", either, fields))))
 
 
@@ -63,6 +68,11 @@ def over_typed(text: str, result: str, fields: Sequence[Field] = PAYMENT_FIELDS)
     return over_object(text, {field.key: field.type for field in fields}, "typed", result)
 
 
+def typed_is_doubtful(fields: Sequence[Field] = PAYMENT_FIELDS) -> str:
+    """SQL that is true where ``typed`` must be confirmed by ``members``."""
+    return is_doubtful("typed", [field.key for field in fields if field.type == "double"])
+
+
 def flagged(predictions: DataFrame, *names: str) -> DataFrame:
     """The predictions that were sent with a true flag, with the named fields decoded."""
     # A true flag has to be spelled out, so most payloads are ruled out without being parsed.
@@ -76,5 +86,5 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
     non_finite = F.coalesce(*[F.when(~is_finite(name), name) for name in NUMBERS])
     reason = F.when(~F.col("is_object"), "unreadable").when(missing.isNotNull(), "missing").otherwise("non_finite")
     field = F.when(F.col("is_object"), F.coalesce(missing, non_finite))
-    unscorable = decoded.where(~is_finite(*NUMBERS))
-    return unscorable.select(*column_names(MESSAGE_SCHEMA), reason.alias("reason"), field.alias("field"))
+    unscorable = with_source(decoded).where(~is_finite(*NUMBERS))
+    return unscorable.select(*column_names(TOPIC_SCHEMA), reason.alias("reason"), field.alias("field"))

@@ -7,7 +7,7 @@ contribute. A hot group is cut like anything else, and with ``has_ties`` so is a
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,7 @@ from tillwatch.functions.columns import constant
 from tillwatch.workspace import shuffle_partitions, staged
 
 # monotonically_increasing_id puts the partition above these bits and the row within it below.
-_ROW_BITS = 33
+ROW_BITS = 33
 _SKETCH_ERROR = 1e-4
 
 
@@ -30,6 +30,21 @@ def _in_ranges(frame: DataFrame, order: Sequence[str], has_ties: bool) -> DataFr
     return settled.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(*order, "_tie").drop("_tie")
 
 
+def with_places(frame: DataFrame, order: Sequence[str], name: str, has_ties: bool = False) -> DataFrame:
+    """Sort the rows, and add the column ``name`` with each one's range above ``ROW_BITS`` and its place in it below."""
+    ranged = _in_ranges(frame, order, has_ties).sortWithinPartitions(*order)
+    return ranged.withColumn(name, F.monotonically_increasing_id())
+
+
+def id_stretches(frame: DataFrame, name: str, count: int) -> list[DataFrame]:
+    """All rows in ``count`` consecutive stretches of an id column, each with about equally many distinct ids."""
+    levels = [part / count for part in range(1, count + 1)]
+    lowest, ends = frame.select(name).distinct().agg(F.min(name), F.percentile_approx(name, levels)).first()
+    if lowest is None:
+        return [frame] * count
+    return [frame.where(F.col(name).between(after + 1, end)) for after, end in pairwise([lowest - 1, *ends])]
+
+
 class Numbered(NamedTuple):
     """Numbered rows and how many there are."""
 
@@ -39,9 +54,8 @@ class Numbered(NamedTuple):
 
 def numbered(frame: DataFrame, order: Sequence[str], name: str, start: int = 1, has_ties: bool = False) -> Numbered:
     """Add the column ``name``, which counts the rows in ``order`` from ``start`` without gaps."""
-    ranged = _in_ranges(frame, order, has_ties).sortWithinPartitions(*order)
-    placed = staged(ranged.withColumn(name, F.monotonically_increasing_id()))
-    part, place = F.expr(f"int(shiftright({name}, {_ROW_BITS}))"), F.expr(f"{name} % {2**_ROW_BITS}")
+    placed = staged(with_places(frame, order, name, has_ties))
+    part, place = F.expr(f"int(shiftright({name}, {ROW_BITS}))"), F.expr(f"{name} % {2**ROW_BITS}")
     sizes = dict(placed.groupBy(part).count().collect())
     firsts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start))
     rows = placed.withColumn(name, F.get(constant(firsts, "array<bigint>"), part) + place)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import fields_of
-from tillwatch.functions.json_objects import has_misfit, is_kind, is_number
+from tillwatch.functions.json_objects import is_kind, is_number
 from tillwatch.functions.numbers import DECIMAL_PATTERN
-from tillwatch.operators.messages import over_members, over_typed
+from tillwatch.operators.messages import over_members, over_typed, typed_is_doubtful
 from tillwatch.schema import PAYMENT_FIELDS, Field, fields_named
 
 # What a request gets for the keys that it may leave out. An explicit null gets no default.
@@ -66,7 +66,7 @@ def _needs_json_types(body: str) -> str:
     texts = [field.key for field in REQUEST_FIELDS if field.type == "string"]
     # The text of any JSON value but a string starts with one of these characters.
     not_strings = [f"""contains('0123456789-"[{{tf', left(typed.{key}, 1))""" for key in texts]
-    return " OR ".join([has_misfit("typed"), f"contains({body}, 'null')", *not_strings])
+    return " OR ".join([typed_is_doubtful(), f"contains({body}, 'null')", *not_strings])
 
 
 def validate(requests: DataFrame, body: str = "body") -> DataFrame:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import constant
 from tillwatch.functions.numbers import finite
 from tillwatch.functions.text import amount_text, score_text
 from tillwatch.operators.messages import decode
-from tillwatch.operators.ordering import numbered, running_max, running_sum, with_running
+from tillwatch.operators.ordering import ROW_BITS, numbered, with_places
 from tillwatch.schema import fields_named
 from tillwatch.workspace import staged
 
@@ -33,12 +38,32 @@ def _with_segment(points: DataFrame) -> DataFrame:
     return points.withColumn("segment", F.expr(f"(seq - 1) DIV {POINTS_PER_CHART}"))
 
 
+def _with_latest_in_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the latest alert so far to one sorted range. A window would shuffle the range again to do this."""
+    latest = pa.scalar(None, pa.int64())
+    for batch in filter(len, batches):
+        alerts = pc.fill_null_forward(pc.if_else(batch["flagged"], batch["message_id"], None)).fill_null(latest)
+        latest = alerts[-1]
+        yield batch.append_column("latest_alert_id", alerts)
+
+
 def continue_series(points: DataFrame, n_before: int = 0, alert_before: int | None = None) -> DataFrame:
-    """Give points their ``seq``, ``segment`` and ``latest_alert_id``, continuing an earlier stretch."""
-    totals = {"seq": running_sum(F.lit(1)), "latest_alert_id": running_max(F.expr("if(flagged, message_id, NULL)"))}
-    series = with_running(staged(points), totals, order=["message_id"], has_ties=True)
-    continued = {"seq": F.col("seq") + n_before, "latest_alert_id": F.coalesce("latest_alert_id", F.lit(alert_before))}
-    return _with_segment(series.withColumns(continued))
+    """Give points their ``seq``, ``segment`` and ``latest_alert_id``, continuing an earlier stretch.
+
+    The points are shuffled once, into ranges. Each range then learns its first number and the last alert before it.
+    """
+    placed = with_places(staged(points), ["message_id"], "seq", has_ties=True)
+    local = staged(placed.mapInArrow(_with_latest_in_range, f"{placed.schema.toDDL()}, latest_alert_id bigint"))
+    part, place = F.expr(f"int(shiftright(seq, {ROW_BITS}))"), F.expr(f"seq % {2**ROW_BITS}")
+    ends = {row[0]: row[1:] for row in local.groupBy(part).agg(F.count("*"), F.max("latest_alert_id")).collect()}
+
+    firsts, alerts = [n_before + 1], [alert_before]
+    for size, alert in (ends.get(index, (0, None)) for index in range(max(ends, default=0))):
+        firsts.append(firsts[-1] + size)
+        alerts.append(alerts[-1] if alert is None else alert)
+    first, earlier = (F.get(constant(values, "array<bigint>"), part) for values in (firsts, alerts))
+    continued = {"latest_alert_id": F.coalesce("latest_alert_id", earlier), "seq": first + place}
+    return _with_segment(local.withColumns(continued))
 
 
 def chart_summaries(points: DataFrame) -> DataFrame:

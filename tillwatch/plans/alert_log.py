@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.jobs.log_upkeep import compact, rescore
 from tillwatch.operators import log_reports, log_rows
+from tillwatch.operators.link_recovery import recover_links
 from tillwatch.operators.messages import flagged
+from tillwatch.operators.ordering import id_stretches
 from tillwatch.operators.scoring import alerts, score, with_version
 from tillwatch.operators.series import with_alert_text
 from tillwatch.plans import sql
@@ -63,12 +65,9 @@ def alert_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the log up with the flagged predictions, the older half of the topic first, and show the whole log."""
     log = site_with_log(spark, data_dir).alert_log
     sent = flagged(read_table(spark, data_dir, "prediction_messages"), "amount", "anomaly_score")
-    rows = staged(log_rows.as_log_rows(with_version(sent, None), "message_id"))
-    first, last = rows.selectExpr("min(transaction_id)", "max(transaction_id)").first()
-    if first is not None:
-        is_older = F.col("transaction_id") <= (first + last) // 2
-        log.append(rows.where(is_older), "older")
-        log.append(rows.where(~is_older), "newer")
+    rows = staged(log_rows.as_log_rows(with_version(sent, None), "message_id").drop("message_id"))
+    for key, half in zip(("older", "newer"), id_stretches(rows, "transaction_id", 2)):
+        log.append(half, key)
     return log.read()
 
 
@@ -176,6 +175,23 @@ SELECT id, transaction_id, anomaly_score, fraud_logs.amount AS logged_amount,
 FROM fraud_logs LEFT JOIN payments USING (transaction_id)"""
 
 
+def alert_log_link_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment behind each log row, found by amount and write time alone, and whether the stored link agrees."""
+    return recover_links(log_in(spark, data_dir), payments_in(spark, data_dir))
+
+
+ALERT_LOG_LINK_RECOVERY_SQL = """
+SELECT id, count(paid.transaction_id) AS n_candidates,
+       last(paid.transaction_id ORDER BY paid.created_at, paid.transaction_id) AS found_id,
+       min(epoch_us(logged.created_at) - epoch_us(paid.created_at)) AS delay_micros,
+       CASE WHEN n_candidates = 0 THEN 'not_found' WHEN logged.transaction_id IS NULL THEN 'recovered'
+            WHEN logged.transaction_id = found_id THEN 'confirmed' ELSE 'differs' END AS verdict
+FROM fraud_logs AS logged LEFT JOIN payments AS paid
+  ON paid.amount = logged.amount AND isfinite(paid.amount)
+ AND epoch_us(logged.created_at) - epoch_us(paid.created_at) BETWEEN 0 AND 60000000
+GROUP BY id, logged.transaction_id"""
+
+
 def alert_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where log and archive disagree: missed frauds, links to nothing, repeated entries and wrong amounts."""
     return log_reports.reconcile(log_in(spark, data_dir), payments_in(spark, data_dir))

@@ -49,8 +49,7 @@ def replay_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived payment as the JSON text that topics carry."""
-    payments = payments_in(spark, data_dir).withColumnRenamed("transaction_id", "message_id")
-    return encode(payments).selectExpr("message_id AS transaction_id", "payload")
+    return encode(payments_in(spark, data_dir), "transaction_id").selectExpr("source_id AS transaction_id", "payload")
 
 
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +57,7 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = Site.scratch(spark).incoming
     publish_payments(payments_in(spark, data_dir), "archive", topic)
     return decode(topic.read()).selectExpr(
-        "message_id AS transaction_id", "payload", "size(json_object_keys(payload)) AS n_keys", *PAYMENT_COLUMNS
+        "source_id AS transaction_id", "payload", "size(json_object_keys(payload)) AS n_keys", *PAYMENT_COLUMNS
     )
 
 
@@ -102,7 +101,7 @@ def ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the intake job, which sets refused requests aside, and show the payments that it published."""
     site = Site.scratch(spark)
     ingest(read_table(spark, data_dir, "api_requests"), "requests", site.incoming, site.refused)
-    return decode(site.incoming.read(), REQUEST_FIELDS).selectExpr("message_id AS request_id", *PAYMENT_COLUMNS)
+    return decode(site.incoming.read(), REQUEST_FIELDS).selectExpr("source_id AS request_id", *PAYMENT_COLUMNS)
 
 
 INGEST_REQUESTS_SQL = f"SELECT * FROM {sql.ACCEPTED}"

@@ -19,7 +19,7 @@ from tillwatch.schema import (
     VERDICT_COLUMNS,
     fields_named,
 )
-from tillwatch.sources.models import complete_models
+from tillwatch.sources.models import newest_models
 from tillwatch.sources.site import Site
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.topics import Topic
@@ -79,7 +79,7 @@ SELECT transaction_id, squared_errors, score AS anomaly_score FROM {sql.SCORED_P
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll back: load the version before the active one from the store by its name, and score the archive with it."""
     store = site_with_models(spark, data_dir).models
-    version = complete_models(store.table())[:2][-1].version
+    version = newest_models(store.table(), 2)[-1].version
     scored = with_version(score(payments_in(spark, data_dir), store.load(version)), version)
     return scored.select("transaction_id", "model_version", "anomaly_score", "is_fraud_prediction")
 
@@ -105,8 +105,8 @@ FROM {sql.DISTINCT_PREDICTIONS}"""
 
 
 def _published(scored: DataFrame, topic: Topic) -> DataFrame:
-    topic.publish(encode(scored.withColumnRenamed("transaction_id", "message_id"), PREDICTION_FIELDS), "archive")
-    return decode(topic.read(), PREDICTION_FIELDS).selectExpr("message_id AS transaction_id", *PREDICTION_COLUMNS)
+    topic.publish(encode(scored, "transaction_id", PREDICTION_FIELDS), "archive")
+    return decode(topic.read(), PREDICTION_FIELDS).selectExpr("source_id AS transaction_id", *PREDICTION_COLUMNS)
 
 
 def predictions_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +141,9 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retry the unscorable messages under the request rules, which read numbers in strings, and show each outcome."""
     site = Site.scratch(spark)
     letters = dead_letters(decode(read_table(spark, data_dir, "raw_messages"), fields_named(*NUMBERS)))
-    retry_dead_letters(letters, "retry", model_in(spark, data_dir), site.predictions, site.dead_letters)
+    retry_dead_letters(letters, "retry", model_in(spark, data_dir), Outputs.of(site), site.dead_letters)
     published = decode(site.predictions.read(), fields_named(*VERDICT_COLUMNS))
-    recovered = published.selectExpr("message_id", "true AS recovered", *VERDICT_COLUMNS)
+    recovered = published.selectExpr("source_id AS message_id", "true AS recovered", *VERDICT_COLUMNS)
     remaining = site.dead_letters.read().selectExpr("message_id", "false AS recovered", "false AS is_fraud_prediction")
     return recovered.unionByName(remaining, allowMissingColumns=True)
 

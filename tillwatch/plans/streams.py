@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite, total
-from tillwatch.jobs.intake import run_system
+from tillwatch.jobs.intake import ingest, publish_history, run_system
+from tillwatch.operators.log_rows import with_linked
 from tillwatch.operators.messages import decode
+from tillwatch.operators.ordering import numbered
 from tillwatch.operators.splitting import with_split
 from tillwatch.operators.training import THOROUGH, fit_model
 from tillwatch.plans import sql
-from tillwatch.plans.inputs import draining, incoming_stream, model_in, payments_in, site_with_log
+from tillwatch.plans.inputs import draining, history_in, incoming_stream, model_in, payments_in, site_with_log
 from tillwatch.schema import VERDICT_COLUMNS, fields_named
 from tillwatch.sources.site import Site
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.topics import Topic
+from tillwatch.streaming.archiving import start_archiving
 from tillwatch.streaming.enrichment import ENRICHED_SCHEMA, RecipientHistory, start_enrichment
-from tillwatch.streaming.routing import Outputs, first_deliveries, start_rolling_scoring, start_scoring
+from tillwatch.streaming.routing import Outputs, start_rolling_scoring, start_scoring
+from tillwatch.workspace import staged
 
 
 def _received(topic: Topic, *fields: str) -> DataFrame:
-    return decode(topic.read(), fields_named(*fields)).selectExpr("message_id", *fields)
+    return decode(topic.read(), fields_named(*fields)).selectExpr("source_id AS message_id", *fields)
 
 
 def _score_capture(spark: SparkSession, data_dir: str, site: Site, outputs: Outputs) -> None:
@@ -32,8 +36,8 @@ def _score_capture(spark: SparkSession, data_dir: str, site: Site, outputs: Outp
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the captured messages, relay them to the incoming topic, and show what it holds."""
     site = Site.scratch(spark)
-    draining(site).start(incoming_stream(spark, data_dir), site.incoming.publish).awaitTermination()
-    return site.incoming.read()
+    draining(site).start(incoming_stream(spark, data_dir), site.incoming.relay).awaitTermination()
+    return site.incoming.read().drop("source_id")
 
 
 STREAM_SOURCE_SQL = f"SELECT * REPLACE ({sql.utc('sent_at')} AS sent_at) FROM raw_messages"
@@ -109,10 +113,10 @@ FROM (
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the incoming stream without its redeliveries, and show the one verdict on each message."""
     site = Site.scratch(spark)
-    messages = first_deliveries(incoming_stream(spark, data_dir))
-    start_scoring(messages, model_in(spark, data_dir), Outputs(site.predictions), draining(site)).awaitTermination()
+    messages, model = incoming_stream(spark, data_dir), model_in(spark, data_dir)
+    start_scoring(messages, model, Outputs(site.predictions), draining(site), deduplicate=True).awaitTermination()
     published = decode(site.predictions.read(), fields_named(*VERDICT_COLUMNS))
-    return published.select("message_id", "sent_at", *VERDICT_COLUMNS)
+    return published.selectExpr("source_id AS message_id", "sent_at", *VERDICT_COLUMNS)
 
 
 STREAM_DEDUPLICATE_SQL = f"""
@@ -195,3 +199,43 @@ FROM (
     SELECT created_at, isfraud, amount, false AS added FROM payments
     UNION ALL SELECT sent_at, isfraud, amount, true FROM {sql.DISTINCT_INCOMING} WHERE document IS NOT NULL)
 GROUP BY ALL"""
+
+
+def stream_archive_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep archive and log together from the incoming stream, and show each log row with its archived payment."""
+    site, model = site_with_log(spark, data_dir), model_in(spark, data_dir)
+    archive, log = site.archive, site.alert_log
+    highest_before = log.highest_id()
+    archive.start_from(payments_in(spark, data_dir))
+    start_archiving(incoming_stream(spark, data_dir), model, archive, log, draining(site)).awaitTermination()
+    shown = ("message_id", "nameorig", "namedest", "amount")
+    return with_linked(log.read(), archive.read().select("transaction_id", *shown), "payment").selectExpr(
+        "id",
+        f"if(id <= {highest_before}, id, NULL) AS earlier_id",
+        "transaction_id",
+        "amount AS logged_amount",
+        "anomaly_score",
+        "is_predicted_fraud",
+        "model_version",
+        "payment IS NOT NULL AS matched",
+        *[f"payment.{name}" for name in shown],
+    )
+
+
+def shared_topic_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history, the requests and the history again to one topic, and show all verdicts in its order."""
+    site, model, history = Site.scratch(spark), model_in(spark, data_dir), history_in(spark, data_dir)
+
+    def last_position() -> int:
+        return site.incoming.read().agg(F.max("message_id")).first()[0] or 0
+
+    publish_history(spark, history, "first-replay", site.incoming)
+    after_history = last_position()
+    ingest(read_table(spark, data_dir, "api_requests"), "requests", site.incoming, site.refused)
+    after_requests = last_position()
+    publish_history(spark, history, "second-replay", site.incoming)
+    start_scoring(site.incoming.stream(), model, Outputs(site.predictions), draining(site)).awaitTermination()
+
+    verdicts = numbered(staged(_received(site.predictions, "nameorig", *VERDICT_COLUMNS)), ["message_id"], "seq").rows
+    run_no = f"1 + int(message_id > {after_history}) + int(message_id > {after_requests}) AS run_no"
+    return verdicts.selectExpr("seq", "message_id AS topic_position", run_no, "nameorig", *VERDICT_COLUMNS)

@@ -45,10 +45,13 @@ STRICT_THRESHOLD = 0.1
 PAYMENT_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in PAYMENT_FIELDS)
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, body string"
 MESSAGE_SCHEMA = "message_id bigint, topic_shard int, sent_at timestamp, payload string"
+TOPIC_SCHEMA = f"{MESSAGE_SCHEMA}, source_id bigint"
 ALERT_LOG_SCHEMA = (
     "id bigint, transaction_id bigint, amount double, anomaly_score double, "
     "is_predicted_fraud boolean, model_version string, created_at timestamp"
 )
+# A stored log also notes the incoming message behind a row, if any, which is how the archive knows it.
+STORED_LOG_SCHEMA = f"{ALERT_LOG_SCHEMA}, message_id bigint"
 MODEL_SCHEMA = (
     "model_version string, saved_at timestamp, feature_names array<string>, "
     "means array<double>, scales array<double>, w1 array<double>, b1 array<double>, "

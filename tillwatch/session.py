@@ -11,11 +11,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One account or one link may hold a large part of a table; split it even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Seen message ids are remembered for good, which is more state than a heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

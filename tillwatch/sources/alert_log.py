@@ -3,22 +3,40 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.log_rows import stamp_write_time, with_log_ids
-from tillwatch.schema import ALERT_LOG_SCHEMA, column_names
+from tillwatch.operators.log_rows import stamp_write_time, with_log_ids, with_message_id
+from tillwatch.schema import ALERT_LOG_SCHEMA, STORED_LOG_SCHEMA, column_names
 from tillwatch.sources.batches import BatchTable, write_by_day
 from tillwatch.sources.files import SharedPath
 
 LOG_COLUMNS = column_names(ALERT_LOG_SCHEMA)
+STORED_COLUMNS = column_names(STORED_LOG_SCHEMA)
+
+# What logs in older layouts lack, and what they call by another name.
+_LATER_COLUMNS = {"transaction_id", "model_version", "message_id"}
+_OLDER_NAMES = {"processed_at": "created_at"}
+
+
+class UnknownLayoutError(ValueError):
+    """What stands in the place of the alert log has columns that no alert log has had."""
+
+
+def column_sources(found: Iterable[str]) -> dict[str, str | None]:
+    """For each stored column, which of the ``found`` columns of an existing log holds it, if any does."""
+    names = [name.lower() for name in found]
+    sources = {_OLDER_NAMES.get(name, name): name for name in names}
+    if len(sources) < len(names) or sources.keys() | _LATER_COLUMNS != set(STORED_COLUMNS):
+        raise UnknownLayoutError(f"No alert log has the columns {', '.join(names)}. The table was left unchanged.")
+    return {name: sources.get(name) for name in STORED_COLUMNS}
 
 
 class AlertLog(ABC):
-    """Opening a log creates it if it is absent, and keeps its rows if it is not."""
+    """Opening a log creates it if it is absent, and brings it to the current columns if it has an older layout."""
 
     def append(self, rows: DataFrame, key: str, size: int | None = None) -> None:
         """Add one batch wholly or not at all. An empty batch and a key seen before add nothing.
@@ -29,11 +47,15 @@ class AlertLog(ABC):
         if not self.holds(key):
             numbered, count = with_log_ids(rows, self.highest_id(), size)
             if count:
-                self._commit(stamp_write_time(numbered).selectExpr(*LOG_COLUMNS), key)
+                self._commit(with_message_id(stamp_write_time(numbered)).selectExpr(*STORED_COLUMNS), key)
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The whole log."""
+        return self.read_stored().selectExpr(*LOG_COLUMNS)
+
+    @abstractmethod
+    def read_stored(self) -> DataFrame:
+        """The whole log, with the ``message_id`` behind each row."""
 
     @abstractmethod
     def holds(self, key: str) -> bool:
@@ -59,7 +81,19 @@ class FolderAlertLog(AlertLog):
         self._spark = spark
         self._root = SharedPath(spark, path)
         if self._root.last_name("generation-*") is None:
+            self._take_over()
+
+    def _take_over(self) -> None:
+        """Start the first generation with the plain Parquet table that lies here, if any. Its files stay."""
+        if not (self._root.last_name("*.parquet") or self._root.last_name("*=*")):
             (self._folder(0) / "base").make_folder()
+            return
+        older = self._spark.read.parquet(str(self._root), mergeSchema=True)
+        values = zip(column_sources(older.columns).values(), StructType.fromDDL(STORED_LOG_SCHEMA))
+        rows = older.select(*[F.expr(source or "NULL").cast(to.dataType).alias(to.name) for source, to in values])
+        with self._root.draft() as draft:
+            rows.write.parquet(str(draft / "base"))
+            draft.publish_as(self._folder(0))
 
     def _current(self) -> int:
         return int(self._root.last_name("generation-*").removeprefix("generation-"))
@@ -68,12 +102,12 @@ class FolderAlertLog(AlertLog):
         return self._root / f"generation-{generation:06d}"
 
     def _appends(self, generation: int) -> BatchTable:
-        return BatchTable(self._spark, self._folder(generation) / "appends", ALERT_LOG_SCHEMA)
+        return BatchTable(self._spark, self._folder(generation) / "appends", STORED_LOG_SCHEMA)
 
-    def _base(self, generation: int, schema: StructType | str = ALERT_LOG_SCHEMA) -> DataFrame:
+    def _base(self, generation: int, schema: StructType | str = STORED_LOG_SCHEMA) -> DataFrame:
         return self._spark.read.schema(schema).parquet(f"{self._folder(generation)}/base").drop("day")
 
-    def read(self) -> DataFrame:
+    def read_stored(self) -> DataFrame:
         current = self._current()
         return self._base(current).unionByName(self._appends(current).read())
 
@@ -91,10 +125,10 @@ class FolderAlertLog(AlertLog):
         self._appends(self._current()).append(rows, key)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], by_day: bool = False) -> DataFrame:
-        """Replace the log by what ``change`` makes of it, and return that as stored, with any extra columns."""
+        """Replace the stored rows by what ``change`` makes of them, and return the new log with any extra columns."""
         current = self._current()
         n_batches = self._appends(current).n_batches()
-        rows = change(self.read())
+        rows = change(self.read_stored())
         with self._root.draft() as draft:
             if by_day:
                 write_by_day(rows, "created_at", draft / "base")
@@ -103,4 +137,4 @@ class FolderAlertLog(AlertLog):
             if self._appends(current).n_batches() != n_batches:
                 raise RuntimeError("The rewrite would lose alerts that were appended meanwhile. Pause their writer.")
             draft.publish_as(self._folder(current + 1))
-        return self._base(current + 1, rows.schema)
+        return self._base(current + 1, rows.schema).drop("message_id")

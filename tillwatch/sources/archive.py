@@ -28,19 +28,22 @@ class PaymentArchive:
         """All archived payments, with their ``day``."""
         return self._table.read()
 
-    def as_logged(self) -> DataFrame:
-        """The payments under the ids by which the alert log knows them: that of their message, if they had one."""
-        linked = self.read().withColumn("transaction_id", F.coalesce("message_id", "transaction_id"))
-        return linked.dropDuplicates(["transaction_id"])
-
     def start_from(self, payments: DataFrame) -> None:
         """Fill a new archive with payments that already have ids. Doing so again changes nothing."""
         if self._table.n_batches() and not self._table.holds("start"):
             raise ValueError("The archive has begun to give out ids, so it cannot take in earlier payments.")
         self._table.append(payments.withColumn("message_id", F.lit(None).cast("bigint")), "start")
 
-    def merge(self, messages: DataFrame, key: str) -> None:
-        """Add each readable message that is not stored yet, under a new ``transaction_id``."""
+    def merge(self, messages: DataFrame, key: str, above: int = 0) -> DataFrame | None:
+        """Add each readable message that is not stored yet, under a new ``transaction_id`` that exceeds ``above``.
+
+        Returns the rows that this key added, in this call or in an earlier attempt, or None if there are none.
+        """
+        if not self._table.holds(key):
+            self._add_new(messages, key, above)
+        return self._table.read_batch(key)
+
+    def _add_new(self, messages: DataFrame, key: str, above: int) -> None:
         readable = decode(messages, _FIELDS).where("is_object")
         arrived = staged(readable.selectExpr("message_id", *(f.name for f in _FIELDS), "sent_at AS created_at"))
         # Copies of a message share its send time, so only the days of this batch need to be searched.
@@ -49,7 +52,8 @@ class PaymentArchive:
             return
         stored = self.read().where(F.col("day").isin(days) & F.col("message_id").isNotNull()).select("message_id")
         new = arrived.dropDuplicates(["message_id"]).join(stored, "message_id", "left_anti")
-        self._table.append(numbered(new, ["message_id"], "transaction_id", self._highest_id() + 1).rows, key)
+        first_id = max(self._highest_id(), above) + 1
+        self._table.append(numbered(new, ["message_id"], "transaction_id", first_id).rows, key)
 
     def _highest_id(self) -> int:
         newest = self._table.read_last_batch()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,9 @@ from tillwatch.functions.times import utc_day
 from tillwatch.schema import column_names
 from tillwatch.sources.files import SharedPath
 
-_DIGITS = 10
+BATCHES_PER_VOLUME = 1000
+
+_KEY_FILE = "_key"
 _CONSOLIDATED = "consolidated-"
 
 
@@ -22,10 +25,11 @@ def write_by_day(rows: DataFrame, time_column: str, path: SharedPath) -> None:
 
 
 class BatchTable:
-    """A table partitioned by ``batch=<number>-<key>``, with one writer at a time.
+    """A table of batches numbered from 1, in folders ``volume=<n>/batch=<n>``, with one writer at a time.
 
-    A batch is written under a hidden name and then renamed, so readers see all of it or none. The
-    writer chooses the key, and a key that is already there is skipped.
+    A batch is written under a hidden name, together with the key that its writer chose, and then renamed. So readers
+    see all of it or none, and a key that is already there is skipped. The key of every batch but the newest also has
+    a marker in ``_keys``. An append thus lists no folder, and costs the same however many batches there are.
     """
 
     def __init__(self, spark: SparkSession, path: object, schema: str, day_of: str | None = None):
@@ -33,38 +37,58 @@ class BatchTable:
         self.root = SharedPath(spark, path)
         self.columns = column_names(schema)
         self._day_of = day_of
-        self._stored_schema = f"{schema}, batch string" + (", day date" if day_of else "")
+        self._stored_schema = f"{schema}, volume bigint, batch bigint" + (", day date" if day_of else "")
+        self._n_seen = 0
         self.root.make_folder()
 
-    def last_batch(self, key_pattern: str = "*") -> str:
-        """The name of the newest batch with such a key; empty if there is none."""
-        return (self.root.last_name(f"batch={'?' * _DIGITS}-{key_pattern}") or "").removeprefix("batch=")
+    def _volume(self, number: int) -> SharedPath:
+        return self.root / f"volume={number // BATCHES_PER_VOLUME}"
+
+    def _folder(self, number: int) -> SharedPath:
+        return self._volume(number) / f"batch={number}"
+
+    def _key_of(self, number: int) -> str:
+        return (self._folder(number) / _KEY_FILE).read_text()
+
+    def _marker(self, key: str) -> SharedPath:
+        return self.root / f"_keys/key-{key}"
 
     def n_batches(self) -> int:
-        """How many batches have been stored."""
-        return int(self.last_batch()[:_DIGITS] or 0)
+        """How many batches have been stored. The search strides on from the last number seen."""
+        stride = 1
+        while self._folder(self._n_seen + stride).exists():
+            self._n_seen += stride
+            stride *= 2
+        unknown = range(self._n_seen + 1, self._n_seen + stride)
+        self._n_seen += bisect_left(unknown, True, key=lambda number: not self._folder(number).exists())
+        return self._n_seen
 
     def holds(self, key: str) -> bool:
         """True if a batch with this key has been stored."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", key):
             raise ValueError(f"A batch key is made of letters, digits, '.', '-' and '_', unlike {key!r}.")
-        return bool(self.last_batch(key))
+        last = self.n_batches()
+        return last > 0 and (self._key_of(last) == key or self._marker(key).exists())
 
     def append(self, rows: DataFrame, key: str) -> None:
         """Store ``rows`` as one batch, unless there are none or the key has been stored before."""
         if self.holds(key):
             return
-        rows = rows.selectExpr(*self.columns)
+        rows, last = rows.selectExpr(*self.columns), self.n_batches()
+        if last:
+            self._marker(self._key_of(last)).make_folder()
         with self.root.draft() as draft:
             if self._day_of:
                 write_by_day(rows, self._day_of, draft)
             else:
                 rows.write.parquet(str(draft))
             if draft.has_parquet_rows():
-                draft.publish_as(self.root / f"batch={self.n_batches() + 1:0{_DIGITS}d}-{key}")
+                (draft / _KEY_FILE).write_text(key)
+                self._volume(last + 1).make_folder()
+                draft.publish_as(self._folder(last + 1))
 
     def _scan(self, path: SharedPath) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(str(path))
+        return self.spark.read.schema(self._stored_schema).parquet(str(path)).drop("volume")
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -72,15 +96,24 @@ class BatchTable:
 
     def read_last_batch(self) -> DataFrame | None:
         """The rows of the newest batch, or None while the table is empty."""
-        last = self.last_batch()
-        return self._scan(self.root / f"batch={last}").drop("batch") if last else None
+        last = self.n_batches()
+        return self._scan(self._folder(last)).drop("batch") if last else None
+
+    def read_batch(self, key: str) -> DataFrame | None:
+        """The rows that were stored under a recent key, or None if none were."""
+        if not self.holds(key):
+            return None
+        number = next(number for number in range(self.n_batches(), 0, -1) if self._key_of(number) == key)
+        return self._scan(self._folder(number)).drop("batch")
 
     def read_current(self, keys: Sequence[str]) -> DataFrame:
         """The newest row of each key, for a table whose batches hold inserted and updated records."""
-        if self.n_batches() <= 1:
+        newest_first = range(self.n_batches(), 1, -1)
+        if not newest_first:
             return self.read()
-        needed = self._scan(self.root).where(F.col("batch") >= self.last_batch(f"{_CONSOLIDATED}*"))
+        since = next((number for number in newest_first if self._key_of(number).startswith(_CONSOLIDATED)), 1)
         values = F.struct(*[name for name in self.columns if name not in keys])
+        needed = self._scan(self.root).where(F.col("batch") >= since)
         newest = needed.groupBy(*keys).agg(F.max_by(values, "batch").alias("record"))
         return newest.select(*keys, "record.*").selectExpr(*self.columns)
 
@@ -88,7 +121,7 @@ class BatchTable:
         """Store all current records as one batch, so that reading them no longer needs the batches before it."""
         self.append(self.read_current(keys), f"{_CONSOLIDATED}{self.n_batches()}")
 
-    def stream(self, after: str = "", **options: object) -> DataFrame:
-        """The rows as a stream, leaving out the batch named ``after`` and all before it."""
+    def stream(self, after: int = 0, **options: object) -> DataFrame:
+        """The rows as a stream, leaving out the first ``after`` batches."""
         rows = self.spark.readStream.schema(self._stored_schema).options(**options).parquet(str(self.root))
-        return (rows.where(F.col("batch") > after) if after else rows).drop("batch")
+        return (rows.where(F.col("batch") > after) if after else rows).drop("volume", "batch")

@@ -7,7 +7,19 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.sources.alert_log import LOG_COLUMNS, AlertLog
+from tillwatch.sources.alert_log import STORED_COLUMNS, AlertLog, column_sources
+
+_COLUMN_TYPES = {
+    "id": "BIGINT NOT NULL",
+    "transaction_id": "BIGINT",
+    "amount": "DOUBLE PRECISION",
+    "anomaly_score": "DOUBLE PRECISION",
+    "is_predicted_fraud": "BOOLEAN",
+    "model_version": "VARCHAR(255)",
+    "created_at": "TIMESTAMP",
+    "message_id": "BIGINT",
+}
+_DEFINITION = ", ".join(f"{name} {sql_type}" for name, sql_type in _COLUMN_TYPES.items())
 
 
 class DatabaseAlertLog(AlertLog):
@@ -17,17 +29,13 @@ class DatabaseAlertLog(AlertLog):
     records its key in ``<table>_batches``, which Spark's JDBC writer alone could not do atomically.
     """
 
-    _COLUMN_TYPES = (
-        "id BIGINT NOT NULL, transaction_id BIGINT, amount DOUBLE PRECISION, anomaly_score DOUBLE PRECISION, "
-        "is_predicted_fraud BOOLEAN, model_version VARCHAR(255), created_at TIMESTAMP"
-    )
-
     def __init__(self, spark: SparkSession, url: str, table: str, connections: int = 8, **properties: str):
         if not table.isidentifier():
             raise ValueError(f"{table!r} is no plain table name.")
         self._spark, self._url, self._table = spark, url, table
         self._connections, self._properties = connections, properties
-        self._create(table, f"{self._COLUMN_TYPES}, PRIMARY KEY (id)")
+        self._create(table, f"{_DEFINITION}, PRIMARY KEY (id)")
+        self._migrate()
         self._create(f"{table}_batches", "batch_key VARCHAR(255) NOT NULL PRIMARY KEY")
 
     def _connect(self):
@@ -61,12 +69,24 @@ class DatabaseAlertLog(AlertLog):
         if not exists:
             self._execute(f"CREATE TABLE {table} ({definition})")
 
-    def read(self) -> DataFrame:
+    def _migrate(self) -> None:
+        """Add and rename the columns in which an older layout differs, all in one transaction."""
+        found = self._spark.read.jdbc(self._url, self._table, properties=self._properties).columns
+        changes = []
+        for name, source in column_sources(found).items():
+            if source != name:
+                changes.append(f"ALTER TABLE {self._table} ADD COLUMN {name} {_COLUMN_TYPES[name]}")
+            if source not in (name, None):
+                changes.append(f"UPDATE {self._table} SET {name} = {source}")
+                changes.append(f"ALTER TABLE {self._table} DROP COLUMN {source}")
+        self._execute(*changes)
+
+    def read_stored(self) -> DataFrame:
         lowest = self._number(f"SELECT min(id) FROM {self._table}")
         rows = self._spark.read.jdbc(
             self._url, self._table, "id", lowest, self.highest_id() + 1, self._connections, properties=self._properties
         )
-        return rows.select(*LOG_COLUMNS).toDF(*LOG_COLUMNS)
+        return rows.select(*STORED_COLUMNS).toDF(*STORED_COLUMNS)
 
     def holds(self, key: str) -> bool:
         return self._number(f"SELECT count(*) FROM {self._table}_batches WHERE batch_key = {_quoted(key)}") > 0
@@ -76,16 +96,16 @@ class DatabaseAlertLog(AlertLog):
 
     def _commit(self, rows: DataFrame, key: str) -> None:
         loading = f"alert_load_{uuid.uuid4().hex}"
-        self._execute(f"CREATE TABLE {loading} ({self._COLUMN_TYPES})")
+        self._execute(f"CREATE TABLE {loading} ({_DEFINITION})")
         try:
             # Some databases refuse the type that Spark gives to null text, so it travels as empty text.
             loaded = rows.fillna("", "model_version").coalesce(self._connections)
             loaded.write.jdbc(self._url, loading, "append", self._properties)
-            values = ", ".join("nullif(model_version, '')" if name == "model_version" else name for name in LOG_COLUMNS)
+            values = ", ".join(STORED_COLUMNS).replace("model_version", "nullif(model_version, '')")
             # DISTINCT drops the rows that a retried task loaded twice.
             self._execute(
                 f"INSERT INTO {self._table}_batches VALUES ({_quoted(key)})",
-                f"INSERT INTO {self._table} ({', '.join(LOG_COLUMNS)}) SELECT DISTINCT {values} FROM {loading}",
+                f"INSERT INTO {self._table} ({', '.join(STORED_COLUMNS)}) SELECT DISTINCT {values} FROM {loading}",
             )
         finally:
             self._execute(f"DROP TABLE {loading}")

@@ -30,11 +30,12 @@ def first_location(spark: SparkSession, locations: Sequence[object]) -> SharedPa
     raise FileNotFoundError(f"No CSV history in any of: {', '.join(map(str, locations))}.")
 
 
-def read_history(spark: SparkSession, locations: Sequence[object]) -> DataFrame:
+def read_history(spark: SparkSession, locations: Sequence[object], in_order: bool = False) -> DataFrame:
     """The well-formed lines at the first location that has exports: ``file_name`` and the typed fields.
 
     Spark's CSV reader forgives an unclosed quote and takes ``1f`` for a number. So it reads the cells as
     text with their quotes, and the stricter rules are applied to the line that they make up.
+    ``in_order`` sorts the lines by their file's name and their place in it.
     """
     location = first_location(spark, locations)
     cells = ", ".join(f"{name} string" for name in (*PAYMENT_COLUMNS, "odd_line"))
@@ -43,10 +44,16 @@ def read_history(spark: SparkSession, locations: Sequence[object]) -> DataFrame:
         parts = reader.csv(str(location), schema=f"{cells}, file_name string, part bigint")
         lines = parts.where(_IS_EXPORT)
     else:
-        files = reader.csv(str(location), schema=cells, pathGlobFilter="*.csv")
+        files = reader.csv(str(location), schema=cells, pathGlobFilter="*.csv").withColumn("part", F.lit(0))
         lines = files.withColumn("file_name", F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"))
     line = F.expr(f"coalesce(odd_line, array_join(array({', '.join(PAYMENT_COLUMNS)}), ',', ''))")
-    return typed_payments(lines.select("file_name", line.alias("line_text")))
+    columns = ["file_name", line.alias("line_text")]
+    if not in_order:
+        return typed_payments(lines.select(columns))
+    # One task reads a block of a file from its start, so its ids rise with the lines.
+    placed = lines.select(*columns, "part", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    ordered = placed.orderBy("file_name", "part", "file_block_start", "row")
+    return typed_payments(ordered.select("file_name", "line_text"))
 
 
 def history_folder(lines: DataFrame) -> str:

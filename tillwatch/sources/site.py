@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-from tillwatch.schema import MESSAGE_SCHEMA, REQUEST_SCHEMA
+from tillwatch.schema import REQUEST_SCHEMA, TOPIC_SCHEMA
 from tillwatch.sources.alert_log import AlertLog, FolderAlertLog
 from tillwatch.sources.archive import PaymentArchive
 from tillwatch.sources.batches import BatchTable
@@ -21,21 +22,37 @@ PREDICTIONS_TOPIC = "fraud_predictions"
 ALERTS_TOPIC = "fraud_alerts"
 ALERT_LOG_TABLE = "fraud_logs"
 
-DEAD_LETTER_SCHEMA = f"{MESSAGE_SCHEMA}, reason string, field string"
+MAX_BYTES_PER_TRIGGER = 16 * 2**30
+# Kafka limits a trigger by messages, which have about this size.
+_BYTES_PER_MESSAGE = 256
+
+DEAD_LETTER_SCHEMA = f"{TOPIC_SCHEMA}, reason string, field string"
 REFUSED_SCHEMA = f"{REQUEST_SCHEMA}, errors array<string>"
-NOTICE_SCHEMA = "run_day date, model_version string, previous_version string, validation_loss double"
+NOTICE_SCHEMA = "run_day date, model_version string, previous_version string, validation_loss double, alert_rate double"
 
 
 class Site:
-    """Everything lies below ``root``, unless topics are sent to Kafka or the log to a database."""
+    """Everything lies below ``root``, unless topics are sent to Kafka or the log to a database.
+
+    A stream takes about ``max_bytes_per_trigger`` from a topic at a time; the rest of a backlog waits for its turn.
+    ``kafka_options`` go to Spark's Kafka connector, for example to set up authentication.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: object, kafka_servers: str | None = None, database_url: str | None = None
+        self,
+        spark: SparkSession,
+        root: object,
+        kafka_servers: str | None = None,
+        database_url: str | None = None,
+        max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER,
+        kafka_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self._root = str(root).rstrip("/")
         self._kafka_servers = kafka_servers
         self._database_url = database_url
+        self._max_bytes = max_bytes_per_trigger
+        self._kafka_options = kafka_options or {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Site:
@@ -56,8 +73,9 @@ class Site:
 
     def _topic(self, name: str) -> Topic:
         if self._kafka_servers:
-            return KafkaTopic(self.spark, self._kafka_servers, name)
-        return FolderTopic(self.spark, self.path(f"topics/{name}"))
+            max_messages = max(self._max_bytes // _BYTES_PER_MESSAGE, 1)
+            return KafkaTopic(self.spark, self._kafka_servers, name, max_messages, **self._kafka_options)
+        return FolderTopic(self.spark, self.path(f"topics/{name}"), maxBytesPerTrigger=self._max_bytes)
 
     @cached_property
     def incoming(self) -> Topic:

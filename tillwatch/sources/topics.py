@@ -1,23 +1,38 @@
-"""Topics of JSON messages. Whatever carries them, a message is a row of ``MESSAGE_SCHEMA``."""
+"""Topics of JSON messages. Whatever carries them, a message is a row of ``TOPIC_SCHEMA``.
+
+The topic, not the producer, gives a message its ``message_id``: a position that is unique and higher than those of
+all earlier batches. What the message came from, be it a request, an archived payment or a message of another topic,
+travels beside the payload as ``source_id``.
+"""
 
 from __future__ import annotations
 
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwatch.schema import MESSAGE_SCHEMA
+from tillwatch.operators.messages import with_source
+from tillwatch.operators.ordering import ROW_BITS
+from tillwatch.schema import MESSAGE_SCHEMA, TOPIC_SCHEMA
 from tillwatch.sources.batches import BatchTable
 from tillwatch.sources.files import SharedPath
 
 _MAX_KAFKA_PARTITIONS = 2**16
+_MAX_WRITERS = 2**24
 
 
 class Topic(Protocol):
     """Messages that can be added in batches, and read as a table or as a stream."""
 
-    def publish(self, messages: DataFrame, key: str) -> None:
-        """Add a batch of messages. ``key`` names the batch, so that a retry can be recognized."""
+    def publish(self, messages: DataFrame, key: str, in_order: bool = False) -> None:
+        """Add a batch of new messages. ``key`` names the batch, so that a retry can be recognized.
+
+        ``in_order`` says that the rows are sorted, and that their positions are to rise with them.
+        """
+
+    def relay(self, messages: DataFrame, key: str) -> None:
+        """Add a batch that was captured from a topic, and so has its ids and redeliveries already."""
 
     def read(self) -> DataFrame:
         """All messages that the topic holds."""
@@ -36,12 +51,24 @@ class FolderTopic:
     """
 
     def __init__(self, spark: SparkSession, path: object, **options: object):
-        self._table = BatchTable(spark, path, MESSAGE_SCHEMA)
+        self._table = BatchTable(spark, path, TOPIC_SCHEMA)
         self._options = options
 
-    def publish(self, messages: DataFrame, key: str) -> None:
-        """Add a batch of messages, unless it is empty or was added before."""
-        self._table.append(messages, key)
+    def publish(self, messages: DataFrame, key: str, in_order: bool = False) -> None:
+        """Add a batch of messages after the last position, unless it is empty or was added before.
+
+        Positions have gaps, so that tasks can give them out without knowing of each other. Sorted tasks take a range
+        each. Others take turns, like the partitions of a broker, which uses up fewer positions.
+        """
+        last = self._table.read_last_batch()
+        first = 1 if last is None else last.agg(F.max("message_id")).first()[0] + 1
+        in_turns = f"message_id % {2**ROW_BITS} * {_MAX_WRITERS} + shiftright(message_id, {ROW_BITS})"
+        placed = messages.withColumn("message_id", F.monotonically_increasing_id())
+        self._table.append(placed.withColumn("message_id", first + F.expr("message_id" if in_order else in_turns)), key)
+
+    def relay(self, messages: DataFrame, key: str) -> None:
+        """Add captured messages under the ids that they have."""
+        self._table.append(with_source(messages), key)
 
     def read(self) -> DataFrame:
         """All messages that the topic holds."""
@@ -55,8 +82,8 @@ class FolderTopic:
         """The messages that arrive after the first start of the stream with this checkpoint."""
         position = SharedPath(self._table.spark, checkpoint) / "attached-after"
         if not position.exists():
-            position.write_text(self._table.last_batch())
-        return self._table.stream(position.read_text(), **self._options)
+            position.write_text(str(self._table.n_batches()))
+        return self._table.stream(int(position.read_text()), **self._options)
 
 
 def replay_capture(spark: SparkSession, path: str, **options: object) -> DataFrame:
@@ -68,35 +95,42 @@ def replay_capture(spark: SparkSession, path: str, **options: object) -> DataFra
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Messages from Kafka's columns. The id is the record's key or, failing that, its unique position."""
+    """Messages from Kafka's columns. A position rises within its partition, which is all the order that Kafka has."""
     return records.selectExpr(
-        f"coalesce(try_cast(string(key) AS bigint), offset * {_MAX_KAFKA_PARTITIONS} + partition) AS message_id",
+        f"offset * {_MAX_KAFKA_PARTITIONS} + partition AS message_id",
         "partition AS topic_shard",
         "timestamp AS sent_at",
         "string(value) AS payload",
+        "try_cast(string(key) AS bigint) AS source_id",
     )
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Kafka's columns from messages; the id travels as the key."""
-    return messages.selectExpr("string(message_id) AS key", "payload AS value")
+    """Kafka's columns from messages; the source's id travels as the key."""
+    return messages.selectExpr("string(source_id) AS key", "payload AS value")
 
 
 class KafkaTopic:
-    """A Kafka topic, through Spark's Kafka connector. A retried batch may be delivered twice."""
+    """A Kafka topic, through Spark's Kafka connector. A retried batch may be delivered twice, at new positions."""
 
-    def __init__(self, spark: SparkSession, servers: str, name: str, **options: object):
+    def __init__(self, spark: SparkSession, servers: str, name: str, max_per_trigger: int, **options: object):
         self._spark = spark
-        self.name = name
-        self.options = {"kafka.bootstrap.servers": servers, **options}
+        self._name = name
+        self._max_per_trigger = max_per_trigger
+        self._options = {"kafka.bootstrap.servers": servers, **options}
+
+    def publish(self, messages: DataFrame, key: str, in_order: bool = False) -> None:
+        """Send a batch of messages from the executors. The brokers keep no order between their partitions."""
+        to_kafka_records(messages).write.format("kafka").options(**self._options, topic=self._name).save()
 
-    def publish(self, messages: DataFrame, key: str) -> None:
-        """Send a batch of messages from the executors."""
-        to_kafka_records(messages).write.format("kafka").options(**self.options, topic=self.name).save()
+    def relay(self, messages: DataFrame, key: str) -> None:
+        """Send captured messages. Brokers give out their own positions, so the old ones become source ids."""
+        self.publish(messages.withColumn("source_id", F.col("message_id")), key)
 
     def read(self) -> DataFrame:
         """All messages that the brokers still hold."""
-        return from_kafka_records(self._spark.read.format("kafka").options(**self.options, subscribe=self.name).load())
+        reader = self._spark.read.format("kafka").options(**self._options, subscribe=self._name)
+        return from_kafka_records(reader.load())
 
     def stream(self) -> DataFrame:
         """All messages as a stream."""
@@ -107,5 +141,5 @@ class KafkaTopic:
         return self._subscribe("latest")
 
     def _subscribe(self, start: str) -> DataFrame:
-        reader = self._spark.readStream.format("kafka").options(**self.options, subscribe=self.name)
-        return from_kafka_records(reader.option("startingOffsets", start).load())
+        options = {"subscribe": self._name, "startingOffsets": start, "maxOffsetsPerTrigger": self._max_per_trigger}
+        return from_kafka_records(self._spark.readStream.format("kafka").options(**options | self._options).load())

@@ -9,12 +9,12 @@ from tillwatch.streaming.routing import Outputs
 
 def deliveries_per_message(outputs: Outputs) -> DataFrame:
     """How many rows each output holds for each message, and how many of its log rows have an id of their own."""
-    log = outputs.log.read()
-    ids = log.groupBy("id").agg(F.expr("count(*) AS uses"), F.expr("min(transaction_id) AS message_id"))
+    log = outputs.log.read_stored()
+    ids = log.groupBy("id").agg(F.expr("count(*) AS uses"), F.expr("min(message_id) AS message_id"))
     stored = {
-        "n_predictions": outputs.predictions.read(),
-        "n_alerts": outputs.alerts.read(),
-        "n_logged": log.withColumnRenamed("transaction_id", "message_id"),
+        "n_predictions": outputs.predictions.read().selectExpr("source_id AS message_id"),
+        "n_alerts": outputs.alerts.read().selectExpr("source_id AS message_id"),
+        "n_logged": log,
         "n_log_ids": ids.where("uses = 1"),
     }
     marks, *others = (rows.selectExpr("message_id", f"1 AS {name}") for name, rows in stored.items())

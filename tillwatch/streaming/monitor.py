@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.operators.ordering import id_stretches
 from tillwatch.operators.series import continue_series, monitor_points
 from tillwatch.sources.batches import BatchTable
 from tillwatch.sources.topics import Topic
@@ -32,6 +33,21 @@ def start_series(predictions: DataFrame, series: BatchTable, runner: Runner) ->
     return runner.start(monitor_points(predictions), write)
 
 
+def replay_series(capture: DataFrame, topic: Topic, series: BatchTable, checkpoint: str, n_batches: int) -> None:
+    """Build the series from a capture whose files may be in any order.
+
+    Its messages are relayed to a topic without a limit per trigger, one stretch of ids after the other. Each becomes
+    a batch of its own, so a failure repeats only that one.
+    """
+    query = start_series(topic.stream(), series, Runner(checkpoint, "0 seconds"))
+    try:
+        for number, stretch in enumerate(id_stretches(capture, "message_id", n_batches)):
+            topic.relay(stretch, f"stretch-{number}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def _wait_until_idle(query: StreamingQuery, idle_seconds: float) -> None:
     """Return once a stream has had no input for a while. A batch in progress counts as input."""
     last_active, last_batch = time.monotonic(), None

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.model.detector import Detector
+from tillwatch.operators.features import is_scorable
 from tillwatch.operators.log_rows import as_log_rows
-from tillwatch.operators.messages import dead_letters, decode, encode
+from tillwatch.operators.messages import dead_letters, decode, encode, with_source
 from tillwatch.operators.scoring import alerts, score, score_as_of, with_version
 from tillwatch.schema import ALERT_THRESHOLD, PAYMENT_FIELDS, PREDICTION_FIELDS, VERSIONED_PREDICTION_FIELDS, Field
 from tillwatch.sources.alert_log import AlertLog
@@ -49,36 +50,52 @@ def score_messages(
     return score(decode(messages, fields).drop("corrupt"), model, threshold)
 
 
+def _slimmed(decoded: DataFrame, outputs: Outputs) -> DataFrame:
+    """Keep the original text only where a dead letter will need it, before the rows are cached or shuffled."""
+    if outputs.dead_letters:
+        return decoded.withColumn("payload", F.when(~is_scorable(decoded), F.col("payload")))
+    return decoded.drop("payload")
+
+
+def _payments_in(messages: DataFrame, outputs: Outputs, deduplicate: bool) -> DataFrame:
+    decoded = decode(messages).drop("corrupt")
+    return first_deliveries(_slimmed(decoded, outputs)) if deduplicate else decoded
+
+
 def deliver(scored: DataFrame, key: str, outputs: Outputs, fields: Sequence[Field] = PREDICTION_FIELDS) -> None:
     """Write a batch with scores and ``model_version``: all rows as predictions, flagged ones as alerts and log rows.
 
     Unscorable messages stay among the predictions and are copied to the dead letters. Each output skips a key
     that it already has, so after a failure halfway a replay completes the batch without repeating any of it.
     """
-    # The original text is kept in the cache only where a dead letter will need it.
-    if outputs.dead_letters:
-        scored = scored.withColumn("payload", F.expr("if(anomaly_score IS NULL, payload, NULL)"))
-    else:
-        scored = scored.drop("payload")
-    with cached(scored):
+    with cached(_slimmed(scored, outputs)) as scored:
         counts = scored.selectExpr("count(*)", "count_if(is_fraud_prediction)", "count_if(anomaly_score IS NULL)")
         n_rows, n_alerts, n_unscorable = counts.first()
         logger.info("Batch %s: %d payments, %d alerts, %d unscorable", key, n_rows, n_alerts, n_unscorable)
         if n_rows:
-            outputs.predictions.publish(encode(scored, fields), key)
+            outputs.predictions.publish(encode(scored, "message_id", fields), key)
         if n_alerts and outputs.alerts:
-            outputs.alerts.publish(encode(alerts(scored), fields), key)
+            outputs.alerts.publish(encode(alerts(scored), "message_id", fields), key)
         if n_alerts and outputs.log:
-            outputs.log.append(as_log_rows(alerts(scored), "message_id"), key, n_alerts)
+            rows = as_log_rows(with_source(alerts(scored)), link="coalesce(source_id, message_id)")
+            outputs.log.append(rows, key, n_alerts)
         if n_unscorable and outputs.dead_letters:
             outputs.dead_letters.append(dead_letters(scored), key)
 
 
 def start_scoring(
-    messages: DataFrame, model: Detector, outputs: Outputs, runner: Runner, threshold: float = ALERT_THRESHOLD
+    messages: DataFrame,
+    model: Detector,
+    outputs: Outputs,
+    runner: Runner,
+    threshold: float = ALERT_THRESHOLD,
+    deduplicate: bool = False,
 ) -> StreamingQuery:
-    """Score a stream of messages with one model, which is loaded before the stream starts."""
-    scored = with_version(score_messages(messages, model, threshold), model.version)
+    """Score a stream of messages with one model, which is loaded before the stream starts.
+
+    With ``deduplicate``, a message that is delivered again is left out.
+    """
+    scored = with_version(score(_payments_in(messages, outputs, deduplicate), model, threshold), model.version)
     return runner.start(scored, lambda batch, key: deliver(batch, key, outputs))
 
 
@@ -103,6 +120,7 @@ def start_rolling_scoring(
     outputs: Outputs,
     runner: Runner,
     threshold: float = ALERT_THRESHOLD,
+    deduplicate: bool = False,
 ) -> StreamingQuery:
     """Score each message with the model in force when it was sent, and publish it with that version.
 
@@ -113,4 +131,4 @@ def start_rolling_scoring(
         scored = score_as_of(batch, complete_models(models()), "sent_at", threshold)
         deliver(scored, key, outputs, VERSIONED_PREDICTION_FIELDS)
 
-    return runner.start(decode(messages).drop("corrupt"), write)
+    return runner.start(_payments_in(messages, outputs, deduplicate), write)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Callable, Sequence
 from functools import cache
 from typing import NamedTuple
@@ -12,9 +13,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.sources.batches import BatchTable
 from tillwatch.sources.files import SharedPath
-from tillwatch.workspace import scratch_folder, short_lived_staging
+from tillwatch.workspace import scratch_folder, session_settings, short_lived_staging
 
 DEFAULT_INTERVAL = "2 seconds"
+# Seen message ids are remembered for good, which is more state than a heap should hold.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
 
 
 class Runner(NamedTuple):
@@ -30,7 +40,8 @@ class Runner(NamedTuple):
         """Call ``write`` with each batch and a key that stays the same when the batch is replayed.
 
         An error in ``write`` fails the batch. The key includes the id that Spark gave to the checkpoint,
-        because batch numbers start again with every new checkpoint.
+        because batch numbers start again with every new checkpoint. The stream gets ``STATE_SETTINGS``
+        unless the session names others.
         """
         metadata = SharedPath(stream.sparkSession, self.checkpoint) / "metadata"
         stream_id = cache(lambda: json.loads(metadata.read_text())["id"].replace("-", ""))
@@ -42,7 +53,12 @@ class Runner(NamedTuple):
 
         writer = stream.writeStream.foreachBatch(write_batch)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.outputMode(mode).option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        writer = writer.outputMode(mode).option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        # A stream copies its session's settings as it starts, so they need to be in force no longer than that.
+        with _starting:
+            chosen = {key: stream.sparkSession.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+            with session_settings(stream.sparkSession, chosen):
+                return writer.start()
 
 
 class Metric(NamedTuple):

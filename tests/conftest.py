@@ -37,6 +37,12 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def hot_keys(monkeypatch):
+    """Let a key with a handful of rows count as hot, so that small tables take the path of skewed ones."""
+    monkeypatch.setattr("tillwatch.operators.skew.ROWS_PER_LANE", 2)
+
+
 def _sample_folder(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}.", pytrace=False)

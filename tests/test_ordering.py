@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
-from tillwatch.operators.ordering import numbered, running_max, running_sum, values_at_ranks, with_running
+from tests.comparison import assert_same_rows, largest_task_share
+from tillwatch.operators.ordering import id_stretches, numbered, running_max, running_sum, values_at_ranks, with_running
+from tillwatch.operators.skew import HotKeys
 from tillwatch.workspace import small_frame
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -54,3 +55,17 @@ def test_values_at_ranks_are_exact(spark, size):
     ranks = [1, size, *(draw.randint(1, size) for _ in range(8))]
     found = values_at_ranks(small_frame(spark, zip(values), "score double"), "score", ranks, size)
     assert found == {rank: sorted(values)[rank - 1] for rank in ranks}
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_key_is_spread_and_the_join_is_unchanged(spark, how):
+    rows = spark.range(30_000, numPartitions=40).selectExpr("id", "if(id % 9 > 1, 7, nullif(id % 99, 0)) AS key")
+    other = spark.sql("SELECT * FROM VALUES (7L, 'a'), (7L, 'b'), (9L, 'c'), (NULL, 'd') AS other(key, value)")
+    hot = HotKeys(rows.groupBy("key").count(), "key")
+    assert_same_rows(hot.join(rows, other, how), rows.join(other, "key", how))
+    assert largest_task_share(spark, lambda: hot.join(rows, other, how)) < 0.5
+
+
+def test_stretches_follow_the_ranks_of_the_ids_and_not_their_range(spark):
+    ids = spark.range(3000).selectExpr("if(id = 0, 1000000000, least(id, 1499)) AS id")
+    assert [part.distinct().count() for part in id_stretches(ids, "id", 3)] == [500] * 3

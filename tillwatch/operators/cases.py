@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.components import connected_components
+from tillwatch.operators.skew import HotKeys
 from tillwatch.workspace import staged
 
 
@@ -21,5 +22,6 @@ def link_accounts(transfers: DataFrame) -> DataFrame:
     transfer_counts = pairs.groupBy("node").agg(F.expr("sum(count) AS n_own"))
     by_case = links.join(transfer_counts, "node", "left").groupBy("parent")
     cases = staged(by_case.agg(F.expr("count(*) + 1 AS n_accounts"), F.expr("sum(n_own) AS n_transfers")))
-    accounts = links.join(cases, "parent").unionByName(cases.withColumn("node", F.col("parent")))
+    members = HotKeys(cases, "parent", "n_accounts").join(links, cases)
+    accounts = members.unionByName(cases.withColumn("node", F.col("parent")))
     return accounts.selectExpr("node AS account", "parent AS case_id", "n_accounts", "n_transfers")

@@ -8,14 +8,16 @@ multiply, and each step is a minimum and a join, so a hub's neighbours never mee
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.skew import HotKeys
 from tillwatch.workspace import staged
 
 
 def _with_smallest_parent(links: DataFrame, of: str) -> DataFrame:
     """Add ``smallest``: the least parent of the node in column ``of``, if it has any."""
-    # Joined straight to an aggregate, a hub's partition could not be split by adaptive execution.
-    smallest = staged(links.groupBy("node").agg(F.min("parent")).toDF(of, "smallest"))
-    return links.join(smallest, of, "left")
+    # Each link says what parent its node has, and asks for that of the node in ``of``.
+    notes = links.selectExpr(f"stack(2, node, parent, 0, {of}, NULL, 1) AS (name, said, asked)")
+    by_node = staged(notes.groupBy("name").agg(F.min("said"), F.sum("asked")).toDF(of, "smallest", "count"))
+    return HotKeys(by_node, of).join(links, by_node.where("smallest IS NOT NULL").drop("count"), "left")
 
 
 def _star_steps(links: DataFrame) -> DataFrame:

@@ -36,6 +36,14 @@ def links_among(sets, percent=75):
     return {(i, j) for (i, one), (j, other) in pairs if one and 100 * len(one & other) >= percent * len(one | other)}
 
 
+def components_of(sets):
+    components = list(range(len(sets)))
+    for pair in links_among(sets):
+        lower, higher = sorted(components[end] for end in pair)
+        components = [lower if component == higher else component for component in components]
+    return components
+
+
 def tree_of(sets, percent):
     values = np.array([token for own in sets for token in sorted(own)], np.int64)
     return SignatureTree(Ragged(values, offsets_of(np.array(list(map(len, sets))))), percent)
@@ -56,13 +64,9 @@ def test_the_tree_prunes_unrelated_sets():
 
 
 @pytest.mark.parametrize("settings", [JoinSettings(), JoinSettings(slice_sets=3)], ids=["whole", "sliced"])
-def test_components_match_brute_force(spark, settings):
-    sets, components = list(map(shingles, TEXTS)), list(range(len(TEXTS)))
-    for pair in links_among(sets):
-        lower, higher = sorted(components[end] for end in pair)
-        components = [lower if component == higher else component for component in components]
-    rows = by_id(similar_components(documents(spark, TEXTS), settings))
-    assert [row[1:] for row in rows] == list(zip(map(len, sets), components))
+def test_components_match_brute_force(spark, hot_keys, settings):
+    sets, rows = list(map(shingles, TEXTS)), by_id(similar_components(documents(spark, TEXTS), settings))
+    assert [row[1:] for row in rows] == list(zip(map(len, sets), components_of(sets)))
 
 
 def test_pairs_lose_no_link_between_different_sets(spark):

@@ -52,7 +52,8 @@ def test_common_subsequences_match_dynamic_programming():
 @pytest.mark.parametrize("settings", [SearchSettings(), SearchSettings(slice_bytes=5000)], ids=["whole", "sliced"])
 def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark, settings):
     forms = [str, lambda item: item.upper().replace(" ", "”, "), lambda item: reworded(item, 1, item.count(" ") // 5)]
-    leaks = [(at, f"{prose(at, 7 * at)} {form(item)} {prose(-at, at)}") for form in forms for at, item in enumerate(ITEMS)]
+    quoted = [(at, form(item)) for form in forms for at, item in enumerate(ITEMS)]
+    leaks = [(at, f"{prose(at, 7 * at)} {quote} {prose(-at, at)}") for at, quote in quoted]
     leaks += [(3, f"{prose('far', 20_000)} {ITEMS[3]}"), *((0, f"{prose(at, 30)} {ITEMS[0]}") for at in range(200))]
     shuffled = [" ".join(sorted(item.split())) for item in ITEMS]
     clean = [*ODD_TEXTS, *shuffled, *(prose(f"clean {seed}", 200) for seed in range(200))]
@@ -87,7 +88,11 @@ def test_votes_match_brute_force_with_ties():
 
 def test_the_classifier_is_accurate_on_held_out_texts(spark):
     # Made-up junk: clean words, spoiled on purpose.
-    spoilers = [lambda text: text.upper().replace(" ", "!! "), lambda text: text.replace(" ", " | "), lambda t: t[:9] * 40]
+    spoilers = [
+        lambda text: text.upper().replace(" ", "!! "),
+        lambda text: text.replace(" ", " | "),
+        lambda text: text[:9] * 40,
+    ]
     texts = [prose(seed, 30 + seed % 200) for seed in range(600)]
     texts = [text if number % 4 else spoilers[number % 3](text) for number, text in enumerate(texts)]
     rows = [(number, int(number % 4 > 0)) for number in range(400)] + [(1, 1), (2, None), (None, 0), (9999, 0), (3, 7)]

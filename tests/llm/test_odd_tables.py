@@ -34,7 +34,8 @@ def result_name(request):
 
 @pytest.fixture
 def operator(spark, result_name, vocabulary, piece_model, tagger_weights):
-    benchmark, labels = documents(spark, [prose(1, 20)]).toDF("item_id", "text"), spark.sql("SELECT 1 doc_id, 1 quality")
+    benchmark = documents(spark, [prose(1, 20)]).toDF("item_id", "text")
+    labels = spark.sql("SELECT 1 AS doc_id, 1 AS quality")
     return {
         "contaminated": lambda docs: find_contamination(docs, benchmark),
         "kept": lambda docs: apply_cascade(docs, plan_cascade(docs)),
@@ -50,8 +51,8 @@ def operator(spark, result_name, vocabulary, piece_model, tagger_weights):
 def test_odd_rows_and_clashing_columns(spark, operator, result_name):
     docs = documents(spark, [prose(1, 90), prose(1, 90), prose(2, 90), None, ""], ids=[1, 1, None, 2, 3])
     not_utf8, only_null = spark.sql("SELECT 4L, string(X'61FF20C3')"), spark.sql("SELECT 5L, string(NULL)")
-    crowded = docs.union(not_utf8).union(only_null).withColumns(dict.fromkeys([*WORKING_NAMES, result_name], F.lit("x")))
-    result = operator(crowded)
+    clashing = dict.fromkeys([*WORKING_NAMES, result_name], F.lit("x"))
+    result = operator(docs.union(not_utf8).union(only_null).withColumns(clashing))
     rows = sorted(result.collect(), key=lambda row: row.doc_id or 0)
     assert len(set(result.columns)) == len(result.columns)
     assert [row.doc_id for row in rows] == [None, 1, 1, 2, 3, 4, 5] and rows[1] == rows[2]

@@ -7,7 +7,6 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -77,9 +76,10 @@ def test_copies_passages_and_periodic_texts_match_brute_force(spark):
     assert [row[2:] for row in by_id(remove_repeats(documents(spark, texts)))] == list(without_repeats(texts, 400))
 
 
-def test_many_buckets_and_hot_anchors_change_nothing(spark, many_partitions):
+def test_many_buckets_and_hot_anchors_change_nothing(spark, many_partitions, hot_keys):
     draw = random.Random(2)
     texts = ["".join(draw.choices(["a", "b", "é", "common passage"], k=draw.randrange(30))) for _ in range(150)]
+    texts += [max(texts, key=len), ""] * 5
     divided = RepeatSettings(window=30, bucket_bytes=2000, shards_per_bucket=3, anchor_bytes=500)
     rows = by_id(remove_repeats(documents(spark, texts), divided))
     assert [row[2:] for row in rows] == list(without_repeats(texts, 30))

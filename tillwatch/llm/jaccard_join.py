@@ -37,6 +37,7 @@ from tillwatch.llm.kernels.hashing import GOLDEN, mix, word_hashes
 from tillwatch.llm.kernels.ragged import Ragged, from_lists, offsets_of, ranges, run_offsets, text_slices
 from tillwatch.llm.kernels.signature_tree import SignatureTree
 from tillwatch.operators.components import connected_components
+from tillwatch.operators.skew import HotKeys
 from tillwatch.workspace import staged
 
 _SEVERAL_OWNERS = 0
@@ -136,6 +137,12 @@ def _linkable_sets(docs: DataFrame, classes: DataFrame, settings: JoinSettings)
     return staged(sets.where("set_key IS NOT NULL").dropDuplicates(["set_key"]))
 
 
+def _where_shared(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
+    """The rows whose key has ``n_sets`` above 1, with its counts."""
+    shared = staged(counts.where("n_sets > 1"))
+    return HotKeys(shared, key, "n_sets").join(rows, shared)
+
+
 def _blocks(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """The sets of each ``block``, with the ``load`` that each puts on a slice and the block's ``n_slices``.
 
@@ -143,7 +150,7 @@ def _blocks(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """
     shingles = sets.selectExpr("set_key", "n_shingles", "explode(shingles) AS shingle")
     counted = shingles.groupBy("shingle").agg(F.expr("count(*) AS n_sets"), F.expr("min(set_key) AS block"))
-    shared = shingles.join(staged(counted.where("n_sets > 1")), "shingle")
+    shared = _where_shared(shingles, counted, "shingle")
     stretches = shared.groupBy("set_key", "n_shingles", "n_sets", "block").count()
     # A shingle can be the first that two similar sets share only if enough of the set is left from there on.
     left = F.expr("sum(count) OVER (PARTITION BY set_key ORDER BY n_sets DESC, block DESC)")
@@ -151,7 +158,7 @@ def _blocks(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     load = f"greatest(1 / {settings.slice_sets}, n_shingles / {settings.slice_shingles}) AS load"
     members = staged(front.selectExpr("block", "set_key", load).distinct())
     sizes = members.groupBy("block").agg(F.expr("ceil(sum(load)) AS n_slices"), F.expr("count(*) AS n_sets"))
-    return staged(members.join(staged(sizes.where("n_sets > 1").drop("n_sets")), "block"))
+    return staged(_where_shared(members, sizes, "block"))
 
 
 def _slice_pairs(members: DataFrame, settled: str = "false", n_open: str = "n_slices") -> DataFrame:
@@ -196,22 +203,23 @@ def _connect(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     components = connected_components(staged(_traverse(slices, sets, percent, all_links=False)))
 
     large = blocks.where("n_slices > 1").join(components, F.col("set_key") == F.col("node"), "left")
-    members = large.selectExpr("block", "set_key", "load", "coalesce(parent, set_key) AS component")
-    loads = members.groupBy("block", "component").agg(F.expr("sum(load) AS load")).groupBy("block")
+    members = large.selectExpr("block", "n_sets", "set_key", "load", "coalesce(parent, set_key) AS component")
+    loads = members.groupBy("block", "n_sets", "component").agg(F.expr("sum(load) AS load")).groupBy("block", "n_sets")
     summary = loads.agg(F.expr("max(struct(load, component)) AS main"), F.expr("ceil(sum(load) - max(load)) AS n_open"))
     divided = staged(summary.where("n_open > 0").withColumn("n_slices", F.expr("n_open + ceil(main.load)")))
     if divided.isEmpty():
         return components
-    tiles = _slice_pairs(members.join(divided, "block"), settled="component = main.component", n_open="n_open")
+    members = HotKeys(divided, "block", "n_sets").join(members.drop("n_sets"), divided)
+    tiles = _slice_pairs(members, settled="component = main.component", n_open="n_open")
     more = _traverse(tiles, sets, percent, all_links=False)
     return connected_components(staged(components.unionByName(more).distinct()))
 
 
 def _classes(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
-    """Each document's set, and each distinct set with the smallest id, ``first_id``, that has it."""
+    """Each document's set, and each distinct set with its ``count`` of documents and their ``first_id``."""
     described = staged(_describe(docs.select("doc_id", "text"), settings.shingle_words))
-    by_set = described.where("set_key IS NOT NULL").groupBy("set_key", "n_shingles")
-    return described, staged(by_set.agg(F.expr("min(doc_id) AS first_id")))
+    by_set = described.groupBy("set_key", "n_shingles")
+    return described, staged(by_set.agg(F.expr("min(doc_id) AS first_id"), F.expr("count(*) AS count")))
 
 
 def similar_components(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -226,10 +234,10 @@ def similar_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
         described, classes = _classes(docs, settings)
         sets = _linkable_sets(docs, classes, settings)
         links = _connect(_blocks(sets, settings), sets, settings.min_percent)
-        linked = classes.join(links, F.col("set_key") == F.col("node"), "left")
+        linked = classes.where("set_key IS NOT NULL").join(links, F.col("set_key") == F.col("node"), "left")
         rooted = linked.selectExpr("set_key", "first_id", "coalesce(parent, set_key) AS root")
-        names = staged(rooted.groupBy("root").agg(F.expr("min(first_id) AS component_id")))
-    named = described.join(rooted.join(names, "root"), "set_key", "left")
+        names = staged(rooted.groupBy("root").agg(F.expr("min(first_id) AS component_id"), F.expr("count(*) AS count")))
+    named = HotKeys(classes, "set_key").join(described, HotKeys(names, "root").join(rooted, names), "left")
     return named.selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id")
 
 
@@ -245,7 +253,7 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> S
         links = _traverse(_slice_pairs(_blocks(sets, settings)), sets, settings.min_percent, all_links=True)
     for end in ("node", "parent"):
         links = links.join(classes.selectExpr(f"set_key AS {end}", f"first_id AS {end}_id"), end)
-    members = described.join(classes, "set_key", "left")
+    members = HotKeys(classes, "set_key").join(described, classes, "left")
     return SimilarPairs(
         links.selectExpr("least(node_id, parent_id) AS first_id", "greatest(node_id, parent_id) AS second_id"),
         members.selectExpr("doc_id", "coalesce(first_id, doc_id) AS representative_id"),

@@ -18,7 +18,7 @@ _PATTERNS = {
 
 
 class Span(NamedTuple):
-    """Code points ``start`` to ``end`` of a text, the end excluded, which hold personal data of one of the ``KINDS``."""
+    """Code points ``start`` to ``end`` of a text, the end excluded, with personal data of one of the ``KINDS``."""
 
     kind: str
     start: int

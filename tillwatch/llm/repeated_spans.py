@@ -23,6 +23,7 @@ from tillwatch.llm.frames import lean_jobs, per_text, private_name, text_chunks,
 from tillwatch.llm.kernels import burrows_wheeler
 from tillwatch.llm.kernels.minimizers import cut_segments
 from tillwatch.llm.kernels.ragged import Ragged, from_binary, from_lists, offsets_of
+from tillwatch.operators.skew import HotKeys
 from tillwatch.workspace import shuffle_partitions, staged
 
 _CUT_SCHEMA = "parent binary, copies bigint, start bigint, length bigint, anchor bigint, periodic boolean, key binary"
@@ -90,12 +91,12 @@ def _search(segments: DataFrame, size: int, settings: RepeatSettings) -> DataFra
     return buckets.applyInArrow(lambda own: _merge_bucket(own, settings.window), _RANGE_SCHEMA)
 
 
-def _distinct_segments(strings: DataFrame, cuts: DataFrame) -> DataFrame:
+def _distinct_segments(strings: DataFrame, cuts: DataFrame, parents: HotKeys) -> DataFrame:
     """Each different segment once, with its ``anchor``, its number of ``copies`` and its bytes as ``text``."""
     source = F.expr("min(struct(parent, start)) AS source")
     distinct = cuts.groupBy("key", "anchor", "length").agg(F.expr("sum(copies) AS copies"), source)
     placed = distinct.select("key", "anchor", "length", "copies", "source.*")
-    fetched = strings.selectExpr("key AS parent", "text").join(placed, "parent")
+    fetched = parents.join(strings.selectExpr("key AS parent", "text"), placed)
     texts = fetched.selectExpr("key", "anchor", "length", "copies", "substring(text, start + 1, length) AS text")
     return texts.distinct()
 
@@ -103,9 +104,12 @@ def _distinct_segments(strings: DataFrame, cuts: DataFrame) -> DataFrame:
 def _repeated_ranges(strings: DataFrame, grams: Sequence[int], settings: RepeatSettings) -> DataFrame:
     """Rows of ``_RANGE_SCHEMA`` that cover the repeated windows in rows of ``key``, ``text`` and ``copies``."""
     every_cut = staged(_cut(strings, settings.window, grams[0]))
-    anchors = every_cut.groupBy("anchor").agg(F.expr("sum(copies) > 1 OR bool_or(periodic) AS recurs"))
-    cuts = staged(every_cut.join(staged(anchors.where("recurs")), "anchor", "left_semi"))
-    segments = staged(_distinct_segments(strings, cuts))
+    recurs = F.expr("sum(copies) > 1 OR bool_or(periodic) AS recurs")
+    anchors = staged(every_cut.groupBy("anchor").agg(F.expr("count(*) AS count"), recurs).where("recurs"))
+    by_anchor = HotKeys(anchors, "anchor")
+    cuts = staged(by_anchor.join(every_cut, anchors, "left_semi"))
+    parents = HotKeys(cuts.where("start = 0").groupBy("parent").count(), "parent")
+    segments = staged(_distinct_segments(strings, cuts, parents))
 
     limit = settings.anchor_bytes if grams[1:] else math.inf
     loads = segments.groupBy("anchor").agg(F.expr("sum(length) AS load"))
@@ -113,11 +117,12 @@ def _repeated_ranges(strings: DataFrame, grams: Sequence[int], settings: RepeatS
     if greatest <= limit:
         found = _search(segments, size, settings)
     else:
-        hot = staged(loads.where(F.col("load") > limit))
-        in_hot = _repeated_ranges(staged(segments.join(hot, "anchor", "left_semi")), grams[1:], settings)
-        found = _search(segments.join(hot, "anchor", "left_anti"), size, settings).union(in_hot)
+        heavy = staged(loads.where(F.col("load") > limit))
+        in_heavy = _repeated_ranges(staged(by_anchor.join(segments, heavy, "left_semi")), grams[1:], settings)
+        found = _search(by_anchor.join(segments, heavy, "left_anti"), size, settings).union(in_heavy)
 
-    occurrences = cuts.selectExpr("key", "parent", "start AS origin").join(staged(found), "key")
+    places = cuts.selectExpr("key", "parent", "start AS origin")
+    occurrences = HotKeys(segments, "key", "copies").join(places, staged(found))
     return occurrences.selectExpr("parent AS key", "origin + start AS start", "origin + end AS end")
 
 
@@ -150,12 +155,14 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     each other. Only the text counts, so other columns may be null. No rows give no rows.
     """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    key, holder = F.unhex(F.md5(data)), private_name()
+    key = F.unhex(F.md5(data))
     long_enough = docs.where(F.length(data) >= settings.window)
     strings = long_enough.select(key.alias("key"), data.alias("text"), F.expr("1L AS copies"))
     with lean_jobs(docs.sparkSession):
         found = _repeated_ranges(strings, (math.ceil(settings.window / 3), settings.window), settings)
-        per_text_key = staged(found.groupBy("key").agg(F.expr("sort_array(collect_set(struct(start, end))) AS ranges")))
-    known = per_text_key.select(F.struct("key", "ranges").alias(holder))
-    joined, ranges = docs.join(known, key == F.col(holder)["key"], "left"), F.col(holder)["ranges"]
-    return with_fields(joined, per_text(_cut_out, _RESULT_SCHEMA, data, ranges["start"], ranges["end"])).drop(holder)
+        by_key = staged(found.groupBy("key").agg(F.expr("sort_array(collect_set(struct(start, end))) AS ranges")))
+    key_name, ranges_name = private_name(), private_name()
+    keyed, ranges = docs.withColumn(key_name, key), F.col(ranges_name)
+    joined = HotKeys(keyed.groupBy(key_name).count(), key_name).join(keyed, by_key.toDF(key_name, ranges_name), "left")
+    result = per_text(_cut_out, _RESULT_SCHEMA, data, ranges["start"], ranges["end"])
+    return with_fields(joined, result).drop(key_name, ranges_name)

@@ -93,7 +93,7 @@ def _version_of_run(store: ModelStore, run_day: date) -> str:
 def payments_of_days(payments: DataFrame, first: date | None, last: date) -> DataFrame:
     """The payments of these UTC days. An archive that is divided by ``day`` has only their folders read."""
     if "day" in payments.columns:
-        return payments.where(F.col("day").between(first or date.min, last))
+        return payments.where(F.col("day").between(first, last) if first else F.col("day") <= last)
     until = payments.where(F.col("created_at") < utc_midnight(last, days_later=1))
     return until.where(F.col("created_at") >= utc_midnight(first)) if first else until
 

@@ -26,6 +26,7 @@ from tillwatch.llm.kernels.ragged import Ragged, code_points, from_binary, from_
 _SPACE_MARK = "▁"
 # Runs of spaces, a ligature, a wide digit, a tab and an emoji: what a normalizing or lossy model would change.
 _PROBE = "  a  ﬁ２\t\U0001fae0 "
+_PROBE_STRIDE = 16
 _CHUNK_BYTES = 1 << 18
 
 
@@ -67,7 +68,7 @@ def load_model(path: str) -> PieceModel:
         name.encode() if name in ids else byte_of.get(number) or library.decode([number]).encode()
         for number, name in enumerate(names)
     ]
-    return PieceModel(
+    model = PieceModel(
         character_ids,
         library.unk_id(),
         np.array(list(byte_of), np.int32),
@@ -76,6 +77,11 @@ def load_model(path: str) -> PieceModel:
         pa.array(surfaces),
         np.array([name.startswith(" ") for name in names]),
     )
+    # The library does not tell a model's kind, but only merging reproduces how a BPE model cuts its own pieces.
+    pieces = "".join(list(ids)[::_PROBE_STRIDE])
+    if encode_texts(pa.array([pieces]), np.zeros(1, np.int64), model, 0).values.tolist() != library.encode(pieces):
+        raise ValueError(f"{path} is not a BPE model.")
+    return model
 
 
 def _with_byte_fallback(ids: Ragged, unknown_points: np.ndarray, model: PieceModel) -> Ragged:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -33,6 +34,7 @@ from tillwatch.llm.frames import (
     whole_groups,
     with_fields,
 )
+from tillwatch.llm.kernels.counting import add_up
 from tillwatch.llm.kernels.hashing import GOLDEN, mix, word_hashes
 from tillwatch.llm.kernels.ragged import Ragged, from_lists, offsets_of, ranges, run_offsets, text_slices
 from tillwatch.llm.kernels.signature_tree import SignatureTree
@@ -41,7 +43,7 @@ from tillwatch.operators.skew import HotKeys
 from tillwatch.workspace import staged
 
 _SEVERAL_OWNERS = 0
-_PROBES_PER_SHARD = 2_000_000
+_PROBES_PER_SHARD = 1_000_000
 _TILE = ("block", "low_slice", "high_slice")
 
 
@@ -119,12 +121,15 @@ def _private_shingles(docs: DataFrame, n_shingles: int, settings: JoinSettings)
         return exchange.packed(records, records[0], n_shards)
 
     def count(_: int, records: np.ndarray) -> pa.RecordBatch:
-        owners, counts = np.unique(records[1, records[1] != _SEVERAL_OWNERS].view(np.int64), return_counts=True)
-        return pa.record_batch({"set_key": owners, "n_private": counts})
+        owners, counts = np.unique(records[1, records[1] != _SEVERAL_OWNERS], return_counts=True)
+        return exchange.packed(np.stack([owners, counts.view(np.uint64)]), owners, n_shards)
+
+    def as_rows(_: int, totals: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch(list(totals.view(np.int64)), ["set_key", "n_private"])
 
     blocks = exchange.blocks_from_texts(docs, emit)
-    counted = exchange.reduce_blocks(blocks, 2, _sole_owners, count, "set_key bigint, n_private bigint")
-    return counted.groupBy("set_key").agg(F.expr("sum(n_private) AS n_private"))
+    counts = exchange.reduce_blocks(blocks, 2, _sole_owners, count, exchange.BLOCK_SCHEMA)
+    return exchange.reduce_blocks(counts, 2, partial(add_up, n_keys=1), as_rows, "set_key bigint, n_private bigint")
 
 
 def _linkable_sets(docs: DataFrame, classes: DataFrame, settings: JoinSettings) -> DataFrame:

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.llm import exchange
 from tillwatch.llm.frames import lean_jobs, per_text, text_bytes, text_or_empty, with_fields
 from tillwatch.llm.hash_tables import MappedTable, write_shard
+from tillwatch.llm.kernels.counting import add_up, grouped
 from tillwatch.llm.kernels.hashing import chain, hash_fields, word_hashes
-from tillwatch.llm.kernels.ragged import Ragged, offsets_of, run_offsets, text_slices
+from tillwatch.llm.kernels.ragged import Ragged, offsets_of, text_slices
 from tillwatch.sources.files import SharedPath
 from tillwatch.workspace import scratch_folder, short_lived_staging, staged
 
@@ -76,24 +77,9 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return trigrams, offsets
 
 
-def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the keys, and where in it each distinct key starts."""
-    order = np.argsort(keys)
-    return order, run_offsets(keys[order])
-
-
-def _add_up(records: np.ndarray, n_keys: int) -> np.ndarray:
-    """One record for each value of the first ``n_keys`` fields, in hash order, with the sums of the other fields."""
-    order, runs = _grouped(hash_fields(records[:n_keys]))
-    summed = records.take(order[runs[:-1]], axis=1)
-    for field in range(n_keys, len(records)):
-        summed[field] = np.diff(offsets_of(records[field, order])[runs])
-    return summed
-
-
 def _profiles(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and a column with the profile of each one's counts."""
-    order, runs = _grouped(keys)
+    order, runs = grouped(keys)
     own = Ragged(counts[order].view(np.int64), runs)
     cells = np.minimum(own.values, _PROFILE - 1) * own.n_rows + own.owners()
     profiles = np.bincount(cells, minlength=_PROFILE * own.n_rows).reshape(_PROFILE, -1)
@@ -129,19 +115,19 @@ class _Counter:
         blocks = exchange.blocks_from_texts(self.docs, partial(_emit_by_ending, self.n_shards, wave))
         store = partial(_store_bigrams, self.folder, self.n_shards)
         blocks = self._with_empty_blocks(blocks, wave)
-        return staged(exchange.reduce_blocks(blocks, 4, partial(_add_up, n_keys=3), store, exchange.BLOCK_SCHEMA))
+        return staged(exchange.reduce_blocks(blocks, 4, partial(add_up, n_keys=3), store, exchange.BLOCK_SCHEMA))
 
     def count_words(self, blocks: DataFrame) -> np.ndarray:
         """Store each word's counts. Gives the number of tokens, then the unigram and the bigram profile."""
         blocks, store = self._with_empty_blocks(blocks, range(self.n_shards)), partial(_store_words, self.folder)
-        add_up = partial(_add_up, n_keys=1)
-        return _totals(exchange.reduce_blocks(blocks, 1 + _WORD_COUNTS, add_up, store, _TALLY_SCHEMA))
+        per_word = partial(add_up, n_keys=1)
+        return _totals(exchange.reduce_blocks(blocks, 1 + _WORD_COUNTS, per_word, store, _TALLY_SCHEMA))
 
     def count_trigrams(self, wave: range) -> np.ndarray:
         """Store each trigram's count and each context's profile. Gives their joint profile."""
         blocks = exchange.blocks_from_texts(self.docs, partial(_emit_by_context, self.n_shards, wave))
         blocks, store = self._with_empty_blocks(blocks, wave), partial(_store_trigrams, self.folder)
-        return _totals(exchange.reduce_blocks(blocks, 3, partial(_add_up, n_keys=2), store, _TALLY_SCHEMA))
+        return _totals(exchange.reduce_blocks(blocks, 3, partial(add_up, n_keys=2), store, _TALLY_SCHEMA))
 
 
 def _trigrams_of_wave(texts: pa.Array, route: slice, n_shards: int, wave: range) -> np.ndarray:
@@ -153,23 +139,23 @@ def _trigrams_of_wave(texts: pa.Array, route: slice, n_shards: int, wave: range)
 
 def _emit_by_ending(n_shards: int, wave: range, texts: pa.Array) -> pa.RecordBatch:
     trigrams = _trigrams_of_wave(texts, slice(1, 3), n_shards, wave)
-    records = _add_up(np.vstack([trigrams, np.ones_like(trigrams[0])]), 3)
+    records = add_up(np.vstack([trigrams, np.ones_like(trigrams[0])]), 3)
     return exchange.packed(records, hash_fields(records[1:3]), n_shards)
 
 
 def _emit_by_context(n_shards: int, wave: range, texts: pa.Array) -> pa.RecordBatch:
     first, second, third = _trigrams_of_wave(texts, slice(0, 2), n_shards, wave)
-    records = _add_up(np.stack([chain(first, second), third, np.ones_like(third)]), 2)
+    records = add_up(np.stack([chain(first, second), third, np.ones_like(third)]), 2)
     return exchange.packed(records, records[0], n_shards)
 
 
 def _store_bigrams(folder: str, n_shards: int, shard: int, trigrams: np.ndarray) -> pa.RecordBatch:
-    firsts, seconds, counts, continuations = _add_up(np.vstack([trigrams[1:], np.ones_like(trigrams[0])]), 2)
+    firsts, seconds, counts, continuations = add_up(np.vstack([trigrams[1:], np.ones_like(trigrams[0])]), 2)
     write_shard(f"{folder}/bigrams", shard, chain(firsts, seconds), continuations[None])
-    closing = _add_up(np.stack([seconds, counts, np.ones_like(counts)]), 1)
+    closing = add_up(np.stack([seconds, counts, np.ones_like(counts)]), 1)
     openers, profiles = _profiles(firsts, continuations)
     opening = np.vstack([openers, np.zeros_like(profiles[:2]), profiles])
-    words = _add_up(np.hstack([np.pad(closing, ((0, _PROFILE), (0, 0))), opening]), 1)
+    words = add_up(np.hstack([np.pad(closing, ((0, _PROFILE), (0, 0))), opening]), 1)
     return exchange.packed(words, words[0], n_shards)
 
 

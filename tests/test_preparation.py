@@ -58,6 +58,13 @@ def test_text_that_is_no_number_fails_the_cast_to_features(spark):
         payments.select(vector).collect()
 
 
+@pytest.mark.parametrize("label", ["isfraud", "1"], ids=["some fitted", "none fitted"])
+def test_the_scaler_is_the_same_wherever_it_is_pooled(spark, awkward_data, label):
+    payments = payments_in(spark, awkward_data).withColumn("isfraud", F.expr(label))
+    moments = type_moments(payments, is_normal(payments))
+    assert_same_rows(scaler_table(moments), scaler_table(moments, max_collected=2))
+
+
 def test_the_scaler_table_takes_any_number_of_types(spark):
     payments = frame(spark, "payments", [payment(1)]).withColumn("type", F.expr("explode(sequence(1, 10001))"))
     scaler = scaler_table(type_moments(payments.withColumn("type", F.expr("string(type)")), F.lit(True))).toPandas()

@@ -73,8 +73,21 @@ def pool_moments(moments: Sequence[Row]) -> Scaler:
     return Scaler(names, np.concatenate([means, shares]), np.where(deviations > 0, deviations, 1.0))
 
 
-def scaler_table(moments: DataFrame) -> DataFrame:
-    """The scaler with one row per feature, pooled in Spark for any number of types. No fitted payment gives no rows."""
+def scaler_table(moments: DataFrame, max_collected: int = MAX_TYPES) -> DataFrame:
+    """The scaler with one row per feature, for any number of types. No fitted payment gives no rows.
+
+    Up to ``max_collected`` types take a single job. More are pooled in Spark, with the same result.
+    """
+    few = moments.limit(max_collected + 1).collect()
+    if len(few) > max_collected:
+        return _pooled_in_spark(moments)
+    n_rows = n_fitted(few)
+    features = enumerate(zip(*pool_moments(few))) if n_rows else []
+    rows = [(name, index, n_rows, mean, scale) for index, (name, mean, scale) in features]
+    return small_frame(moments.sparkSession, rows, SCALER_SCHEMA)
+
+
+def _pooled_in_spark(moments: DataFrame) -> DataFrame:
     stored = staged(moments).withColumn("untyped", F.isnull("type"))
     types = numbered(stored, ["untyped", "type"], "place", start=len(NUMBERS)).rows
     fitted, places = types.where("n_rows > 0"), range(len(NUMBERS))

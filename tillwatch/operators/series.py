@@ -15,7 +15,7 @@ from tillwatch.functions.text import amount_text, score_text
 from tillwatch.operators.messages import decode
 from tillwatch.operators.ordering import ROW_BITS, numbered, with_places
 from tillwatch.schema import fields_named
-from tillwatch.workspace import staged
+from tillwatch.workspace import cached, staged
 
 POINTS_PER_CHART = 1000
 SERIES_SCHEMA = (
@@ -52,8 +52,9 @@ def continue_series(points: DataFrame, n_before: int = 0, alert_before: int | No
 
     The points are shuffled once, into ranges. Each range then learns its first number and the last alert before it.
     """
-    placed = with_places(staged(points), ["message_id"], "seq", has_ties=True)
-    local = staged(placed.mapInArrow(_with_latest_in_range, f"{placed.schema.toDDL()}, latest_alert_id bigint"))
+    with cached(points):
+        placed = with_places(points, ["message_id"], "seq", has_ties=True)
+        local = staged(placed.mapInArrow(_with_latest_in_range, f"{placed.schema.toDDL()}, latest_alert_id bigint"))
     part, place = F.expr(f"int(shiftright(seq, {ROW_BITS}))"), F.expr(f"seq % {2**ROW_BITS}")
     ends = {row[0]: row[1:] for row in local.groupBy(part).agg(F.count("*"), F.max("latest_alert_id")).collect()}
 

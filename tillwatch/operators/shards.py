@@ -74,7 +74,9 @@ class Shards:
         rows_per_shard = max(values // len(feature_names) // batch_size, 1) * batch_size
         labels = {"cohort": F.col(cohort) if cohort else F.lit(EVERYONE), "held_out": F.expr("split = 'validation'")}
         used = select_inputs(split.where("split != 'unused'").withColumns(labels), keep=[*labels, "draw"])
-        placed = numbered(used, [*labels, "draw"], "place", start=0).rows
+        # One sort key, with the held-out mark above the random bits, sorts much faster than two.
+        keyed = used.withColumn("draw", F.expr("shiftleft(bigint(held_out), 62) + shiftrightunsigned(draw, 2)"))
+        placed = numbered(keyed, ["cohort", "draw"] if cohort else ["draw"], "place", start=0).rows
 
         cohorts, held_out, sizes = zip(*sorted(placed.groupBy(*labels).count().collect()))
         counts = [math.ceil(size / rows_per_shard) for size in sizes]

@@ -81,7 +81,7 @@ def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and scale of every feature over all normal payments."""
     payments = payments_in(spark, data_dir)
     scaler = scaler_table(type_moments(payments, features.is_normal(payments)))
-    if scaler.isEmpty():
+    if not scaler.take(1):
         raise ValueError("There is no normal payment to fit.")
     return scaler
 

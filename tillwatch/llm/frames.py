@@ -87,7 +87,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
 def sum_over_texts(docs: DataFrame, add: Callable[[np.ndarray, pa.Array], None], shape: Sequence[int]) -> np.ndarray:
     """The array of ``shape`` that results from calling ``add(total, texts)`` on all texts, starting from zeros.
 
-    Each task keeps one total, and a tree of tasks adds those up, so only a few ever leave the cluster.
+    Each task keeps one total, and a tree of tasks adds those up, so only one leaves the cluster.
     """
 
     def add_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +105,8 @@ def sum_over_texts(docs: DataFrame, add: Callable[[np.ndarray, pa.Array], None],
         return sum(parts, np.zeros(shape))
 
     totals = docs.select(text_or_empty()).mapInArrow(add_texts, "total binary")
-    n_tasks = max(shuffle_partitions(docs), _FAN_IN + 1)
-    while n_tasks > _FAN_IN:
+    n_tasks = max(shuffle_partitions(docs), _FAN_IN)
+    while n_tasks > 1:
         n_tasks = math.ceil(n_tasks / _FAN_IN)
         totals = totals.repartition(n_tasks).mapInArrow(add_totals, "total binary")
     return sum_of(totals.toArrow().to_batches())

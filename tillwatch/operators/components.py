@@ -5,25 +5,27 @@ and Beyond", 2014). The number of steps grows only logarithmically with a chain'
 multiply, and each step is a minimum and a join, so a hub's neighbours never meet in one list.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import HotKeys
-from tillwatch.workspace import staged
+from tillwatch.workspace import staging_like
 
 
-def _with_smallest_parent(links: DataFrame, of: str) -> DataFrame:
+def _with_smallest_parent(links: DataFrame, of: str, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add ``smallest``: the least parent of the node in column ``of``, if it has any."""
     # Each link says what parent its node has, and asks for that of the node in ``of``.
     notes = links.selectExpr(f"stack(2, node, parent, 0, {of}, NULL, 1) AS (name, said, asked)")
-    by_node = staged(notes.groupBy("name").agg(F.min("said"), F.sum("asked")).toDF(of, "smallest", "count"))
+    by_node = store(notes.groupBy("name").agg(F.min("said"), F.sum("asked")).toDF(of, "smallest", "count"))
     return HotKeys(by_node, of).join(links, by_node.where("smallest IS NOT NULL").drop("count"), "left")
 
 
-def _star_steps(links: DataFrame) -> DataFrame:
+def _star_steps(links: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One large-star and one small-star step."""
-    lifted = _with_smallest_parent(links, of="parent").selectExpr("node", "coalesce(smallest, parent) AS parent")
-    merged = _with_smallest_parent(lifted, of="node")
+    lifted = _with_smallest_parent(links, "parent", store).selectExpr("node", "coalesce(smallest, parent) AS parent")
+    merged = _with_smallest_parent(lifted, "node", store)
     return merged.selectExpr("if(parent = smallest, node, parent) AS node", "smallest AS parent").distinct()
 
 
@@ -38,6 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each link points from a ``node`` to a smaller ``parent``. The links are read more than once, so stage them first.
     """
+    store = staging_like(links)
     while not _are_stars(links):
-        links = staged(_star_steps(links))
+        links = store(_star_steps(links, store))
     return links

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -16,6 +16,7 @@ from tillwatch.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ROWS_PER_TASK = 1_000_000
 _staging_area: ContextVar[SharedPath | None] = ContextVar("staging_area", default=None)
 
 
@@ -56,6 +57,15 @@ def staged(frame: DataFrame, folders: Sequence[str] = (), **options: object) ->
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def staging_like(table: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """``staged`` for narrow results with about as many rows as the stored ``table``.
+
+    The session's partitions suit its largest tables, and would cut these into a swarm of tiny tasks and files.
+    """
+    n_tasks = max(table.count() // _ROWS_PER_TASK, table.sparkSession.sparkContext.defaultParallelism)
+    return lambda frame: staged(frame.coalesce(n_tasks))
+
+
 @contextmanager
 def short_lived_staging(folder: SharedPath) -> Iterator[None]:
     """Discard the tables staged inside this block when it ends, so that a long-running stream leaves none behind."""

@@ -40,7 +40,7 @@ from tillwatch.llm.kernels.ragged import Ragged, from_lists, offsets_of, ranges,
 from tillwatch.llm.kernels.signature_tree import SignatureTree
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.skew import HotKeys
-from tillwatch.workspace import staged
+from tillwatch.workspace import staged, staging_like
 
 _SEVERAL_OWNERS = 0
 _PROBES_PER_SHARD = 1_000_000
@@ -136,18 +136,12 @@ def _linkable_sets(docs: DataFrame, classes: DataFrame, settings: JoinSettings)
     """The ``set_key``, ``n_shingles`` and ``shingles`` of each distinct set that may have a link."""
     private = _private_shingles(docs, classes.agg(F.sum("n_shingles")).first()[0] or 0, settings)
     shares_enough = f"100 * (n_shingles - coalesce(n_private, 0)) >= {settings.min_percent} * n_shingles"
-    linkable = staged(classes.join(private, "set_key", "left").where(shares_enough).selectExpr("first_id AS doc_id"))
-    texts = rows_with_ids(docs.select("doc_id", "text"), linkable).drop("doc_id")
+    linkable = classes.join(private, "set_key", "left").where(shares_enough).selectExpr("first_id AS doc_id")
+    texts = rows_with_ids(docs.select("doc_id", "text"), staging_like(classes)(linkable)).drop("doc_id")
     sets = _describe(texts, settings.shingle_words, with_shingles=True)
     return staged(sets.where("set_key IS NOT NULL").dropDuplicates(["set_key"]))
 
 
-def _where_shared(rows: DataFrame, counts: DataFrame, key: str) -> DataFrame:
-    """The rows whose key has ``n_sets`` above 1, with its counts."""
-    shared = staged(counts.where("n_sets > 1"))
-    return HotKeys(shared, key, "n_sets").join(rows, shared)
-
-
 def _blocks(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """The sets of each ``block``, with the ``load`` that each puts on a slice and the block's ``n_slices``.
 
@@ -155,15 +149,18 @@ def _blocks(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """
     shingles = sets.selectExpr("set_key", "n_shingles", "explode(shingles) AS shingle")
     counted = shingles.groupBy("shingle").agg(F.expr("count(*) AS n_sets"), F.expr("min(set_key) AS block"))
-    shared = _where_shared(shingles, counted, "shingle")
+    common = staged(counted.where("n_sets > 1"))
+    shared = HotKeys(common, "shingle", "n_sets").join(shingles, common)
     stretches = shared.groupBy("set_key", "n_shingles", "n_sets", "block").count()
     # A shingle can be the first that two similar sets share only if enough of the set is left from there on.
     left = F.expr("sum(count) OVER (PARTITION BY set_key ORDER BY n_sets DESC, block DESC)")
     front = stretches.withColumn("n_left", left).where(f"100 * n_left >= {settings.min_percent} * n_shingles")
     load = f"greatest(1 / {settings.slice_sets}, n_shingles / {settings.slice_shingles}) AS load"
-    members = staged(front.selectExpr("block", "set_key", load).distinct())
+    store = staging_like(sets)
+    members = store(front.selectExpr("block", "set_key", load).distinct())
     sizes = members.groupBy("block").agg(F.expr("ceil(sum(load)) AS n_slices"), F.expr("count(*) AS n_sets"))
-    return staged(_where_shared(members, sizes, "block"))
+    joint = store(sizes.where("n_sets > 1"))
+    return store(HotKeys(joint, "block", "n_sets").join(members, joint))
 
 
 def _slice_pairs(members: DataFrame, settled: str = "false", n_open: str = "n_slices") -> DataFrame:
@@ -205,26 +202,28 @@ def _connect(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """
     twice = "explode(array_distinct(transform(array(0, 1), draw -> pmod(xxhash64(block, set_key, draw), n_slices))))"
     slices = blocks.selectExpr("block", "set_key", f"{twice} AS low_slice").withColumn("high_slice", F.col("low_slice"))
-    components = connected_components(staged(_traverse(slices, sets, percent, all_links=False)))
+    store = staging_like(sets)
+    components = connected_components(store(_traverse(slices, sets, percent, all_links=False)))
 
     large = blocks.where("n_slices > 1").join(components, F.col("set_key") == F.col("node"), "left")
     members = large.selectExpr("block", "n_sets", "set_key", "load", "coalesce(parent, set_key) AS component")
     loads = members.groupBy("block", "n_sets", "component").agg(F.expr("sum(load) AS load")).groupBy("block", "n_sets")
     summary = loads.agg(F.expr("max(struct(load, component)) AS main"), F.expr("ceil(sum(load) - max(load)) AS n_open"))
-    divided = staged(summary.where("n_open > 0").withColumn("n_slices", F.expr("n_open + ceil(main.load)")))
+    divided = store(summary.where("n_open > 0").withColumn("n_slices", F.expr("n_open + ceil(main.load)")))
     if divided.isEmpty():
         return components
     members = HotKeys(divided, "block", "n_sets").join(members.drop("n_sets"), divided)
     tiles = _slice_pairs(members, settled="component = main.component", n_open="n_open")
     more = _traverse(tiles, sets, percent, all_links=False)
-    return connected_components(staged(components.unionByName(more).distinct()))
+    return connected_components(store(components.unionByName(more).distinct()))
 
 
 def _classes(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
     """Each document's set, and each distinct set with its ``count`` of documents and their ``first_id``."""
     described = staged(_describe(docs.select("doc_id", "text"), settings.shingle_words))
     by_set = described.groupBy("set_key", "n_shingles")
-    return described, staged(by_set.agg(F.expr("min(doc_id) AS first_id"), F.expr("count(*) AS count")))
+    classes = by_set.agg(F.expr("min(doc_id) AS first_id"), F.expr("count(*) AS count"))
+    return described, staging_like(described)(classes)
 
 
 def similar_components(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -241,7 +240,8 @@ def similar_components(docs: DataFrame, settings: JoinSettings = JoinSettings())
         links = _connect(_blocks(sets, settings), sets, settings.min_percent)
         linked = classes.where("set_key IS NOT NULL").join(links, F.col("set_key") == F.col("node"), "left")
         rooted = linked.selectExpr("set_key", "first_id", "coalesce(parent, set_key) AS root")
-        names = staged(rooted.groupBy("root").agg(F.expr("min(first_id) AS component_id"), F.expr("count(*) AS count")))
+        by_root = rooted.groupBy("root").agg(F.expr("min(first_id) AS component_id"), F.expr("count(*) AS count"))
+        names = staging_like(classes)(by_root)
     named = HotKeys(classes, "set_key").join(described, HotKeys(names, "root").join(rooted, names), "left")
     return named.selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id")
 

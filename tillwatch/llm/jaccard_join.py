@@ -42,6 +42,8 @@ from tillwatch.operators.components import connected_components
 from tillwatch.operators.skew import HotKeys
 from tillwatch.workspace import staged, staging_like
 
+# A probe travels as one number: the top bits of a shingle above the low bits of its set's key.
+_OWNER_MASK = np.uint64(2**40 - 1)
 _SEVERAL_OWNERS = 0
 _PROBES_PER_SHARD = 1_000_000
 _TILE = ("block", "low_slice", "high_slice")
@@ -103,10 +105,19 @@ def _sole_owners(records: np.ndarray) -> np.ndarray:
     return np.stack([shingles[starts], owners[starts]])
 
 
+def _as_probes(records: np.ndarray) -> np.ndarray:
+    return records[:1] & ~_OWNER_MASK | records[1:]
+
+
+def _merge_probes(probes: np.ndarray) -> np.ndarray:
+    return _as_probes(_sole_owners(np.vstack([probes & ~_OWNER_MASK, probes & _OWNER_MASK])))
+
+
 def _private_shingles(docs: DataFrame, n_shingles: int, settings: JoinSettings) -> DataFrame:
-    """A lower bound ``n_private`` on each set's shingles that no other set has.
+    """A lower bound ``n_private`` on the shingles that each ``owner`` shares with no other.
 
-    Any part of the hash range gives a valid bound. Twice the share that a set may lack proves most loners alone.
+    Any part of the hash range gives a valid bound, and twice the share that a set may lack proves most loners alone.
+    Shingles that a probe's few bits confuse only lower it.
     """
     share = min(2 * (100 - settings.min_percent), 100) / 100
     n_shards = exchange.shard_count(docs, share * n_shingles, _PROBES_PER_SHARD)
@@ -114,29 +125,33 @@ def _private_shingles(docs: DataFrame, n_shingles: int, settings: JoinSettings)
     def probes(texts: pa.Array) -> np.ndarray:
         sets = shingle_sets(texts, settings.shingle_words)
         probed = sets.where(sets.values >> 32 < round(share * 2**32))
-        return np.stack([probed.values, np.repeat(sets.sums(), probed.lengths)])
+        return np.stack([probed.values, np.repeat(sets.sums() & _OWNER_MASK, probed.lengths)])
 
     def emit(texts: pa.Array) -> pa.RecordBatch:
         records = _sole_owners(np.hstack([probes(texts[rows]) for rows in text_slices(texts)]))
-        return exchange.packed(records, records[0], n_shards)
+        return exchange.packed(_as_probes(records), records[0], n_shards)
 
-    def count(_: int, records: np.ndarray) -> pa.RecordBatch:
-        owners, counts = np.unique(records[1, records[1] != _SEVERAL_OWNERS], return_counts=True)
+    def count(_: int, merged: np.ndarray) -> pa.RecordBatch:
+        owners = merged[0] & _OWNER_MASK
+        owners, counts = np.unique(owners[owners != _SEVERAL_OWNERS], return_counts=True)
         return exchange.packed(np.stack([owners, counts.view(np.uint64)]), owners, n_shards)
 
     def as_rows(_: int, totals: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch(list(totals.view(np.int64)), ["set_key", "n_private"])
+        return pa.record_batch(list(totals.view(np.int64)), ["owner", "n_private"])
 
     blocks = exchange.blocks_from_texts(docs, emit)
-    counts = exchange.reduce_blocks(blocks, 2, _sole_owners, count, exchange.BLOCK_SCHEMA)
-    return exchange.reduce_blocks(counts, 2, partial(add_up, n_keys=1), as_rows, "set_key bigint, n_private bigint")
+    counts = exchange.reduce_blocks(blocks, 1, _merge_probes, count, exchange.BLOCK_SCHEMA)
+    return exchange.reduce_blocks(counts, 2, partial(add_up, n_keys=1), as_rows, "owner bigint, n_private bigint")
 
 
 def _linkable_sets(docs: DataFrame, classes: DataFrame, settings: JoinSettings) -> DataFrame:
     """The ``set_key``, ``n_shingles`` and ``shingles`` of each distinct set that may have a link."""
     private = _private_shingles(docs, classes.agg(F.sum("n_shingles")).first()[0] or 0, settings)
     shares_enough = f"100 * (n_shingles - coalesce(n_private, 0)) >= {settings.min_percent} * n_shingles"
-    linkable = classes.join(private, "set_key", "left").where(shares_enough).selectExpr("first_id AS doc_id")
+    # The count of an owner that stands for several sets says nothing about any of them.
+    owned = classes.where("set_key IS NOT NULL").withColumn("owner", F.expr(f"set_key & {_OWNER_MASK}"))
+    judged = owned.join(private, "owner", "left").withColumn("n_sets", F.expr("count(*) OVER (PARTITION BY owner)"))
+    linkable = judged.where(f"n_sets > 1 OR {shares_enough}").selectExpr("first_id AS doc_id")
     texts = rows_with_ids(docs.select("doc_id", "text"), staging_like(classes)(linkable)).drop("doc_id")
     sets = _describe(texts, settings.shingle_words, with_shingles=True)
     return staged(sets.where("set_key IS NOT NULL").dropDuplicates(["set_key"]))

@@ -1,20 +1,20 @@
 """A shuffle of fixed-width records in packed blocks, which spares Spark a row for every token of a corpus.
 
-Records are the columns of an array of unsigned 64-bit numbers that has one row per field.
+Records are the columns of an array of unsigned 64-bit numbers that has one row per field. Blocks are packed and
+unpacked a whole batch at a time, so the cost per record stays the same when many shards make them tiny.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillwatch.llm.frames import text_chunks, text_or_empty
-from tillwatch.llm.kernels.ragged import run_offsets
+from tillwatch.llm.kernels.ragged import Ragged, from_binary, ranges, run_offsets
 
 BLOCK_SCHEMA = "shard int, block binary"
 
@@ -29,18 +29,37 @@ def shard_count(frame: DataFrame, size: float, shard_size: int) -> int:
     return max(math.ceil(size / shard_size), frame.sparkSession.sparkContext.defaultParallelism)
 
 
-def by_shard(keys: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that has any of the hashed ``keys``, with their positions."""
+def by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, Ragged]:
+    """The shards that have any of the hashed ``keys``, in order, and for each the positions of its keys."""
     shards = (keys % n_shards).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
-    for start, end in pairwise(run_offsets(shards[order])):
-        yield int(shards[order[start]]), order[start:end]
+    offsets = run_offsets(shards[order])
+    return shards[order[offsets[:-1]]].astype(np.int32), Ragged(order, offsets)
+
+
+def _field_places(offsets: np.ndarray, n_fields: int) -> Iterator[np.ndarray]:
+    """Where each field's values stand in blocks laid end to end. A block holds one field after the other."""
+    sizes = np.diff(offsets)
+    return (ranges(offsets[:-1] * n_fields + field * sizes, sizes) for field in range(n_fields))
 
 
 def packed(records: np.ndarray, keys: np.ndarray, n_shards: int) -> pa.RecordBatch:
     """The records as rows of ``BLOCK_SCHEMA``, each in the shard of its key."""
-    blocks = {shard: records.take(own, axis=1).tobytes() for shard, own in by_shard(keys, n_shards)}
-    return pa.record_batch({"shard": pa.array(blocks, pa.int32()), "block": pa.array(blocks.values(), pa.binary())})
+    (shards, positions), values = by_shard(keys, n_shards), np.empty(records.size, np.uint64)
+    for field, places in zip(records, _field_places(positions.offsets, len(records))):
+        values[places] = field.take(positions.values)
+    blocks = Ragged(values.view(np.uint8), positions.offsets * len(records) * values.itemsize)
+    return pa.record_batch({"shard": shards, "block": blocks.to_binary()})
+
+
+def unpacked(blocks: pa.Array, n_fields: int) -> np.ndarray:
+    """The records of all blocks."""
+    data = from_binary(blocks)
+    values = data.values.view(np.uint64)
+    records = np.empty((n_fields, len(values) // n_fields), np.uint64)
+    for field, places in zip(records, _field_places(data.offsets // (n_fields * values.itemsize), n_fields)):
+        field[:] = values.take(places)
+    return records
 
 
 def blocks_from_texts(docs: DataFrame, emit: Callable[[pa.Array], pa.RecordBatch]) -> DataFrame:
@@ -66,7 +85,7 @@ def reduce_blocks(
         for batch in batches:
             if sum(block.nbytes for block in arrived) > max(records.nbytes, _WAITING_BYTES):
                 records, arrived = combine(np.hstack([records, *arrived])), []
-            arrived += [np.frombuffer(block.as_buffer(), np.uint64).reshape(n_fields, -1) for block in batch["block"]]
+            arrived.append(unpacked(batch["block"], n_fields))
         return combine(np.hstack([records, *arrived]))
 
     def reduce(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

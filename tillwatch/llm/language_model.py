@@ -229,7 +229,8 @@ class _Scorer:
         return np.vstack([np.log10(counts[0] + 1), probabilities, self._weights(2, counts[2:])])
 
     def _routes(self, keys: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        return list(exchange.by_shard(keys, self.model.n_shards))
+        shards, positions = exchange.by_shard(keys, self.model.n_shards)
+        return [(number, positions.row(place)) for place, number in enumerate(shards.tolist())]
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         (first, second, tokens), offsets = _trigrams(texts)

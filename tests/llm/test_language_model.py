@@ -72,6 +72,15 @@ def test_scores_match_the_textbook(spark, tmp_path, layout):
         assert sum(textbook.probability((*context, word)) for word in [*textbook.words, "unseen"]) == pytest.approx(1)
 
 
+def test_a_model_too_large_to_map_whole_gives_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr("tillwatch.llm.look_ups._BATCHES_PER_LANE", 4)
+    docs = documents(spark, [*ODD_TEXTS, *map(phrases, range(60)), *[phrases(0)] * 40, "never seen before"])
+    model = fit_language_model(documents(spark, [*ODD_TEXTS, *map(phrases, range(40))]), shard_bytes=5000)
+    mapped, exchanged = (score_texts(docs, model, model.n_bytes - lacking, batch_bytes=5000) for lacking in (0, 1))
+    assert exchanged.inputFiles() and not mapped.inputFiles()
+    assert exchanged.dtypes == mapped.dtypes and by_id(exchanged) == by_id(mapped)
+
+
 def test_too_few_counts_fall_back_on_fixed_discounts():
     assert tuple(discounts([5, 5, 0, 0, 0, 0])[1:4]) == tuple(discounts([0, 9, 1, 50, 1, 0])[1:4]) == FALLBACK_DISCOUNTS
 

@@ -1,5 +1,7 @@
 """Every operator that adds columns keeps its promises on nulls, repeated rows, clashing names and empty tables."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ EMPTY_RESULTS = {
     "findings": [],
     "predicted": 0,
     "n_known": 1,
+    "base_score": pytest.approx(math.log10(2 / 5)),
     "n_tokens": 0,
     "kept_bytes": b"",
 }
@@ -43,6 +46,7 @@ def operator(spark, result_name, vocabulary, piece_model, tagger_weights):
         "findings": lambda docs: find_personal_data(docs, tagger_weights),
         "predicted": lambda docs: classify(docs, fit_classifier(docs, labels)),
         "n_known": lambda docs: score_texts(docs, fit_language_model(docs)),
+        "base_score": lambda docs: score_texts(docs, fit_language_model(documents(spark, ["a"])), max_mapped_bytes=0),
         "n_tokens": lambda docs: count_tokens(docs, vocabulary),
         "kept_bytes": remove_repeats,
     }[result_name]

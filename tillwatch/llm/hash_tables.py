@@ -20,13 +20,19 @@ from pyarrow import fs
 from tillwatch.llm.kernels.hashing import hash_fields
 from tillwatch.llm.kernels.ragged import offsets_of
 
+ENTRY_BYTES = 6
+
 _KEYS_PER_BUCKET = 8
-_MAX_MAPPED_SHARDS = 8192
+
+
+def can_map(folder: str) -> bool:
+    """Whether a folder, as Spark names it, lies on a mounted file system."""
+    return urlsplit(folder).scheme in ("", "file")
 
 
 def _locate(folder: str, shard: int) -> tuple[fs.FileSystem, str]:
     """The file system and path of a shard, given a folder as Spark names it."""
-    if urlsplit(folder).scheme in ("", "file"):
+    if can_map(folder):
         return fs.LocalFileSystem(), os.path.abspath(f"{folder.removeprefix('file:')}/{shard}.arrow")
     return fs.FileSystem.from_uri(f"{folder}/{shard}.arrow".replace("s3a://", "s3://"))
 
@@ -56,7 +62,7 @@ def write_shard(folder: str, shard: int, keys: np.ndarray, counts: np.ndarray) -
     system.move(draft, path)
 
 
-class _Shard:
+class Shard:
     """The arrays of one file, read in place."""
 
     def __init__(self, content: pa.Buffer, derive: Callable[[np.ndarray], np.ndarray]):
@@ -81,27 +87,24 @@ class MappedTable:
     """Looks keys up in the shards of a folder, and answers with what ``derive`` computes from their counts.
 
     An absent key has counts of 0. Shards on a mounted file system are memory-mapped on first use, so the workers of
-    a machine share their pages. Other stores cannot be mapped: there a shard is read for one batch and let go.
+    a machine share their pages. Other stores cannot be mapped, so ``open`` their shards one at a time.
     """
 
     def __init__(self, folder: str, derive: Callable[[np.ndarray], np.ndarray]):
         self.folder, self.derive = folder, derive
-        self._mapped: dict[int, _Shard] = {}
+        self._mapped: dict[int, Shard] = {}
 
-    def _open(self, number: int) -> _Shard:
+    def open(self, number: int) -> Shard:
+        """One shard, which this table does not hold on to."""
         system, path = _locate(self.folder, number)
-        can_map = isinstance(system, fs.LocalFileSystem)
-        with pa.memory_map(path) if can_map else system.open_input_file(path) as file:
-            shard = _Shard(file.read_buffer(), self.derive)
-        if can_map and len(self._mapped) < _MAX_MAPPED_SHARDS:
-            self._mapped[number] = shard
-        return shard
+        with pa.memory_map(path) if can_map(self.folder) else system.open_input_file(path) as file:
+            return Shard(file.read_buffer(), self.derive)
 
     def look_up(self, keys: np.ndarray, routes: list[tuple[int, np.ndarray]]) -> np.ndarray:
         """One column of values per key. ``routes`` are the shards to ask, each with the positions of its keys."""
         codes, palettes, n_codes = np.zeros(len(keys), np.int64), [], 0
         for number, own in routes:
-            shard = self._mapped.get(number) or self._open(number)
+            shard = self._mapped[number] = self._mapped.get(number) or self.open(number)
             codes[own] = shard.codes_of(keys[own]) + np.int64(n_codes)
             palettes.append(shard.values)
             n_codes += shard.values.shape[1]

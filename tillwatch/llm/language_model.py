@@ -5,7 +5,7 @@ last two tokens they give the bigrams' continuation counts, and from those every
 first two they give the trigram counts and what each context passes down. Counts are added up before each shuffle,
 and no shard is chosen by a single word, so a frequent word or phrase loads no task more than its distinct trigrams do.
 
-Each shard becomes sorted hash arrays in shared storage. Scoring memory-maps them and shuffles nothing.
+Each shard becomes sorted hash arrays in shared storage, which the scoring workers memory-map.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.llm import exchange
-from tillwatch.llm.frames import lean_jobs, per_text, text_bytes, text_or_empty, with_fields
-from tillwatch.llm.hash_tables import MappedTable, write_shard
+from tillwatch.llm.frames import lean_jobs, text_bytes
+from tillwatch.llm.hash_tables import ENTRY_BYTES, MappedTable, can_map, write_shard
 from tillwatch.llm.kernels.counting import add_up, grouped
 from tillwatch.llm.kernels.hashing import chain, hash_fields, word_hashes
 from tillwatch.llm.kernels.ragged import Ragged, offsets_of, text_slices
+from tillwatch.llm.look_ups import Inquiry, LookUps, Question, by_exchange, in_place
 from tillwatch.sources.files import SharedPath
 from tillwatch.workspace import scratch_folder, short_lived_staging, staged
 
@@ -37,7 +38,8 @@ _PROFILE = 6
 _WORD_COUNTS = 2 + _PROFILE
 _TALLY_SCHEMA = "place bigint, count bigint"
 _SUMMARY_FILE = "model.json"
-_SCORING_BYTES = 4 << 20
+# Each shard is four files, and Linux gives a process 65,530 memory maps.
+_MAX_MAPPED_SHARDS = 8192
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,12 @@ class LanguageModel:
         """The number of distinct tokens in training."""
         return sum(self.profiles[0][1:])
 
+    @property
+    def n_bytes(self) -> int:
+        """The approximate size of all shards. There are about as many contexts as bigrams."""
+        n_words, n_bigrams, n_trigrams = (sum(profile[1:]) for profile in self.profiles)
+        return ENTRY_BYTES * (n_words + 2 * n_bigrams + n_trigrams)
+
 
 def discounts(profile: list[int]) -> np.ndarray:
     """What is taken off a count of 0, 1, 2, 3, 4 and more, given the profile of all counts of its order."""
@@ -210,10 +218,12 @@ class _Scorer:
 
     def __init__(self, model: LanguageModel):
         self.model, self.discounts = model, dict(enumerate(map(discounts, model.profiles), 1))
-        self.words = MappedTable(f"{model.folder}/words", self._word_terms)
-        self.bigrams = MappedTable(f"{model.folder}/bigrams", partial(self._discounted, 2))
-        self.contexts = MappedTable(f"{model.folder}/contexts", partial(self._weights, 3))
-        self.trigrams = MappedTable(f"{model.folder}/trigrams", partial(self._discounted, 3))
+        self.tables = [
+            MappedTable(f"{model.folder}/words", self._word_terms),
+            MappedTable(f"{model.folder}/bigrams", partial(self._discounted, 2)),
+            MappedTable(f"{model.folder}/contexts", partial(self._weights, 3)),
+            MappedTable(f"{model.folder}/trigrams", partial(self._discounted, 3)),
+        ]
 
     def _discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
         return counts - self.discounts[order].take(counts.astype(np.int64), mode="clip")
@@ -228,40 +238,44 @@ class _Scorer:
         probabilities = own * self._discounted(1, counts[1]) + uniform / (self.model.n_words + 1)
         return np.vstack([np.log10(counts[0] + 1), probabilities, self._weights(2, counts[2:])])
 
-    def _routes(self, keys: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        shards, positions = exchange.by_shard(keys, self.model.n_shards)
-        return [(number, positions.row(place)) for place, number in enumerate(shards.tolist())]
-
-    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+    def inquire(self, texts: pa.Array) -> Inquiry:
+        """What the texts need from each of the tables. The start mark is asked for after all tokens."""
         (first, second, tokens), offsets = _trigrams(texts)
-        with_start = np.append(tokens, np.uint64(_START))
-        terms = self.words.look_up(with_start, self._routes(with_start))
-        log_counts, probabilities = terms[:2, :-1]
-
-        previous = np.arange(-1, len(tokens) - 1)
+        words, bigrams, contexts = np.append(tokens, np.uint64(_START)), chain(second, tokens), chain(first, second)
+        questions = [Question(keys, keys) for keys in (words, bigrams, contexts)]
+        return Inquiry([*questions, Question(chain(contexts, tokens), contexts)], partial(self._scores, offsets))
+
+    def _scores(
+        self, offsets: np.ndarray, words: np.ndarray, bigrams: np.ndarray, contexts: np.ndarray, trigrams: np.ndarray
+    ) -> list[np.ndarray]:
+        log_counts, probabilities = words[:2, :-1]
+        previous = np.arange(-1, offsets[-1] - 1)
         previous[offsets[:-1]] = -1
-        own, lower = terms[2:].take(previous, axis=1)
-        bigrams = chain(second, tokens)
-        probabilities = own * self.bigrams.look_up(bigrams, self._routes(bigrams))[0] + lower * probabilities
-
-        contexts = chain(first, second)
-        routes = self._routes(contexts)
-        own, lower = self.contexts.look_up(contexts, routes)
-        probabilities = own * self.trigrams.look_up(chain(contexts, tokens), routes)[0] + lower * probabilities
+        for (own, lower), (discounted,) in ((words[2:].take(previous, axis=1), bigrams), (contexts, trigrams)):
+            probabilities = own * discounted + lower * probabilities
 
         add_one = log_counts - np.log10(self.model.n_tokens + self.model.n_words + 1)
         sums = [Ragged(each, offsets).sums() for each in (np.int64(log_counts > 0), add_one, np.log10(probabilities))]
         return [np.diff(offsets), *sums, 10 ** (-sums[-1] / np.diff(offsets))]
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: LanguageModel, max_mapped_bytes: int = 32 << 30, batch_bytes: int = 4 << 20
+) -> DataFrame:
     """Add each text's ``n_tokens``, how many of them the model knows as ``n_known``, and three scores.
 
     ``score`` is the log10 probability of the whole text, and ``perplexity`` its inverse per token. ``base_score`` is
     the log10 probability under add-one unigrams, to compare with. All unknown words share one token's probability.
 
+    A model of up to ``max_mapped_bytes`` on a mounted file system is mapped whole by every worker, so set that to what
+    a machine can cache. For any other, the n-grams of each ``batch_bytes`` of text are shuffled to the tasks that open
+    their shards. Neither setting changes a score.
+
     A null or empty text is scored as its end mark. Each row is scored by its text alone, so repeated rows all stay
     and other columns may be null. No rows give no rows.
     """
     schema = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
-    return with_fields(docs, per_text(_Scorer(model), schema, text_or_empty(), chunk_bytes=_SCORING_BYTES))
+    scorer = _Scorer(model)
+    look_ups = LookUps(scorer.tables, model.n_shards, scorer.inquire, schema, batch_bytes)
+    fits = can_map(model.folder) and model.n_bytes <= max_mapped_bytes and model.n_shards <= _MAX_MAPPED_SHARDS
+    return in_place(docs, look_ups) if fits else by_exchange(docs, look_ups)

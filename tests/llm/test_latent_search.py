@@ -1,5 +1,7 @@
 """The randomised SVD, and the decontamination and the classifier that are built on it."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -63,6 +65,18 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_are_not(spark, setting
     assert all(row.contaminated == bool(row.matches) for row in rows)
 
 
+def test_slices_share_their_passes_over_the_corpus_without_changing_a_match(spark, monkeypatch):
+    docs = documents(spark, [f"{prose(at, 40)} {item}" for at, item in enumerate(ITEMS)])
+    benchmark = benchmark_of(spark, enumerate(ITEMS))
+    two_slices = SearchSettings(slice_bytes=sum(len(item.encode()) for item in ITEMS))
+    monkeypatch.setattr(latent, "sum_over_texts", passes := Mock(wraps=latent.sum_over_texts))
+    together = by_id(find_contamination(docs, benchmark, two_slices))
+    assert passes.call_count == 2 and all(row.contaminated for row in together)
+    monkeypatch.setattr("tillwatch.llm.decontamination._INDEXES_PER_TASK", 1)
+    assert by_id(find_contamination(docs, benchmark, two_slices)) == together
+    assert passes.call_count == 2 + 4
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = " ".join(f"word{number}" for number in range(20))
     rows = [(1, question, "forty two"), (None, question, "forty two"), (3, ITEMS[5], None)]

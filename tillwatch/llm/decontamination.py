@@ -8,7 +8,7 @@
 4. A candidate counts if the longest common subsequence covers most of the item passage, or covers half of it while
    the item's answer stands in the document too.
 
-The corpus is read three times for each slice of the benchmark, and never shuffled.
+The corpus is read three times for every eight slices of the benchmark, and never shuffled.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ MATCH_TYPE = "struct<item_id: bigint, cosine: double, overlap: double, answer_fo
 _ONLY_WORDS = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else SPACE for byte in range(256))
 _CLOZE_WORDS = 3
 _BLOCK = 1024
-_INDEXES_PER_TASK = 16
+_INDEXES_PER_TASK = 8
 _OTHER_WORD, _NO_WORD = -1, -2
 
 
@@ -105,9 +105,9 @@ class Benchmark:
         """Each word's number in the vocabulary."""
         return Ragged(self.vocabulary.find(words.values), words.offsets)
 
-    def count_terms(self, texts: pa.Array) -> SparseMatrix:
+    def count_terms(self, words: Ragged) -> SparseMatrix:
         """The term counts of the passages of any texts."""
-        return _passage_counts(self.terms_of(_words(texts)), len(self.vocabulary))[0]
+        return _passage_counts(self.terms_of(words), len(self.vocabulary))[0]
 
 
 class LatentIndex(NamedTuple):
@@ -119,28 +119,44 @@ class LatentIndex(NamedTuple):
     vectors: np.ndarray
 
 
-def build_index(docs: DataFrame, benchmark: Benchmark, settings: SearchSettings) -> LatentIndex:
-    """Fit the latent space on the passages of all ``docs`` and of the benchmark."""
-    n_terms = len(benchmark.vocabulary)
-    # A word counts as common only if it is so in the benchmark too, or a leak with many copies would hide itself.
-    own_idf = latent.smoothed_idf(np.bincount(benchmark.counts.columns), benchmark.counts.shape[0])
-    idf = np.maximum(latent.inverse_frequencies(docs, benchmark.count_terms, n_terms), own_idf)
-    items = _tf_idf(benchmark.counts, idf)
-    # Every distinct item passage gets the same say, or the space would neglect the short ones.
-    _, kinds, copies = np.unique(benchmark.passages, axis=0, return_inverse=True, return_counts=True)
-    energies = np.bincount(items.rows, items.values**2)
-    levelled = items.with_values(items.values * np.sqrt(energies.mean() / energies / copies[kinds])[items.rows])
+class _IndexDraft:
+    """A slice's own part of its SVD, with the ``basis`` that the corpus has to be multiplied by."""
 
-    def joint_gram(basis: np.ndarray) -> np.ndarray:
-        corpus = latent.mean_gram_times(docs, lambda texts: _tf_idf(benchmark.count_terms(texts), idf), basis)
-        return corpus + latent.gram_times(levelled, basis) / items.shape[0]
+    def __init__(self, benchmark: Benchmark, corpus_idf: np.ndarray, settings: SearchSettings):
+        # A word counts as common only if it is so in the benchmark too, or a leak with many copies would hide itself.
+        own_idf = latent.smoothed_idf(np.bincount(benchmark.counts.columns), benchmark.counts.shape[0])
+        self.benchmark, self.idf, self.rank = benchmark, np.maximum(corpus_idf, own_idf), settings.rank
+        self.items = items = _tf_idf(benchmark.counts, self.idf)
+        # Every distinct item passage gets the same say, or the space would neglect the short ones.
+        _, kinds, copies = np.unique(benchmark.passages, axis=0, return_inverse=True, return_counts=True)
+        energies = np.bincount(items.rows, items.values**2)
+        self.energy = energies.mean()
+        self.levelled = items.with_values(items.values * np.sqrt(self.energy / energies / copies[kinds])[items.rows])
+        # A power iteration on the benchmark alone is nearly free, and saves one over the corpus.
+        start = latent.random_basis(len(benchmark.vocabulary), settings.rank, settings.seed)
+        self.basis = latent.orthonormal(latent.gram_times(self.levelled, start))
 
-    # A power iteration on the benchmark alone is nearly free, and saves one over the corpus.
-    start = latent.orthonormal(latent.gram_times(levelled, latent.random_basis(n_terms, settings.rank, settings.seed)))
-    axes = latent.randomised_svd(joint_gram, start, settings.rank, passes=1).axes
-    # The first axes only tell a passage's language. So an axis counts the less, the more item passages lie along it.
-    axes /= np.maximum(np.square(levelled.times(axes)).sum(axis=0) / energies.mean(), 1)
-    return LatentIndex(benchmark, idf, axes, items.times(axes))
+    def completed(self, corpus_sketch: np.ndarray) -> LatentIndex:
+        """The index, given the corpus's mean Gram matrix times ``basis``."""
+        sketch = corpus_sketch + latent.gram_times(self.levelled, self.basis) / self.items.shape[0]
+        axes = latent.sketched_svd(self.basis, sketch, self.rank).axes
+        # The first axes only tell a passage's language. So an axis counts the less, the more passages lie along it.
+        axes /= np.maximum(np.square(self.levelled.times(axes)).sum(axis=0) / self.energy, 1)
+        return LatentIndex(self.benchmark, self.idf, axes, self.items.times(axes))
+
+
+def build_indexes(docs: DataFrame, slices: Sequence[Benchmark], settings: SearchSettings) -> list[LatentIndex]:
+    """Fit each slice's latent space on its own passages and those of all ``docs``, in two passes for all slices."""
+
+    def count_terms(texts: pa.Array) -> Iterator[SparseMatrix]:
+        words = _words(texts)
+        return (part.count_terms(words) for part in slices)
+
+    corpus_idfs = latent.inverse_frequencies_of_each(docs, count_terms, [len(part.vocabulary) for part in slices])
+    drafts = [_IndexDraft(part, idf, settings) for part, idf in zip(slices, corpus_idfs)]
+    idfs, bases = [draft.idf for draft in drafts], [draft.basis for draft in drafts]
+    sketches = latent.mean_gram_times_each(docs, lambda texts: map(_tf_idf, count_terms(texts), idfs), bases)
+    return [draft.completed(sketch) for draft, sketch in zip(drafts, sketches)]
 
 
 def _candidates(windows: np.ndarray, passages: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
@@ -174,9 +190,9 @@ def longest_common_subsequences(passages: np.ndarray, regions: np.ndarray, spans
     return np.bitwise_count(~unmatched).max(axis=1)
 
 
-def search(texts: pa.Array, index: LatentIndex, settings: SearchSettings) -> pa.Array:
+def _search(words: Ragged, index: LatentIndex, settings: SearchSettings) -> pa.Array:
     """For each text, a list with the best match of every item found in it."""
-    benchmark, words = index.benchmark, _words(texts)
+    benchmark = index.benchmark
     terms = benchmark.terms_of(words)
     counts, starts = _passage_counts(terms, len(benchmark.vocabulary))
     windows, owners = _tf_idf(counts, index.idf).times(index.axes), starts.owners()
@@ -200,7 +216,7 @@ def search(texts: pa.Array, index: LatentIndex, settings: SearchSettings) -> pa.
     best = best[confirmed]
     fields = [benchmark.item_ids.take(items[best]), cosines[best].astype(float), overlaps[best], answered[confirmed]]
     matches = pa.StructArray.from_arrays(fields, ["item_id", "cosine", "overlap", "answer_found"])
-    return pa.ListArray.from_arrays(np.searchsorted(docs[best], np.arange(len(texts) + 1)), matches)
+    return pa.ListArray.from_arrays(np.searchsorted(docs[best], np.arange(words.n_rows + 1)), matches)
 
 
 def _benchmark_slices(benchmark: DataFrame, settings: SearchSettings) -> Iterator[Benchmark]:
@@ -218,7 +234,8 @@ def _benchmark_slices(benchmark: DataFrame, settings: SearchSettings) -> Iterato
 
 def _matches_in(indexes: Sequence[LatentIndex], settings: SearchSettings) -> Column:
     def search_all(texts: pa.Array) -> list[list]:
-        found = [search(texts, index, settings).to_pylist() for index in indexes]
+        words = _words(texts)
+        found = [_search(words, index, settings).to_pylist() for index in indexes]
         return [[list(chain(*own)) for own in zip(*found)]]
 
     return per_text(search_all, f"matches array<{MATCH_TYPE}>", text_or_empty())["matches"]
@@ -238,7 +255,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: SearchSe
     found = private_name()
     searched = docs.withColumn(found, F.array().cast(f"array<{MATCH_TYPE}>"))
     for number, parts in enumerate(batched(_benchmark_slices(benchmark, settings), _INDEXES_PER_TASK)):
-        matches = _matches_in([build_index(docs, part, settings) for part in parts], settings)
+        matches = _matches_in(build_indexes(docs, parts, settings), settings)
         # Staging what the earlier slices found bounds the indexes that travel with a task.
         searched = (staged(searched) if number else searched).withColumn(found, F.concat(found, matches))
     results = F.struct((F.size(found) > 0).alias("contaminated"), F.sort_array(found).alias("matches"))

@@ -6,7 +6,8 @@ the Gram matrix with a thin basis, each task for its own rows, so only arrays of
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,10 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillwatch.llm.frames import sum_over_texts
+from tillwatch.llm.kernels.ragged import offsets_of
 from tillwatch.llm.kernels.sparse import SparseMatrix
 
 # Turns texts into rows of term weights; a text may give any number of rows.
 Vectorizer = Callable[[pa.Array], SparseMatrix]
+# The same for several matrices, which then share each pass over the texts.
+Vectorizers = Callable[[pa.Array], Iterable[SparseMatrix]]
 
 _OVERSAMPLING = 16
 _ROUNDING_NOISE = 1e-6
@@ -35,14 +39,33 @@ def smoothed_idf(frequencies: np.ndarray, n_rows: float) -> np.ndarray:
     return np.log1p((n_rows + 1) / (frequencies + 1)).astype(np.float32)
 
 
-def inverse_frequencies(docs: DataFrame, count_terms: Vectorizer, n_terms: int) -> np.ndarray:
-    """Each term's smoothed inverse frequency among all rows that the texts give."""
+def _sum_each(
+    docs: DataFrame, vectorize: Vectorizers, measure: Callable[[int, SparseMatrix], np.ndarray], shapes: Sequence[tuple]
+) -> list[tuple[np.ndarray, float]]:
+    """For each matrix, the sum of ``measure(place, rows)`` over all its rows, and the number of those."""
+    offsets = offsets_of(np.array([math.prod(shape) + 1 for shape in shapes]))
 
     def add(total: np.ndarray, texts: pa.Array) -> None:
-        counts = count_terms(texts)
-        total += np.append(np.bincount(counts.columns, minlength=n_terms), counts.shape[0])
+        for place, (own, matrix) in enumerate(zip(np.split(total, offsets[1:-1]), vectorize(texts), strict=True)):
+            own[:-1] += measure(place, matrix).ravel()
+            own[-1] += matrix.shape[0]
+
+    totals = np.split(sum_over_texts(docs, add, [offsets[-1]]), offsets[1:-1])
+    return [(total[:-1].reshape(shape), total[-1]) for total, shape in zip(totals, shapes)]
+
+
+def inverse_frequencies_of_each(docs: DataFrame, count_terms: Vectorizers, n_terms: Sequence[int]) -> list[np.ndarray]:
+    """For each matrix, its terms' smoothed inverse frequencies among all rows that the texts give."""
+
+    def frequencies(place: int, counts: SparseMatrix) -> np.ndarray:
+        return np.bincount(counts.columns, minlength=n_terms[place])
 
-    return smoothed_idf(*np.split(sum_over_texts(docs, add, [n_terms + 1]), [n_terms]))
+    return [smoothed_idf(*sums) for sums in _sum_each(docs, count_terms, frequencies, [(size,) for size in n_terms])]
+
+
+def inverse_frequencies(docs: DataFrame, count_terms: Vectorizer, n_terms: int) -> np.ndarray:
+    """``inverse_frequencies_of_each`` for a single matrix."""
+    return inverse_frequencies_of_each(docs, lambda texts: [count_terms(texts)], [n_terms])[0]
 
 
 def gram_times(matrix: SparseMatrix, basis: np.ndarray) -> np.ndarray:
@@ -50,16 +73,15 @@ def gram_times(matrix: SparseMatrix, basis: np.ndarray) -> np.ndarray:
     return matrix.transposed().times(matrix.times(basis))
 
 
-def mean_gram_times(docs: DataFrame, vectorize: Vectorizer, basis: np.ndarray) -> np.ndarray:
-    """``gram_times`` for the matrix of all texts, divided by its number of rows."""
+def mean_gram_times_each(docs: DataFrame, vectorize: Vectorizers, bases: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """``gram_times`` for each matrix of all texts and its own basis, divided by its number of rows."""
+    sums = _sum_each(docs, vectorize, lambda at, rows: gram_times(rows, bases[at]), [basis.shape for basis in bases])
+    return [product / max(n_rows, 1) for product, n_rows in sums]
 
-    def add(total: np.ndarray, texts: pa.Array) -> None:
-        matrix = vectorize(texts)
-        total[:-1] += gram_times(matrix, basis)
-        total[-1] += matrix.shape[0]
 
-    product, n_rows = np.split(sum_over_texts(docs, add, [len(basis) + 1, basis.shape[1]]), [len(basis)])
-    return product / np.maximum(n_rows, 1)
+def mean_gram_times(docs: DataFrame, vectorize: Vectorizer, basis: np.ndarray) -> np.ndarray:
+    """``mean_gram_times_each`` for a single matrix."""
+    return mean_gram_times_each(docs, lambda texts: [vectorize(texts)], [basis])[0]
 
 
 def orthonormal(columns: np.ndarray) -> np.ndarray:
@@ -72,16 +94,17 @@ def random_basis(n_terms: int, rank: int, seed: int) -> np.ndarray:
     return orthonormal(np.random.default_rng(seed).standard_normal((n_terms, rank + _OVERSAMPLING)))
 
 
-def randomised_svd(gram: Callable[[np.ndarray], np.ndarray], basis: np.ndarray, rank: int, passes: int) -> Spectrum:
-    """Up to ``rank`` leading axes of a matrix, from ``passes`` products with its Gram matrix.
-
-    All passes but the last are power iterations. The last is a Nyström sketch, which needs no further pass.
-    """
-    for _ in range(passes - 1):
-        basis = orthonormal(gram(basis))
-    sketch = gram(basis)
+def sketched_svd(basis: np.ndarray, sketch: np.ndarray, rank: int) -> Spectrum:
+    """Up to ``rank`` leading axes of a matrix, by Nyström's method, from its Gram matrix times ``basis``."""
     strengths, turns = np.linalg.eigh(basis.T @ sketch)
     real = strengths > _ROUNDING_NOISE * strengths[-1]
     factor = sketch @ (turns[:, real] / np.sqrt(strengths[real]))
     axes, singular_values, _ = np.linalg.svd(factor, full_matrices=False)
     return Spectrum(np.ascontiguousarray(axes[:, :rank], np.float32), singular_values[:rank].astype(np.float32))
+
+
+def randomised_svd(gram: Callable[[np.ndarray], np.ndarray], basis: np.ndarray, rank: int, passes: int) -> Spectrum:
+    """``sketched_svd`` from ``passes`` products with the Gram matrix. All but the last are power iterations."""
+    for _ in range(passes - 1):
+        basis = orthonormal(gram(basis))
+    return sketched_svd(basis, gram(basis), rank)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import HotKeys
-from tillwatch.workspace import staging_like
+from tillwatch.workspace import Rounds, staging_like
 
 
 def _with_smallest_parent(links: DataFrame, of: str, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -40,7 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each link points from a ``node`` to a smaller ``parent``. The links are read more than once, so stage them first.
     """
-    store = staging_like(links)
+    store, rounds = staging_like(links), Rounds(links.sparkSession)
     while not _are_stars(links):
-        links = store(_star_steps(links, store))
+        with rounds.next():
+            links = store(_star_steps(links, store))
     return links

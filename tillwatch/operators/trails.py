@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MICROS_PER_DAY, period_and_offset
-from tillwatch.workspace import staged
+from tillwatch.workspace import Rounds, staged
 
 MOVES_PER_LANE = 10_000
 
@@ -53,6 +53,18 @@ def _next_hop(reached: DataFrame, moves: Moves) -> DataFrame:
     return following.drop("nameorig", "opens", "closes")
 
 
+def _follow(found: DataFrame, moves: Moves, done: int) -> tuple[DataFrame, bool]:
+    """What was ``found`` in ``done`` hops and the next few, as one stored table, and whether all trails have ended."""
+    frontier = found.where(F.col("hops") == done)
+    for hops in range(done + 1, done + 1 + _HOPS_PER_TABLE):
+        if frontier.where("type = 'TRANSFER'").isEmpty():
+            return staged(found), True
+        new = _next_hop(frontier, moves).join(found, ["start_id", "transaction_id"], "left_anti")
+        frontier = staged(new.withColumn("hops", F.lit(hops)))
+        found = found.unionByName(frontier)
+    return staged(found), False
+
+
 def trace_funds(starts: DataFrame, payments: DataFrame, span_micros: int = MICROS_PER_DAY) -> DataFrame:
     """Every payment reached from each starting transfer by a chain of any length, with its fewest ``hops``.
 
@@ -61,13 +73,12 @@ def trace_funds(starts: DataFrame, payments: DataFrame, span_micros: int = MICRO
     columns = ("transaction_id", "type", "namedest", *period_and_offset("created_at", span_micros))
     onward = payments.where("type IN ('TRANSFER', 'CASH_OUT') AND nameorig != ''")
     moves = Moves(onward.selectExpr("nameorig", *columns))
-    first = _next_hop(staged(starts.selectExpr("transaction_id AS start_id", *columns)), moves)
-    found = frontier = staged(first.withColumn("hops", F.lit(1)))
-    for hops in count(2):
-        if frontier.where("type = 'TRANSFER'").isEmpty():
+    rounds = Rounds(payments.sparkSession)
+    with rounds.next():
+        first = _next_hop(staged(starts.selectExpr("transaction_id AS start_id", *columns)), moves)
+        found = staged(first.withColumn("hops", F.lit(1)))
+    for done in count(1, _HOPS_PER_TABLE):
+        with rounds.next():
+            found, ended = _follow(found, moves, done)
+        if ended:
             return found.select("start_id", "transaction_id", "hops", "type", "namedest")
-        new = _next_hop(frontier, moves).join(found, ["start_id", "transaction_id"], "left_anti")
-        frontier = staged(new.withColumn("hops", F.lit(hops)))
-        found = found.unionByName(frontier)
-        if hops % _HOPS_PER_TABLE == 0:
-            found = staged(found)

@@ -45,15 +45,6 @@ class SharedPath:
         """Create the folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)
 
-    def make_temporary_child(self, name: str) -> SharedPath:
-        """Create a new folder in this one, to be removed when the application ends."""
-        child = self / name
-        if child.exists():
-            raise FileExistsError(str(child))
-        child.make_folder()
-        self._system.deleteOnExit(child._path)
-        return child
-
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern, if any does."""
         found = self._system.globStatus((self / pattern)._path)
@@ -93,3 +84,19 @@ class SharedPath:
             raise FileExistsError(str(target))
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}.")
+
+
+class TemporaryFolder(SharedPath):
+    """A folder that is created here under a new name, and removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: object):
+        super().__init__(spark, f"{str(parent).rstrip('/')}/tillwatch-{uuid.uuid4().hex}")
+        if self.exists():
+            raise FileExistsError(str(self))
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

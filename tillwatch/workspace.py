@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillwatch.schema import column_names
-from tillwatch.sources.files import SharedPath
+from tillwatch.sources.files import SharedPath, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -20,23 +20,19 @@ _ROWS_PER_TASK = 1_000_000
 _staging_area: ContextVar[SharedPath | None] = ContextVar("staging_area", default=None)
 
 
-def _temporary_folder(spark: SparkSession, parent: str) -> SharedPath:
-    return SharedPath(spark, parent).make_temporary_child(f"tillwatch-{uuid.uuid4().hex}")
-
-
 def _shared_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a local session may fall back on a temporary one."""
     context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or str(_temporary_folder(spark, f"file:{tempfile.gettempdir()}")))
+        context.setCheckpointDir(configured or str(TemporaryFolder(spark, f"file:{tempfile.gettempdir()}")))
     return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> SharedPath:
     """A new folder on shared storage, which is removed when the application ends."""
-    return _temporary_folder(spark, _shared_root(spark))
+    return TemporaryFolder(spark, _shared_root(spark))
 
 
 def snapshot(frame: DataFrame) -> DataFrame:
@@ -66,15 +62,41 @@ def staging_like(table: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda frame: staged(frame.coalesce(n_tasks))
 
 
+@contextmanager
+def _staging_in(area: SharedPath) -> Iterator[None]:
+    token = _staging_area.set(area)
+    try:
+        yield
+    finally:
+        _staging_area.reset(token)
+
+
 @contextmanager
 def short_lived_staging(folder: SharedPath) -> Iterator[None]:
     """Discard the tables staged inside this block when it ends, so that a long-running stream leaves none behind."""
-    with folder.draft() as area:
-        token = _staging_area.set(area)
-        try:
+    with folder.draft() as area, _staging_in(area):
+        yield
+
+
+class Rounds:
+    """Staging for a loop in which each round reads only what the one before it staged.
+
+    When a round ends, the tables of its predecessor are discarded, so storage does not grow with the number of rounds.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._last: TemporaryFolder | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """The block of one round."""
+        area = TemporaryFolder(self._spark, _staging_area.get() or _shared_root(self._spark))
+        with _staging_in(area):
             yield
-        finally:
-            _staging_area.reset(token)
+        if self._last:
+            self._last.discard()
+        self._last = area
 
 
 @contextmanager

@@ -36,8 +36,10 @@ def exact_thresholds(scored: DataFrame, permilles: Sequence[int] = PERMILLES) ->
 def approximate_thresholds(scored: DataFrame, permilles: Sequence[int] = PERMILLES) -> DataFrame:
     """Quantiles of the normal payments' scores per type, from sketches that are built before the shuffle."""
     quantiles = F.percentile_approx("anomaly_score", [permille / 1000 for permille in permilles], _SKETCH_ACCURACY)
-    # One task merges a type's sketches, so their number follows the cluster's size, not the table's.
-    normal = scored.where("isfraud = 0").coalesce(4 * scored.sparkSession.sparkContext.defaultParallelism)
+    scores = staged(scored.where("isfraud = 0").select("type", "anomaly_score"))
+    # One task merges a type's sketches, so their number follows the cluster's size, not the table's. The scores are
+    # stored first, or those few tasks would have to do all the reading and scoring too.
+    normal = scores.coalesce(4 * scored.sparkSession.sparkContext.defaultParallelism)
     by_type = normal.groupBy("type").agg(F.expr("count(*) AS n_normal"), quantiles.alias("threshold"))
     levels = F.inline(F.arrays_zip(F.lit(list(permilles)).alias("permille"), "threshold"))
     return by_type.select("type", "n_normal", levels).select("type", "permille", "n_normal", "threshold")

@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import by_id, lower_words
+from tests.llm.corpus import by_id, documents, lower_words, prose
 from tests.llm.test_jaccard_join import components_of, shingles
 from tests.llm.test_quality_rules import base_measures
-from tests.llm.test_repeated_spans import without_repeats
+from tests.llm.test_repeated_spans import repeated_spans, short_words, without_repeats
 from tillwatch.llm import queries
 from tillwatch.llm.pii.patterns import KINDS, pattern_spans
 from tillwatch.llm.tables import BYTE_PAIR_FILE, tokenizer_file
@@ -82,8 +82,18 @@ def test_token_counts_match_the_library(spark, small_data, texts):
 
 
 def test_repeat_removal_matches_brute_force(spark, small_data, texts):
+    n_repeated = [sum(end - start for start, end in spans) for spans in repeated_spans(texts.values(), 400, 51)]
     expected = [
-        (len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest())
-        for kept, removed, spans in without_repeats(texts.values(), 400)
+        (len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest(), repeated, repeated > 0)
+        for (kept, removed, spans), repeated in zip(without_repeats(texts.values(), 400), n_repeated, strict=True)
     ]
     assert [row[1:] for row in by_id(queries.repeated_byte_removal(spark, small_data))] == expected
+
+
+def test_documents_that_share_over_fifty_short_words_have_a_repeat(spark, tmp_path):
+    shared = [short_words(1, 51), short_words(2, 50)] * 2
+    corpus = [f"{prose(at, 80)}{at} {passage} {at}{prose(-at, 30)}" for at, passage in enumerate(shared)]
+    documents(spark, [*corpus, None]).write.parquet(table_path(str(tmp_path), "documents"))
+    rows = by_id(queries.repeated_byte_removal(spark, str(tmp_path)))
+    found, clean = (0, 248, True), (0, 0, False)
+    assert [(row.n_removed, row.n_repeated, row.has_repeat) for row in rows] == [found, clean, found, clean, clean]

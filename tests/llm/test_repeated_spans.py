@@ -2,11 +2,13 @@
 
 import os
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -34,6 +36,27 @@ def without_repeats(texts, window):
         yield np.frombuffer(data, np.uint8)[~gone].tobytes(), gone.sum(), [(run[0], run[-1] + 1) for run in runs]
 
 
+def repeated_spans(texts, window, words):
+    def places(data):
+        found = list(re.finditer(rb"\S+", data))
+        passages = {(first.end() - 1, last.start() + 1) for first, last in zip(found, found[words - 1 :])}
+        return passages | {(start, start + window) for start in range(len(data) - window + 1)}
+
+    strings = [(text or "").encode() for text in texts]
+    counts = Counter(data[start:end] for data in strings for start, end in places(data))
+    for data in strings:
+        covered = np.zeros(len(data), bool)
+        for start, end in places(data):
+            covered[start:end] |= counts[data[start:end]] > 1
+        yield [run.span() for run in re.finditer(b"\x01+", covered.tobytes())]
+
+
+def short_words(seed, n_words):
+    """Made-up words of four letters, so that 80 of them still fit in less than 400 bytes."""
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices("abcdefgh", k=4)) for _ in range(n_words))
+
+
 def test_the_transform_of_a_known_word():
     preceding, first_rows, _ = burrows_wheeler.transform(ragged([b"banana"]))
     assert np.delete(preceding, first_rows).tobytes() == b"annbaa" and first_rows.tolist() == [4]
@@ -83,3 +106,39 @@ def test_many_buckets_and_hot_anchors_change_nothing(spark, many_partitions, hot
     divided = RepeatSettings(window=30, bucket_bytes=2000, shards_per_bucket=3, anchor_bytes=500)
     rows = by_id(remove_repeats(documents(spark, texts), divided))
     assert [row[2:] for row in rows] == list(without_repeats(texts, 30))
+
+
+def test_passages_shorter_than_a_window_are_reported_and_stay(spark):
+    enough, too_few, long = short_words(1, 51), short_words(2, 50), short_words(3, 120)
+    texts = [
+        *(enough, f"{prose(1, 200)}1 {enough} 2{prose(2, 200)}", f"{prose(3, 90)}\n{enough}"),
+        *(f"3 {too_few} 4", f"5 {too_few} 6"),
+        # The third holds 60 words of what the first two lose.
+        *(long, long, long[100:399]),
+        *(f"{short_words(4, 55)} twice {short_words(4, 55)}", "q " * 51, "r " * 52, *ODD_TEXTS),
+    ]
+    rows = by_id(remove_repeats(documents(spark, texts), RepeatSettings(passage_words=51)))
+    assert [row[2:5] for row in rows] == list(without_repeats(texts, 400))
+    assert [row.repeated_spans for row in rows] == list(repeated_spans(texts, 400, 51))
+    assert [row.doc_id for row in rows if row.repeated_spans and not row.n_removed] == [0, 1, 2, 7, 8, 10]
+
+
+@pytest.mark.parametrize(
+    "words, bucket_bytes, anchor_bytes, max_broadcast",
+    [(6, 2000, 300, 10_000), (7, 1 << 20, 1, 0), (2, 1 << 20, 1 << 20, 0)],
+)
+def test_passages_match_brute_force_however_the_work_is_divided(
+    spark, monkeypatch, words, bucket_bytes, anchor_bytes, max_broadcast
+):
+    monkeypatch.setattr("tillwatch.llm.repeated_spans.MAX_BROADCAST_IDS", max_broadcast)
+    draw, pieces = random.Random(words), ["a", "b ", "c\n", " ", "\t", "é", "\x00", "d e ", "uninterrupted"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(200)]
+    texts += [max(texts, key=len), "f " * 700]
+    rows = by_id(remove_repeats(documents(spark, texts), RepeatSettings(30, bucket_bytes, 3, anchor_bytes, words)))
+    assert [row[2:5] for row in rows] == list(without_repeats(texts, 30))
+    assert [row.repeated_spans for row in rows] == list(repeated_spans(texts, 30, words))
+
+
+def test_one_word_is_no_passage():
+    with pytest.raises(ValueError, match="two words"):
+        RepeatSettings(passage_words=1)

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from tillwatch.llm.kernels.minimizers import doubling_steps
+from tillwatch.llm.kernels.passages import short_passages
 from tillwatch.llm.kernels.ragged import Ragged, offsets_of
 
 # A byte's symbol is its value plus 1. Symbol 0 ends a string, and ends are ordered as their strings are.
@@ -129,18 +131,50 @@ def _bytes_left(strings: Ragged) -> np.ndarray:
     return np.repeat(strings.offsets[1:] - 1, strings.lengths) - np.arange(len(strings.values))
 
 
-def repeated_ranges(shards: Sequence[Transform], copies: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """The (string, start, end) of each stretch of consecutive ``window``-byte strings that occur more than once.
+def _repeated_passages(
+    merged: Suffixes, copies: np.ndarray, n_starts: np.ndarray, window: int, words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where the short passages that occur more than once begin and end. Equal ones follow each other in row order."""
+    ended, order = merged
+    strings = Ragged((ended.values[ended.values > 0] - 1).astype(np.uint8), offsets_of(ended.lengths - 1))
+    owners, starts, lengths = short_passages(strings, n_starts, window, words)
+    firsts, row_of = ended.offsets[owners] + starts, np.empty_like(order)
+    row_of[order] = np.arange(len(order))
+    by_row = np.argsort(row_of[firsts])
 
-    Equal windows fill an interval of rows. It is repeated if its rows' strings have two ``copies`` among them.
+    neighbours = pairwise(chain([b""], strings.excerpts(owners[by_row], starts[by_row], lengths[by_row])))
+    intervals = np.cumsum([before != own for before, own in neighbours], dtype=np.int64)
+    repeated = np.sort(by_row[(np.bincount(intervals, copies[owners[by_row]]) > 1)[intervals]])
+    return firsts[repeated], firsts[repeated] + lengths[repeated]
+
+
+def _stretches(strings: Ragged, firsts: np.ndarray, ends: np.ndarray, of_windows: bool) -> tuple[np.ndarray, ...]:
+    opens = np.ones(len(firsts) + 1, bool)
+    opens[1:-1] = firsts[1:] > ends[:-1]
+    firsts, ends = firsts[opens[:-1]], ends[opens[1:]]
+    owners = np.searchsorted(strings.offsets, firsts, "right") - 1
+    return owners, firsts - strings.offsets[owners], ends - strings.offsets[owners], np.full(len(owners), of_windows)
+
+
+def repeated_ranges(
+    shards: Sequence[Transform], copies: np.ndarray, n_starts: np.ndarray, window: int, words: int | None
+) -> tuple[np.ndarray, ...]:
+    """The (string, start, end, whether of windows) of each stretch of windows or passages that occur more than once.
+
+    Equal windows fill an interval of rows. It is repeated if its rows' strings have two ``copies`` among them. The
+    same holds for the passages of ``words`` words that begin in the first ``n_starts`` bytes of their strings.
     """
-    (strings, order), common = merge(shards, window)
-    owners = strings.owners()
+    merged, common = merge(shards, window)
+    strings, order = merged
     whole_windows = np.flatnonzero((_bytes_left(strings) >= window).take(order))
     positions, intervals = order[whole_windows], np.cumsum(common[whole_windows] < window)
     repeated = np.zeros(len(order), bool)
-    repeated[positions] = (np.bincount(intervals, copies[owners[positions]]) > 1)[intervals]
-
-    edges = np.flatnonzero(np.diff(repeated, prepend=False))
-    owners = owners[edges[::2]]
-    return owners, edges[::2] - strings.offsets[owners], edges[1::2] - strings.offsets[owners] + window - 1
+    repeated[positions] = (np.bincount(intervals, copies[strings.owners()[positions]]) > 1)[intervals]
+
+    firsts = np.flatnonzero(repeated)
+    found = [_stretches(strings, firsts, firsts + window, of_windows=True)]
+    if words:
+        firsts, ends = _repeated_passages(merged, copies, n_starts, window, words)
+        uncovered = ~repeated[firsts]
+        found.append(_stretches(strings, firsts[uncovered], ends[uncovered], of_windows=False))
+    return tuple(map(np.concatenate, zip(*found)))

@@ -6,8 +6,10 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 
 from tillwatch.llm.kernels.hashing import GOLDEN, eight_bytes, mix
+from tillwatch.llm.kernels.passages import short_passages, stem_ends
 from tillwatch.llm.kernels.ragged import Ragged, run_offsets
 
 # A periodic text keeps one anchor throughout; it is cut after this many windows all the same.
@@ -40,14 +42,31 @@ def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
     return hashes
 
 
-def cut_segments(strings: Ragged, window: int, gram: int) -> Segments:
-    """Group each string's consecutive windows by their anchor: the least hash of any ``gram`` bytes inside them."""
-    hashes = _gram_hashes(strings.values, gram)
-    least = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
-    for step in doubling_steps(1, window - gram + 1):
-        least = np.minimum(least[:-step], least[step:])
+def _least_ahead(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each position that has a count, the least of so many keys from there on."""
+    most = counts.max(initial=1)
+    width = counts.min(initial=most)
+    for step in doubling_steps(1, width):
+        keys = np.minimum(keys[:-step], keys[step:])
+    least = keys[: len(counts)].copy()
+    while width < most:
+        due = np.flatnonzero((counts > width) & (counts <= 2 * width))
+        least[due] = np.minimum(keys.take(due), keys.take(due + counts.take(due) - width))
+        keys, width = np.minimum(keys[:-width], keys[width:]), 2 * width
+    return least
 
-    window_ends = np.maximum(strings.offsets[1:] - window + 1, strings.offsets[:-1])
+
+def cut_segments(strings: Ragged, window: int, gram: int, words: int | None = None) -> Segments:
+    """Group each string's consecutive windows by their anchor: the least hash of any ``gram`` bytes in their stems.
+
+    A window counts if its stem is whole. With ``words``, a string's last segments may thus reach beyond its end.
+    """
+    hashes, reach = _gram_hashes(strings.values, gram), stem_ends(strings.values, window, words)
+    n_stems = np.searchsorted(reach, strings.offsets, "right")
+    n_grams = reach[: n_stems[-1]] - np.arange(gram - 1, n_stems[-1] + gram - 1)
+    least = _least_ahead(hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64), n_grams)
+
+    window_ends = np.maximum(n_stems[1:], strings.offsets[:-1])
     borders = np.unique(np.concatenate([run_offsets(least), strings.offsets, window_ends]))
     owners = np.searchsorted(strings.offsets, borders[:-1], "right") - 1
     inside = borders[:-1] < window_ends[owners]
@@ -59,3 +78,10 @@ def cut_segments(strings: Ragged, window: int, gram: int) -> Segments:
     runs = run_offsets(owners, anchors, starts // _MAX_WINDOWS)
     heads, lengths = runs[:-1], ends[runs[1:] - 1] - firsts[runs[:-1]] + window - 1
     return Segments(owners[heads], starts[heads], lengths, anchors[heads], periodic[heads])
+
+
+def cut_passages(strings: Ragged, n_starts: np.ndarray, window: int, words: int) -> Segments:
+    """Each short passage as a segment of its own, with its hash as its anchor."""
+    places = short_passages(strings, n_starts, window, words)
+    anchors = np.fromiter(map(xxhash.xxh3_64_intdigest, strings.excerpts(*places)), np.uint64).view(np.int64)
+    return Segments(*places, anchors, np.zeros(len(anchors), bool))

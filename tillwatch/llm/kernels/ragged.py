@@ -32,6 +32,11 @@ class Ragged(NamedTuple):
         """One sequence."""
         return self.values[self.offsets[index] : self.offsets[index + 1]]
 
+    def excerpts(self, owners: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[bytes]:
+        """Stretches of sequences of bytes, one at a time."""
+        data, firsts = self.values.tobytes(), self.offsets[owners] + starts
+        return (data[first:end] for first, end in zip(firsts.tolist(), (firsts + lengths).tolist()))
+
     def owners(self) -> np.ndarray:
         """For each value, the sequence that it belongs to."""
         return np.repeat(np.arange(self.n_rows), self.lengths)

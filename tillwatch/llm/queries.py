@@ -10,10 +10,11 @@ from tillwatch.llm.pii.examples import bootstrap_examples
 from tillwatch.llm.pii.model import train_tagger
 from tillwatch.llm.pii.patterns import KINDS
 from tillwatch.llm.pii.redaction import find_personal_data
-from tillwatch.llm.repeated_spans import remove_repeats
+from tillwatch.llm.repeated_spans import RepeatSettings, remove_repeats
 from tillwatch.llm.tables import BYTE_PAIR_FILE, SENTENCE_PIECE_FILE, read_corpus_table, read_documents, tokenizer_file
 
 CONTEXT_TOKENS = 1024
+PASSAGE_WORDS = 51
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:
@@ -92,11 +93,16 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated 400-byte strings go, and a digest of what stays."""
-    return remove_repeats(read_documents(spark, data_dir)).selectExpr(
+    """What each document loses when all repeated 400-byte strings go, and a digest of what stays.
+
+    ``n_repeated`` and ``has_repeat`` also count the repeated passages of over 50 words that are too short to go.
+    """
+    return remove_repeats(read_documents(spark, data_dir), RepeatSettings(passage_words=PASSAGE_WORDS)).selectExpr(
         "doc_id",
         "length(kept_bytes) + n_removed AS n_bytes",
         "n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "aggregate(repeated_spans, 0L, (total, one) -> total + one.end - one.start) AS n_repeated",
+        "size(repeated_spans) > 0 AS has_repeat",
     )

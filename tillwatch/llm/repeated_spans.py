@@ -4,12 +4,15 @@ One transform of a whole corpus would need a shuffle for every round of its merg
 content, into segments such that equal windows lie in segments with the same anchor. An anchor that occurs once
 holds no repeat. The others are dealt into buckets, where equal segments stand once with their number of copies.
 Tasks transform the shards of each bucket, and other tasks merge those transforms and read off the repeated intervals.
+
+Many short words fit in less than a window. The same search can find such passages too: a window's anchor is then
+taken from its first words alone, so that equal passages also meet in one bucket.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,44 +22,75 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import lean_jobs, per_text, private_name, text_chunks, with_fields
+from tillwatch.llm.frames import MAX_BROADCAST_IDS, lean_jobs, per_text, private_name, text_chunks, with_fields
 from tillwatch.llm.kernels import burrows_wheeler
-from tillwatch.llm.kernels.minimizers import cut_segments
+from tillwatch.llm.kernels.minimizers import Segments, cut_passages, cut_segments
 from tillwatch.llm.kernels.ragged import Ragged, from_binary, from_lists, offsets_of
 from tillwatch.operators.skew import HotKeys
 from tillwatch.workspace import shuffle_partitions, staged
 
-_CUT_SCHEMA = "parent binary, copies bigint, start bigint, length bigint, anchor bigint, periodic boolean, key binary"
+_CUT_SCHEMA = (
+    "parent binary, copies bigint, start bigint, length bigint, n_starts bigint, anchor bigint, periodic boolean, "
+    "key binary"
+)
 _SHARD_SCHEMA = (
     "bucket bigint, preceding binary, first_rows array<bigint>, lengths array<bigint>, keys array<binary>, "
-    "copies array<bigint>"
+    "copies array<bigint>, n_starts array<bigint>"
 )
-_RANGE_SCHEMA = "key binary, start bigint, end bigint"
-_RESULT_SCHEMA = "kept_bytes binary, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>"
+_RANGE_SCHEMA = "key binary, start bigint, end bigint, removed boolean"
+_SPANS = "array<struct<start: bigint, end: bigint>>"
+_RESULT_SCHEMA = f"kept_bytes binary, n_removed bigint, removed_spans {_SPANS}"
 _CUT_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """The length of a repeat, and how the work is divided. Only ``window`` changes a result."""
+    """The length of a repeat, and how the work is divided. Only ``window`` and ``passage_words`` change a result."""
 
     window: int = 400
     bucket_bytes: int = 1 << 18
     shards_per_bucket: int = 4
     # The distinct segments of an anchor that weigh more than this are cut again, with each window its own anchor.
     anchor_bytes: int = 1 << 20
+    # Repeated strings with so many words are reported even if they are too short to be removed.
+    passage_words: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.passage_words is not None and self.passage_words < 2:
+            raise ValueError("A passage has two words or more.")
+
+    @property
+    def shortest_stem(self) -> int:
+        """The fewest bytes from which an anchor is ever taken. No repeat is shorter."""
+        return min(self.window, 2 * (self.passage_words - 1)) if self.passage_words else self.window
+
+
+def _segments(chunk: pa.RecordBatch, settings: RepeatSettings, singly: bool) -> tuple[Segments, np.ndarray]:
+    """The segments of texts, or ``singly`` each window and each passage of earlier segments, with their ``n_starts``.
+
+    Segments overlap, so each answers only for the passages that begin in its first ``n_starts`` bytes.
+    """
+    texts, window, words = from_binary(chunk["text"]), settings.window, settings.passage_words
+    if not singly:
+        found = cut_segments(texts, window, min(math.ceil(window / 3), settings.shortest_stem), words)
+        lengths = np.minimum(found.lengths, texts.lengths[found.owners] - found.starts)
+        return found._replace(lengths=lengths), found.lengths - window + 1
+    found = cut_segments(texts, window, window)
+    if words:
+        passages = cut_passages(texts, chunk["n_starts"].to_numpy(), window, words)
+        found = Segments(*map(np.concatenate, zip(found, passages)))
+    return found, (found.lengths < window).astype(np.int64)
 
 
-def _cut(strings: DataFrame, window: int, gram: int) -> DataFrame:
-    """The segments of rows of ``key``, ``text`` and ``copies``. A segment's key is a 128-bit hash of its bytes."""
+def _cut(strings: DataFrame, settings: RepeatSettings, singly: bool) -> DataFrame:
+    """The segments of rows of ``key``, ``text`` and ``copies``, keyed by a 128-bit hash of bytes and ``n_starts``."""
 
     def cut(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        texts = from_binary(chunk["text"])
-        owners, starts, lengths, anchors, periodic = cut_segments(texts, window, gram)
-        data, firsts = texts.values.data, (texts.offsets[owners] + starts).tolist()
-        keys = [xxhash.xxh3_128_digest(data[first : first + size]) for first, size in zip(firsts, lengths.tolist())]
+        (owners, starts, lengths, anchors, periodic), n_starts = _segments(chunk, settings, singly)
+        excerpts = from_binary(chunk["text"]).excerpts(owners, starts, lengths)
+        keys = list(map(xxhash.xxh3_128_digest, excerpts, n_starts.tolist()))
         inherited = {"parent": chunk["key"].take(owners), "copies": chunk["copies"].take(owners)}
-        own = {"start": starts, "length": lengths, "anchor": anchors, "periodic": periodic}
+        own = {"start": starts, "length": lengths, "n_starts": n_starts, "anchor": anchors, "periodic": periodic}
         return pa.record_batch({**inherited, **own, "key": pa.array(keys, pa.binary())})
 
     def cut_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,15 +102,16 @@ def _cut(strings: DataFrame, window: int, gram: int) -> DataFrame:
 def _transform_shard(shard: pa.Table) -> pa.Table:
     preceding, first_rows, lengths = burrows_wheeler.transform(from_binary(shard["text"]))
     transform = {"preceding": [preceding.tobytes()], "first_rows": [first_rows], "lengths": [lengths]}
-    strings = {"keys": [shard["key"].to_pylist()], "copies": [shard["copies"].to_numpy()]}
-    return pa.table({"bucket": shard["bucket"][:1], **transform, **strings})
+    counts = {name: [shard[name].to_numpy()] for name in ("copies", "n_starts")}
+    return pa.table({"bucket": shard["bucket"][:1], **transform, "keys": [shard["key"].to_pylist()], **counts})
 
 
-def _merge_bucket(bucket: pa.Table, window: int) -> pa.Table:
+def _merge_bucket(bucket: pa.Table, settings: RepeatSettings) -> pa.Table:
     fields = from_binary(bucket["preceding"]), from_lists(bucket["first_rows"]), from_lists(bucket["lengths"])
     shards = [burrows_wheeler.Transform(*(field.row(at) for field in fields)) for at in range(len(bucket))]
-    owners, starts, ends = burrows_wheeler.repeated_ranges(shards, from_lists(bucket["copies"]).values, window)
-    return pa.table({"key": pc.list_flatten(bucket["keys"]).take(owners), "start": starts, "end": ends})
+    counts = from_lists(bucket["copies"]).values, from_lists(bucket["n_starts"]).values
+    owners, *ranges = burrows_wheeler.repeated_ranges(shards, *counts, settings.window, settings.passage_words)
+    return pa.table([pc.list_flatten(bucket["keys"]).take(owners), *ranges], ["key", "start", "end", "removed"])
 
 
 def _search(segments: DataFrame, size: int, settings: RepeatSettings) -> DataFrame:
@@ -85,25 +120,26 @@ def _search(segments: DataFrame, size: int, settings: RepeatSettings) -> DataFra
     shard = f"pmod(xxhash64(key), {settings.shards_per_bucket}) AS shard"
     # These steps cost far more per byte than Spark assumes, so it must not merge their small partitions.
     n_tasks = shuffle_partitions(segments)
-    dealt = segments.selectExpr(bucket, shard, "key", "copies", "text").repartition(n_tasks, "bucket", "shard")
+    placed = segments.selectExpr(bucket, shard, "key", "copies", "n_starts", "text")
+    dealt = placed.repartition(n_tasks, "bucket", "shard")
     shards = dealt.groupBy("bucket", "shard").applyInArrow(_transform_shard, _SHARD_SCHEMA)
     buckets = shards.repartition(n_tasks, "bucket").groupBy("bucket")
-    return buckets.applyInArrow(lambda own: _merge_bucket(own, settings.window), _RANGE_SCHEMA)
+    return buckets.applyInArrow(lambda own: _merge_bucket(own, settings), _RANGE_SCHEMA)
 
 
 def _distinct_segments(strings: DataFrame, cuts: DataFrame, parents: HotKeys) -> DataFrame:
     """Each different segment once, with its ``anchor``, its number of ``copies`` and its bytes as ``text``."""
-    source = F.expr("min(struct(parent, start)) AS source")
-    distinct = cuts.groupBy("key", "anchor", "length").agg(F.expr("sum(copies) AS copies"), source)
-    placed = distinct.select("key", "anchor", "length", "copies", "source.*")
+    source, own = F.expr("min(struct(parent, start)) AS source"), ["key", "anchor", "length", "n_starts"]
+    distinct = cuts.groupBy(*own).agg(F.expr("sum(copies) AS copies"), source)
+    placed = distinct.select(*own, "copies", "source.*")
     fetched = parents.join(strings.selectExpr("key AS parent", "text"), placed)
-    texts = fetched.selectExpr("key", "anchor", "length", "copies", "substring(text, start + 1, length) AS text")
+    texts = fetched.selectExpr(*own, "copies", "substring(text, start + 1, length) AS text")
     return texts.distinct()
 
 
-def _repeated_ranges(strings: DataFrame, grams: Sequence[int], settings: RepeatSettings) -> DataFrame:
-    """Rows of ``_RANGE_SCHEMA`` that cover the repeated windows in rows of ``key``, ``text`` and ``copies``."""
-    every_cut = staged(_cut(strings, settings.window, grams[0]))
+def _repeated_ranges(strings: DataFrame, settings: RepeatSettings, singly: bool = False) -> DataFrame:
+    """Rows of ``_RANGE_SCHEMA`` that cover the repeats in rows of ``key``, ``text`` and ``copies``."""
+    every_cut = staged(_cut(strings, settings, singly))
     recurs = F.expr("sum(copies) > 1 OR bool_or(periodic) AS recurs")
     anchors = staged(every_cut.groupBy("anchor").agg(F.expr("count(*) AS count"), recurs).where("recurs"))
     by_anchor = HotKeys(anchors, "anchor")
@@ -111,37 +147,47 @@ def _repeated_ranges(strings: DataFrame, grams: Sequence[int], settings: RepeatS
     parents = HotKeys(cuts.where("start = 0").groupBy("parent").count(), "parent")
     segments = staged(_distinct_segments(strings, cuts, parents))
 
-    limit = settings.anchor_bytes if grams[1:] else math.inf
+    limit = math.inf if singly else settings.anchor_bytes
     loads = segments.groupBy("anchor").agg(F.expr("sum(length) AS load"))
     size, greatest = loads.agg(F.expr("coalesce(sum(load), 0)"), F.expr("coalesce(max(load), 0)")).first()
     if greatest <= limit:
         found = _search(segments, size, settings)
     else:
         heavy = staged(loads.where(F.col("load") > limit))
-        in_heavy = _repeated_ranges(staged(by_anchor.join(segments, heavy, "left_semi")), grams[1:], settings)
-        found = _search(by_anchor.join(segments, heavy, "left_anti"), size, settings).union(in_heavy)
+        few = heavy.count() <= MAX_BROADCAST_IDS
+        crowded, others = (
+            segments.join(F.broadcast(heavy), "anchor", how) if few else by_anchor.join(segments, heavy, how)
+            for how in ("left_semi", "left_anti")
+        )
+        found = _search(others, size, settings).union(_repeated_ranges(staged(crowded), settings, singly=True))
 
     places = cuts.selectExpr("key", "parent", "start AS origin")
     occurrences = HotKeys(segments, "key", "copies").join(places, staged(found))
-    return occurrences.selectExpr("parent AS key", "origin + start AS start", "origin + end AS end")
+    return occurrences.selectExpr("parent AS key", "origin + start AS start", "origin + end AS end", "removed")
 
 
-def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> tuple:
-    """The fields of ``_RESULT_SCHEMA``, given each text's ranges in order of their starts."""
-    data, starts = from_binary(texts), from_lists(starts)
-    owners = starts.owners()
-    firsts = data.offsets[owners] + starts.values
-    reach = np.maximum.accumulate(data.offsets[owners] + from_lists(ends).values)
+def _maximal_spans(data: Ragged, ranges: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+    """Unite each text's ranges, given in order of their starts: as bounds in all of ``data``, and as lists by text."""
+    flat, owners = pc.list_flatten(ranges), pc.list_parent_indices(ranges).to_numpy()
+    firsts = data.offsets[owners] + flat.field("start").to_numpy()
+    reach = np.maximum.accumulate(data.offsets[owners] + flat.field("end").to_numpy())
     apart = (firsts[1:] > reach[:-1]) | (owners[1:] != owners[:-1])
     runs = np.unique(np.concatenate([[0, len(owners)], np.flatnonzero(apart) + 1]))
     bounds, owners = np.stack([firsts[runs[:-1]], reach[runs[1:] - 1]]), owners[runs[:-1]]
-    removed = Ragged(bounds[1] - bounds[0], np.searchsorted(owners, np.arange(len(texts) + 1)))
+    spans = pa.StructArray.from_arrays(bounds - data.offsets[owners], ["start", "end"])
+    return bounds, pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(data.n_rows + 1)), spans)
+
+
+def _cut_out(texts: pa.Array, to_remove: pa.Array, *to_report: pa.Array) -> tuple:
+    """The fields of ``_RESULT_SCHEMA``, and then the maximal spans of any ranges ``to_report``."""
+    data = from_binary(texts)
+    bounds, spans = _maximal_spans(data, to_remove)
+    n_removed = Ragged(bounds[1] - bounds[0], spans.offsets.to_numpy()).sums()
 
     stretches = np.diff(bounds.T.ravel(), prepend=0, append=len(data.values))
     stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
-    kept = Ragged(data.values[stays], offsets_of(data.lengths - removed.sums()))
-    spans = pa.StructArray.from_arrays(bounds - data.offsets[owners], ["start", "end"])
-    return kept.to_binary(), removed.sums(), pa.ListArray.from_arrays(removed.offsets, spans)
+    kept = Ragged(data.values[stays], offsets_of(data.lengths - n_removed))
+    return kept.to_binary(), n_removed, spans, *(_maximal_spans(data, ranges)[1] for ranges in to_report)
 
 
 def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
@@ -151,18 +197,26 @@ def remove_repeats(docs: DataFrame, settings: RepeatSettings = RepeatSettings())
     excluded. All occurrences go, also overlapping ones within a text, and no match crosses a text's end. A cut may
     fall inside a character, so the kept bytes need not be valid UTF-8.
 
+    With ``passage_words`` it also adds ``repeated_spans``, the maximal ranges that are removed or lie in a repeated
+    passage. A passage has that many words between ASCII white space, from the first one's last byte to the last one's
+    first byte, and is compared byte by byte. It is only reported: what is removed stays the same.
+
     A null text is empty, and a text shorter than the window loses nothing. Repeated rows all stay and are copies of
     each other. Only the text counts, so other columns may be null. No rows give no rows.
     """
     data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     key = F.unhex(F.md5(data))
-    long_enough = docs.where(F.length(data) >= settings.window)
+    long_enough = docs.where(F.length(data) >= settings.shortest_stem)
     strings = long_enough.select(key.alias("key"), data.alias("text"), F.expr("1L AS copies"))
     with lean_jobs(docs.sparkSession):
-        found = _repeated_ranges(strings, (math.ceil(settings.window / 3), settings.window), settings)
-        by_key = staged(found.groupBy("key").agg(F.expr("sort_array(collect_set(struct(start, end))) AS ranges")))
+        found = _repeated_ranges(strings, settings).groupBy("key")
+        by_key = staged(found.agg(F.expr("sort_array(collect_set(struct(start, end, removed))) AS ranges")))
     key_name, ranges_name = private_name(), private_name()
     keyed, ranges = docs.withColumn(key_name, key), F.col(ranges_name)
     joined = HotKeys(keyed.groupBy(key_name).count(), key_name).join(keyed, by_key.toDF(key_name, ranges_name), "left")
-    result = per_text(_cut_out, _RESULT_SCHEMA, data, ranges["start"], ranges["end"])
+    to_remove = F.filter(ranges, lambda one: one["removed"])
+    if settings.passage_words:
+        result = per_text(_cut_out, f"{_RESULT_SCHEMA}, repeated_spans {_SPANS}", data, to_remove, ranges)
+    else:
+        result = per_text(_cut_out, _RESULT_SCHEMA, data, to_remove)
     return with_fields(joined, result).drop(key_name, ranges_name)
